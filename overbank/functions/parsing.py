@@ -43,6 +43,12 @@ def parse_gauge_time(text: Column | str) -> Column:
     return F.when(text.rlike(_GAUGE_TIME), year_first.try_cast("timestamp_ntz"))
 
 
+def parse_json(text: Column | str) -> Column:
+    """One whole JSON document as a variant. Parsed inside brackets, trailing text is not overlooked."""
+    documents = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_variant_get(documents, "$[0]", "variant")
+
+
 def measure_type(header: Column | str) -> Column:
     """Whether a gauge column holds a level or a discharge; null for anything else."""
     header = F.lower(header)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from overbank.functions.parsing import exact_date
+from overbank.functions.parsing import exact_date, parse_json
 from overbank.operators.relational import last_per_key
 
 SOIL_DAY = ("state", "date")
@@ -31,14 +31,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         return F.try_variant_get("json", f"$.daily.{key}", "array<variant>")
 
     def has_other_length(key: str) -> Column:
-        is_present = F.try_variant_get("json", f"$.daily.{key}", "variant")
-        return ~F.is_variant_null(is_present) & is_present.isNotNull() & ~F.array_size(entries(key)).eqNullSafe(days)
+        value = F.try_variant_get("json", f"$.daily.{key}", "variant")
+        is_present = value.isNotNull() & ~F.is_variant_null(value)
+        return is_present & ~F.array_size(entries(key)).eqNullSafe(F.array_size("date"))
 
     dates = F.transform(entries("time"), lambda entry: exact_date(entry.try_cast("string")))
-    days = F.array_size("date")
     depths = {name: F.transform(entries(key), lambda entry: entry.try_cast("double")) for name, key in DEPTH_KEYS.items()}
-    # Inside brackets, text that trails the document is an error instead of being ignored.
-    documents = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).try_cast("array<variant>")
     problem = (
         F.when(F.col("json").isNull(), "not_json")
         .when(F.col("date").isNull(), "no_dates")
@@ -46,8 +44,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(F.array_contains(F.array(*map(has_other_length, DEPTH_KEYS.values())), True), "unequal_lists")
     )
     return (
-        responses.withColumn("json", documents)
-        .withColumn("json", F.when(F.array_size("json") == 1, F.get("json", 0)))
+        responses.withColumn("json", parse_json("payload"))
         .withColumns({"date": dates, **depths})
         .withColumn("problem", problem)
         .drop("payload", "json")
