@@ -26,9 +26,9 @@ def floor_div(value: Column, divisor: Column | int) -> Column:
     return F.floor(value / divisor)
 
 
-def span(first: Column, last: Column) -> Column:
+def span(first: Column, last: Column, step: int = 1) -> Column:
     """The integers from ``first`` to ``last``; null, which explodes to no rows, if there are none."""
-    return F.when(first <= last, F.sequence(first, last))
+    return F.when(first <= last, F.sequence(first, last, F.lit(step)))
 
 
 def clip(value: Column, low: float, high: float) -> Column:
@@ -42,7 +42,7 @@ def clip_scale(value: Column, low: float, high: float) -> Column:
 
 
 def normalized_difference(a: Column, b: Column) -> Column:
-    """``(a - b) / (a + b)``, the form of every spectral index; 0 or ±1 where it is undefined."""
+    """``(a - b) / (a + b)``, the form of every spectral index; 0, 1 or -1 where it is undefined."""
     a, b = a.cast("double"), b.cast("double")
     return F.nanvl(F.coalesce(F.try_divide(a - b, a + b + EPSILON), F.signum(a - b)), F.lit(0.0))
 

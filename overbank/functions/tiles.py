@@ -24,9 +24,9 @@ def tile_area() -> Column:
     return F.col("height") * F.col("width")
 
 
-def band(index: Column | int) -> Column:
+def band(index: Column | int, pixels: str = "pixels") -> Column:
     """One band's pixels of the row's tile."""
-    return F.slice("pixels", tile_area() * index + 1, tile_area())
+    return F.slice(pixels, tile_area() * index + 1, tile_area())
 
 
 def band_value(index: Column | int, offset: Column) -> Column:
@@ -39,9 +39,9 @@ def holds_data(value: Column, nodata: Column) -> Column:
     return is_finite(value) & ~value.eqNullSafe(nodata.cast("float"))
 
 
-def last_tile(side: Column | str, tile: int = TILE) -> Column:
+def last_tile(side: str, tile: int = TILE) -> Column:
     """The index of the last tile along a side of that many pixels."""
-    return floor_div((F.col(side) if isinstance(side, str) else side) - 1, tile)
+    return floor_div(F.col(side) - 1, tile)
 
 
 def cut_tiles(image: np.ndarray, top: int = 0, left: int = 0) -> Iterator[dict]:

@@ -1,0 +1,99 @@
+"""Normalised channels and flood masks, pixel by pixel."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from overbank.functions.layers import OPTICAL_CHANNELS, RADAR_CHANNELS
+from overbank.functions.tiles import last_tile
+from overbank.operators import layers
+from overbank.operators.catalog import AREA_YEAR, check_sources
+from overbank.operators.tiling import pixel_view
+from overbank.plans.imagery.selection import layer_sources
+from overbank.sources.files import sound_files
+from overbank.sources.resumable import ResumableTable
+from overbank.sources.store import Outputs
+from overbank.sources.tables import load
+from overbank.sources.workspace import stage
+
+_NAMED_LAYER = [*AREA_YEAR, "layer"]
+
+
+def layer_inputs(mode: str, spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, bool]:
+    """The arguments of the layer builders, for a mode that gives one layer per sensor and stage."""
+    if mode == "all":
+        raise ValueError("This job needs one layer per stage; choose a mode other than 'all'.")
+    return sound_files(layer_sources(spark, data_dir, mode)), load(spark, data_dir, "scene_tiles"), mode == "composite"
+
+
+def radar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VV and VH backscatter scaled to [0, 1], with their difference and sum, for all sound radar scenes."""
+    tiles = load(spark, data_dir, "scene_tiles")
+    radar = load(spark, data_dir, "scenes").where(F.col("sensor") == "s1")
+    return layers.radar_pixels(sound_files(check_sources(radar, tiles)), tiles)
+
+
+def optical_features(spark: SparkSession, data_dir: str, mode: str = "best_coverage") -> DataFrame:
+    """Reflectance and spectral indices of each stage's optical layer, resampled onto the radar grid."""
+    return pixel_view(layers.optical_layers(*layer_inputs(mode, spark, data_dir)), _NAMED_LAYER, OPTICAL_CHANNELS)
+
+
+def elevation_features(spark: SparkSession, data_dir: str, mode: str = "best_coverage") -> DataFrame:
+    """Normalised elevation, resampled onto each area-year's radar grid."""
+    sources, tiles, _ = layer_inputs(mode, spark, data_dir)
+    return pixel_view(layers.elevation_layers(sources, tiles), AREA_YEAR, ["elevation"])
+
+
+def radar_composites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean of all radar scenes of a stage, which evens out speckle."""
+    return pixel_view(layers.radar_layers(*layer_inputs("composite", spark, data_dir)), _NAMED_LAYER, RADAR_CHANNELS)
+
+
+def optical_composites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean of all optical scenes of a stage, so that one scene fills in another's clouds."""
+    return optical_features(spark, data_dir, "composite")
+
+
+def flood_change_mask(spark: SparkSession, data_dir: str, mode: str = "best_coverage") -> DataFrame:
+    """Whether each pixel turned to open water, by radar. This is the label that patch models learn."""
+    masks = layers.change_mask(layers.radar_layers(*layer_inputs(mode, spark, data_dir)))
+    return pixel_view(masks, AREA_YEAR, ["is_flooded"]).withColumn("is_flooded", F.col("is_flooded").cast("int"))
+
+
+def flood_extent(spark: SparkSession, data_dir: str, mode: str = "best_coverage") -> DataFrame:
+    """How much of each area was flooded in each year."""
+    return layers.flooded_share(layers.change_mask(layers.radar_layers(*layer_inputs(mode, spark, data_dir))))
+
+
+def layer_previews(spark: SparkSession, data_dir: str, mode: str = "best_coverage", stride: int = 12) -> DataFrame:
+    """Thumbnails of the mask and of the channels that explain it, for checking masks by eye."""
+    built = stage(layers.build_layers(*layer_inputs(mode, spark, data_dir)))
+    return layers.downsample(layers.preview_panels(built), stride)
+
+
+def layer_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mode: str = "best_coverage",
+    rebuild: str = "false",
+) -> DataFrame:
+    """Store all layers as tiles, and say for each source scene what became of it.
+
+    The status is ``saved``, ``skipped_existing`` if an earlier run left the layer complete, or the
+    problem with the scene. ``rebuild`` is a SQL condition on ``area_id``, ``event_year`` and
+    ``layer`` that selects layers to build again regardless.
+    """
+    planned = layer_sources(spark, data_dir, mode)
+    sources, tiles = sound_files(planned), load(spark, data_dir, "scene_tiles")
+    unit = layers.LAYER if mode == "all" else _NAMED_LAYER
+    wanted = sources.groupBy(*unit).agg(
+        F.max((last_tile("grid.height") + 1) * (last_tile("grid.width") + 1)).alias("expected_rows"),
+        F.bit_xor(F.xxhash64("scene_id", "grid")).alias("signature"),
+    )
+
+    def build(missing: DataFrame) -> DataFrame:
+        return layers.build_layers(stage(sources.join(missing, unit, "left_semi")), tiles, mode == "composite")
+
+    store = ResumableTable(Outputs.of(spark, output_dir, "layers"), f"layers_{mode}", unit, layers.LAYER_SCHEMA)
+    outcome = store.build(wanted, build, F.expr(rebuild))
+    return planned.join(outcome, unit, "left").select(*layers.LAYER, F.coalesce("problem", "status").alias("status"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from overbank.functions.parsing import parse_json
 from overbank.functions.tensors import expand_rows
 from overbank.functions.tiles import TILE, TILE_FIELDS, band, cut_tiles, holds_data, required_bands
+from overbank.functions.vectors import array_total
 from overbank.sources.files import sound_files
 
 _GRID_FIELDS = {"sensor": "string", "crs": "string", "origin_x": "double", "origin_y": "double", "pixel_size": "double"}
@@ -77,7 +78,7 @@ def summarise_tiles(tiles: DataFrame, catalog: DataFrame) -> DataFrame:
             (F.col("origin_x") + TILE * F.col("tile_col") * F.col("pixel_size")).alias("tile_x"),
             (F.col("origin_y") - TILE * F.col("tile_row") * F.col("pixel_size")).alias("tile_y"),
             F.array_size("values").alias("valid_pixels"),
-            F.try_divide(F.aggregate("values", F.lit(0.0), lambda a, b: a + b), F.array_size("values")).alias("mean_value"),
+            F.try_divide(array_total("values"), F.array_size("values")).alias("mean_value"),
         )
     )
 
