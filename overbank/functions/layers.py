@@ -25,6 +25,9 @@ LAYER_CHANNELS = {
 REQUIRED_LAYERS = ("s1_pre", "s1_flood", "dem")
 MASK = "flood_mask"
 
+# The side of a patch in the archive, in pixels.
+PATCH_SIZE = 8
+
 # Backscatter in decibels: the value given to gaps, and the range of each polarisation.
 GAP_DB = -30.0
 VV_RANGE_DB = (-30.0, 5.0)

@@ -1,0 +1,52 @@
+"""The complete training graph as stored tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from overbank.functions.patch_statistics import GRAPH_BLOCKS, statistic_names
+from overbank.operators import graph, sequences
+from overbank.operators.events import STATE_YEAR
+from overbank.operators.patch_table import PATCH_IDS, POSITION
+from overbank.plans.graph.node_features import scaled_nodes
+from overbank.plans.graph.structure import store_structure
+from overbank.plans.hydrology.series import monsoon_sequences
+from overbank.sources.store import Outputs
+from overbank.sources.tables import load
+
+
+def graph_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    radius: int = 1,
+    sequence_length: int = sequences.MONSOON_DAYS,
+    rebuild: bool = False,
+) -> DataFrame:
+    """Store everything that a graph trainer needs, and return its manifest with a row per state.
+
+    Stores ``nodes``, ``edges``, ``sequences``, ``feature_scaler``, ``state_ranges``,
+    ``chunk_summary`` and a ``validation`` of what was stored. The ``manifest`` comes last; a rerun
+    that finds one with the same settings stops there, unless it is told to ``rebuild``.
+    """
+    outputs = Outputs.of(spark, output_dir, "graph")
+    settings = {
+        "node_feature_dim": len(statistic_names(GRAPH_BLOCKS)),
+        "flood_threshold": graph.NODE_FLOOD_FRACTION,
+        "sequence_length": sequence_length,
+        "neighbor_radius": radius,
+    }
+    manifest = outputs.table("manifest")
+    if not rebuild and manifest.exists() and manifest.read().select(*settings).first() == tuple(settings.values()):
+        return manifest.read()
+
+    patches = load(spark, data_dir, "patches")
+    steps = outputs.write("sequences", monsoon_sequences(spark, data_dir, sequence_length))
+    years = steps.select("state", "year").distinct()
+    numbered, edges = store_structure(patches.select(*PATCH_IDS, *POSITION), years, outputs, radius)
+    content = scaled_nodes(patches, outputs).select("patch_id", "features", "target_fraction", "target_binary")
+    nodes = outputs.write("nodes", numbered.join(content, "patch_id"))
+
+    outputs.write("chunk_summary", nodes.groupBy(*STATE_YEAR, "chunk_id").agg(F.count("*").alias("nodes")))
+    widths = nodes.withColumn("feature_count", F.array_size("features"))
+    outputs.write("validation", graph.validate_graph(widths, edges, steps, "global_node_id"))
+    return manifest.write(outputs.read("state_ranges").withColumns({name: F.lit(value) for name, value in settings.items()}))

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from overbank.functions.layers import MASK, flood_fraction
+from overbank.functions.layers import MASK, PATCH_SIZE, flood_fraction
 from overbank.operators import layers, patching
 from overbank.operators.catalog import AREA_YEAR
 from overbank.plans.imagery.channels import layer_inputs
 from overbank.sources.store import Outputs
 from overbank.sources.workspace import stage
 
-PATCH_SIZE = 8
-
 
 def patch_windows(spark: SparkSession, data_dir: str, size: int = PATCH_SIZE, stride: int = PATCH_SIZE) -> DataFrame:
     """Every full window of every flood mask, with the share of it that is flooded."""
