@@ -7,11 +7,12 @@ has marked it complete, so a crash leaves the previous contents readable and a r
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from overbank.sources.workspace import matching_paths, new_folder
+from overbank.sources.workspace import in_parallel, matching_paths, named_folder, new_folder
 
 # After this many upserts the next one rewrites the table, which keeps reads short.
 MAX_PENDING_UPSERTS = 16
@@ -55,12 +56,8 @@ class StoredTable:
         if not self.keys:
             raise ValueError("A table needs keys to take upserts.")
         versions = self._current_versions()
-        if not versions:
-            self._add_version(rows, "full")
-        elif len(versions) <= MAX_PENDING_UPSERTS:
-            self._add_version(rows, "changes")
-        else:
-            self._add_version(rows, "changes")
+        self._add_version(rows, "changes" if versions else "full")
+        if len(versions) > MAX_PENDING_UPSERTS:
             self._add_version(self.read(), "full")
 
     def _replace_rows(self, table: DataFrame, rows: DataFrame) -> DataFrame:
@@ -94,11 +91,20 @@ class Outputs:
         """Use ``output_dir``, or else a new folder under ``spark.checkpoint.dir``."""
         return cls(spark, output_dir or new_folder(spark, job))
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, output_dir: str | None, experiment: str) -> "Outputs":
+        """An experiment's own folder, which is the same in every run so that saved models are found again."""
+        return cls(spark, f"{output_dir or named_folder(spark, 'experiments')}/{experiment}")
+
     def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", keys)
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
         return self.table(name).write(frame, partition_by, **options)
 
+    def write_all(self, **frames: DataFrame) -> list[DataFrame]:
+        """Write tables that do not depend on each other at the same time, and return them as stored."""
+        return in_parallel(self.spark, *(partial(self.write, name, frame) for name, frame in frames.items()))
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

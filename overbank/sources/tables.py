@@ -47,6 +47,6 @@ def load_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
-def load_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
+def load_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Follow the Parquet files of table ``name`` as they arrive in a folder."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

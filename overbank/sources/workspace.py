@@ -3,7 +3,10 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,6 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of long fits, which it does only when the context has a folder for it."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def named_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that is the same in every run."""
     return f"{shared_folder(spark)}/overbank/{name}"
@@ -43,6 +53,13 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent Spark actions together, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [result.result() for result in pending]
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The fully qualified paths that match a glob, on any file system Spark can read."""
     file_system, path = _locate(spark, pattern)
