@@ -1,10 +1,8 @@
-"""The layers of a patch, and the formulas that turn sensor bands into their channels."""
+"""The layers of a patch and the channels of each."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from overbank.functions.numeric import clip, clip_scale
-
 RADAR_CHANNELS = ("vv", "vh", "vv_minus_vh", "vv_plus_vh")
 OPTICAL_BANDS = ("blue", "green", "red", "nir", "swir1", "swir2")
 # Each spectral index is the normalised difference of two bands.
@@ -28,40 +26,6 @@ MASK = "flood_mask"
 # The side of a patch in the archive, in pixels.
 PATCH_SIZE = 8
 
-# Backscatter in decibels: the value given to gaps, and the range of each polarisation.
-GAP_DB = -30.0
-VV_RANGE_DB = (-30.0, 5.0)
-VH_RANGE_DB = (-35.0, 0.0)
-
-# A band whose maximum exceeds this is stored on the scale of 0 to 10,000 rather than 0 to 1.
-UNIT_SCALE_LIMIT = 2.0
-REFLECTANCE_SCALE = 10_000.0
-
-MAX_ELEVATION_M = 2700.0
-
-# New open water in normalised backscatter: a drop of more than this, to below these levels.
-MIN_DROP = 0.05
-WATER_VV = 0.55
-WATER_VH = 0.52
-
-
-def scaled_backscatter(decibels: Column, value_range: tuple[float, float]) -> Column:
-    """Backscatter on a scale of 0 to 1; null and NaN count as a gap."""
-    return clip_scale(F.coalesce(F.nanvl(decibels, F.lit(GAP_DB)), F.lit(GAP_DB)), *value_range)
-
-
-def scaled_reflectance(value: Column, band_maximum: Column) -> Column:
-    """Reflectance on a scale of 0 to 1, whichever scale its band was stored on."""
-    return clip(F.when(band_maximum > UNIT_SCALE_LIMIT, value / REFLECTANCE_SCALE).otherwise(value), 0.0, 1.0)
-
-
-def turned_to_water(before: Column, after: Column, water_level: float) -> Column:
-    """Whether one polarisation dropped to the level of open water.
-
-    Layers hold single-precision values, so the limits are compared in that precision too.
-    """
-    return (after - before < F.lit(-MIN_DROP).cast("float")) & (after < F.lit(water_level).cast("float"))
-
 
 def flooded_pixels(mask: Column | str) -> Column:
     return F.array_size(F.array_remove(mask, F.lit(0).cast("tinyint")))

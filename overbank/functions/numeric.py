@@ -41,12 +41,6 @@ def clip_scale(value: Column, low: float, high: float) -> Column:
     return (clip(value, low, high) - low) / max(high - low, EPSILON)
 
 
-def normalized_difference(a: Column, b: Column) -> Column:
-    """``(a - b) / (a + b)``, the form of every spectral index; 0, 1 or -1 where it is undefined."""
-    a, b = a.cast("double"), b.cast("double")
-    return F.nanvl(F.coalesce(F.try_divide(a - b, a + b + EPSILON), F.signum(a - b)), F.lit(0.0))
-
-
 def threshold_label(value: Column, threshold: float) -> Column:
     """1 at or above the threshold, else 0."""
     return (value >= threshold).cast("int")

@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from overbank.functions.numeric import finite_or_null
-from overbank.functions.text import trimmed
 
 LEVEL = "river_level_m"
 DISCHARGE = "river_discharge_m3s"
@@ -14,33 +13,36 @@ MEASURE_FRAGMENTS = {LEVEL: "river water level", DISCHARGE: "discharge"}
 MONTHS = "january february march april may june july august september october november december".split()
 
 # Accepted spellings: 1.25e1, 2021-08-31, 31-8-2021 14:00 and July_1_to_July_15.
-_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_GAUGE_TIME = r"^([0-9]{1,2})-([0-9]{1,2})-((?!0000)[0-9]{4}) ([0-9]{1,2}:[0-9]{1,2})\z"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_GAUGE_TIME = r"([0-9]{1,2})-([0-9]{1,2})-((?!0000)[0-9]{4}) ([0-9]{1,2}:[0-9]{1,2})"
+_PADDED_GAUGE_TIME = r"[0-9]{2}-[0-9]{2}-[1-9][0-9]{3} [0-9]{2}:[0-9]{2}"
 _DATE_RANGE = r"([A-Za-z]+)_([0-9]{1,2})_to_([A-Za-z]+)_([0-9]{1,2})"
 
 
 def parse_number(text: Column | str) -> Column:
     """A finite decimal number, ignoring surrounding white space."""
-    text = trimmed(text)
-    return F.when(text.rlike(_NUMBER), finite_or_null(text.try_cast("double")))
+    return finite_or_null(_extract(text, _NUMBER).try_cast("double"))
+
+
+def parse_date(text: Column | str) -> Column:
+    """A real ``yyyy-MM-dd`` date, ignoring surrounding white space."""
+    return _extract(text, _DATE).try_cast("date")
 
 
 def exact_date(text: Column) -> Column:
     """A real date written exactly as ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
-
+    return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))
 
-def parse_date(text: Column | str) -> Column:
-    """A real ``yyyy-MM-dd`` date, ignoring surrounding white space."""
-    return exact_date(trimmed(text))
 
+def parse_gauge_time(text: Column) -> Column:
+    """A day-first wall-clock time, padded or not. The session's time zone plays no part.
 
-def parse_gauge_time(text: Column | str) -> Column:
-    """A day-first wall-clock time, padded or not. The session's time zone plays no part."""
-    text = trimmed(text)
-    year_first = F.regexp_replace(text, _GAUGE_TIME, "$3-$2-$1 $4")
-    return F.when(text.rlike(_GAUGE_TIME), year_first.try_cast("timestamp_ntz"))
+    Nearly all times are padded, and reordering those by position halves the cost of parsing.
+    """
+    by_position = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2), text.substr(11, 6))
+    by_pattern = F.when(text.rlike(_alone(_GAUGE_TIME)), F.regexp_replace(text, _alone(_GAUGE_TIME), "$3-$2-$1 $4"))
+    return F.when(text.rlike(rf"^{_PADDED_GAUGE_TIME}\z"), by_position).otherwise(by_pattern).try_cast("timestamp_ntz")
 
 
 def parse_json(text: Column | str) -> Column:
@@ -49,10 +51,9 @@ def parse_json(text: Column | str) -> Column:
     return F.try_variant_get(documents, "$[0]", "variant")
 
 
-def measure_type(header: Column | str) -> Column:
+def measure_type(header: Column) -> Column:
     """Whether a gauge column holds a level or a discharge; null for anything else."""
-    header = F.lower(header)
-    return F.coalesce(*(F.when(header.contains(text), kind) for kind, text in MEASURE_FRAGMENTS.items()))
+    return F.coalesce(*(F.when(header.rlike(f"(?i){text}"), kind) for kind, text in MEASURE_FRAGMENTS.items()))
 
 
 def scene_window(file_name: Column, year: Column) -> Column:
@@ -72,3 +73,12 @@ def scene_window(file_name: Column, year: Column) -> Column:
     start = date(year, 1)
     end = date(year + (month(3) < month(1)).cast("int"), 3)
     return F.when(start.isNotNull() & end.isNotNull(), F.struct(start.alias("start"), end.alias("end")))
+
+
+def _alone(pattern: str) -> str:
+    return rf"^\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z"
+
+
+def _extract(text: Column | str, pattern: str) -> Column:
+    """Check and trim in one pass: the text without its white space if it fits the pattern, else null."""
+    return F.nullif(F.regexp_extract(text, _alone(f"({pattern})"), 1), F.lit(""))

@@ -3,12 +3,14 @@
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from overbank.functions.layers import LAYER_CHANNELS, OPTICAL_CHANNELS, RADAR_CHANNELS
+from overbank.functions.tensors import as_lists, as_tensor
 
 BRANCHES = ("pre", "flood")
 INPUT_CHANNELS = (*RADAR_CHANNELS, *OPTICAL_CHANNELS, "elevation")
@@ -23,27 +25,27 @@ Predictor = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 def radar_drop_model(bias: float = DROP_MODEL_BIAS, weight: float = DROP_MODEL_WEIGHT) -> Column:
     """A fixed logistic model on the fall in backscatter that open water causes. It needs no training."""
-    pixels = F.array_size("s1_pre") / LAYER_CHANNELS["s1_pre"]
 
-    def drop(offset: Column) -> Column:
-        return F.get("s1_pre", offset).cast("double") - F.get("s1_flood", offset)
+    @F.arrow_udf("array<double>")
+    def probabilities(pre: pa.Array, flood: pa.Array) -> pa.Array:
+        shape = len(RADAR_CHANNELS), len(pre[0]) // len(RADAR_CHANNELS)
+        drops = as_tensor(pre, *shape)[:, :2].astype(np.float64) - as_tensor(flood, *shape)[:, :2]
+        return as_lists(1 / (1 + np.exp(-(bias + weight * drops.sum(axis=1)))))
 
-    def probability(pixel: Column) -> Column:
-        return 1 / (1 + F.exp(-(bias + weight * (drop(pixel) + drop(pixel + pixels.cast("int"))))))
-
-    return F.transform(F.sequence(F.lit(0), pixels.cast("int") - 1), probability)
+    return probabilities("s1_pre", "s1_flood")
 
 
 def model_input(branch: str) -> Column:
     """One branch's radar, optical and elevation channels, channel-last. Absent optical data is zeros."""
-    pixels = F.array_size("dem")
+    layers = f"s1_{branch}", f"s2_{branch}", "dem"
 
-    def channels_of(pixel: Column) -> Column:
-        layers = f"s1_{branch}", f"s2_{branch}", "dem"
-        values = (F.get(layer, pixels * channel + pixel) for layer in layers for channel in range(LAYER_CHANNELS[layer]))
-        return F.array(*(F.coalesce(value, F.lit(0).cast("float")) for value in values))
+    @F.arrow_udf("array<float>")
+    def stacked(*columns: pa.Array) -> pa.Array:
+        pixels = len(columns[-1][0])
+        tensors = [as_tensor(column, LAYER_CHANNELS[layer], pixels) for layer, column in zip(layers, columns)]
+        return as_lists(np.concatenate(tensors, axis=1).transpose(0, 2, 1))
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), pixels - 1), channels_of))
+    return stacked(*layers)
 
 
 def two_branch_model(load_predictor: Callable[[], Predictor], patch_size: int, batch_size: int = 32) -> Column:

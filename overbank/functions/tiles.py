@@ -1,8 +1,9 @@
 """The tile layout: blocks of 32 by 32 pixels, with ``pixels`` listed band by band and row by row."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +40,21 @@ def holds_data(value: Column, nodata: Column) -> Column:
     return is_finite(value) & ~value.eqNullSafe(nodata.cast("float"))
 
 
+def map_bands(compute: Callable[..., np.ndarray], *arrays: Column | str) -> Column:
+    """New ``pixels`` for each tile, from a NumPy function of its ``[band, pixel]`` matrix and of other arrays.
+
+    Spark interprets array lambdas element by element, which for these formulas is far slower.
+    """
+
+    @F.arrow_udf("array<float>")
+    def computed(areas: pa.Array, *columns: pa.Array) -> pa.Array:
+        tiles = zip(areas.to_pylist(), *(column.to_numpy(zero_copy_only=False) for column in columns))
+        results = [compute(pixels.reshape(-1, area), *others) for area, pixels, *others in tiles]
+        return pa.array([result.astype(np.float32).ravel() for result in results], pa.list_(pa.float32()))
+
+    return computed(tile_area(), "pixels", *arrays)
+
+
 def last_tile(side: str, tile: int = TILE) -> Column:
     """The index of the last tile along a side of that many pixels."""
     return floor_div(F.col(side) - 1, tile)

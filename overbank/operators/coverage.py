@@ -1,5 +1,8 @@
 """How much of a scene holds real data. Tiles are reduced to a count where they are read."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,16 +55,20 @@ def _measured(scenes: DataFrame) -> DataFrame:
 
 def _count_valid(scenes: DataFrame, tiles: DataFrame, offsets: Column) -> DataFrame:
     """Per scene, how many of the pixels at each tile's ``offsets`` are valid. Repeated tiles count once."""
-
-    def is_valid(offset: Column) -> Column:
-        valid = F.lit(False)
-        for index in range(max(REQUIRED_BANDS.values())):
-            value = band_value(index, offset)
-            valid |= (F.col("bands") > index) & (F.abs(value) > EPSILON) & holds_data(value, F.col("nodata"))
-        return valid
-
-    counted = tiles.join(scenes, "scene_id").select("scene_id", *TILE_KEY, F.array_size(F.filter(offsets, is_valid)).alias("n"))
-    return counted.distinct().groupBy("scene_id").agg(F.sum("n").alias("valid_pixels"))
+    values = [band_value(index, F.col("offset")) for index in range(max(REQUIRED_BANDS.values()))]
+    is_valid = reduce(
+        operator.or_,
+        ((F.col("bands") > index) & (F.abs(value) > EPSILON) & holds_data(value, F.col("nodata")) for index, value in enumerate(values)),
+    )
+    copies = F.count_if(F.coalesce("position", F.lit(0)) == 0)
+    return (
+        tiles.join(scenes, "scene_id")
+        .select("*", F.posexplode_outer(offsets).alias("position", "offset"))
+        .groupBy("scene_id", *TILE_KEY)
+        .agg(floor_div(F.count_if(is_valid), copies).alias("valid_pixels"))
+        .groupBy("scene_id")
+        .agg(F.sum("valid_pixels").alias("valid_pixels"))
+    )
 
 
 def _drawn_offsets() -> Column:

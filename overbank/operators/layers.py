@@ -1,156 +1,89 @@
 """Model-ready layers: each area-year's radar, optical and elevation channels on one grid.
 
-All functions take and give tile tables. ``sources`` are sound scenes with their ``layer`` and ``grid``.
+Layers are tile tables. ``sources`` are sound scenes with their ``layer`` name and their ``grid``.
+With ``composite`` the scenes of a layer are averaged; otherwise each stays a layer of its own.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from overbank.functions import layers as formulas
-from overbank.functions.layers import MASK, OPTICAL_BANDS, OPTICAL_CHANNELS, RADAR_CHANNELS, SPECTRAL_INDICES
-from overbank.functions.numeric import EPSILON, clip_scale, is_finite, normalized_difference, ratio
-from overbank.functions.tiles import TILE_FIELDS, TILE_KEY, band, tile_area
-from overbank.functions.vectors import array_total, elementwise_sum
+from overbank.functions.channels import (
+    MAX_ELEVATION_M,
+    backscatter_column,
+    scaled_backscatter,
+    scaled_elevation,
+    scaled_reflectance,
+    with_polarisation_mixes,
+    with_spectral_indices,
+)
+from overbank.functions.layers import OPTICAL_BANDS
+from overbank.functions.numeric import EPSILON
+from overbank.functions.tiles import TILE_FIELDS, TILE_KEY, band, map_bands
+from overbank.functions.vectors import elementwise_sum
 from overbank.operators.catalog import AREA_YEAR
 from overbank.operators.resampling import resample_to_grid
 from overbank.operators.tiling import complete_tiles, pixel_view
 from overbank.sources.workspace import stage
 
 LAYER = [*AREA_YEAR, "layer", "scene_id"]
-_LAYER_COLUMNS = [*LAYER, "state", "grid_height", "grid_width"]
-_COLUMNS = [*_LAYER_COLUMNS, *TILE_KEY, "height", "width", "pixels"]
 LAYER_SCHEMA = f"""
     area_id bigint, event_year int, layer string, scene_id bigint, state string,
     grid_height int, grid_width int, {TILE_FIELDS}"""
-_STRETCH_EPSILON = 1e-8
+
+_LAYER_COLUMNS = [*LAYER, "state", "grid_height", "grid_width"]
+_TILE_COLUMNS = [*_LAYER_COLUMNS, *TILE_KEY, "height", "width"]
+_POLARISATIONS = ["vv", "vh"]
 
 
 def radar_pixels(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
     """The four radar channels, in double precision, for every pixel of these scenes."""
-    decibels = pixel_view(complete_tiles(scenes.select("scene_id", "height", "width"), tiles, 2), ["scene_id"], ["vv", "vh"])
-    vv, vh = F.col("vv"), F.col("vh")
-    scaled = {
-        "vv": formulas.scaled_backscatter(vv, formulas.VV_RANGE_DB),
-        "vh": formulas.scaled_backscatter(vh, formulas.VH_RANGE_DB),
-    }
-    return decibels.withColumns(scaled).withColumns({"vv_minus_vh": vv - vh, "vv_plus_vh": vv + vh})
+    whole = complete_tiles(scenes.select("scene_id", "height", "width"), tiles, len(_POLARISATIONS))
+    vv, vh = map(F.col, _POLARISATIONS)
+    return (
+        pixel_view(whole, ["scene_id"], _POLARISATIONS)
+        .withColumns({name: backscatter_column(name) for name in _POLARISATIONS})
+        .withColumns({"vv_minus_vh": vv - vh, "vv_plus_vh": vv + vh})
+    )
 
 
 def build_layers(sources: DataFrame, tiles: DataFrame, composite: bool = False) -> DataFrame:
-    """All layers. With ``composite``, the scenes of a layer are averaged; otherwise each stays apart."""
-    parts = radar_layers(sources, tiles, composite), optical_layers(sources, tiles, composite), elevation_layers(sources, tiles)
-    return reduce(DataFrame.unionByName, parts)
+    """The layers of all three sensors."""
+    radar, optical = radar_layers(sources, tiles, composite), optical_layers(sources, tiles, composite)
+    return radar.unionByName(optical).unionByName(elevation_layers(sources, tiles))
 
 
 def radar_layers(sources: DataFrame, tiles: DataFrame, composite: bool = False) -> DataFrame:
-    """Scaled VV and VH, their difference and their sum."""
-
-    def scaled(index: int, value_range: tuple[float, float]) -> Column:
-        decibels = F.coalesce(band(index), F.array_repeat(F.lit(None), tile_area()))
-        return F.transform(decibels, lambda value: formulas.scaled_backscatter(value, value_range).cast("float"))
-
-    raw = complete_tiles(_of_sensor(sources, "s1").select(*_LAYER_COLUMNS, "height", "width"), tiles, 2)
-    layers = _with_bands(raw, [scaled(0, formulas.VV_RANGE_DB), scaled(1, formulas.VH_RANGE_DB)])
-    if composite:
-        has_signal = F.zip_with(band(0), band(1), lambda vv, vh: vv + vh > EPSILON)
-        layers = average_scenes(layers, F.concat(has_signal, has_signal))
-    derived = [F.zip_with(band(0), band(1), lambda vv, vh: vv - vh), F.zip_with(band(0), band(1), lambda vv, vh: vv + vh)]
-    return _with_bands(layers, [F.col("pixels"), *derived])
+    """Scaled VV and VH, their difference and their sum. A composite counts pixels where either has signal."""
+    raw = complete_tiles(_of_sensor(sources, "s1").select(*_LAYER_COLUMNS, "height", "width"), tiles, len(_POLARISATIONS))
+    if not composite:
+        return with_pixels(raw, map_bands(lambda decibels: with_polarisation_mixes(scaled_backscatter(decibels))))
+    terms = map_bands(lambda decibels: _mean_terms(scaled_backscatter(decibels), any_band=True))
+    return _average_scenes(with_pixels(raw, terms), with_polarisation_mixes)
 
 
 def optical_layers(sources: DataFrame, tiles: DataFrame, composite: bool = False) -> DataFrame:
-    """Six reflectance bands on the radar grid, then four spectral indices."""
+    """Six reflectance bands on the radar grid, then four indices. A composite counts each band's own signal."""
     resampled = resample_to_grid(_of_sensor(sources, "s2"), tiles, _LAYER_COLUMNS, len(OPTICAL_BANDS))
-    layers = scale_reflectance(resampled)
-    if composite:
-        layers = average_scenes(layers, F.transform("pixels", lambda value: value > EPSILON))
-    return with_spectral_indices(layers)
+    raw = _with_scene_maxima(resampled, len(OPTICAL_BANDS))
+    if not composite:
+        return with_pixels(raw, map_bands(lambda *tile: with_spectral_indices(scaled_reflectance(*tile)), "maxima"))
+    terms = map_bands(lambda *tile: _mean_terms(scaled_reflectance(*tile), any_band=False), "maxima")
+    return _average_scenes(with_pixels(raw, terms), with_spectral_indices)
 
 
-def elevation_layers(sources: DataFrame, tiles: DataFrame, max_metres: float = formulas.MAX_ELEVATION_M) -> DataFrame:
+def elevation_layers(sources: DataFrame, tiles: DataFrame, max_metres: float = MAX_ELEVATION_M) -> DataFrame:
     """Elevation on the radar grid, as a share of ``max_metres``."""
     resampled = resample_to_grid(_of_sensor(sources, "dem"), tiles, _LAYER_COLUMNS, 1)
-    return _with_bands(resampled, [F.transform("pixels", lambda value: clip_scale(value, 0.0, max_metres).cast("float"))])
-
-
-def scale_reflectance(layers: DataFrame) -> DataFrame:
-    """Bring the six optical bands to a scale of 0 to 1, judging each by its maximum over the whole scene."""
-    peaks = {f"{name}_max": F.array_max(F.filter(band(index), is_finite)) for index, name in enumerate(OPTICAL_BANDS)}
-    layers = stage(layers.withColumns(peaks))
-    maxima = stage(layers.groupBy(*LAYER).agg(*(F.max(name).alias(name) for name in peaks)))
-
-    def scaled(index: int, maximum: str) -> Column:
-        return F.transform(band(index), lambda value: formulas.scaled_reflectance(value, F.col(maximum)).cast("float"))
-
-    return _with_bands(layers.drop(*peaks).join(maxima, LAYER), [scaled(*entry) for entry in enumerate(peaks)])
-
-
-def with_spectral_indices(layers: DataFrame) -> DataFrame:
-    """Append the vegetation, water and built-up indices to the six optical bands."""
-    indices = [
-        F.zip_with(*(band(OPTICAL_BANDS.index(name)) for name in pair), lambda a, b: normalized_difference(a, b).cast("float"))
-        for pair in SPECTRAL_INDICES.values()
-    ]
-    return _with_bands(layers, [F.col("pixels"), *indices])
-
-
-def average_scenes(layers: DataFrame, is_valid: Column) -> DataFrame:
-    """Merge a layer's scenes into the mean of their valid values, or 0, under the first ``scene_id``.
-
-    ``is_valid`` has a flag per value of ``pixels``. Sums are merged pairwise, so any number of
-    scenes takes the memory of one tile.
-    """
-    counts = F.col("is_valid").cast("array<double>")
-    sums = elementwise_sum(F.concat(F.zip_with("pixels", counts, lambda value, count: value * count), counts))
-    half = (F.array_size("sums") / 2).cast("int")
-    means = F.zip_with(F.slice("sums", 1, half), F.slice("sums", half + 1, half), ratio)
-    merged = (
-        layers.withColumn("is_valid", is_valid)
-        .groupBy(*(name for name in _COLUMNS if name not in ("scene_id", "pixels")))
-        .agg(F.min("scene_id").alias("scene_id"), sums.alias("sums"))
-    )
-    return _with_bands(merged, [means.cast("array<float>")])
-
-
-def change_mask(layers: DataFrame) -> DataFrame:
-    """A one-band layer that is 1 where radar shows open water during the flood but not before."""
+    return with_pixels(resampled, map_bands(partial(scaled_elevation, highest=max_metres)))
 
-    def turned(index: int, water_level: float) -> Column:
-        before = band(index, "pre_pixels")
-        return F.zip_with(before, band(index), lambda a, b: formulas.turned_to_water(a, b, water_level))
-
-    either = F.zip_with(turned(0, formulas.WATER_VV), turned(1, formulas.WATER_VH), lambda a, b: (a | b).cast("float"))
-    return _as_layer(_radar_pairs(layers), MASK, either)
-
-
-def flooded_share(masks: DataFrame) -> DataFrame:
-    """The number and share of flooded pixels per area-year."""
-    flooded = F.sum(array_total("pixels")).cast("long")
-    return masks.groupBy(*AREA_YEAR, "state").agg(
-        flooded.alias("flooded_pixels"), (flooded / F.sum(tile_area())).alias("flood_pixel_fraction")
-    )
 
-
-def preview_panels(layers: DataFrame) -> DataFrame:
-    """The one-band layers by which a person judges a mask."""
-    vh, ndwi = RADAR_CHANNELS.index("vh"), OPTICAL_CHANNELS.index("ndwi")
-    shown = {"s1_pre": ("s1_pre_vh", vh), "s1_flood": ("s1_flood_vh", vh), "s2_flood": ("s2_flood_ndwi", ndwi), "dem": ("dem", 0)}
-    panels = [_as_layer(layers.where(F.col("layer") == layer), name, band(index)) for layer, (name, index) in shown.items()]
-    vh_change = F.zip_with(band(vh), band(vh, "pre_pixels"), lambda after, before: after - before)
-    panels += [_as_layer(_radar_pairs(layers), "vh_change", vh_change), change_mask(layers)]
-    return reduce(DataFrame.unionByName, panels)
-
-
-def downsample(panels: DataFrame, stride: int = 12) -> DataFrame:
-    """Every ``stride``-th row and column of one-band layers, also stretched to each preview's own range."""
-    keys = [*AREA_YEAR, "layer"]
-    pixels = stage(pixel_view(panels, keys, ["value"], stride))
-    ranges = pixels.groupBy(*keys).agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    stretched = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low") + _STRETCH_EPSILON)
-    return pixels.join(stage(ranges), keys).withColumn("stretched_value", stretched).drop("low", "high")
+def with_pixels(layers: DataFrame, pixels: Column) -> DataFrame:
+    """The same tiles with other contents, and without any helper columns."""
+    return layers.select(*_TILE_COLUMNS, pixels.alias("pixels"))
 
 
 def _of_sensor(sources: DataFrame, sensor: str) -> DataFrame:
@@ -158,16 +91,31 @@ def _of_sensor(sources: DataFrame, sensor: str) -> DataFrame:
     return sources.where(F.col("sensor") == sensor).withColumns(size)
 
 
-def _with_bands(layers: DataFrame, bands: Sequence[Column]) -> DataFrame:
-    return layers.withColumn("pixels", F.concat(*bands)).select(*_COLUMNS)
+def _with_scene_maxima(layers: DataFrame, bands: int) -> DataFrame:
+    """Add the ``maxima`` of the bands over each whole layer. The second pass reads only the tiles' own peaks."""
+    layers = stage(layers.withColumn("peaks", F.array(*(F.array_max(band(index)) for index in range(bands)))))
+    maxima = F.array(*(F.max(F.get("peaks", index)) for index in range(bands)))
+    return layers.join(stage(layers.groupBy(*LAYER).agg(maxima.alias("maxima"))), LAYER)
+
 
+def _mean_terms(values: np.ndarray, any_band: bool) -> np.ndarray:
+    """One scene's part in a mean: its valid values, stacked on a count of 1 for each."""
+    is_valid = values > EPSILON
+    if any_band:
+        is_valid |= is_valid.any(axis=0)
+    return np.vstack([values * is_valid, is_valid])
 
-def _as_layer(layers: DataFrame, name: str, pixels: Column) -> DataFrame:
-    return _with_bands(layers.withColumn("layer", F.lit(name)), [pixels])
 
+def _average_scenes(terms: DataFrame, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Add up a layer's scenes under the first ``scene_id``; a pixel that is valid in none becomes 0.
+
+    Sums are combined pairwise, so any number of scenes takes the memory of one tile.
+    """
+
+    def mean(sums: np.ndarray) -> np.ndarray:
+        totals, counts = np.split(sums, 2)
+        return finish((totals / np.maximum(counts.round(), 1)).astype(np.float32))
 
-def _radar_pairs(layers: DataFrame) -> DataFrame:
-    """Flood-stage radar tiles beside the ``pre_pixels`` of the same place."""
-    place = [*AREA_YEAR, *TILE_KEY]
-    before = layers.where(F.col("layer") == "s1_pre").select(*place, F.col("pixels").alias("pre_pixels"))
-    return layers.where(F.col("layer") == "s1_flood").join(before, place)
+    place = [name for name in _TILE_COLUMNS if name != "scene_id"]
+    summed = terms.groupBy(*place).agg(F.min("scene_id").alias("scene_id"), elementwise_sum("pixels").alias("pixels"))
+    return with_pixels(summed, map_bands(mean))

@@ -12,11 +12,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from overbank.functions.layers import LAYER_CHANNELS, MASK
+from overbank.functions.layers import LAYER_CHANNELS, MASK, flooded_pixels
 from overbank.functions.numeric import floor_div, span
 from overbank.functions.tensors import expand_rows
 from overbank.functions.tiles import TILE, TILE_KEY
-from overbank.functions.vectors import array_total
 from overbank.operators.catalog import AREA_YEAR
 from overbank.operators.ordering import index_block, number_rows, running_totals
 
@@ -52,16 +51,14 @@ def window_fractions(masks: DataFrame, grid: PatchGrid) -> DataFrame:
         return F.greatest(start, F.lit(0)), F.least(start + grid.size, F.col(side))
 
     (top, bottom), (left, right) = overlap("pixel_row", "tile_row", "height"), overlap("pixel_col", "tile_col", "width")
-    rows = F.transform(
-        F.sequence(top, bottom - 1),
-        lambda row: array_total(F.transform(F.sequence(left, right - 1), lambda col: F.get("pixels", row * F.col("width") + col))),
-    )
+    line = F.slice("pixels", F.col("line") * F.col("width") + left + 1, right - left)
     index = floor_div(F.col("pixel_row"), grid.stride) * grid.count("width") + floor_div(F.col("pixel_col"), grid.stride)
     return (
         masks.withColumn("pixel_row", F.explode(grid.overlapping("tile_row", "height")))
         .withColumn("pixel_col", F.explode(grid.overlapping("tile_col", "width")))
+        .withColumn("line", F.explode(F.sequence(top, bottom - 1)))
         .groupBy(*AREA_YEAR, "state", "pixel_row", "pixel_col", index.alias("window_index"))
-        .agg((F.sum(array_total(rows)) / grid.size**2).alias("flood_fraction"))
+        .agg((F.sum(flooded_pixels(line)) / grid.size**2).alias("flood_fraction"))
     )
 
 

@@ -32,8 +32,8 @@ def clean_rain(lines: DataFrame, states: DataFrame, keep: Sequence[str] = ()) ->
 def clean_river(lines: DataFrame, states: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The lines that have a configured state, a real time and a finite level or discharge."""
     parsed = {
-        "observed_at": parse_gauge_time("acquisition_time"),
-        "river_measure_type": measure_type("measure_name"),
+        "observed_at": parse_gauge_time(F.col("acquisition_time")),
+        "river_measure_type": measure_type(F.col("measure_name")),
         "river_value": parse_number("measure_value"),
     }
     return _valid_lines(lines, states, parsed).select(*keep, *DISTRICT, "station", *parsed)

@@ -3,6 +3,7 @@
 Joins and shuffles move tiles. Pixels become rows only in the last step, inside generated code.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,14 +23,16 @@ def distinct_tiles(scenes: DataFrame, tiles: DataFrame, bands: int) -> DataFrame
 
 
 def complete_tiles(scenes: DataFrame, tiles: DataFrame, bands: int) -> DataFrame:
-    """Every tile that these scenes should have, beside the scene's columns; absent ``pixels`` are null."""
+    """Every tile that these scenes should have, beside the scene's columns; an absent one is all NaN."""
     slots = fill_grid(scenes, {"tile_row": last_tile("height"), "tile_col": last_tile("width")}).withColumns(
         {
             "height": F.least(F.col("height") - F.col("tile_row") * TILE, F.lit(TILE)),
             "width": F.least(F.col("width") - F.col("tile_col") * TILE, F.lit(TILE)),
         }
     )
-    return slots.join(distinct_tiles(scenes, tiles, bands).select(*SCENE_TILE, "pixels"), SCENE_TILE, "left")
+    present = distinct_tiles(scenes, tiles, bands).select(*SCENE_TILE, "pixels")
+    gaps = F.array_repeat(F.lit(math.nan).cast("float"), tile_area() * bands)
+    return slots.join(present, SCENE_TILE, "left").withColumn("pixels", F.coalesce("pixels", gaps))
 
 
 def pixel_view(tiles: DataFrame, keys: Sequence[str], channels: Sequence[str], stride: int = 1) -> DataFrame:

@@ -1,14 +1,14 @@
-"""Normalised channels and flood masks, pixel by pixel."""
+"""Normalised channels and flood masks, pixel by pixel, and the stored layers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.layers import OPTICAL_CHANNELS, RADAR_CHANNELS
 from overbank.functions.tiles import last_tile
-from overbank.operators import layers
+from overbank.operators import layers, masks
 from overbank.operators.catalog import AREA_YEAR, check_sources
 from overbank.operators.tiling import pixel_view
-from overbank.plans.imagery.selection import layer_sources
+from overbank.plans.imagery.selection import DEFAULT_MODE, layer_sources
 from overbank.sources.files import sound_files
 from overbank.sources.resumable import ResumableTable
 from overbank.sources.store import Outputs
@@ -18,11 +18,31 @@ from overbank.sources.workspace import stage
 _NAMED_LAYER = [*AREA_YEAR, "layer"]
 
 
-def layer_inputs(mode: str, spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, bool]:
-    """The arguments of the layer builders, for a mode that gives one layer per sensor and stage."""
-    if mode == "all":
-        raise ValueError("This job needs one layer per stage; choose a mode other than 'all'.")
-    return sound_files(layer_sources(spark, data_dir, mode)), load(spark, data_dir, "scene_tiles"), mode == "composite"
+class AlignedScenes:
+    """The layers of one data folder, in a mode that gives one layer per sensor and stage."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, mode: str):
+        if mode == "all":
+            raise ValueError("This job needs one layer per stage; choose a mode other than 'all'.")
+        self._sources = sound_files(layer_sources(spark, data_dir, mode))
+        self._tiles = load(spark, data_dir, "scene_tiles")
+        self._composite = mode == "composite"
+
+    def radar(self) -> DataFrame:
+        return layers.radar_layers(self._sources, self._tiles, self._composite)
+
+    def optical(self) -> DataFrame:
+        return layers.optical_layers(self._sources, self._tiles, self._composite)
+
+    def elevation(self) -> DataFrame:
+        return layers.elevation_layers(self._sources, self._tiles)
+
+    def everything(self) -> DataFrame:
+        return stage(layers.build_layers(self._sources, self._tiles, self._composite))
+
+    def mask(self) -> DataFrame:
+        compared = self._sources.where(F.col("layer").isin("s1_pre", "s1_flood"))
+        return masks.change_mask(stage(layers.radar_layers(compared, self._tiles, self._composite)))
 
 
 def radar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,20 +52,19 @@ def radar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.radar_pixels(sound_files(check_sources(radar, tiles)), tiles)
 
 
-def optical_features(spark: SparkSession, data_dir: str, mode: str = "best_coverage") -> DataFrame:
+def optical_features(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -> DataFrame:
     """Reflectance and spectral indices of each stage's optical layer, resampled onto the radar grid."""
-    return pixel_view(layers.optical_layers(*layer_inputs(mode, spark, data_dir)), _NAMED_LAYER, OPTICAL_CHANNELS)
+    return pixel_view(AlignedScenes(spark, data_dir, mode).optical(), _NAMED_LAYER, OPTICAL_CHANNELS)
 
 
-def elevation_features(spark: SparkSession, data_dir: str, mode: str = "best_coverage") -> DataFrame:
+def elevation_features(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -> DataFrame:
     """Normalised elevation, resampled onto each area-year's radar grid."""
-    sources, tiles, _ = layer_inputs(mode, spark, data_dir)
-    return pixel_view(layers.elevation_layers(sources, tiles), AREA_YEAR, ["elevation"])
+    return pixel_view(AlignedScenes(spark, data_dir, mode).elevation(), AREA_YEAR, ["elevation"])
 
 
 def radar_composites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of all radar scenes of a stage, which evens out speckle."""
-    return pixel_view(layers.radar_layers(*layer_inputs("composite", spark, data_dir)), _NAMED_LAYER, RADAR_CHANNELS)
+    return pixel_view(AlignedScenes(spark, data_dir, "composite").radar(), _NAMED_LAYER, RADAR_CHANNELS)
 
 
 def optical_composites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,28 +72,27 @@ def optical_composites(spark: SparkSession, data_dir: str) -> DataFrame:
     return optical_features(spark, data_dir, "composite")
 
 
-def flood_change_mask(spark: SparkSession, data_dir: str, mode: str = "best_coverage") -> DataFrame:
+def flood_change_mask(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -> DataFrame:
     """Whether each pixel turned to open water, by radar. This is the label that patch models learn."""
-    masks = layers.change_mask(layers.radar_layers(*layer_inputs(mode, spark, data_dir)))
-    return pixel_view(masks, AREA_YEAR, ["is_flooded"]).withColumn("is_flooded", F.col("is_flooded").cast("int"))
+    pixels = pixel_view(AlignedScenes(spark, data_dir, mode).mask(), AREA_YEAR, ["is_flooded"])
+    return pixels.withColumn("is_flooded", F.col("is_flooded").cast("int"))
 
 
-def flood_extent(spark: SparkSession, data_dir: str, mode: str = "best_coverage") -> DataFrame:
+def flood_extent(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -> DataFrame:
     """How much of each area was flooded in each year."""
-    return layers.flooded_share(layers.change_mask(layers.radar_layers(*layer_inputs(mode, spark, data_dir))))
+    return masks.flooded_share(AlignedScenes(spark, data_dir, mode).mask())
 
 
-def layer_previews(spark: SparkSession, data_dir: str, mode: str = "best_coverage", stride: int = 12) -> DataFrame:
+def layer_previews(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE, stride: int = masks.PREVIEW_STRIDE) -> DataFrame:
     """Thumbnails of the mask and of the channels that explain it, for checking masks by eye."""
-    built = stage(layers.build_layers(*layer_inputs(mode, spark, data_dir)))
-    return layers.downsample(layers.preview_panels(built), stride)
+    return masks.downsample(masks.preview_panels(AlignedScenes(spark, data_dir, mode).everything()), stride)
 
 
 def layer_index(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    mode: str = "best_coverage",
+    mode: str = DEFAULT_MODE,
     rebuild: str = "false",
 ) -> DataFrame:
     """Store all layers as tiles, and say for each source scene what became of it.

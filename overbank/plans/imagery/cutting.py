@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.layers import MASK, PATCH_SIZE, flood_fraction
-from overbank.operators import layers, patching
+from overbank.operators import patching
 from overbank.operators.catalog import AREA_YEAR
-from overbank.plans.imagery.channels import layer_inputs
+from overbank.operators.masks import change_mask
+from overbank.plans.imagery.alignment import AlignedScenes
+from overbank.plans.imagery.selection import DEFAULT_MODE
 from overbank.sources.store import Outputs
 from overbank.sources.workspace import stage
 
 
 def patch_windows(spark: SparkSession, data_dir: str, size: int = PATCH_SIZE, stride: int = PATCH_SIZE) -> DataFrame:
     """Every full window of every flood mask, with the share of it that is flooded."""
-    masks = layers.change_mask(layers.radar_layers(*layer_inputs("best_coverage", spark, data_dir)))
-    return patching.window_fractions(stage(masks), patching.PatchGrid(size, stride))
+    return patching.window_fractions(AlignedScenes(spark, data_dir, DEFAULT_MODE).mask(), patching.PatchGrid(size, stride))
 
 
 def sampled_patches(
@@ -45,7 +46,7 @@ def scene_patch_index(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    mode: str = "best_coverage",
+    mode: str = DEFAULT_MODE,
     size: int = PATCH_SIZE,
     stride: int = PATCH_SIZE,
     chunk_size: int = patching.CHUNK_SIZE,
@@ -56,10 +57,9 @@ def scene_patch_index(
     Fails if that leaves none.
     """
     grid = patching.PatchGrid(size, stride)
-    sources, tiles, composite = layer_inputs(mode, spark, data_dir)
-    with_elevation = sources.join(sources.where(F.col("layer") == "dem").select(*AREA_YEAR), AREA_YEAR, "left_semi")
-    built = stage(layers.build_layers(stage(with_elevation), tiles, composite))
-    masks = stage(layers.change_mask(built))
+    built = AlignedScenes(spark, data_dir, mode).everything()
+    with_elevation = built.where(F.col("layer") == "dem").select(*AREA_YEAR).distinct()
+    masks = stage(change_mask(built.join(stage(with_elevation), AREA_YEAR, "left_semi")))
     kept = stage(patching.sample_windows(stage(patching.window_fractions(masks, grid))))
     if kept.isEmpty():
         raise ValueError("No patches were cut. Check the masks, or keep more of the dry windows.")

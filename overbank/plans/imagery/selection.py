@@ -8,6 +8,7 @@ from overbank.sources.workspace import stage
 
 # How a stage's scenes become a layer: all kept apart, all averaged, or one chosen.
 MODES = ("all", "composite", "best_coverage", "representative")
+DEFAULT_MODE = "best_coverage"
 
 
 def scene_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def best_coverage_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select(*catalog.SLOT, "scene_id", "file_name", "coverage")
 
 
-def layer_sources(spark: SparkSession, data_dir: str, mode: str = "best_coverage") -> DataFrame:
+def layer_sources(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -> DataFrame:
     """The scenes behind each layer, with the grid to put them on or the problem that rules them out."""
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {', '.join(MODES)}, not {mode!r}.")

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from overbank.functions.parsing import parse_json
 from overbank.functions.tensors import expand_rows
-from overbank.functions.tiles import TILE, TILE_FIELDS, band, cut_tiles, holds_data, required_bands
-from overbank.functions.vectors import array_total
+from overbank.functions.tiles import TILE, TILE_FIELDS, TILE_KEY, cut_tiles, holds_data, required_bands, tile_area
 from overbank.sources.files import sound_files
 
 _GRID_FIELDS = {"sensor": "string", "crs": "string", "origin_x": "double", "origin_y": "double", "pixel_size": "double"}
@@ -62,24 +61,19 @@ def tile_rasters(files: DataFrame, catalog: DataFrame, raster_format: RasterForm
 
 def summarise_tiles(tiles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per tile and band: its corner on the map, and the count and mean of the pixels that hold data."""
-    values = F.filter(band(F.col("band")), lambda value: holds_data(value, F.col("nodata")))
+    value = F.when(holds_data(F.col("value"), F.col("nodata")), F.col("value"))
+    bands = (
+        tiles.join(catalog.select("scene_id", "nodata"), "scene_id")
+        .select("*", F.posexplode("pixels").alias("offset", "value"))
+        .groupBy("scene_id", *TILE_KEY, "height", "width", floor_div(F.col("offset"), tile_area()).cast("int").alias("band"))
+        .agg(F.count(value).cast("int").alias("valid_pixels"), F.avg(value).alias("mean_value"))
+    )
+    tile_x = F.col("origin_x") + TILE * F.col("tile_col") * F.col("pixel_size")
+    tile_y = F.col("origin_y") - TILE * F.col("tile_row") * F.col("pixel_size")
     return (
-        tiles.join(catalog.drop("height", "width"), "scene_id")
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.col("band_count") - 1)))
-        .withColumn("values", values)
-        .select(
-            "file_path",
-            "band",
-            "tile_row",
-            "tile_col",
-            "sensor",
-            "height",
-            "width",
-            (F.col("origin_x") + TILE * F.col("tile_col") * F.col("pixel_size")).alias("tile_x"),
-            (F.col("origin_y") - TILE * F.col("tile_row") * F.col("pixel_size")).alias("tile_y"),
-            F.array_size("values").alias("valid_pixels"),
-            F.try_divide(array_total("values"), F.array_size("values")).alias("mean_value"),
-        )
+        bands.join(catalog.drop("height", "width"), "scene_id")
+        .withColumns({"tile_x": tile_x, "tile_y": tile_y})
+        .select("file_path", "band", *TILE_KEY, "sensor", "height", "width", "tile_x", "tile_y", "valid_pixels", "mean_value")
     )
 
 
