@@ -46,9 +46,9 @@ def parse_gauge_time(text: Column) -> Column:
 
 
 def parse_json(text: Column | str) -> Column:
-    """One whole JSON document as a variant. Parsed inside brackets, trailing text is not overlooked."""
-    documents = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.try_variant_get(documents, "$[0]", "variant")
+    """One whole JSON document as a variant. It is parsed inside an object, so that trailing text is an error."""
+    wrapped = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit("}")))
+    return F.try_variant_get(wrapped, "$.document", "variant")
 
 
 def measure_type(header: Column) -> Column:

@@ -103,7 +103,8 @@ def layer_index(
     """
     planned = layer_sources(spark, data_dir, mode)
     sources, tiles = sound_files(planned), load(spark, data_dir, "scene_tiles")
-    unit = layers.LAYER if mode == "all" else _NAMED_LAYER
+    store = stored_layers(Outputs.of(spark, output_dir, "layers"), mode)
+    unit = list(store.keys)
     wanted = sources.groupBy(*unit).agg(
         F.max((last_tile("grid.height") + 1) * (last_tile("grid.width") + 1)).alias("expected_rows"),
         F.bit_xor(F.xxhash64("scene_id", "grid")).alias("signature"),
@@ -112,6 +113,11 @@ def layer_index(
     def build(missing: DataFrame) -> DataFrame:
         return layers.build_layers(stage(sources.join(missing, unit, "left_semi")), tiles, mode == "composite")
 
-    store = ResumableTable(Outputs.of(spark, output_dir, "layers"), f"layers_{mode}", unit, layers.LAYER_SCHEMA)
     outcome = store.build(wanted, build, F.expr(rebuild))
     return planned.join(outcome, unit, "left").select(*layers.LAYER, F.coalesce("problem", "status").alias("status"))
+
+
+def stored_layers(outputs: Outputs, mode: str = DEFAULT_MODE) -> ResumableTable:
+    """The tiles that ``layer_index`` stores. Each mode has a table of its own."""
+    unit = layers.LAYER if mode == "all" else _NAMED_LAYER
+    return ResumableTable(outputs, f"layers_{mode}", unit, layers.LAYER_SCHEMA)

@@ -10,7 +10,8 @@ _SIGNATURE = "934E554D5059"
 _VERSIONS = ("0100", "0200", "0300")
 _MAX_HEADER_BYTES = 65_535
 
-# The three entries of the header's dictionary.
+# The three entries of the header's dictionary, once the white space around punctuation is gone.
+_PADDING = r"\B\s++|\s++\B"
 _TYPE = r"'descr':'[<>|=]?(b1|[iu][1248]|f(?:2|4|8|16)|c(?:8|16|32)|[SUV][0-9]{1,9}|[Mm]8)(?:\[\w+\])?'"
 _ORDER = r"'fortran_order':(?:True|False)"
 _SHAPE = r"'shape':\(((?:(?:[0-9]{1,18},){1,64}[0-9]{0,18})?)\)"
@@ -100,7 +101,7 @@ def _read_headers(files: DataFrame) -> DataFrame:
                 "header_bytes": F.when(is_signed & (header_bytes <= _MAX_HEADER_BYTES), header_bytes).cast("int"),
             }
         )
-        .withColumn("header", F.translate(text, '" \t\r\n', "'"))
+        .withColumn("header", F.regexp_replace(F.replace(text, F.lit('"'), F.lit("'")), _PADDING, ""))
         .withColumn("read_error", error)
         .select("file_path", "read_error", F.when(F.col("read_error").isNull(), dims).alias("dims"))
     )

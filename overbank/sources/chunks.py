@@ -70,8 +70,9 @@ def validate_chunks(files: DataFrame) -> DataFrame:
 def usable_layer_files(files: DataFrame) -> DataFrame:
     """The layer files of every chunk that has sound radar, elevation and mask layers.
 
-    Earlier names are accepted, after current ones. An optional layer whose size does not fit the
-    mask is left out. The chunk number is the last number in the name.
+    Earlier names are accepted, after current ones, and a one-channel layer may lack its channel
+    axis. An optional layer whose size does not fit the mask is left out. The chunk number is the
+    last number in the name.
     """
     layers = PREFIXES | EARLIER_PREFIXES
     file_name = rf"(?s)^({'|'.join(layers)})_(?:.*[^0-9])?([0-9]{{1,18}})[^0-9]*\.npy\z"

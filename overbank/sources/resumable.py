@@ -20,37 +20,31 @@ class ResumableTable:
     keys: Sequence[str]
     schema: str
 
-    def build(self, wanted: DataFrame, make_rows: Callable[[DataFrame], DataFrame], force: Column | None = None) -> DataFrame:
-        """Build the units that are incomplete or meet ``force``; returns ``wanted`` with a ``status``.
+    def build(
+        self, wanted: DataFrame, make_rows: Callable[[DataFrame], DataFrame], force: Column | None = None
+    ) -> DataFrame:
+        """Build the units that are new, changed, damaged or meet ``force``; returns all with a ``status``.
 
-        ``wanted`` has each unit's keys, its ``expected_rows`` and a ``signature`` of its inputs; a
-        unit whose signature changed is built again. New rows are read back and counted before the
-        index points to them, so a failed repair leaves the earlier rows in use.
+        ``wanted`` has each unit's keys, its ``expected_rows`` and a ``signature`` of its inputs. New
+        rows are read back and counted before the index points to them, so a failed repair leaves
+        the earlier rows in use.
         """
         keys = list(self.keys)
-        missing = wanted
-        if self._index.exists():
-            unchanged = wanted.join(self._index.read(), [*keys, "signature"], "left_semi")
-            unforced = unchanged if force is None else unchanged.where(~force)
-            reusable = self._complete(unforced, self.read(skip_broken=True))
-            missing = wanted.join(reusable, keys, "left_anti")
-        missing = stage(missing)
+        missing = stage(self._outdated(wanted, force) if self._index.exists() else wanted)
         if not missing.isEmpty():
             build_id = f"b{uuid.uuid4().hex}"
-            folder = f"{self._data}/build_id={build_id}"
-            make_rows(missing).write.parquet(folder)
-            written = self._complete(missing, self.outputs.spark.read.schema(self.schema).parquet(folder))
-            incomplete = missing.join(written, keys, "left_anti").first()
-            if incomplete:
-                raise RuntimeError(f"The rows built for {incomplete.asDict()} are incomplete.")
-            self._index.upsert(missing.select(*keys, "signature", F.lit(build_id).alias("build_id")))
+            make_rows(missing).write.parquet(f"{self._data}/build_id={build_id}")
+            entries = missing.select(*keys, "signature", "expected_rows", F.lit(build_id).alias("build_id"))
+            self._require_complete(entries)
+            self._index.upsert(entries)
         saved = missing.select(*keys, F.lit("saved").alias("status"))
         return wanted.join(saved, keys, "left").fillna("skipped_existing", ["status"])
 
-    def read(self, skip_broken: bool = False) -> DataFrame:
-        """The current rows of every unit that has been built."""
-        reader = self.outputs.spark.read.schema(f"{self.schema}, build_id string").option("ignoreCorruptFiles", skip_broken)
-        return reader.parquet(self._data).join(self._index.read(), [*self.keys, "build_id"], "left_semi").drop("build_id")
+    def read(self) -> DataFrame:
+        """The current rows of every unit. Fails if any were lost, which the next ``build`` repairs."""
+        entries = self._index.read()
+        self._require_complete(entries)
+        return self._readable_rows().join(entries, [*self.keys, "build_id"], "left_semi").drop("build_id")
 
     @property
     def _index(self) -> StoredTable:
@@ -60,6 +54,21 @@ class ResumableTable:
     def _data(self) -> str:
         return f"{self.outputs.folder}/{self.name}/data"
 
-    def _complete(self, units: DataFrame, rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy(*self.keys).agg(F.count("*").alias("expected_rows"))
-        return units.join(counts, [*self.keys, "expected_rows"], "left_semi").select(*self.keys)
+    def _readable_rows(self) -> DataFrame:
+        reader = self.outputs.spark.read.schema(f"{self.schema}, build_id string")
+        return reader.option("ignoreCorruptFiles", True).parquet(self._data)
+
+    def _outdated(self, wanted: DataFrame, force: Column | None) -> DataFrame:
+        entries = self._index.read()
+        reusable = entries.join(self._incomplete(entries), list(self.keys), "left_anti")
+        if force is not None:
+            reusable = reusable.where(~force)
+        return wanted.join(reusable, [*self.keys, "signature"], "left_anti")
+
+    def _incomplete(self, entries: DataFrame) -> DataFrame:
+        counts = self._readable_rows().groupBy(*self.keys, "build_id").agg(F.count("*").alias("expected_rows"))
+        return entries.join(counts, [*self.keys, "build_id", "expected_rows"], "left_anti")
+
+    def _require_complete(self, entries: DataFrame) -> None:
+        if unit := self._incomplete(entries).select(*self.keys).first():
+            raise RuntimeError(f"The rows of {self.name} for {unit.asDict()} are incomplete.")

@@ -1,23 +1,37 @@
 """Helpers shared by the tests."""
 
 import io
+from collections.abc import Iterable
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from overbank.sources.tables import SCHEMAS
 
 MOMENT = datetime(2024, 1, 1)
+STATES = [
+    {"state": "Upper Vale", "state_id": 1, "latitude": 10.0, "longitude": 70.0},
+    {"state": "Marsh", "state_id": 2, "latitude": 20.0, "longitude": 80.0},
+]
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows of an input table; columns that are left out are null."""
     schema = StructType.fromDDL(SCHEMAS[name])
-    return spark.createDataFrame([tuple(row.get(column) for column in schema.names) for row in rows], schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def frame_of(spark: SparkSession, fields: str, rows: Iterable[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(fields)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
 def delivered(spark: SparkSession, contents: dict[str, bytes]) -> DataFrame:
@@ -57,3 +71,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     for name in floats:
         assert actual[name].is_null().equals(expected[name].is_null()), name
         np.testing.assert_allclose(actual[name], expected[name], rtol=tolerance, atol=tolerance, err_msg=name)
+
+
+def data_folder(spark: SparkSession, folder: Path, **tables: DataFrame | list[dict]) -> str:
+    """Write input tables, so that a whole job can run on them."""
+    for name, rows in tables.items():
+        frame = table(spark, name, rows) if isinstance(rows, list) else rows
+        frame.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def input_rows(data_dir: str, name: str) -> list[dict]:
+    """An input table read without Spark, for brute-force checks."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
