@@ -34,9 +34,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.data is None:
         parser.error("--data is required to run a job")
     job, settings = jobs[arguments.job], dict(arguments.set)
-    parameters = list(inspect.signature(job).parameters)[2:]
-    if unknown := sorted(settings.keys() - parameters):
-        parser.error(f"{arguments.job} has no parameter {unknown[0]}; it takes: {', '.join(parameters) or 'none'}")
+    try:
+        inspect.signature(job).bind("spark", arguments.data, **settings)
+    except TypeError as error:
+        parameters = ", ".join(list(inspect.signature(job).parameters)[2:]) or "none"
+        parser.error(f"{arguments.job}: {error}. Its parameters are: {parameters}")
 
     result = job(build_session(), arguments.data, **settings)
     if arguments.result:

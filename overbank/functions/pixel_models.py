@@ -35,6 +35,10 @@ def radar_drop_model(bias: float = DROP_MODEL_BIAS, weight: float = DROP_MODEL_W
     return probabilities("s1_pre", "s1_flood")
 
 
+def model_or_default(pixel_model: Column | None) -> Column:
+    return radar_drop_model() if pixel_model is None else pixel_model
+
+
 def model_input(branch: str) -> Column:
     """One branch's radar, optical and elevation channels, channel-last. Absent optical data is zeros."""
     layers = f"s1_{branch}", f"s2_{branch}", "dem"
@@ -60,5 +64,6 @@ def two_branch_model(load_predictor: Callable[[], Predictor], patch_size: int, b
         return lambda pre, flood: np.asarray(predict(pre, flood), np.float64).reshape(len(pre), -1)
 
     shapes = [[patch_size, patch_size, len(INPUT_CHANNELS)]] * len(BRANCHES)
-    infer = predict_batch_udf(load, return_type=ArrayType(DoubleType()), batch_size=batch_size, input_tensor_shapes=shapes)
+    result_type = ArrayType(DoubleType())
+    infer = predict_batch_udf(load, return_type=result_type, batch_size=batch_size, input_tensor_shapes=shapes)
     return infer(*map(model_input, BRANCHES))

@@ -1,6 +1,7 @@
 """Moves pixel arrays between Spark and NumPy through Arrow, without Python lists in between."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +33,21 @@ def as_lists(tensor: np.ndarray) -> pa.ListArray:
 
 
 def expand_rows(frame: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
-    """Replace each row by the rows that ``expand`` yields. Array columns are NumPy arrays both ways.
+    """Replace each row by the rows that ``expand`` yields for it."""
+    return map_rows(frame, lambda rows: chain.from_iterable(map(expand, rows)), schema)
+
+
+def map_rows(frame: DataFrame, convert: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
+    """Stream each partition's rows through ``convert``. Array columns are NumPy arrays both ways.
 
     Output is handed back a few megabytes at a time, however much one row expands to.
     """
-    spark_schema = StructType.fromDDL(schema)
+    spark_schema = StructType.fromDDL(schema).toNullable()
     arrow_schema = to_arrow_schema(spark_schema)
 
-    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for result in (result for batch in batches for row in _rows(batch) for result in expand(row)):
+        for result in convert(chain.from_iterable(map(_rows, batches))):
             pending.append(result)
             size += _ROW_OVERHEAD_BYTES + sum(getattr(value, "nbytes", 0) for value in result.values())
             if size >= _BATCH_BYTES:
@@ -49,7 +55,7 @@ def expand_rows(frame: DataFrame, expand: Callable[[dict], Iterable[dict]], sche
                 pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    return frame.mapInArrow(expand_batches, spark_schema)
+    return frame.mapInArrow(convert_batches, spark_schema)
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:

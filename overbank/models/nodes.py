@@ -35,9 +35,10 @@ MAX_Z_SCORE = 5.0
 HALF_LIVES = (0.1, 0.3, 1.0)
 
 
-def scaled_on_training_rows(split: Split) -> DataFrame:
-    """All nodes with ``features``: their ``raw_features`` under the training nodes' means and scales."""
-    return standardize(split.rows, stage(fit_scaler(split.side(TRAIN), [], "raw_features")), [], "raw_features", "features")
+def scaled_on_training_rows(split: Split, outputs: Outputs) -> DataFrame:
+    """All nodes with ``features``: their ``raw_features`` under the stored scaler of the training nodes."""
+    scaler = outputs.write("feature_scaler", fit_scaler(split.side(TRAIN), [], "raw_features"))
+    return standardize(split.rows, scaler, [], "raw_features", "features")
 
 
 def with_sequence_summary(nodes: DataFrame, steps: DataFrame, length: int) -> DataFrame:
@@ -56,7 +57,9 @@ def with_sequence_summary(nodes: DataFrame, steps: DataFrame, length: int) -> Da
 def classify_nodes(nodes: DataFrame, inputs: Sequence[str], split: Split, outputs: Outputs) -> DataFrame:
     """A flood ``probability`` and ``prediction`` for every node, from a class-weighted logistic head."""
     weight = class_weight(split.label, split.counts[TRAIN, 0], split.counts[TRAIN, 1], "positive")
-    head = LogisticRegression(regParam=LOGISTIC_RIDGE, maxIter=MAX_ITERATIONS, standardization=False, weightCol="weight")
+    head = LogisticRegression(
+        weightCol="weight", regParam=LOGISTIC_RIDGE, maxIter=MAX_ITERATIONS, standardization=False
+    )
     return with_decision(_fit_and_score(nodes.withColumn("weight", weight), inputs, split.label, head, outputs))
 
 

@@ -55,11 +55,12 @@ def _measured(scenes: DataFrame) -> DataFrame:
 
 def _count_valid(scenes: DataFrame, tiles: DataFrame, offsets: Column) -> DataFrame:
     """Per scene, how many of the pixels at each tile's ``offsets`` are valid. Repeated tiles count once."""
-    values = [band_value(index, F.col("offset")) for index in range(max(REQUIRED_BANDS.values()))]
-    is_valid = reduce(
-        operator.or_,
-        ((F.col("bands") > index) & (F.abs(value) > EPSILON) & holds_data(value, F.col("nodata")) for index, value in enumerate(values)),
-    )
+
+    def has_signal(index: int) -> Column:
+        value = band_value(index, F.col("offset"))
+        return (F.col("bands") > index) & (F.abs(value) > EPSILON) & holds_data(value, F.col("nodata"))
+
+    is_valid = reduce(operator.or_, map(has_signal, range(max(REQUIRED_BANDS.values()))))
     copies = F.count_if(F.coalesce("position", F.lit(0)) == 0)
     return (
         tiles.join(scenes, "scene_id")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from overbank.functions.layers import MASK, flood_fraction
 from overbank.functions.numeric import threshold_label
-from overbank.functions.patch_statistics import GRAPH_BLOCKS, patch_statistics
+from overbank.functions.patch_statistics import GRAPH_BLOCKS, RADAR_BLOCKS, patch_statistics
 from overbank.operators.events import STATE_YEAR
 from overbank.operators.ordering import number_rows
-from overbank.operators.patch_table import PATCH_IDS, POSITION
+from overbank.operators.patch_table import PATCH_IDS, POSITION, attach_hydrology
 
 # A node counts as flooded from this share of its pixels.
 NODE_FLOOD_FRACTION = 0.01
@@ -19,11 +19,21 @@ NODE_FLOOD_FRACTION = 0.01
 def graph_nodes(patches: DataFrame, blocks: Sequence[str] = GRAPH_BLOCKS) -> DataFrame:
     """One node per patch, with ``raw_features`` and the flooded share as a fraction and as a class."""
     nodes = patches.select(
-        *PATCH_IDS, *POSITION, patch_statistics(blocks).alias("raw_features"), flood_fraction(MASK).alias("target_fraction")
+        *PATCH_IDS,
+        *POSITION,
+        patch_statistics(blocks).alias("raw_features"),
+        flood_fraction(MASK).alias("target_fraction"),
     )
     return nodes.withColumn("target_binary", threshold_label(F.col("target_fraction"), NODE_FLOOD_FRACTION))
 
 
+def event_nodes(patches: DataFrame, event_features: DataFrame) -> DataFrame:
+    """Nodes without optical statistics, whose ``raw_features`` end with those of their state-year's event."""
+    names = [name for name in event_features.columns if name not in STATE_YEAR]
+    nodes = attach_hydrology(graph_nodes(patches, RADAR_BLOCKS), event_features)
+    return nodes.withColumn("raw_features", F.concat("raw_features", F.array(*names))).drop(*names)
+
+
 def with_global_ids(nodes: DataFrame) -> DataFrame:
     """Number all nodes from 0 by state, year, chunk and place in the chunk."""
     return number_rows(nodes, [], ["state", "event_year", "chunk_id", "local_patch"], "global_node_id")
@@ -42,7 +52,7 @@ def state_ranges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def with_state_ids(nodes: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add ``node_id``, which counts from 0 within the state."""
     node_id = F.col("global_node_id") - F.col("start_node_id")
-    return nodes.join(ranges.select("state", "start_node_id"), "state").withColumn("node_id", node_id).drop("start_node_id")
+    return nodes.join(ranges.select("state", "start_node_id"), "state").select(*nodes.columns, node_id.alias("node_id"))
 
 
 def with_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -4,10 +4,8 @@ Layers are tile tables. ``sources`` are sound scenes with their ``layer`` name a
 With ``composite`` the scenes of a layer are averaged; otherwise each stays a layer of its own.
 """
 
-from collections.abc import Callable
 from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +19,9 @@ from overbank.functions.channels import (
     with_spectral_indices,
 )
 from overbank.functions.layers import OPTICAL_BANDS
-from overbank.functions.numeric import EPSILON
 from overbank.functions.tiles import TILE_FIELDS, TILE_KEY, band, map_bands
-from overbank.functions.vectors import elementwise_sum
 from overbank.operators.catalog import AREA_YEAR
+from overbank.operators.composites import average_scenes
 from overbank.operators.resampling import resample_to_grid
 from overbank.operators.tiling import complete_tiles, pixel_view
 from overbank.sources.workspace import stage
@@ -36,6 +33,7 @@ LAYER_SCHEMA = f"""
 
 _LAYER_COLUMNS = [*LAYER, "state", "grid_height", "grid_width"]
 _TILE_COLUMNS = [*_LAYER_COLUMNS, *TILE_KEY, "height", "width"]
+_PLACE = [name for name in _TILE_COLUMNS if name != "scene_id"]
 _POLARISATIONS = ["vv", "vh"]
 
 
@@ -58,21 +56,20 @@ def build_layers(sources: DataFrame, tiles: DataFrame, composite: bool = False)
 
 def radar_layers(sources: DataFrame, tiles: DataFrame, composite: bool = False) -> DataFrame:
     """Scaled VV and VH, their difference and their sum. A composite counts pixels where either has signal."""
-    raw = complete_tiles(_of_sensor(sources, "s1").select(*_LAYER_COLUMNS, "height", "width"), tiles, len(_POLARISATIONS))
-    if not composite:
-        return with_pixels(raw, map_bands(lambda decibels: with_polarisation_mixes(scaled_backscatter(decibels))))
-    terms = map_bands(lambda decibels: _mean_terms(scaled_backscatter(decibels), any_band=True))
-    return _average_scenes(with_pixels(raw, terms), with_polarisation_mixes)
+    scenes = _of_sensor(sources, "s1").select(*_LAYER_COLUMNS, "height", "width")
+    raw = complete_tiles(scenes, tiles, len(_POLARISATIONS))
+    if composite:
+        return average_scenes(raw, _PLACE, scaled_backscatter, with_polarisation_mixes, any_band=True)
+    return with_pixels(raw, map_bands(lambda decibels: with_polarisation_mixes(scaled_backscatter(decibels))))
 
 
 def optical_layers(sources: DataFrame, tiles: DataFrame, composite: bool = False) -> DataFrame:
     """Six reflectance bands on the radar grid, then four indices. A composite counts each band's own signal."""
     resampled = resample_to_grid(_of_sensor(sources, "s2"), tiles, _LAYER_COLUMNS, len(OPTICAL_BANDS))
     raw = _with_scene_maxima(resampled, len(OPTICAL_BANDS))
-    if not composite:
-        return with_pixels(raw, map_bands(lambda *tile: with_spectral_indices(scaled_reflectance(*tile)), "maxima"))
-    terms = map_bands(lambda *tile: _mean_terms(scaled_reflectance(*tile), any_band=False), "maxima")
-    return _average_scenes(with_pixels(raw, terms), with_spectral_indices)
+    if composite:
+        return average_scenes(raw, _PLACE, scaled_reflectance, with_spectral_indices, arguments=["maxima"])
+    return with_pixels(raw, map_bands(lambda *tile: with_spectral_indices(scaled_reflectance(*tile)), "maxima"))
 
 
 def elevation_layers(sources: DataFrame, tiles: DataFrame, max_metres: float = MAX_ELEVATION_M) -> DataFrame:
@@ -96,26 +93,3 @@ def _with_scene_maxima(layers: DataFrame, bands: int) -> DataFrame:
     layers = stage(layers.withColumn("peaks", F.array(*(F.array_max(band(index)) for index in range(bands)))))
     maxima = F.array(*(F.max(F.get("peaks", index)) for index in range(bands)))
     return layers.join(stage(layers.groupBy(*LAYER).agg(maxima.alias("maxima"))), LAYER)
-
-
-def _mean_terms(values: np.ndarray, any_band: bool) -> np.ndarray:
-    """One scene's part in a mean: its valid values, stacked on a count of 1 for each."""
-    is_valid = values > EPSILON
-    if any_band:
-        is_valid |= is_valid.any(axis=0)
-    return np.vstack([values * is_valid, is_valid])
-
-
-def _average_scenes(terms: DataFrame, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Add up a layer's scenes under the first ``scene_id``; a pixel that is valid in none becomes 0.
-
-    Sums are combined pairwise, so any number of scenes takes the memory of one tile.
-    """
-
-    def mean(sums: np.ndarray) -> np.ndarray:
-        totals, counts = np.split(sums, 2)
-        return finish((totals / np.maximum(counts.round(), 1)).astype(np.float32))
-
-    place = [name for name in _TILE_COLUMNS if name != "scene_id"]
-    summed = terms.groupBy(*place).agg(F.min("scene_id").alias("scene_id"), elementwise_sum("pixels").alias("pixels"))
-    return with_pixels(summed, map_bands(mean))

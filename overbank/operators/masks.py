@@ -41,9 +41,11 @@ def flooded_share(masks: DataFrame) -> DataFrame:
 
 def preview_panels(layers: DataFrame) -> DataFrame:
     """The mask, the change in VH and the channels that explain them, as one-band layers."""
-    panels = [_as_layer(layers.where(F.col("layer") == layer), name, band(index)) for name, (layer, index) in _PANELS.items()]
     vh_change = F.zip_with(band(_VH), band(_VH, "pre_pixels"), lambda after, before: after - before)
-    return reduce(DataFrame.unionByName, [*panels, _as_layer(_radar_pairs(layers), "vh_change", vh_change), change_mask(layers)])
+    panels = [change_mask(layers), _as_layer(_radar_pairs(layers), "vh_change", vh_change)]
+    for name, (layer, channel) in _PANELS.items():
+        panels.append(_as_layer(layers.where(F.col("layer") == layer), name, band(channel)))
+    return reduce(DataFrame.unionByName, panels)
 
 
 def downsample(panels: DataFrame, stride: int = PREVIEW_STRIDE) -> DataFrame:

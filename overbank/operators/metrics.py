@@ -99,9 +99,8 @@ def fraction_scores(rows: DataFrame, by: Sequence[str], report_fraction: float =
         pearson(predicted, target).alias("correlation"),
     )
     scored = rows.select(*by, threshold_label(target, report_fraction).alias("y_true"), predicted.alias("probability"))
-    names = ("accuracy", "precision", "recall", "f1", "roc_auc")
-    binary = summary_scores(scored, by, report_fraction).select(*by, *(F.col(name).alias(f"binary_{name}") for name in names))
-    return join_null_safe(errors, binary, by)
+    binary = (F.col(name).alias(f"binary_{name}") for name in ("accuracy", "precision", "recall", "f1", "roc_auc"))
+    return join_null_safe(errors, summary_scores(scored, by, report_fraction).select(*by, *binary), by)
 
 
 def segmentation_scores(patches: DataFrame, probabilities: Column, by: Sequence[str]) -> DataFrame:
@@ -121,7 +120,7 @@ def segmentation_scores(patches: DataFrame, probabilities: Column, by: Sequence[
             F.sum(-F.log(F.when(wet, safe_p).otherwise(1 - safe_p))).alias("entropy"),
         )
     )
-    pixels, overlap, mass, both, either, entropy = map(F.sum, ("pixels", "overlap", "mass", "both", "either", "entropy"))
+    pixels, overlap, mass, both, either = map(F.sum, ("pixels", "overlap", "mass", "both", "either"))
     dice_mean = F.avg((2 * F.col("overlap") + 1) / (F.col("mass") + 1))
     return per_patch.groupBy(*by).agg(
         F.count("*").alias("patch_count"),
@@ -129,7 +128,7 @@ def segmentation_scores(patches: DataFrame, probabilities: Column, by: Sequence[
         ((2 * overlap + EPSILON) / (mass + EPSILON)).alias("dice_pooled"),
         ((both + EPSILON) / (either + EPSILON)).alias("iou"),
         (1 - (either - both) / pixels).alias("pixel_accuracy"),
-        (entropy / pixels + 1 - dice_mean).alias("loss"),
+        (F.sum("entropy") / pixels + 1 - dice_mean).alias("loss"),
     )
 
 

@@ -28,7 +28,8 @@ def offsets(radius: int) -> list[tuple[int, int]]:
 
 def with_grid_cells(patches: DataFrame, patch_size: int) -> DataFrame:
     """Cells by pixel position. They are null for a patch that lacks either coordinate."""
-    return patches.withColumns({cell: F.when(_is_placed(), floor_div(F.col(pixel), patch_size)) for cell, pixel in _AXES.items()})
+    cells = {cell: F.when(_is_placed(), floor_div(F.col(pixel), patch_size)) for cell, pixel in _AXES.items()}
+    return patches.withColumns(cells)
 
 
 def with_ranked_cells(patches: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def with_ranked_cells(patches: DataFrame) -> DataFrame:
     lines = patches.where(_is_placed()).unpivot(STATE_YEAR, list(_AXES.values()), "axis", "pixel").distinct()
     ranks = stage(number_rows(lines, [*STATE_YEAR, "axis"], ["pixel"], "rank", index_block("pixel")))
     for cell, pixel in _AXES.items():
-        on_axis = ranks.where(F.col("axis") == pixel).select(*STATE_YEAR, F.col("pixel").alias(pixel), F.col("rank").alias(cell))
+        on_axis = ranks.where(F.col("axis") == pixel).drop("axis").withColumnsRenamed({"pixel": pixel, "rank": cell})
         patches = patches.join(on_axis, [*STATE_YEAR, pixel], "left")
     return patches.withColumns({cell: F.when(_is_placed(), F.col(cell)) for cell in _AXES})
 
@@ -80,5 +81,6 @@ def _is_placed() -> Column:
 
 def _shifted(cells: DataFrame, steps: Sequence[tuple[int, int]]) -> DataFrame:
     """A copy of each row in every cell that a step leads to."""
-    targets = ", ".join(f"struct(cell_row + {down} AS cell_row, cell_col + {across} AS cell_col)" for down, across in steps)
-    return cells.selectExpr(*(name for name in cells.columns if name not in _AXES), f"inline(array({targets}))")
+    targets = ", ".join(f"struct(cell_row + {down}, cell_col + {across})" for down, across in steps)
+    others = (name for name in cells.columns if name not in _AXES)
+    return cells.selectExpr(*others, f"inline(array({targets})) AS (cell_row, cell_col)")

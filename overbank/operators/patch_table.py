@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from overbank.functions.layers import MASK, flood_fraction, flooded_pixels
 from overbank.functions.numeric import floor_div, threshold_label
-from overbank.functions.patch_statistics import ALL_BLOCKS, STATISTICS, block_channels, patch_statistics, statistic_names
+from overbank.functions.patch_statistics import (
+    ALL_BLOCKS,
+    STATISTICS,
+    block_channels,
+    patch_statistics,
+    statistic_names,
+)
 from overbank.functions.vectors import array_total
 from overbank.operators.events import STATE_YEAR
 from overbank.operators.ordering import index_block, number_rows

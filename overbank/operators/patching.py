@@ -5,10 +5,8 @@ Windows are judged and sampled on the mask alone. Only those that are kept get t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +15,8 @@ from overbank.functions.numeric import floor_div, span
 from overbank.functions.tensors import expand_rows
 from overbank.functions.tiles import TILE, TILE_KEY
 from overbank.operators.catalog import AREA_YEAR
-from overbank.operators.ordering import index_block, number_rows, running_totals
 
-MIN_FLOOD_FRACTION = 0.01
-KEEP_EVERY_EMPTY = 5
-CHUNK_SIZE = 1500
-EARLIER_CHUNK_SIZE = 2000
+_CHANNELS = LAYER_CHANNELS | {MASK: 1}
 
 
 @dataclass(frozen=True)
@@ -52,7 +46,8 @@ def window_fractions(masks: DataFrame, grid: PatchGrid) -> DataFrame:
 
     (top, bottom), (left, right) = overlap("pixel_row", "tile_row", "height"), overlap("pixel_col", "tile_col", "width")
     line = F.slice("pixels", F.col("line") * F.col("width") + left + 1, right - left)
-    index = floor_div(F.col("pixel_row"), grid.stride) * grid.count("width") + floor_div(F.col("pixel_col"), grid.stride)
+    window_row, window_col = (floor_div(F.col(origin), grid.stride) for origin in ("pixel_row", "pixel_col"))
+    index = window_row * grid.count("width") + window_col
     return (
         masks.withColumn("pixel_row", F.explode(grid.overlapping("tile_row", "height")))
         .withColumn("pixel_col", F.explode(grid.overlapping("tile_col", "width")))
@@ -62,73 +57,6 @@ def window_fractions(masks: DataFrame, grid: PatchGrid) -> DataFrame:
     )
 
 
-def sample_windows(windows: DataFrame, min_fraction: float = MIN_FLOOD_FRACTION, every: int = KEEP_EVERY_EMPTY) -> DataFrame:
-    """Keep the flooded windows and every ``every``-th empty one. Barely flooded windows are dropped."""
-    fraction = F.col("flood_fraction")
-    flagged = windows.withColumn("empty", (fraction == 0).cast("int"))
-    counted = running_totals(flagged, AREA_YEAR, ["window_index"], ["empty"], index_block("window_index"))
-    is_empty_kept = (fraction == 0) & (F.col("empty_running") % every == 0)
-    marked = counted.select(*windows.columns, is_empty_kept.alias("is_empty_kept"))
-    return marked.where((fraction >= min_fraction) | F.col("is_empty_kept"))
-
-
-def sample_windows_by_kept(
-    windows: DataFrame, min_fraction: float = MIN_FLOOD_FRACTION, every: int = KEEP_EVERY_EMPTY
-) -> DataFrame:
-    """The earlier rule: keep an empty window when the number kept so far is a multiple of ``every``.
-
-    Each decision depends on all before it, but only through a remainder. So every block of windows
-    is first summarised as a map from the remainder it starts with to the one it ends with.
-    Chaining those maps gives each block its true start, and then blocks are replayed in parallel.
-    """
-    fraction, block = F.col("flood_fraction"), [*AREA_YEAR, "block"]
-    eligible = windows.where((fraction == 0) | (fraction >= min_fraction)).withColumn("block", index_block("window_index"))
-
-    def remainders(in_order: pd.DataFrame, start: int) -> list[int]:
-        flooded = in_order["flood_fraction"] >= min_fraction
-        return list(accumulate(flooded, lambda kept, wet: (kept + (wet or kept == 0)) % every, initial=start))
-
-    def summarise(rows: pd.DataFrame) -> pd.DataFrame:
-        in_order = rows.sort_values("window_index")
-        return rows[block].head(1).assign(ends=[[remainders(in_order, start)[-1] for start in range(every)]])
-
-    def chain(blocks: pd.DataFrame) -> pd.DataFrame:
-        in_order = blocks.sort_values("block")
-        return in_order[block].assign(start=list(accumulate(in_order["ends"], lambda at, ends: ends[at], initial=0))[:-1])
-
-    def replay(rows: pd.DataFrame) -> pd.DataFrame:
-        in_order = rows.sort_values("window_index")
-        on_multiple = np.array(remainders(in_order, int(rows["start"].iloc[0]))[:-1]) == 0
-        return in_order.drop(columns=["block", "start"]).assign(is_empty_kept=on_multiple & (in_order["flood_fraction"] == 0))
-
-    block_fields = eligible.select(*block).schema.toDDL()
-    summaries = eligible.groupBy(*block).applyInPandas(summarise, f"{block_fields}, ends array<int>")
-    starts = summaries.groupBy(*AREA_YEAR).applyInPandas(chain, f"{block_fields}, start int")
-    marked = eligible.join(starts, block).groupBy(*block).applyInPandas(replay, f"{windows.schema.toDDL()}, is_empty_kept boolean")
-    return marked.where((fraction >= min_fraction) | F.col("is_empty_kept"))
-
-
-def number_patches(kept: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Fill each area-year's chunks in row-major order: adds ``chunk_id`` and ``local_patch``."""
-    numbered = number_rows(kept, AREA_YEAR, ["window_index"], "number", index_block("window_index"))
-    place = {"chunk_id": floor_div(F.col("number"), chunk_size), "local_patch": (F.col("number") % chunk_size).cast("int")}
-    return numbered.withColumns(place).drop("number", "window_index")
-
-
-def recover_positions(patches: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Give stored patches the origins of the numbered windows that a replay of their sampling kept.
-
-    Fails if any chunk's size differs, because then the mask or the rule is not the one that was used.
-    """
-    chunk = [*AREA_YEAR, "chunk_id"]
-    stored, expected = (frame.groupBy(*chunk).count() for frame in (patches, replayed))
-    mismatch = stored.exceptAll(expected).union(expected.exceptAll(stored)).select(*chunk).first()
-    if mismatch:
-        raise ValueError(f"The replayed sampling does not give the stored number of patches for {mismatch.asDict()}.")
-    origins = replayed.select(*chunk, "local_patch", "pixel_row", "pixel_col")
-    return patches.drop("pixel_row", "pixel_col").join(origins, [*chunk, "local_patch"])
-
-
 def cut_patches(layers: DataFrame, kept: DataFrame, grid: PatchGrid) -> DataFrame:
     """Add an array per layer, and the mask, to the kept windows. An absent layer becomes zeros.
 
@@ -138,7 +66,8 @@ def cut_patches(layers: DataFrame, kept: DataFrame, grid: PatchGrid) -> DataFram
     anchor = [*AREA_YEAR, "anchor_row", "anchor_col"]
 
     def anchors(tile: str, side: str) -> Column:
-        return F.explode(F.array_distinct(F.transform(grid.overlapping(tile, side), lambda origin: floor_div(origin, TILE))))
+        origin_tiles = F.transform(grid.overlapping(tile, side), lambda origin: floor_div(origin, TILE))
+        return F.explode(F.array_distinct(origin_tiles))
 
     pieces = (
         layers.withColumn("anchor_row", anchors("tile_row", "height"))
@@ -157,14 +86,14 @@ def cut_patches(layers: DataFrame, kept: DataFrame, grid: PatchGrid) -> DataFram
         .agg(F.collect_list("piece").alias("pieces"), F.collect_list("window").alias("windows"))
         .where(F.array_size("windows") > 0)
     )
-    schema = ", ".join([kept.schema.toNullable().toDDL(), *(f"{name} array<float>" for name in (*LAYER_CHANNELS, MASK))])
+    schema = ", ".join([kept.schema.toDDL(), *(f"{name} array<float>" for name in _CHANNELS)])
     patches = expand_rows(gathered, lambda group: _cut_windows(group, grid.size), schema)
     return patches.withColumn(MASK, F.col(MASK).cast("array<tinyint>"))
 
 
 def _cut_windows(group: dict, size: int) -> Iterator[dict]:
     side = TILE * (1 + (TILE + size - 2) // TILE)
-    images = {name: np.zeros((channels, side, side), np.float32) for name, channels in (LAYER_CHANNELS | {MASK: 1}).items()}
+    images = {name: np.zeros((channels, side, side), np.float32) for name, channels in _CHANNELS.items()}
     for piece in group["pieces"]:
         top, left = (piece["tile_row"] - group["anchor_row"]) * TILE, (piece["tile_col"] - group["anchor_col"]) * TILE
         height, width = piece["height"], piece["width"]

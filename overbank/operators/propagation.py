@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from overbank.functions.numeric import floor_div
@@ -55,23 +55,22 @@ def with_propagated(nodes: DataFrame, hops: int = 2, radius: int = 1) -> DataFra
 
     def stencil(around: NeighbourSum, counts: np.ndarray, totals: np.ndarray) -> dict[str, pa.Array]:
         degree = around(counts) + 1.0
-        columns, inflow = {"degree": pa.array(degree.ravel())}, 0.0
-        for name in names:
+        columns, inflow = {}, 0.0
+        for hop, name in enumerate(names, 1):
             arriving = around(totals / np.sqrt(degree)) / np.sqrt(degree)
             totals = totals / degree + counts * arriving
             inflow = inflow / degree + arriving
-            columns[name] = as_lists(inflow)
+            columns |= {name: as_lists(inflow), f"{name}_own_share": pa.array(degree.ravel() ** -hop)}
         return columns
 
-    def after(hop: int, inflow: str):
-        kept = F.col(f"_kept{hop}")
-        return F.coalesce(F.zip_with("features", inflow, lambda own, other: own * kept + other), "features")
+    def after(hop: str) -> Column:
+        spread = F.zip_with("features", hop, lambda own, inflow: own * F.col(f"{hop}_own_share") + inflow)
+        return F.coalesce(spread, "features").alias(hop)
 
-    fields = ", ".join(["degree double", *(f"{name} array<double>" for name in names)])
+    fields = ", ".join(f"{name} array<double>, {name}_own_share double" for name in names)
     # One step more than the hops, because the farthest cells' degrees depend on their neighbours.
     cells = _apply_by_block(nodes, stencil, fields, radius, reach=(hops + 1) * radius)
-    cells = cells.withColumns({f"_kept{hop}": F.pow("degree", -hop) for hop in range(1, hops + 1)})
-    return attach_cell_values(nodes, cells).select(*nodes.columns, *(after(*entry).alias(entry[1]) for entry in enumerate(names, 1)))
+    return attach_cell_values(nodes, cells).select(*nodes.columns, *map(after, names))
 
 
 def _apply_by_block(nodes: DataFrame, stencil: Stencil, fields: str, radius: int, reach: int) -> DataFrame:
@@ -79,7 +78,8 @@ def _apply_by_block(nodes: DataFrame, stencil: Stencil, fields: str, radius: int
     steps, margin = offsets(radius), reach + radius
 
     def compute(block: pa.Table) -> pa.Table:
-        rows, cols = (block[f"cell_{axis}"].to_numpy() - block[f"block_{axis}"][0].as_py() * BLOCK_CELLS for axis in ("row", "col"))
+        rows = block["cell_row"].to_numpy() - block["block_row"].to_numpy() * BLOCK_CELLS
+        cols = block["cell_col"].to_numpy() - block["block_col"].to_numpy() * BLOCK_CELLS
         # Empty cells point one past the last row, where `around` appends zeros.
         index = np.full((BLOCK_CELLS + 2 * margin,) * 2, len(block))
         index[rows + margin, cols + margin] = np.arange(len(block))

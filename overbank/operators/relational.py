@@ -20,6 +20,11 @@ def with_required(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return computed.dropna(subset=names)
 
 
+def without_problems(checked: DataFrame) -> DataFrame:
+    """The rows in which a check found no ``problem``."""
+    return checked.where(F.col("problem").isNull()).drop("problem")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -32,9 +32,8 @@ def resample_to_grid(sources: DataFrame, tiles: DataFrame, keys: Sequence[str],
         "nodata",
     )
     jobs = sources.select("scene_id", geometry.alias("job"))
-    blocks = fill_grid(
-        jobs, {"block_row": last_tile("job.rows.target_side", _BLOCK), "block_col": last_tile("job.cols.target_side", _BLOCK)}
-    )
+    last_row, last_col = (last_tile(f"job.{axis}.target_side", _BLOCK) for axis in ("rows", "cols"))
+    blocks = fill_grid(jobs, {"block_row": last_row, "block_col": last_col})
     pieces = (
         distinct_tiles(sources, tiles, bands)
         .join(jobs, "scene_id")
@@ -47,7 +46,7 @@ def resample_to_grid(sources: DataFrame, tiles: DataFrame, keys: Sequence[str],
         .groupBy("job", "block_row", "block_col")
         .agg(F.collect_list("piece").alias("pieces"))
     )
-    schema = f"{sources.select(*keys).schema.toNullable().toDDL()}, {TILE_FIELDS}"
+    schema = f"{sources.select(*keys).schema.toDDL()}, {TILE_FIELDS}"
     return expand_rows(gathered, lambda block: _interpolate(block, bands), schema)
 
 

@@ -36,7 +36,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         return is_present & ~F.array_size(entries(key)).eqNullSafe(F.array_size("date"))
 
     dates = F.transform(entries("time"), lambda entry: exact_date(entry.try_cast("string")))
-    depths = {name: F.transform(entries(key), lambda entry: entry.try_cast("double")) for name, key in DEPTH_KEYS.items()}
+    depths = {name: entries(key).try_cast("array<double>") for name, key in DEPTH_KEYS.items()}
     problem = (
         F.when(F.col("json").isNull(), "not_json")
         .when(F.col("date").isNull(), "no_dates")

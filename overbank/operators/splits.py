@@ -1,6 +1,5 @@
 """Train and validation splits, and stratified samples. Draws are seeded hashes, so reruns agree."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -37,7 +36,7 @@ class Split:
 
     def require_both_classes(self) -> None:
         if not self.has_both_classes():
-            raise ValueError(f"Both splits need flood and non-flood rows, but {self.strategy} gives {dict(self.counts)}.")
+            raise ValueError(f"Both splits need both classes, but holding out {self.strategy} gives {self.counts}.")
 
     def side(self, name: str) -> DataFrame:
         return self.rows.where(F.col("split_name") == name)
@@ -82,7 +81,8 @@ def hold_out_groups(frame: DataFrame, groups: Sequence[str], share: float = 0.2,
     """
     draw = _draw(groups, seed)
     share = Fraction(str(share))
-    ranked = number_rows(frame.select(draw.alias("draw")).distinct(), [], ["draw"], "rank", count_name="groups")
+    draws = frame.select(*groups).distinct().select(draw.alias("draw"))
+    ranked = number_rows(draws, [], ["draw"], "rank", count_name="groups")
     held_out = F.ceil(F.col("groups") * share.numerator / share.denominator)
     last = ranked.where(F.col("rank") == held_out - 1).first()
     if last is None:
@@ -112,9 +112,9 @@ def class_quotas(sizes: Mapping, max_rows: int) -> dict:
     total = sum(sizes.values())
     quotas = {value: max(1, round(size / total * max_rows)) for value, size in sizes.items()}
     surplus = sum(quotas.values()) - max_rows
-    adjusted = max if surplus > 0 else min
+    extreme, step = (max, -1) if surplus > 0 else (min, 1)
     for _ in range(abs(surplus)):
-        quotas[adjusted(quotas, key=quotas.get)] -= int(math.copysign(1, surplus))
+        quotas[extreme(quotas, key=quotas.get)] += step
     return quotas
 
 

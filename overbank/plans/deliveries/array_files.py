@@ -34,8 +34,11 @@ def chunk_manifest(spark: SparkSession, data_dir: str, output_dir: str | None =
     outputs = Outputs.of(spark, output_dir, "chunk_manifest")
     manifest = stage(chunks.validate_chunks(load(spark, data_dir, "drive_files")))
     is_valid = F.col("status") == "valid"
-    outputs.write("skipped_chunks", manifest.where(~is_valid).drop("patch_count"))
-    if outputs.write("valid_chunks", manifest.where(is_valid).drop("status", "bad_layers")).isEmpty():
+    valid, _ = outputs.write_all(
+        valid_chunks=manifest.where(is_valid).drop("status", "bad_layers"),
+        skipped_chunks=manifest.where(~is_valid).drop("patch_count"),
+    )
+    if valid.isEmpty():
         raise ValueError(f"No patch chunk is valid; see skipped_chunks in {outputs.folder}.")
     return manifest
 
@@ -66,7 +69,6 @@ def raster_file_ingest(
     outputs = Outputs.of(spark, output_dir, "raster_file_ingest")
     files = load(spark, data_dir, "drive_files").where(F.col("file_path").rlike(_RASTER_PATH))
     inspected = stage(rasters.inspect_rasters(files, raster_format))
-    outputs.write("rejected_rasters", problem_files(inspected))
-    catalog = outputs.write("catalog", rasters.raster_catalog(inspected))
+    catalog, _ = outputs.write_all(catalog=rasters.raster_catalog(inspected), rejected_rasters=problem_files(inspected))
     tiles = outputs.write("tiles", rasters.tile_rasters(files, catalog, raster_format))
     return rasters.summarise_tiles(tiles, catalog)

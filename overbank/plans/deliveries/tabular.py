@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from overbank.operators.relational import without_problems
 from overbank.sources import feature_tables, hydro_csv
 from overbank.sources.csv_files import CsvFiles
-from overbank.sources.files import listing, listing_changes, problem_files, sound_files
+from overbank.sources.files import listing, listing_changes, problem_files
 from overbank.sources.store import Outputs
 from overbank.sources.tables import load
 from overbank.sources.workspace import stage
@@ -20,10 +21,11 @@ def rainfall_csv_ingest(
 
     Stores ``skipped_rain_files``, and fails if no file has the required headers.
     """
-    exports, states = _exports(spark, data_dir, folder).where(~hydro_csv.is_river_file()), load(spark, data_dir, "states")
+    exports = _exports(spark, data_dir, folder).where(~hydro_csv.is_river_file())
+    states = load(spark, data_dir, "states")
     layouts = stage(hydro_csv.rain_layouts(exports, states))
     Outputs.of(spark, output_dir, "exports").write("skipped_rain_files", problem_files(layouts))
-    if sound_files(layouts).isEmpty():
+    if without_problems(layouts).isEmpty():
         raise ValueError(f"No rainfall file has the headers {', '.join(hydro_csv.RAIN_HEADERS.values())}.")
     return hydro_csv.read_rain(exports, layouts, states)
 

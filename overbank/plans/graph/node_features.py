@@ -4,11 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.layers import PATCH_SIZE
-from overbank.functions.patch_statistics import RADAR_BLOCKS
 from overbank.operators import features, graph, neighbours, propagation
-from overbank.operators.events import STATE_YEAR
-from overbank.operators.patch_table import attach_hydrology
-from overbank.plans.hydrology.series import rain_event_features, river_event_features
+from overbank.plans.hydrology.series import event_hydrology
 from overbank.sources.store import Outputs
 from overbank.sources.tables import load
 from overbank.sources.workspace import stage
@@ -27,7 +24,8 @@ def neighbor_feature_mean(spark: SparkSession, data_dir: str, radius: int = 1) -
     """Each standardised feature beside its mean over the patch's ranked-grid neighbours."""
     nodes = neighbours.with_ranked_cells(scaled_nodes(load(spark, data_dir, "patches")))
     nodes = propagation.with_neighbour_mean(nodes, radius)
-    return _by_feature(nodes, "features", "own_value", "neighbor_count", _element("neighbor_mean").alias("neighbor_mean"))
+    mean = _element("neighbor_mean").alias("neighbor_mean")
+    return _by_feature(nodes, "features", "own_value", "neighbor_count", mean)
 
 
 def feature_propagation(
@@ -41,7 +39,8 @@ def feature_propagation(
 
 def event_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """72 features that need no optical data: radar and elevation statistics, then the event's hydrology."""
-    return _by_feature(event_nodes(data_dir, spark), "raw_features", "raw_value")
+    nodes = graph.event_nodes(load(spark, data_dir, "patches"), stage(event_hydrology(spark, data_dir)))
+    return _by_feature(nodes, "raw_features", "raw_value")
 
 
 def scaled_nodes(patches: DataFrame, outputs: Outputs | None = None) -> DataFrame:
@@ -52,14 +51,6 @@ def scaled_nodes(patches: DataFrame, outputs: Outputs | None = None) -> DataFram
     return features.standardize(nodes, scaler, ["state"], "raw_features", "features")
 
 
-def event_nodes(data_dir: str, spark: SparkSession) -> DataFrame:
-    """Graph nodes whose ``raw_features`` end with the ten rain and ten river features of their event."""
-    hydrology = stage(rain_event_features(spark, data_dir).join(river_event_features(spark, data_dir), STATE_YEAR))
-    names = [name for name in hydrology.columns if name not in STATE_YEAR]
-    nodes = attach_hydrology(graph.graph_nodes(load(spark, data_dir, "patches"), RADAR_BLOCKS), hydrology)
-    return nodes.withColumn("raw_features", F.concat("raw_features", F.array(*names))).drop(*names)
-
-
 def _by_feature(nodes: DataFrame, array: str, name: str, *others: Column | str) -> DataFrame:
     rows = nodes.select("*", F.posexplode(array).alias("feature_index", name))
     return rows.select("patch_id", "feature_index", name, *others)

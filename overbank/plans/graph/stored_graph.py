@@ -42,11 +42,12 @@ def graph_dataset(
     patches = load(spark, data_dir, "patches")
     steps = outputs.write("sequences", monsoon_sequences(spark, data_dir, sequence_length))
     years = steps.select("state", "year").distinct()
-    numbered, edges = store_structure(patches.select(*PATCH_IDS, *POSITION), years, outputs, radius)
+    numbered, edges = store_structure(patches.select(*PATCH_IDS, *POSITION), outputs, radius)
     content = scaled_nodes(patches, outputs).select("patch_id", "features", "target_fraction", "target_binary")
-    nodes = outputs.write("nodes", numbered.join(content, "patch_id"))
+    nodes = outputs.write("nodes", sequences.attach_sequence_index(numbered, years).join(content, "patch_id"))
 
     outputs.write("chunk_summary", nodes.groupBy(*STATE_YEAR, "chunk_id").agg(F.count("*").alias("nodes")))
     widths = nodes.withColumn("feature_count", F.array_size("features"))
     outputs.write("validation", graph.validate_graph(widths, edges, steps, "global_node_id"))
-    return manifest.write(outputs.read("state_ranges").withColumns({name: F.lit(value) for name, value in settings.items()}))
+    constants = {name: F.lit(value) for name, value in settings.items()}
+    return manifest.write(outputs.read("state_ranges").withColumns(constants))

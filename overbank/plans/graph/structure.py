@@ -8,7 +8,7 @@ from overbank.operators.patch_table import PATCH_IDS, POSITION
 from overbank.plans.hydrology.series import state_daily_hydrology
 from overbank.sources.store import Outputs
 from overbank.sources.tables import load
-from overbank.sources.workspace import stage
+from overbank.sources.workspace import in_parallel, stage
 
 
 def grid_edges(spark: SparkSession, data_dir: str, radius: int = 1, patch_size: int = PATCH_SIZE) -> DataFrame:
@@ -21,29 +21,36 @@ def ranked_grid_edges(spark: SparkSession, data_dir: str, radius: int = 1) -> Da
     return neighbours.edges_between(neighbours.with_ranked_cells(_places(spark, data_dir)), radius)
 
 
-def normalized_adjacency(spark: SparkSession, data_dir: str, radius: int = 1, patch_size: int = PATCH_SIZE) -> DataFrame:
+def normalized_adjacency(
+    spark: SparkSession, data_dir: str, radius: int = 1, patch_size: int = PATCH_SIZE
+) -> DataFrame:
     """The sparse matrix that a graph convolution multiplies by: grid edges and loops, weighted by degree."""
     return neighbours.weighted_adjacency(neighbours.with_grid_cells(_places(spark, data_dir), patch_size), radius)
 
 
-def combined_state_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None, radius: int = 1) -> DataFrame:
+def combined_state_graph(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, radius: int = 1
+) -> DataFrame:
     """Gap-free node and sequence numbers across all states, which a trainer can use as array indices.
 
     Stores ``edges`` under those numbers and each state's share of them as ``state_ranges``.
     """
     outputs = Outputs.of(spark, output_dir, "graph")
-    years = sequences.sequence_years(state_daily_hydrology(spark, data_dir))
-    nodes, edges = store_structure(_places(spark, data_dir), years, outputs, radius)
+    (nodes, edges), years = in_parallel(
+        spark,
+        lambda: store_structure(_places(spark, data_dir), outputs, radius),
+        lambda: stage(sequences.sequence_years(state_daily_hydrology(spark, data_dir))),
+    )
     columns = "patch_id", "state", "node_id", "global_node_id", "sequence_index", "degree", "first_neighbor_id"
-    return graph.with_degrees(nodes, edges).select(*columns)
+    return sequences.attach_sequence_index(graph.with_degrees(nodes, edges), years).select(*columns)
 
 
-def store_structure(places: DataFrame, years: DataFrame, outputs: Outputs, radius: int) -> tuple[DataFrame, DataFrame]:
+def store_structure(places: DataFrame, outputs: Outputs, radius: int) -> tuple[DataFrame, DataFrame]:
     """Number the nodes, store their ranked edges and the state ranges, and return nodes and edges."""
     nodes = stage(neighbours.with_ranked_cells(stage(graph.with_global_ids(places))))
     edges = outputs.write("edges", neighbours.edges_between(nodes, radius, ["global_node_id"]))
     ranges = outputs.write("state_ranges", graph.state_ranges(nodes, edges))
-    return sequences.attach_sequence_index(graph.with_state_ids(nodes, ranges), stage(years)), edges
+    return graph.with_state_ids(nodes, ranges), edges
 
 
 def _places(spark: SparkSession, data_dir: str) -> DataFrame:

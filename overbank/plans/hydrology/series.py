@@ -56,3 +56,8 @@ def rain_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def river_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """River values before, during and after each state-year's flood, and the stations' peaks."""
     return events.river_around_events(river_clean_readings(spark, data_dir), load(spark, data_dir, "flood_events"))
+
+
+def event_hydrology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All twenty rain and river features of each state-year's flood, as graph nodes carry them."""
+    return rain_event_features(spark, data_dir).join(river_event_features(spark, data_dir), events.STATE_YEAR)

@@ -7,9 +7,9 @@ from overbank.functions.layers import OPTICAL_CHANNELS, RADAR_CHANNELS
 from overbank.functions.tiles import last_tile
 from overbank.operators import layers, masks
 from overbank.operators.catalog import AREA_YEAR, check_sources
+from overbank.operators.relational import without_problems
 from overbank.operators.tiling import pixel_view
 from overbank.plans.imagery.selection import DEFAULT_MODE, layer_sources
-from overbank.sources.files import sound_files
 from overbank.sources.resumable import ResumableTable
 from overbank.sources.store import Outputs
 from overbank.sources.tables import load
@@ -24,7 +24,7 @@ class AlignedScenes:
     def __init__(self, spark: SparkSession, data_dir: str, mode: str):
         if mode == "all":
             raise ValueError("This job needs one layer per stage; choose a mode other than 'all'.")
-        self._sources = sound_files(layer_sources(spark, data_dir, mode))
+        self._sources = without_problems(layer_sources(spark, data_dir, mode))
         self._tiles = load(spark, data_dir, "scene_tiles")
         self._composite = mode == "composite"
 
@@ -49,7 +49,7 @@ def radar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """VV and VH backscatter scaled to [0, 1], with their difference and sum, for all sound radar scenes."""
     tiles = load(spark, data_dir, "scene_tiles")
     radar = load(spark, data_dir, "scenes").where(F.col("sensor") == "s1")
-    return layers.radar_pixels(sound_files(check_sources(radar, tiles)), tiles)
+    return layers.radar_pixels(without_problems(check_sources(radar, tiles)), tiles)
 
 
 def optical_features(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -> DataFrame:
@@ -83,7 +83,9 @@ def flood_extent(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -
     return masks.flooded_share(AlignedScenes(spark, data_dir, mode).mask())
 
 
-def layer_previews(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE, stride: int = masks.PREVIEW_STRIDE) -> DataFrame:
+def layer_previews(
+    spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE, stride: int = masks.PREVIEW_STRIDE
+) -> DataFrame:
     """Thumbnails of the mask and of the channels that explain it, for checking masks by eye."""
     return masks.downsample(masks.preview_panels(AlignedScenes(spark, data_dir, mode).everything()), stride)
 
@@ -102,7 +104,7 @@ def layer_index(
     ``layer`` that selects layers to build again regardless.
     """
     planned = layer_sources(spark, data_dir, mode)
-    sources, tiles = sound_files(planned), load(spark, data_dir, "scene_tiles")
+    sources, tiles = without_problems(planned), load(spark, data_dir, "scene_tiles")
     store = stored_layers(Outputs.of(spark, output_dir, "layers"), mode)
     unit = list(store.keys)
     wanted = sources.groupBy(*unit).agg(

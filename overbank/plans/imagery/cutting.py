@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.layers import MASK, PATCH_SIZE, flood_fraction
-from overbank.operators import patching
+from overbank.operators import patching, sampling
 from overbank.operators.catalog import AREA_YEAR
 from overbank.operators.masks import change_mask
 from overbank.plans.imagery.alignment import AlignedScenes
@@ -15,7 +15,8 @@ from overbank.sources.workspace import stage
 
 def patch_windows(spark: SparkSession, data_dir: str, size: int = PATCH_SIZE, stride: int = PATCH_SIZE) -> DataFrame:
     """Every full window of every flood mask, with the share of it that is flooded."""
-    return patching.window_fractions(AlignedScenes(spark, data_dir, DEFAULT_MODE).mask(), patching.PatchGrid(size, stride))
+    masks = AlignedScenes(spark, data_dir, DEFAULT_MODE).mask()
+    return patching.window_fractions(masks, patching.PatchGrid(size, stride))
 
 
 def sampled_patches(
@@ -23,11 +24,11 @@ def sampled_patches(
     data_dir: str,
     size: int = PATCH_SIZE,
     stride: int = PATCH_SIZE,
-    chunk_size: int = patching.CHUNK_SIZE,
+    chunk_size: int = sampling.CHUNK_SIZE,
 ) -> DataFrame:
     """The windows to train on, numbered into chunks: all flooded ones and a fifth of the dry ones."""
-    kept = patching.sample_windows(stage(patch_windows(spark, data_dir, size, stride)))
-    return patching.number_patches(stage(kept), chunk_size)
+    kept = sampling.sample_windows(stage(patch_windows(spark, data_dir, size, stride)))
+    return sampling.number_patches(stage(kept), chunk_size)
 
 
 def replayed_patch_positions(
@@ -35,11 +36,11 @@ def replayed_patch_positions(
     data_dir: str,
     size: int = PATCH_SIZE,
     stride: int = PATCH_SIZE,
-    chunk_size: int = patching.EARLIER_CHUNK_SIZE,
+    chunk_size: int = sampling.EARLIER_CHUNK_SIZE,
 ) -> DataFrame:
     """The windows that the earlier sampling rule keeps, which places chunks saved without positions."""
-    kept = patching.sample_windows_by_kept(stage(patch_windows(spark, data_dir, size, stride)))
-    return patching.number_patches(stage(kept), chunk_size)
+    kept = sampling.sample_windows_by_kept(stage(patch_windows(spark, data_dir, size, stride)))
+    return sampling.number_patches(stage(kept), chunk_size)
 
 
 def scene_patch_index(
@@ -49,7 +50,7 @@ def scene_patch_index(
     mode: str = DEFAULT_MODE,
     size: int = PATCH_SIZE,
     stride: int = PATCH_SIZE,
-    chunk_size: int = patching.CHUNK_SIZE,
+    chunk_size: int = sampling.CHUNK_SIZE,
 ) -> DataFrame:
     """Go from raw scenes to a stored ``patches`` table, and return its ``patch_index`` of chunks.
 
@@ -60,12 +61,12 @@ def scene_patch_index(
     built = AlignedScenes(spark, data_dir, mode).everything()
     with_elevation = built.where(F.col("layer") == "dem").select(*AREA_YEAR).distinct()
     masks = stage(change_mask(built.join(stage(with_elevation), AREA_YEAR, "left_semi")))
-    kept = stage(patching.sample_windows(stage(patching.window_fractions(masks, grid))))
+    kept = stage(sampling.sample_windows(stage(patching.window_fractions(masks, grid))))
     if kept.isEmpty():
         raise ValueError("No patches were cut. Check the masks, or keep more of the dry windows.")
 
     outputs = Outputs.of(spark, output_dir, "scene_patches")
-    patches = patching.cut_patches(built.unionByName(masks), patching.number_patches(kept, chunk_size), grid)
+    patches = patching.cut_patches(built.unionByName(masks), sampling.number_patches(kept, chunk_size), grid)
     stored = outputs.write("patches", patches)
     index = stored.groupBy(*AREA_YEAR, "state", "chunk_id").agg(
         F.count("*").alias("patch_count"), F.avg(flood_fraction(MASK)).alias("flood_fraction")

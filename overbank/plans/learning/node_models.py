@@ -11,8 +11,7 @@ from overbank.operators import graph, metrics, neighbours, propagation, splits
 from overbank.operators.events import STATE_YEAR
 from overbank.operators.patch_table import POSITION
 from overbank.operators.sequences import EVENT_SEQUENCE_DAYS, MONSOON_DAYS
-from overbank.plans.graph.node_features import event_nodes
-from overbank.plans.hydrology.series import event_sequences, monsoon_sequences
+from overbank.plans.hydrology.series import event_hydrology, event_sequences, monsoon_sequences
 from overbank.plans.learning.patch_models import VALIDATION_YEARS
 from overbank.sources.store import Outputs
 from overbank.sources.tables import load
@@ -22,7 +21,10 @@ _NODE = ("patch_id", *STATE_YEAR, *POSITION, "split_name", "target_fraction")
 
 
 def node_flood_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, validation_years: Sequence[int] = VALIDATION_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    validation_years: Sequence[int] = VALIDATION_YEARS,
 ) -> DataFrame:
     """A flood probability for every patch. Stores the model, ``predictions`` and their reports.
 
@@ -36,7 +38,8 @@ def node_flood_classifier(
         split = splits.group_split(nodes, "target_binary", STATE_YEAR)
     split.require_both_classes()
 
-    nodes = propagation.with_neighbour_mean(neighbours.with_ranked_cells(heads.scaled_on_training_rows(split)))
+    nodes = heads.scaled_on_training_rows(split, outputs)
+    nodes = propagation.with_neighbour_mean(neighbours.with_ranked_cells(nodes))
     scored = heads.classify_nodes(nodes, ["features", "neighbor_mean"], split, outputs)
     predictions = outputs.write(
         "predictions", scored.select(*_NODE, F.col("target_binary").alias("y_true"), "probability", "prediction")
@@ -50,14 +53,17 @@ def node_flood_classifier(
 
 
 def node_fraction_regressor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, validation_years: Sequence[int] = VALIDATION_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    validation_years: Sequence[int] = VALIDATION_YEARS,
 ) -> DataFrame:
     """An estimate of every patch's flooded share. Stores the model, ``predictions`` and their ``metrics``.
 
     Validates on the last year if the given years have no patches.
     """
     outputs = Outputs.lasting(spark, output_dir, "node_regressor")
-    nodes = event_nodes(data_dir, spark)
+    nodes = graph.event_nodes(load(spark, data_dir, "patches"), stage(event_hydrology(spark, data_dir)))
     nodes = stage(heads.with_sequence_summary(nodes, event_sequences(spark, data_dir), EVENT_SEQUENCE_DAYS))
     split = splits.year_split(nodes, "target_binary", validation_years)
     if not split.classes(splits.VALIDATION):
@@ -65,7 +71,8 @@ def node_fraction_regressor(
     if not split.classes(splits.TRAIN):
         raise ValueError(f"Holding out {split.strategy} leaves no patches to train on.")
 
-    nodes = propagation.with_propagated(neighbours.with_grid_cells(heads.scaled_on_training_rows(split), PATCH_SIZE))
+    nodes = heads.scaled_on_training_rows(split, outputs)
+    nodes = propagation.with_propagated(neighbours.with_grid_cells(nodes, PATCH_SIZE))
     scored = heads.regress_nodes(nodes, ["features", "hop1", "hop2"], outputs)
     predictions = outputs.write("predictions", scored.select(*_NODE, "pred_fraction"))
     outputs.write("metrics", metrics.fraction_scores(predictions, ["split_name"]))

@@ -68,7 +68,8 @@ def cross_state_patch_models(
     rows = _rows(spark, data_dir)
     state = held_out_state or rows.agg(F.max("state")).first()[0] or ""
     split = splits.region_split(rows, LABEL, [state])
-    return run_experiment(split, _IDS, ZeroFilled(FEATURES), settings, Outputs.lasting(spark, output_dir, "cross_state"))
+    outputs = Outputs.lasting(spark, output_dir, "cross_state")
+    return run_experiment(split, _IDS, ZeroFilled(FEATURES), settings, outputs)
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:

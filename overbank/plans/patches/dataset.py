@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.layers import LAYER_CHANNELS, MASK, flood_fraction
+from overbank.functions.pixel_models import model_or_default
 from overbank.operators import patch_table, splits
 from overbank.operators.events import STATE_YEAR
 from overbank.operators.summaries import describe_by
 from overbank.plans.hydrology.series import yearly_hydrology_stats
-from overbank.plans.patches.inference import or_default
 from overbank.sources.tables import load
 from overbank.sources.workspace import stage
 
@@ -28,7 +28,7 @@ def aligned_patch_dataset(spark: SparkSession, data_dir: str, pixel_model: Colum
     """
     yearly = stage(yearly_hydrology_stats(spark, data_dir).withColumnRenamed("year", "event_year"))
     patches = patch_table.attach_hydrology(load(spark, data_dir, "patches"), yearly)
-    predicted = patch_table.with_predictions(patches, or_default(pixel_model))
+    predicted = patch_table.with_predictions(patches, model_or_default(pixel_model))
     return patch_table.with_statistics(predicted).drop(*LAYER_CHANNELS, MASK)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.numeric import threshold_label
-from overbank.functions.pixel_models import BRANCHES, INPUT_CHANNELS, model_input, radar_drop_model
+from overbank.functions.pixel_models import BRANCHES, INPUT_CHANNELS, model_input, model_or_default
 from overbank.operators import metrics, patch_table
 from overbank.operators.events import STATE_YEAR
 from overbank.sources.tables import load
@@ -17,7 +17,10 @@ from overbank.sources.tables import load
 def model_input_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 channels that each branch of a segmentation network sees, for every pixel."""
     branches = F.array(*(F.struct(F.lit(name).alias("branch"), model_input(name).alias("tensor")) for name in BRANCHES))
-    channels = (f"double(tensor[pixel_index * {len(INPUT_CHANNELS)} + {index}]) AS {name}" for index, name in enumerate(INPUT_CHANNELS))
+    channels = (
+        f"double(tensor[pixel_index * {len(INPUT_CHANNELS)} + {index}]) AS {name}"
+        for index, name in enumerate(INPUT_CHANNELS)
+    )
     return (
         load(spark, data_dir, "patches")
         .select("patch_id", F.array_size("dem").alias("pixels"), F.inline(branches))
@@ -28,13 +31,14 @@ def model_input_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patch_mask_inference(spark: SparkSession, data_dir: str, pixel_model: Column | None = None) -> DataFrame:
     """A flood probability and a predicted mask value for every pixel of every patch."""
-    pixels = load(spark, data_dir, "patches").select("patch_id", F.posexplode(or_default(pixel_model)).alias("pixel_index", "probability"))
+    probabilities = F.posexplode(model_or_default(pixel_model)).alias("pixel_index", "probability")
+    pixels = load(spark, data_dir, "patches").select("patch_id", probabilities)
     return pixels.withColumn("predicted_mask", threshold_label(F.col("probability"), metrics.DECISION_THRESHOLD))
 
 
 def patch_prediction_summary(spark: SparkSession, data_dir: str, pixel_model: Column | None = None) -> DataFrame:
     """Labelled against predicted flooded share per state and year, to reveal a biased model."""
-    predicted = patch_table.with_predictions(load(spark, data_dir, "patches"), or_default(pixel_model))
+    predicted = patch_table.with_predictions(load(spark, data_dir, "patches"), model_or_default(pixel_model))
     return predicted.groupBy(*STATE_YEAR).agg(
         F.count("*").alias("patch_count"),
         F.avg("label_flood_fraction").alias("label_flood_fraction"),
@@ -45,8 +49,4 @@ def patch_prediction_summary(spark: SparkSession, data_dir: str, pixel_model: Co
 
 def segmentation_metrics(spark: SparkSession, data_dir: str, pixel_model: Column | None = None) -> DataFrame:
     """How well pixel probabilities match the masks in each state and year."""
-    return metrics.segmentation_scores(load(spark, data_dir, "patches"), or_default(pixel_model), STATE_YEAR)
-
-
-def or_default(pixel_model: Column | None) -> Column:
-    return radar_drop_model() if pixel_model is None else pixel_model
+    return metrics.segmentation_scores(load(spark, data_dir, "patches"), model_or_default(pixel_model), STATE_YEAR)

@@ -51,15 +51,18 @@ def validate_chunks(files: DataFrame) -> DataFrame:
         .where(~F.array_contains("missing", "y_mask"))
     )
     any_missing, any_unsound = F.array_size("missing") > 0, F.array_size("unsound") > 0
-    checked = chunks.select(
-        "folder",
-        F.col("number").try_cast("long").alias("chunk_id"),
+    status = (
         F.when(any_missing, "missing_layer")
         .when(any_unsound, "bad_array")
         .when(F.col("length").isNull(), "count_mismatch")
         .otherwise("valid")
-        .alias("status"),
-        F.array_join(F.when(any_missing, F.col("missing")).when(any_unsound, F.col("unsound")), ",").alias("bad_layers"),
+    )
+    bad_layers = F.when(any_missing, F.col("missing")).when(any_unsound, F.col("unsound"))
+    checked = chunks.select(
+        "folder",
+        F.col("number").try_cast("long").alias("chunk_id"),
+        status.alias("status"),
+        F.array_join(bad_layers, ",").alias("bad_layers"),
         F.when(~any_unsound, F.col("length")).alias("patch_count"),
     )
     with_masks = layer_files.where(prefix == "y_mask").select(folder_of("file_path").alias("folder")).distinct()
@@ -82,7 +85,8 @@ def usable_layer_files(files: DataFrame) -> DataFrame:
     size = F.struct(F.get("dims", 0).alias("patch_count"), (values / channels).alias("pixels"))
     described = (
         probe_arrays(_in_patches_folder(files, file_name))
-        .withColumns({"folder": folder_of("file_path"), "chunk_id": number.cast("long"), "layer": _lookup(layers)[prefix]})
+        .withColumns({"folder": folder_of("file_path"), "chunk_id": number.cast("long")})
+        .withColumn("layer", _lookup(layers)[prefix])
         .select(*CHUNK, "layer", "file_path", F.when(has_values() & (F.array_size("dims") >= 3), size).alias("size"))
     )
     order = [F.col("size").isNull(), prefix.isin(list(EARLIER_PREFIXES)), "file_path"]
@@ -111,7 +115,10 @@ def read_patch_chunks(files: DataFrame, layer_files: DataFrame) -> DataFrame:
 
     contents = files.join(layer_files, "file_path").select(*CHUNK, "layer", "file_bytes")
     schema = "folder string, chunk_id bigint, layer string, local_patch int, pixels array<float>"
-    layers = [F.any_value(F.when(F.col("layer") == name, F.col("pixels")), True).alias(name) for name in PREFIXES.values()]
+    layers = [
+        F.any_value(F.when(F.col("layer") == name, F.col("pixels")), ignoreNulls=True).alias(name)
+        for name in PREFIXES.values()
+    ]
     patches = expand_rows(contents, patches_of, schema).groupBy(*CHUNK, "local_patch").agg(*layers)
     return patches.join(_positions(files), [*CHUNK, "local_patch"], "left").select(
         "folder",
@@ -131,7 +138,9 @@ def _positions(files: DataFrame) -> DataFrame:
     file_name = r"^patch_metadata_(0|[1-9][0-9]{0,17})\.csv\z"
     metadata = CsvFiles.from_table(_in_patches_folder(files, file_name))
     layouts = metadata.headers.select(
-        "file_path", *(position_named(F.col("header"), [axis, f"grid_{axis}"]).alias(f"{axis}_at") for axis in ("row", "col"))
+        "file_path",
+        position_named(F.col("header"), ["row", "grid_row"]).alias("row_at"),
+        position_named(F.col("header"), ["col", "grid_col"]).alias("col_at"),
     )
     positions = metadata.fields(layouts).select(
         folder_of("file_path").alias("folder"),

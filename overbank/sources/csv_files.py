@@ -14,6 +14,7 @@ from overbank.sources.workspace import matching_paths
 
 _NON_BLANK_LINE = r"[ \t]*[^ \t\r\n][^\r\n]*"
 _LINES_PER_SLAB = 4096
+_SLAB = rf"(?:(?:[ \t]*+[\r\n])*+[^\r\n]++){{1,{_LINES_PER_SLAB}}}+"
 
 
 @dataclass(frozen=True)
@@ -28,14 +29,15 @@ class CsvFiles:
         """From whole files in a table. Lines also get a ``line_no``, from 0 after the header."""
         text = _decoded(F.col("file_bytes"))
         headers = files.select("file_path", _header(F.regexp_extract(text, _NON_BLANK_LINE, 0)))
-        all_lines = F.regexp_extract_all(text, F.lit(_NON_BLANK_LINE), 0)
+        # Files are dealt out in slabs of lines, so that a large one is not parsed by a single task.
+        slabs = files.select("file_path", F.posexplode(_all_matches(text, _SLAB)).alias("slab_no", "slab"))
+        line_no = F.col("slab_no") * _LINES_PER_SLAB + F.col("position") - 1
         lines = (
-            files.select("file_path", F.posexplode(all_lines).alias("position", "line"))
-            .where("position > 0")
-            .select("file_path", (F.col("position") - 1).alias("line_no"), "line")
+            slabs.repartition("file_path", "slab_no")
+            .select("*", F.posexplode(_all_matches(F.col("slab"), _NON_BLANK_LINE)).alias("position", "line"))
+            .select("file_path", line_no.alias("line_no"), "line")
         )
-        # Deal the lines out in slabs, so that a large file is not parsed by a single task.
-        return cls(headers, lines.repartition("file_path", F.expr(f"line_no div {_LINES_PER_SLAB}")))
+        return cls(headers, lines.where("line_no >= 0"))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "CsvFiles":
@@ -68,6 +70,10 @@ def _decoded(content: Column) -> Column:
     return F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit("\N{BYTE ORDER MARK}"))
 
 
+def _all_matches(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
 def _header(line: Column) -> Column:
     return F.transform(split_fields(line), unquoted).alias("header")
 

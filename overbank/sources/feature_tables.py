@@ -7,9 +7,8 @@ from overbank.functions.csv_fields import field_at, position_named
 from overbank.functions.parsing import parse_number
 from overbank.functions.paths import drive_of, name_of
 from overbank.functions.text import trimmed
-from overbank.operators.relational import last_per_key, with_required
+from overbank.operators.relational import last_per_key, with_required, without_problems
 from overbank.sources.csv_files import CsvFiles
-from overbank.sources.files import sound_files
 from overbank.sources.workspace import stage
 
 FILE_SUFFIX = "_aligned_tabular_dataset.csv"
@@ -42,7 +41,8 @@ def table_layouts(files: CsvFiles, tables: DataFrame) -> DataFrame:
     """Each chosen table's header, and a ``problem`` if it lacks the year or the label."""
     positions = {f"{name}_at": position_named(F.col("header"), [name]) for name in ("year", "is_flood")}
     problem = F.when(F.col("year_at").isNull(), "missing year").when(F.col("is_flood_at").isNull(), "missing is_flood")
-    return files.headers.join(tables.drop("modified_at"), "file_path").withColumns(positions).withColumn("problem", problem)
+    headers = files.headers.join(tables.drop("modified_at"), "file_path")
+    return headers.withColumns(positions).withColumn("problem", problem)
 
 
 def pool_tables(files: CsvFiles, layouts: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def pool_tables(files: CsvFiles, layouts: DataFrame) -> DataFrame:
     Deliveries share different features, so the result has one row per line and feature. Gaps are
     0. Lines without a whole-numbered year and a label of 0 or 1 cannot be trained on and are left out.
     """
-    layouts = sound_files(layouts)
+    layouts = without_problems(layouts)
     year, label = (field_at(f"{name}_at").try_cast("int") for name in ("year", "is_flood"))
     lines = with_required(files.fields(layouts), {"year": year, "is_flood": F.when(label.isin(0, 1), label)})
     line_columns = ["drive", "state", "state_id", "line_no", "year", "is_flood"]

@@ -90,11 +90,6 @@ def listing_changes(current: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def sound_files(checked: DataFrame) -> DataFrame:
-    """The files in which a check found no ``problem``."""
-    return checked.where(F.col("problem").isNull()).drop("problem")
-
-
 def problem_files(checked: DataFrame) -> DataFrame:
     """The report of the files that a check turned down."""
     return checked.where(F.col("problem").isNotNull()).select("file_path", "problem")

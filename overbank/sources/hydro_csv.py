@@ -4,7 +4,7 @@ Each reader has two steps. Its ``*_layouts`` function gives one row per file, wi
 positions and a ``problem`` if the file must be skipped. Its second function reads the other files.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,8 @@ from overbank.functions.parsing import MEASURE_FRAGMENTS, parse_date, parse_gaug
 from overbank.functions.paths import name_of
 from overbank.functions.text import trimmed, without_spaces
 from overbank.operators.readings import clean_rain, clean_river
-from overbank.operators.relational import with_required
+from overbank.operators.relational import with_required, without_problems
 from overbank.sources.csv_files import CsvFiles
-from overbank.sources.files import sound_files
 
 RIVER_TAG = "Riverlevel"
 
@@ -41,16 +40,16 @@ def rain_layouts(files: CsvFiles, states: DataFrame) -> DataFrame:
     """Layouts of the files named ``<state>_*.csv``, other than gauge files."""
     name = F.lower(name_of("file_path"))
     prefixes = states.select(F.concat(F.lower(without_spaces("state")), F.lit("_")).alias("prefix"))
-    has_prefix = (F.substring_index(name, "_", 1) == F.substring_index("prefix", "_", 1)) & name.startswith(
-        F.col("prefix")
-    )
+    # Comparing the first words as well makes this an equi-join.
+    same_first_word = F.substring_index(name, "_", 1) == F.substring_index("prefix", "_", 1)
+    has_prefix = same_first_word & name.startswith(F.col("prefix"))
     headers = files.headers.where(~is_river_file()).join(prefixes, has_prefix, "left_semi")
     return headers.select("file_path", *_positions(RAIN_HEADERS), _missing_headers(RAIN_HEADERS).alias("problem"))
 
 
 def read_rain(files: CsvFiles, layouts: DataFrame, states: DataFrame) -> DataFrame:
     """Clean rainfall readings with the file they came from."""
-    lines = files.fields(sound_files(layouts)).select("file_path", *_texts(RAIN_HEADERS))
+    lines = files.fields(without_problems(layouts)).select("file_path", *_texts(RAIN_HEADERS))
     return clean_rain(lines, states, keep=["file_path"])
 
 
@@ -72,7 +71,7 @@ def river_layouts(files: CsvFiles) -> DataFrame:
 def read_river(files: CsvFiles, layouts: DataFrame, states: DataFrame) -> DataFrame:
     """Clean gauge readings with the file they came from; empty but typed if no file fits."""
     texts = _texts([*RIVER_HEADERS, "station", "measure_value"])
-    lines = files.fields(sound_files(layouts)).select("file_path", "measure_name", *texts)
+    lines = files.fields(without_problems(layouts)).select("file_path", "measure_name", *texts)
     return clean_river(lines, states, keep=["file_path"])
 
 
@@ -104,8 +103,8 @@ def role_layouts(files: CsvFiles) -> DataFrame:
 
 def summarise_days(files: CsvFiles, layouts: DataFrame) -> DataFrame:
     """Count, mean, sum and maximum of the recognised measure per file and day."""
-    lines = files.fields(sound_files(layouts).drop("header"))
-    readings = with_required(lines, {"date": _line_date(), "value": parse_number(field_at("value_at"))})
+    lines = _with_dates(files.fields(without_problems(layouts).drop("header")))
+    readings = with_required(lines, {"value": parse_number(field_at("value_at"))})
     return readings.groupBy("file_path", "date", "kind", "date_column", "value_column").agg(
         F.count("*").alias("reading_count"),
         F.avg("value").alias("value_mean"),
@@ -117,7 +116,7 @@ def summarise_days(files: CsvFiles, layouts: DataFrame) -> DataFrame:
 def summarise_years(files: CsvFiles, layouts: DataFrame) -> DataFrame:
     """Mean, extremes and sample deviation of the numbers in every column, per dated file and year."""
     dated = layouts.where(F.col("date_at").isNotNull()).select("file_path", "kind", "header", "date_at")
-    lines = with_required(files.fields(dated), {"year": F.year(_line_date())})
+    lines = _with_dates(files.fields(dated)).withColumn("year", F.year("date"))
     cells = lines.select("file_path", "kind", "year", "fields", F.posexplode("header").alias("index", "column_name"))
     numbers = with_required(cells, {"value": parse_number(field_at(F.col("index") + 1))})
     return numbers.groupBy("file_path", "kind", "year", "column_name").agg(
@@ -132,7 +131,7 @@ def _positions(headers: Mapping[str, str]) -> list[Column]:
     return [position_named(F.col("header"), [header]).alias(f"{name}_at") for name, header in headers.items()]
 
 
-def _texts(names) -> list[Column]:
+def _texts(names: Iterable[str]) -> list[Column]:
     return [field_at(f"{name}_at").alias(name) for name in names]
 
 
@@ -141,6 +140,8 @@ def _missing_headers(headers: Mapping[str, str]) -> Column:
     return F.when(F.array_size(missing) > 0, F.concat(F.lit("missing "), F.array_join(missing, ", ")))
 
 
-def _line_date() -> Column:
-    text = field_at("date_at")
-    return F.when(F.col("kind") == "river", parse_gauge_time(text).cast("date")).otherwise(parse_date(text))
+def _with_dates(lines: DataFrame) -> DataFrame:
+    """The lines that have a valid ``date``, in the format of their file's kind."""
+    text = F.col("date_text")
+    date = F.when(F.col("kind") == "river", parse_gauge_time(text).cast("date")).otherwise(parse_date(text))
+    return with_required(lines.withColumn("date_text", field_at("date_at")), {"date": date})

@@ -12,7 +12,7 @@ from overbank.functions.numeric import floor_div
 from overbank.functions.parsing import parse_json
 from overbank.functions.tensors import expand_rows
 from overbank.functions.tiles import TILE, TILE_FIELDS, TILE_KEY, cut_tiles, holds_data, required_bands, tile_area
-from overbank.sources.files import sound_files
+from overbank.operators.relational import without_problems
 
 _GRID_FIELDS = {"sensor": "string", "crs": "string", "origin_x": "double", "origin_y": "double", "pixel_size": "double"}
 
@@ -46,7 +46,7 @@ def inspect_rasters(files: DataFrame, raster_format: RasterFormat = NPY) -> Data
 
 def raster_catalog(inspected: DataFrame) -> DataFrame:
     """The accepted rasters. A ``scene_id`` is a hash of the path, so it is the same in every run."""
-    return sound_files(inspected).select(F.xxhash64("file_path").alias("scene_id"), "*")
+    return without_problems(inspected).select(F.xxhash64("file_path").alias("scene_id"), "*")
 
 
 def tile_rasters(files: DataFrame, catalog: DataFrame, raster_format: RasterFormat = NPY) -> DataFrame:
@@ -63,18 +63,20 @@ def tile_rasters(files: DataFrame, catalog: DataFrame, raster_format: RasterForm
 def summarise_tiles(tiles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per tile and band: its corner on the map, and the count and mean of the pixels that hold data."""
     value = F.when(holds_data(F.col("value"), F.col("nodata")), F.col("value"))
+    band = floor_div(F.col("offset"), tile_area()).cast("int")
     bands = (
         tiles.join(catalog.select("scene_id", "nodata"), "scene_id")
         .select("*", F.posexplode("pixels").alias("offset", "value"))
-        .groupBy("scene_id", *TILE_KEY, "height", "width", floor_div(F.col("offset"), tile_area()).cast("int").alias("band"))
+        .groupBy("scene_id", *TILE_KEY, "height", "width", band.alias("band"))
         .agg(F.count(value).cast("int").alias("valid_pixels"), F.avg(value).alias("mean_value"))
     )
+    place = "file_path", "band", *TILE_KEY, "sensor", "height", "width"
     tile_x = F.col("origin_x") + TILE * F.col("tile_col") * F.col("pixel_size")
     tile_y = F.col("origin_y") - TILE * F.col("tile_row") * F.col("pixel_size")
     return (
         bands.join(catalog.drop("height", "width"), "scene_id")
         .withColumns({"tile_x": tile_x, "tile_y": tile_y})
-        .select("file_path", "band", *TILE_KEY, "sensor", "height", "width", "tile_x", "tile_y", "valid_pixels", "mean_value")
+        .select(*place, "tile_x", "tile_y", "valid_pixels", "mean_value")
     )
 
 
@@ -96,5 +98,6 @@ def _grids(files: DataFrame, suffix: str) -> DataFrame:
         F.concat(F.regexp_replace("file_path", r"\.json\z", ""), F.lit(suffix)).alias("file_path"),
         parse_json(F.col("file_bytes").cast("string")).alias("json"),
     )
-    fields = (F.try_variant_get("json", f"$.{name}", kind).alias(name) for name, kind in (_GRID_FIELDS | {"nodata": "double"}).items())
+    kinds = _GRID_FIELDS | {"nodata": "double"}
+    fields = (F.try_variant_get("json", f"$.{name}", kind).alias(name) for name, kind in kinds.items())
     return documents.select("file_path", *fields).dropna(subset=list(_GRID_FIELDS))

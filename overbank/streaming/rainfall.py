@@ -24,7 +24,9 @@ GROUP BY state, district
 """
 
 
-def start_rolling_rainfall(lines: DataFrame, states: DataFrame, outputs: Outputs, interval: str | None = None) -> StreamingQuery:
+def start_rolling_rainfall(
+    lines: DataFrame, states: DataFrame, outputs: Outputs, interval: str | None = None
+) -> StreamingQuery:
     """Maintain the ``rolling_rainfall`` table from a stream of raw rain lines.
 
     A district's row holds the sum and count of its latest 14 days, and is all the state there is:
@@ -53,8 +55,9 @@ def _latest_days(readings: DataFrame) -> DataFrame:
     """Per district, a map from its latest days to their sums and counts."""
     day = F.struct(F.sum("rainfall_mm").alias("total"), F.count("*").alias("reports"))
     age = F.row_number().over(Window.partitionBy(*DISTRICT).orderBy(F.desc("date")))
-    days = readings.groupBy(*DISTRICT_DAY).agg(day.alias("day")).withColumn("age", age).where(F.col("age") <= _KEPT_DAYS)
-    return days.groupBy(*DISTRICT).agg(F.map_from_entries(F.collect_list(F.struct("date", "day"))).alias("days"))
+    days = readings.groupBy(*DISTRICT_DAY).agg(day.alias("day"))
+    latest = days.withColumn("age", age).where(F.col("age") <= _KEPT_DAYS)
+    return latest.groupBy(*DISTRICT).agg(F.map_from_entries(F.collect_list(F.struct("date", "day"))).alias("days"))
 
 
 def _merged(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -62,8 +65,12 @@ def _merged(rows: DataFrame, stored: DataFrame) -> DataFrame:
         return F.struct(*((F.zeroifnull(a[part]) + F.zeroifnull(b[part])).alias(part) for part in ("total", "reports")))
 
     stored = stored.select(*DISTRICT, F.col("days").alias("stored_days"), F.col("batch_id").alias("stored_batch_id"))
-    unapplied = join_null_safe(rows, stored, DISTRICT, "left").where("stored_batch_id IS NULL OR stored_batch_id < batch_id")
-    return unapplied.withColumn("days", F.coalesce(F.map_zip_with("days", "stored_days", add), "days")).select(*rows.columns)
+    return (
+        join_null_safe(rows, stored, DISTRICT, "left")
+        .where("stored_batch_id IS NULL OR stored_batch_id < batch_id")
+        .withColumn("days", F.coalesce(F.map_zip_with("days", "stored_days", add), "days"))
+        .select(*rows.columns)
+    )
 
 
 def _with_totals(rows: DataFrame) -> DataFrame:

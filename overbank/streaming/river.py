@@ -8,7 +8,9 @@ from overbank.sources.store import Outputs, StoredTable
 from overbank.streaming.upserts import start_upserts
 
 
-def start_daily_river(lines: DataFrame, states: DataFrame, outputs: Outputs, interval: str | None = None) -> StreamingQuery:
+def start_daily_river(
+    lines: DataFrame, states: DataFrame, outputs: Outputs, interval: str | None = None
+) -> StreamingQuery:
     """Maintain the ``daily_river`` table from a stream of raw gauge lines.
 
     There is no watermark, so a reading updates its own day however late it is. The state holds one

@@ -4,9 +4,11 @@ import os
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from overbank.functions.parsing import DISCHARGE, LEVEL
 from overbank.plans.deliveries import listings, tabular
+from overbank.sources.csv_files import CsvFiles
 from overbank.sources.files import read_folder
 from overbank.sources.store import Outputs
 from tests.support import MOMENT, STATES, data_folder, delivered, tuples
@@ -94,6 +96,15 @@ def test_columns_are_recognised_by_role(run):
     assert names(outputs.read("unknown_schema_files")) == ["Warm_Riverlevel.csv"]
 
 
+def test_a_large_file_is_spread_over_tasks_and_keeps_its_line_numbers(spark, many_partitions):
+    lines = [f" line {number}" for number in range(20_000)]
+    content = "\n \nheader\r\n" + "".join(line + "\r\n" + " \n" * (len(line) % 2) for line in lines) + "\t"
+    files = CsvFiles.from_table(delivered(spark, {"large.csv": content.encode()}))
+    assert tuples(files.headers, "header") == [(["header"],)]
+    assert tuples(files.lines, "line_no", "line") == list(enumerate(lines))
+    assert files.lines.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_folder_is_read_whole_with_its_empty_and_hidden_files(spark, tmp_path):
     contents = {"top.npy": b"x" * 5_000, "a/b/_repair.npy": b"y" * 4_999, "a/b/c/empty.npy": b"", "a/notes.txt": b"z"}
     root = write_tree(tmp_path, contents)

@@ -1,8 +1,6 @@
 import json
 from datetime import date, datetime
 
-import pytest
-
 from overbank.functions.parsing import DISCHARGE, LEVEL
 from overbank.operators import daily, events, readings, sequences, soil
 from overbank.plans.hydrology.moisture import soil_cache_upsert

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from overbank.functions import channels
 from overbank.functions.tiles import cut_tiles
-from overbank.operators import catalog, coverage, layers, patching
+from overbank.operators import catalog, coverage, layers, sampling
 from overbank.operators.resampling import resample_to_grid
 from overbank.plans.imagery import alignment, cutting, selection
 from overbank.sources.store import Outputs
@@ -229,8 +229,8 @@ def test_stored_layers_are_built_once_unless_forced(spark, flooded_area, tmp_pat
 
 def test_the_two_sampling_rules_differ_on_dry_land(spark):
     windows = frame_of(spark, WINDOW_FIELDS, [(1, 2021, index, 0.0) for index in range(10)])
-    assert tuples(patching.sample_windows(windows), "window_index") == [(4,), (9,)]
-    assert tuples(patching.sample_windows_by_kept(windows), "window_index") == [(0,)]
+    assert tuples(sampling.sample_windows(windows), "window_index") == [(4,), (9,)]
+    assert tuples(sampling.sample_windows_by_kept(windows), "window_index") == [(0,)]
 
 
 def test_the_earlier_rule_is_replayed_exactly_across_blocks(spark, many_partitions):
@@ -240,7 +240,7 @@ def test_the_earlier_rule_is_replayed_exactly_across_blocks(spark, many_partitio
     for area, _, index, share in rows:
         if share >= 0.01 or not (share or len(expected[area]) % 5):
             expected[area].append((area, index, share == 0))
-    kept = patching.sample_windows_by_kept(frame_of(spark, WINDOW_FIELDS, rows))
+    kept = sampling.sample_windows_by_kept(frame_of(spark, WINDOW_FIELDS, rows))
     assert tuples(kept, "area_id", "window_index", "is_empty_kept") == expected[1] + expected[2]
 
 
@@ -248,6 +248,6 @@ def test_positions_are_recovered_only_if_the_chunk_sizes_agree(spark):
     fields = "area_id bigint, event_year int, chunk_id bigint, local_patch int, pixel_row int, pixel_col int"
     replayed = frame_of(spark, fields, [(1, 2021, 0, 0, 8, 16), (1, 2021, 0, 1, 8, 24)])
     stored = frame_of(spark, fields, [(1, 2021, 0, 1), (1, 2021, 0, 0)])
-    assert tuples(patching.recover_positions(stored, replayed)) == tuples(replayed)
+    assert tuples(sampling.recover_positions(stored, replayed)) == tuples(replayed)
     with pytest.raises(ValueError, match="stored number of patches"):
-        patching.recover_positions(stored.where("local_patch = 0"), replayed)
+        sampling.recover_positions(stored.where("local_patch = 0"), replayed)
