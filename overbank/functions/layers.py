@@ -1,8 +1,14 @@
 """The layers of a patch and the channels of each."""
 
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from overbank.functions.tensors import as_lists, as_tensor
+
 RADAR_CHANNELS = ("vv", "vh", "vv_minus_vh", "vv_plus_vh")
 OPTICAL_BANDS = ("blue", "green", "red", "nir", "swir1", "swir2")
 # Each spectral index is the normalised difference of two bands.
@@ -26,6 +32,29 @@ MASK = "flood_mask"
 # The side of a patch in the archive, in pixels.
 PATCH_SIZE = 8
 
+_PIXELS_AT_ONCE = 8192
+
+
+def map_layers(compute: Callable[..., np.ndarray], layers: Sequence[str], element_type: str = "double") -> Column:
+    """An array per patch, from a NumPy function of the layers' ``[patch, channel, pixel]`` tensors.
+
+    A null layer is zeros; the first must be a required one. Patches are passed in runs that fit
+    the processor's cache, which is about twice as fast as whole Arrow batches.
+    """
+
+    @F.arrow_udf(f"array<{element_type}>")
+    def computed(*columns: pa.Array) -> pa.Array:
+        channels = [LAYER_CHANNELS[layer] for layer in layers]
+        pixels = len(columns[0][0]) // channels[0]
+        run = max(1, _PIXELS_AT_ONCE // pixels)
+        results = [
+            compute(*(as_tensor(column.slice(start, run), count, pixels) for column, count in zip(columns, channels)))
+            for start in range(0, len(columns[0]), run)
+        ]
+        return as_lists(np.concatenate(results))
+
+    return computed(*layers)
+
 
 def flooded_pixels(mask: Column | str) -> Column:
     return F.array_size(F.array_remove(mask, F.lit(0).cast("tinyint")))

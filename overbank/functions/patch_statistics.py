@@ -3,12 +3,9 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from overbank.functions.layers import LAYER_CHANNELS
-from overbank.functions.tensors import as_lists, as_tensor
+from overbank.functions.layers import LAYER_CHANNELS, map_layers
 
 # The deviation is that of the population.
 STATISTICS = ("mean", "std", "min", "max")
@@ -37,15 +34,12 @@ def statistic_names(blocks: Sequence[str]) -> list[str]:
 def patch_statistics(blocks: Sequence[str]) -> Column:
     """One array per patch: block by block, the channels' means, then deviations, minima and maxima.
 
-    A null layer counts as zeros. NumPy reduces a whole batch of patches at once, and only the
-    layers that the blocks need are read.
+    A null layer counts as zeros. Only the layers that the blocks need are read.
     """
     layers = list(dict.fromkeys(["dem", *(layer for block in blocks for layer in _layers_of(block))]))
 
-    @F.arrow_udf("array<double>")
-    def statistics(*columns: pa.Array) -> pa.Array:
-        pixels = len(columns[0][0])
-        tensors = {name: as_tensor(column, LAYER_CHANNELS[name], pixels) for name, column in zip(layers, columns)}
+    def statistics(*arrays: np.ndarray) -> np.ndarray:
+        tensors = dict(zip(layers, arrays))
         parts = []
         for block in blocks:
             first, *subtracted = _layers_of(block)
@@ -53,9 +47,9 @@ def patch_statistics(blocks: Sequence[str]) -> Column:
             for layer in subtracted:
                 values -= tensors[layer]
             parts += [getattr(values, statistic)(axis=2) for statistic in STATISTICS]
-        return as_lists(np.hstack(parts))
+        return np.hstack(parts)
 
-    return statistics(*layers)
+    return map_layers(statistics, layers)
 
 
 def _layers_of(block: str) -> tuple[str, ...]:

@@ -3,14 +3,11 @@
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from overbank.functions.layers import LAYER_CHANNELS, OPTICAL_CHANNELS, RADAR_CHANNELS
-from overbank.functions.tensors import as_lists, as_tensor
+from overbank.functions.layers import OPTICAL_CHANNELS, RADAR_CHANNELS, map_layers
 
 BRANCHES = ("pre", "flood")
 INPUT_CHANNELS = (*RADAR_CHANNELS, *OPTICAL_CHANNELS, "elevation")
@@ -26,13 +23,11 @@ Predictor = Callable[[np.ndarray, np.ndarray], np.ndarray]
 def radar_drop_model(bias: float = DROP_MODEL_BIAS, weight: float = DROP_MODEL_WEIGHT) -> Column:
     """A fixed logistic model on the fall in backscatter that open water causes. It needs no training."""
 
-    @F.arrow_udf("array<double>")
-    def probabilities(pre: pa.Array, flood: pa.Array) -> pa.Array:
-        shape = len(RADAR_CHANNELS), len(pre[0]) // len(RADAR_CHANNELS)
-        drops = as_tensor(pre, *shape)[:, :2].astype(np.float64) - as_tensor(flood, *shape)[:, :2]
-        return as_lists(1 / (1 + np.exp(-(bias + weight * drops.sum(axis=1)))))
+    def probabilities(pre: np.ndarray, flood: np.ndarray) -> np.ndarray:
+        drops = pre[:, :2].astype(np.float64) - flood[:, :2]
+        return 1 / (1 + np.exp(-(bias + weight * drops.sum(axis=1))))
 
-    return probabilities("s1_pre", "s1_flood")
+    return map_layers(probabilities, ["s1_pre", "s1_flood"])
 
 
 def model_or_default(pixel_model: Column | None) -> Column:
@@ -42,14 +37,7 @@ def model_or_default(pixel_model: Column | None) -> Column:
 def model_input(branch: str) -> Column:
     """One branch's radar, optical and elevation channels, channel-last. Absent optical data is zeros."""
     layers = f"s1_{branch}", f"s2_{branch}", "dem"
-
-    @F.arrow_udf("array<float>")
-    def stacked(*columns: pa.Array) -> pa.Array:
-        pixels = len(columns[-1][0])
-        tensors = [as_tensor(column, LAYER_CHANNELS[layer], pixels) for layer, column in zip(layers, columns)]
-        return as_lists(np.concatenate(tensors, axis=1).transpose(0, 2, 1))
-
-    return stacked(*layers)
+    return map_layers(lambda *tensors: np.concatenate(tensors, axis=1).transpose(0, 2, 1), layers, "float")
 
 
 def two_branch_model(load_predictor: Callable[[], Predictor], patch_size: int, batch_size: int = 32) -> Column:

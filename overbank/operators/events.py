@@ -37,6 +37,21 @@ def label_events(days: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def event_coverage(days: DataFrame, events: DataFrame) -> DataFrame:
+    """For each event, how many of its days have rows in a daily table, and how many rows those are."""
+    per_day = days.groupBy("state", "date").count()
+    return (
+        _event_days(events, 0)
+        .join(per_day, ["state", "date"], "left")
+        .groupBy(*events.columns)
+        .agg(
+            F.count("*").alias("event_days"),
+            F.count("count").alias("covered_days"),
+            F.zeroifnull(F.sum("count")).alias("rows"),
+        )
+    )
+
+
 def event_phases(
     readings: DataFrame, events: DataFrame, moment: str, days: int = PHASE_DAYS, grace_days: int = 0
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from overbank.operators.ordering import number_rows
+from overbank.sources.workspace import stage
 
 TRAIN, VALIDATION = "train", "validation"
 SEED = 42
@@ -41,6 +42,12 @@ class Split:
     def side(self, name: str) -> DataFrame:
         return self.rows.where(F.col("split_name") == name)
 
+    def sampled(self, train_rows: int, validation_rows: int, keys: Sequence[str]) -> "Split":
+        """The same split over a stratified sample of each side."""
+        train = stratified_limit(self.side(TRAIN), self.label, train_rows, keys)
+        validation = stratified_limit(self.side(VALIDATION), self.label, validation_rows, keys)
+        return Split.of(stage(train.unionByName(validation)), self.strategy, self.label)
+
     def summary(self, by: Sequence[str] = ()) -> DataFrame:
         """Rows, flood rows and flood rate per split."""
         return self.rows.groupBy("split_name", *by).agg(

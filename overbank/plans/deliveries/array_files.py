@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from overbank.functions.layers import LAYER_CHANNELS, MASK, flood_fraction
 from overbank.sources import arrays, chunks, rasters
-from overbank.sources.files import problem_files
+from overbank.sources.files import locate_files, problem_files, read_folder
+from overbank.sources.raster_formats import NPY, RasterFormat
 from overbank.sources.store import Outputs
 from overbank.sources.tables import load
 from overbank.sources.workspace import stage
@@ -59,16 +60,26 @@ def patch_chunk_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def raster_file_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, raster_format: rasters.RasterFormat = rasters.NPY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    raster_format: RasterFormat = NPY,
+    folder: str | None = None,
 ) -> DataFrame:
     """Validate raw rasters and store them as tiles; returns each stored tile's place and band means.
 
-    Stores ``tiles``, ``catalog`` and ``rejected_rasters``. Pass another ``raster_format`` to
-    read other files, such as GeoTIFF.
+    Stores ``tiles``, ``catalog`` and ``rejected_rasters``. Pass another ``raster_format`` to read
+    other files, such as GeoTIFF, and a ``folder`` to read files of any size in place.
     """
+    if folder:
+        files = locate_files(spark, folder, f"*{raster_format.suffix}")
+        descriptions = read_folder(spark, folder, "*.json")
+    else:
+        raw = load(spark, data_dir, "drive_files").where(F.col("file_path").rlike(_RASTER_PATH)).drop("modified_at")
+        files, descriptions = (raw.where(F.col("file_path").endswith(end)) for end in (raster_format.suffix, ".json"))
+
     outputs = Outputs.of(spark, output_dir, "raster_file_ingest")
-    files = load(spark, data_dir, "drive_files").where(F.col("file_path").rlike(_RASTER_PATH))
-    inspected = stage(rasters.inspect_rasters(files, raster_format))
+    inspected = stage(rasters.inspect_rasters(files, descriptions, raster_format))
     catalog, _ = outputs.write_all(catalog=rasters.raster_catalog(inspected), rejected_rasters=problem_files(inspected))
     tiles = outputs.write("tiles", rasters.tile_rasters(files, catalog, raster_format))
     return rasters.summarise_tiles(tiles, catalog)

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from overbank.operators import summaries
 from overbank.operators.daily import build_daily_dataset
+from overbank.operators.events import event_coverage
 from overbank.plans.hydrology.moisture import soil_cache_upsert
 from overbank.plans.hydrology.series import rain_clean_readings, river_clean_readings
+from overbank.sources.store import Outputs
 from overbank.sources.tables import load
 
 # The columns whose relation to flooding is reported.
@@ -64,6 +66,26 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.class_shares(daily_dataset(spark, data_dir), summaries.LABEL)
 
 
+def daily_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the daily table once and store it with all its summaries, each under its job's name.
+
+    Returns how well the table covers each calendar event, since a flood without rainfall data
+    would otherwise go unnoticed.
+    """
+    outputs = Outputs.of(spark, output_dir, "daily_reports")
+    days = outputs.write("daily_dataset", daily_dataset(spark, data_dir), partition_by=["year"])
+    outputs.write_all(
+        state_year_summary=summaries.by_state_year(days),
+        missing_profile=summaries.missing_fractions(days),
+        event_summary=summaries.by_event_label(days),
+        event_pivot=summaries.pivot_event_label(days),
+        state_timeline=summaries.by_state_day(days),
+        correlation_matrix=summaries.correlations(days, CORRELATED_COLUMNS),
+        class_balance=summaries.class_shares(days, summaries.LABEL),
+    )
+    return event_coverage(days, load(spark, data_dir, "flood_events"))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     rain, river = rain_clean_readings(spark, data_dir), river_clean_readings(spark, data_dir)
     return rain, river, load(spark, data_dir, "flood_events")

@@ -7,6 +7,7 @@ from overbank.functions.layers import MASK, PATCH_SIZE, flood_fraction
 from overbank.operators import patching, sampling
 from overbank.operators.catalog import AREA_YEAR
 from overbank.operators.masks import change_mask
+from overbank.operators.ordering import number_rows
 from overbank.plans.imagery.alignment import AlignedScenes
 from overbank.plans.imagery.selection import DEFAULT_MODE
 from overbank.sources.store import Outputs
@@ -66,7 +67,8 @@ def scene_patch_index(
         raise ValueError("No patches were cut. Check the masks, or keep more of the dry windows.")
 
     outputs = Outputs.of(spark, output_dir, "scene_patches")
-    patches = patching.cut_patches(built.unionByName(masks), sampling.number_patches(kept, chunk_size), grid)
+    identified = stage(number_rows(kept, [], [*AREA_YEAR, "window_index"], "patch_id"))
+    patches = patching.cut_patches(built.unionByName(masks), sampling.number_patches(identified, chunk_size), grid)
     stored = outputs.write("patches", patches)
     index = stored.groupBy(*AREA_YEAR, "state", "chunk_id").agg(
         F.count("*").alias("patch_count"), F.avg(flood_fraction(MASK)).alias("flood_fraction")

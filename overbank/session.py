@@ -2,27 +2,35 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.ui.enabled": "false",
+# Applied only where neither the cluster nor the caller has chosen a value.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Text exports compress so well that even a small file is worth several parsing tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    # A row of tiles or patches holds thousands of values, so read fewer rows at a time.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A row of tiles or patches holds thousands of values, so move fewer rows at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Split a hot join key even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM's own case mappings spare every executor a slow table build at start-up.
     "spark.sql.icu.caseMappings.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The river stream never forgets a day, so its state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; ``settings`` override the defaults."""
-    conf = SparkConf().setAppName("overbank").setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session."""
+    quiet = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+    builder = SparkSession.builder.appName("overbank").config(map=quiet | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.conf.getAll
+    for key, value in SQL_DEFAULTS.items():
+        if key not in chosen:
+            spark.conf.set(key, value)
+    return spark

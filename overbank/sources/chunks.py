@@ -10,9 +10,11 @@ from overbank.functions.csv_fields import field_at, position_named
 from overbank.functions.layers import LAYER_CHANNELS, MASK, REQUIRED_LAYERS
 from overbank.functions.paths import folder_of, name_of
 from overbank.functions.tensors import expand_rows
-from overbank.operators.relational import first_per_key
+from overbank.operators.ordering import running_totals
+from overbank.operators.relational import first_per_key, with_required
 from overbank.sources.arrays import has_values, probe_arrays
 from overbank.sources.csv_files import CsvFiles
+from overbank.sources.workspace import stage
 
 CHUNK = ["folder", "chunk_id"]
 
@@ -120,7 +122,9 @@ def read_patch_chunks(files: DataFrame, layer_files: DataFrame) -> DataFrame:
         for name in PREFIXES.values()
     ]
     patches = expand_rows(contents, patches_of, schema).groupBy(*CHUNK, "local_patch").agg(*layers)
-    return patches.join(_positions(files), [*CHUNK, "local_patch"], "left").select(
+    places = _patch_ids(layer_files).join(_positions(files), [*CHUNK, "local_patch"], "left")
+    return patches.join(stage(places), [*CHUNK, "local_patch"]).select(
+        "patch_id",
         "folder",
         F.split_part("folder", F.lit("/"), F.lit(-3)).alias("state"),
         F.split_part("folder", F.lit("/"), F.lit(-2)).try_cast("int").alias("event_year"),
@@ -134,6 +138,14 @@ def read_patch_chunks(files: DataFrame, layer_files: DataFrame) -> DataFrame:
     )
 
 
+def _patch_ids(layer_files: DataFrame) -> DataFrame:
+    """Number all patches from 0 by folder, chunk and place, from the chunks' sizes alone."""
+    sizes = layer_files.where(F.col("layer") == MASK).select(*CHUNK, "patch_count")
+    ids = F.sequence(F.col("patch_count_running") - F.col("patch_count"), F.col("patch_count_running") - 1)
+    totals = running_totals(sizes, [], CHUNK, ["patch_count"])
+    return totals.select(*CHUNK, F.posexplode(ids).alias("local_patch", "patch_id"))
+
+
 def _positions(files: DataFrame) -> DataFrame:
     file_name = r"^patch_metadata_(0|[1-9][0-9]{0,17})\.csv\z"
     metadata = CsvFiles.from_table(_in_patches_folder(files, file_name))
@@ -142,14 +154,13 @@ def _positions(files: DataFrame) -> DataFrame:
         position_named(F.col("header"), ["row", "grid_row"]).alias("row_at"),
         position_named(F.col("header"), ["col", "grid_col"]).alias("col_at"),
     )
-    positions = metadata.fields(layouts).select(
+    origin = {"pixel_row": field_at("row_at").try_cast("int"), "pixel_col": field_at("col_at").try_cast("int")}
+    return with_required(metadata.fields(layouts), origin).select(
         folder_of("file_path").alias("folder"),
         F.regexp_extract(name_of("file_path"), file_name, 1).try_cast("long").alias("chunk_id"),
         F.col("line_no").alias("local_patch"),
-        field_at("row_at").try_cast("int").alias("pixel_row"),
-        field_at("col_at").try_cast("int").alias("pixel_col"),
+        *origin,
     )
-    return positions.dropna()
 
 
 def _in_patches_folder(files: DataFrame, file_name: str) -> DataFrame:

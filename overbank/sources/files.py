@@ -1,8 +1,12 @@
 """Delivered files: listing a folder tree, and noticing what changed since the last run."""
 
+import io
 import os
+from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import reduce
+from typing import BinaryIO
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +32,8 @@ def list_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame
     """
     root = _absolute(root)
 
-    def entries(folder: dict):
-        file_system, base = _open(root)
+    def entries(folder: dict) -> Iterator[dict]:
+        file_system, base = _resolve(root)
         for entry in file_system.get_file_info(fs.FileSelector(f"{base}/{folder['file_path']}")):
             is_folder = entry.type == fs.FileType.Directory
             if is_folder or fnmatchcase(entry.base_name, pattern):
@@ -46,17 +50,29 @@ def list_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame
     return reduce(DataFrame.unionByName, levels)
 
 
+def locate_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """A folder's listing with each file's full ``location``, dealt out for tasks to open."""
+    location = F.concat(F.lit(f"{_absolute(root)}/"), "file_path")
+    listed = list_folder(spark, root, pattern).withColumn("location", location)
+    return listed.repartition(spark.sparkContext.defaultParallelism)
+
+
 def read_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """The matching files of a tree with their bytes, shaped like the ``drive_files`` table."""
-    root = _absolute(root)
 
-    def with_bytes(file: dict):
-        file_system, base = _open(root)
-        with file_system.open_input_file(f"{base}/{file['file_path']}") as stream:
-            yield {**file, "file_bytes": memoryview(stream.read())}
+    def with_bytes(file: dict) -> list[dict]:
+        with open_file(file) as stream:
+            return [file | {"file_bytes": memoryview(stream.read())}]
+
+    return expand_rows(locate_files(spark, root, pattern), with_bytes, SCHEMAS["drive_files"])
+
 
-    files = list_folder(spark, root, pattern).repartition(spark.sparkContext.defaultParallelism)
-    return expand_rows(files, with_bytes, SCHEMAS["drive_files"])
+def open_file(file: dict) -> BinaryIO:
+    """Inside a task: a seekable stream over a row's ``file_bytes``, or over the file at its ``location``."""
+    if "file_bytes" in file:
+        return io.BytesIO(file["file_bytes"])
+    file_system, path = _resolve(file["location"])
+    return file_system.open_input_file(path)
 
 
 def inventory(listed: DataFrame) -> DataFrame:
@@ -96,9 +112,10 @@ def problem_files(checked: DataFrame) -> DataFrame:
 
 
 def _absolute(root: str) -> str:
-    return root if ":/" in root else os.path.abspath(root)
+    return root.rstrip("/") if ":/" in root else os.path.abspath(root)
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
-    file_system, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-    return file_system, base.rstrip("/")
+def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+    if location.startswith("/"):
+        return fs.LocalFileSystem(), location
+    return fs.FileSystem.from_uri(quote(location, safe=":/@").replace("s3a://", "s3://", 1))

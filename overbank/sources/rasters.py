@@ -1,8 +1,10 @@
-"""Raw raster files, each with a JSON file of the same name that describes its grid."""
+"""Raw raster files, each with a JSON file of the same name that describes its grid.
 
-import io
-from collections.abc import Callable
-from dataclasses import dataclass
+``rasters`` rows hold a file's ``file_bytes``, or only its ``location``. A file that is given by
+location may have any size, because each task reads just its own strip of it.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,35 +15,32 @@ from overbank.functions.parsing import parse_json
 from overbank.functions.tensors import expand_rows
 from overbank.functions.tiles import TILE, TILE_FIELDS, TILE_KEY, cut_tiles, holds_data, required_bands, tile_area
 from overbank.operators.relational import without_problems
+from overbank.sources.files import open_file
+from overbank.sources.raster_formats import NPY, Raster, RasterFormat
 
+VALUES_PER_STRIP = 16_000_000
 _GRID_FIELDS = {"sensor": "string", "crs": "string", "origin_x": "double", "origin_y": "double", "pixel_size": "double"}
 
 
-@dataclass(frozen=True)
-class RasterFormat:
-    """How to read one kind of file. ``decode`` gives ``[band, row, column]`` and raises on a broken file."""
-
-    suffix: str
-    decode: Callable[[bytes], np.ndarray]
-
-
-NPY = RasterFormat(".npy", lambda content: np.lib.format.read_array(io.BytesIO(content)))
-
-
-def inspect_rasters(files: DataFrame, raster_format: RasterFormat = NPY) -> DataFrame:
+def inspect_rasters(rasters: DataFrame, descriptions: DataFrame, raster_format: RasterFormat = NPY) -> DataFrame:
     """Each raster's size and grid, and the ``problem`` for which it must be rejected, if any."""
 
-    def measure(file: dict):
-        yield {"file_path": file["file_path"], **_measure(raster_format, file["file_bytes"])}
+    def measure(file: dict) -> list[dict]:
+        with open_file(file) as stream:
+            # Formats are supplied by callers and may raise anything; one bad file must not stop the job.
+            try:
+                found = _measure(raster_format.open(stream))
+            except Exception as error:
+                found = {"problem": f"unreadable: {error}"}
+        return [{"file_path": file["file_path"], **found}]
 
-    rasters = files.where(F.col("file_path").endswith(raster_format.suffix)).select("file_path", "file_bytes")
     sizes = expand_rows(rasters, measure, "file_path string, band_count int, height int, width int, problem string")
     problem = F.coalesce(
         F.when(F.col("sensor").isNull(), "missing or broken grid description"),
         "problem",
         F.when(F.col("band_count") < required_bands(F.col("sensor")), "too few bands"),
     )
-    return sizes.join(_grids(files, raster_format.suffix), "file_path", "left").withColumn("problem", problem)
+    return sizes.join(_grids(descriptions, raster_format.suffix), "file_path", "left").withColumn("problem", problem)
 
 
 def raster_catalog(inspected: DataFrame) -> DataFrame:
@@ -49,15 +48,26 @@ def raster_catalog(inspected: DataFrame) -> DataFrame:
     return without_problems(inspected).select(F.xxhash64("file_path").alias("scene_id"), "*")
 
 
-def tile_rasters(files: DataFrame, catalog: DataFrame, raster_format: RasterFormat = NPY) -> DataFrame:
+def tile_rasters(rasters: DataFrame, catalog: DataFrame, raster_format: RasterFormat = NPY) -> DataFrame:
     """All pixels of the catalogued rasters, shaped like the ``scene_tiles`` table."""
 
-    def tiles(file: dict):
-        for tile in cut_tiles(raster_format.decode(file["file_bytes"])):
-            yield {"scene_id": file["scene_id"], **tile}
-
-    contents = files.join(catalog, "file_path").select("scene_id", "file_bytes")
-    return expand_rows(contents, tiles, f"scene_id bigint, {TILE_FIELDS}")
+    def tiles(strip: dict) -> Iterator[dict]:
+        with open_file(strip) as stream:
+            for top, image in _tile_rows(raster_format.open(stream), strip["top"], strip["strip_rows"]):
+                yield from ({"scene_id": strip["scene_id"], **tile} for tile in cut_tiles(image, top))
+
+    files = rasters.join(catalog.select("file_path", "scene_id", "band_count", "height", "width"), "file_path")
+    if "file_bytes" in rasters.columns:
+        # A table row reaches one task whole anyway, and strips would each need a copy of it.
+        strips = files.withColumns({"top": F.lit(0), "strip_rows": F.col("height")})
+    else:
+        tile_rows = F.ceil(VALUES_PER_STRIP / TILE / F.col("band_count") / F.col("width"))
+        strips = (
+            files.withColumn("strip_rows", tile_rows * TILE)
+            .withColumn("top", F.explode(F.sequence(F.lit(0), F.col("height") - 1, "strip_rows")))
+            .repartition(rasters.sparkSession.sparkContext.defaultParallelism)
+        )
+    return expand_rows(strips, tiles, f"scene_id bigint, {TILE_FIELDS}")
 
 
 def summarise_tiles(tiles: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -80,21 +90,23 @@ def summarise_tiles(tiles: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _measure(raster_format: RasterFormat, content: bytes) -> dict:
-    # Decoders are supplied by callers and may raise anything; one bad file must not stop the job.
-    try:
-        image = np.asarray(raster_format.decode(content), dtype=np.float32)
-    except Exception as error:
-        return {"problem": f"unreadable: {error}"}
-    if image.ndim != 3 or image.size == 0:
-        return {"problem": f"shape {image.shape} is not bands, rows and columns"}
-    size = dict(zip(("band_count", "height", "width"), image.shape))
-    return {**size, "problem": "all values are NaN" if np.isnan(image).all() else None}
+def _measure(raster: Raster) -> dict:
+    if len(raster.shape) != 3 or 0 in raster.shape:
+        return {"problem": f"shape {raster.shape} is not bands, rows and columns"}
+    bands, height, width = raster.shape
+    is_blank = all(np.isnan(image).all() for _, image in _tile_rows(raster, 0, height))
+    return {"band_count": bands, "height": height, "width": width, "problem": "only NaN" if is_blank else None}
+
+
+def _tile_rows(raster: Raster, first: int, count: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Up to ``count`` rows from ``first`` on, one row of tiles at a time."""
+    end = min(first + count, raster.shape[1])
+    return ((top, raster.rows(top, min(top + TILE, end))) for top in range(first, end, TILE))
 
 
-def _grids(files: DataFrame, suffix: str) -> DataFrame:
+def _grids(descriptions: DataFrame, suffix: str) -> DataFrame:
     """The complete grid descriptions, under the path of the raster each belongs to."""
-    documents = files.where(F.col("file_path").endswith(".json")).select(
+    documents = descriptions.select(
         F.concat(F.regexp_replace("file_path", r"\.json\z", ""), F.lit(suffix)).alias("file_path"),
         parse_json(F.col("file_bytes").cast("string")).alias("json"),
     )

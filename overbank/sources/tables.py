@@ -1,5 +1,8 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from overbank.sources.workspace import matching_paths
@@ -47,6 +50,17 @@ def load_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
+def event_calendar(spark: SparkSession, events: Iterable[tuple[str, int, str, str]]) -> DataFrame:
+    """A ``flood_events`` table from rows of state, year, and first and last day as ``yyyy-MM-dd``."""
+    rows = []
+    for event_id, (state, year, *days) in enumerate(events, 1):
+        start, end = map(date.fromisoformat, days)
+        if start > end:
+            raise ValueError(f"The {year} event in {state} ends before it starts.")
+        rows.append((event_id, state, year, start, end))
+    return spark.createDataFrame(rows, SCHEMAS["flood_events"])
+
+
 def load_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Follow the Parquet files of table ``name`` as they arrive in a folder."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import io
+import os
 from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
@@ -81,6 +82,14 @@ def data_folder(spark: SparkSession, folder: Path, **tables: DataFrame | list[di
     return str(folder)
 
 
+def write_tree(root, contents: dict[str, bytes]) -> str:
+    for path, data in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(data)
+        os.utime(root / path, (0, (MOMENT - datetime(1970, 1, 1)).total_seconds()))
+    return str(root)
+
+
 def input_rows(data_dir: str, name: str) -> list[dict]:
     """An input table read without Spark, for brute-force checks."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -11,10 +11,10 @@ import numpy as np
 import pytest
 
 from overbank.plans.deliveries import array_files
-from overbank.sources import arrays, chunks
-from overbank.sources.rasters import RasterFormat
+from overbank.sources import arrays, chunks, rasters
+from overbank.sources.raster_formats import NPY, DecodedRaster, RasterFormat
 from overbank.sources.store import Outputs
-from tests.support import data_folder, delivered, input_rows, npy, tuples
+from tests.support import data_folder, delivered, input_rows, npy, tuples, write_tree
 
 LAYER = npy(np.ones((2, 3, 4), np.float32))
 GRID = {"sensor": "s1", "crs": "EPSG:32742", "origin_x": 100.0, "origin_y": 900.0, "pixel_size": 10.0, "nodata": -9999}
@@ -53,7 +53,8 @@ def test_the_probe_reads_exactly_what_numpy_can(spark):
 
 def test_the_expected_rank_follows_from_the_place(spark):
     empty = npy(np.ones((0, 3, 4), np.float32))
-    files = {"a/DEM.npy": LAYER, "a/empty.npy": empty, "a/x.NPY": LAYER, "patches/DEM.npy": empty, "patches/old/x.npy": LAYER}
+    files = dict.fromkeys(["a/DEM.npy", "a/x.NPY", "patches/old/x.npy"], LAYER)
+    files |= dict.fromkeys(["a/empty.npy", "patches/DEM.npy"], empty)
     assert tuples(arrays.probe_arrays(delivered(spark, files)), "file_path", "expected_rank", "status") == [
         ("a/DEM.npy", 2, "wrong_rank"),
         ("a/empty.npy", 3, "empty"),
@@ -126,7 +127,9 @@ def test_chunk_ingest_agrees_with_loading_every_file(spark, any_data_dir, tmp_pa
     assert listed == [(*key, len(layers["dem"]), ",".join(sorted(layers))) for key, layers in sorted(complete.items())]
 
     result = array_files.patch_chunk_ingest(spark, any_data_dir, str(tmp_path))
-    assert result.count() == sum(len(layers["dem"]) for layers in complete.values()) > 0
+    total = sum(len(layers["dem"]) for layers in complete.values())
+    assert total > 0
+    assert tuples(result, "patch_id") == [(number,) for number in range(total)]
     for patch in Outputs(spark, str(tmp_path)).read("patches").collect():
         layers = complete[patch.folder, patch.chunk_id]
         for name in chunks.PREFIXES.values():
@@ -142,7 +145,8 @@ def test_raster_ingest_agrees_with_loading_every_file(spark, any_data_dir):
     expected = []
     for path in sorted(filter(re.compile(r"[^/]+/raw/[^/]+\.npy").fullmatch, files)):
         image, grid = loaded(files[path]), json.loads(files.get(path.removesuffix("npy") + "json", "null"))
-        if not grid or np.ndim(image) != 3 or np.isnan(image).all() or len(image) < {"s1": 2, "s2": 4}.get(grid["sensor"], 1):
+        is_readable = grid and np.ndim(image) == 3 and not np.isnan(image).all()
+        if not is_readable or len(image) < {"s1": 2, "s2": 4}.get(grid["sensor"], 1):
             continue
         for band, row, col in np.ndindex(len(image), -(-image.shape[1] // 32), -(-image.shape[2] // 32)):
             tile = image[band, 32 * row : 32 * row + 32, 32 * col : 32 * col + 32].astype(float)
@@ -154,19 +158,34 @@ def test_raster_ingest_agrees_with_loading_every_file(spark, any_data_dir):
     assert tuples(array_files.raster_file_ingest(spark, any_data_dir)) == expected
 
 
-def test_rasters_of_another_format_are_stored_whole_and_bad_ones_reported(spark, tmp_path):
-    image = np.random.default_rng(0).normal(size=(2, 40, 70)).astype(np.float32)
-    image[0, 0, :3] = np.nan, np.inf, -9999
-    rasters = {"good": image, "no_grid": image, "broken_grid": image, "one_band": image[:1], "flat": image[0], "blank": image * np.nan}
-    files = {f"d/raw/{name}.packed": zlib.compress(npy(array)) for name, array in rasters.items()} | {"d/raw/cut.packed": b"x"}
-    files |= {f"d/raw/{name}.json": json.dumps(GRID).encode() for name in ("good", "one_band", "flat", "blank", "cut")}
-    files["d/raw/broken_grid.json"] = json.dumps(GRID).encode()[:-5]
+PACKED = RasterFormat(".packed", lambda stream: DecodedRaster(np.load(io.BytesIO(zlib.decompress(stream.read())))))
+
+
+@pytest.mark.parametrize(
+    ("raster_format", "encode", "in_folder"),
+    [
+        (NPY, npy, True),
+        (NPY, lambda image: npy(np.asfortranarray(image)), True),
+        (PACKED, lambda image: zlib.compress(npy(image)), False),
+    ],
+)
+def test_rasters_are_stored_whole_and_bad_ones_reported(spark, tmp_path, monkeypatch, raster_format, encode, in_folder):
+    monkeypatch.setattr(rasters, "VALUES_PER_STRIP", 5000)
+    image = np.random.default_rng(0).normal(size=(2, 70, 40)).astype(np.float32)
+    image[:, :35], image[0, 40, :2] = np.nan, (np.inf, -9999)
+    images = {"good 100%": image, "one_band": image[:1], "flat": image[0], "blank": image * np.nan}
+    contents = {name: encode(array) for name, array in images.items()} | {"cut": encode(image)[:-9]}
+    grids = dict.fromkeys(contents, json.dumps(GRID)) | {"broken_grid": json.dumps(GRID)[:-5]}
+    contents |= dict.fromkeys(["no_grid", "broken_grid"], encode(image))
+    files = {f"d/raw/{name}{raster_format.suffix}": content for name, content in contents.items()}
+    files |= {f"d/raw/{name}.json": text.encode() for name, text in grids.items()}
 
     outputs = Outputs(spark, str(tmp_path / "out"))
-    packed = RasterFormat(".packed", lambda content: np.load(io.BytesIO(zlib.decompress(content))))
-    array_files.raster_file_ingest(spark, data_folder(spark, tmp_path, drive_files=delivered(spark, files)), outputs.folder, packed)
+    data_dir = data_folder(spark, tmp_path, drive_files=delivered(spark, {} if in_folder else files))
+    folder = f"file://{write_tree(tmp_path / 'a tree', files)}" if in_folder else None
+    array_files.raster_file_ingest(spark, data_dir, outputs.folder, raster_format, folder)
 
-    assert tuples(outputs.read("catalog"), "file_path", "band_count", "height", "width", "nodata") == [("d/raw/good.packed", 2, 40, 70, -9999)]
+    assert tuples(outputs.read("catalog"), "band_count", "height", "width", "nodata") == [(2, 70, 40, -9999)]
     assert outputs.read("rejected_rasters").count() == 6
     tiles = [np.reshape(pixels, (2, height, width)) for *_, height, width, pixels in tuples(outputs.read("tiles"))]
-    np.testing.assert_array_equal(np.block([tiles[:3], tiles[3:]]), image)
+    np.testing.assert_array_equal(np.block([tiles[:2], tiles[2:4], tiles[4:]]), image)

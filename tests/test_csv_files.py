@@ -1,7 +1,6 @@
 """Readers of delivered CSV files. All file contents, sound or broken, are made up for the tests."""
 
-import os
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +10,11 @@ from overbank.plans.deliveries import listings, tabular
 from overbank.sources.csv_files import CsvFiles
 from overbank.sources.files import read_folder
 from overbank.sources.store import Outputs
-from tests.support import MOMENT, STATES, data_folder, delivered, tuples
+from tests.support import STATES, data_folder, delivered, tuples, write_tree
 
 DAY = date(2021, 8, 1)
 EXPORTS = {
-    "d 1+/data/Marsh_2021.csv": b"State,District,Date,Avg_rainfall\nMarsh,a,2021-08-01,1\nMarsh,a,2021-08-01,1\nMarsh,a\n",
+    "d 1+/data/Marsh_2021.csv": b"State,District,Date,Avg_rainfall\n" + b"Marsh,a,2021-08-01,1\n" * 2 + b"Marsh,a\n",
     "d 1+/data/uppervale_x.csv": (
         b'\xef\xbb\xbf"Avg_rainfall",Note,Date,State,District\r\n\r\n'
         b'2,\xff,2021-08-01,marsh,"b, ""c"""\r\n3,,2021-08-01,Upper Vale\r\nNA,,2021-08-01,Marsh,d'
@@ -23,30 +22,27 @@ EXPORTS = {
     "d 1+/data/Marsh_renamed.csv": b"State, Observation Date,Daily Rain (mm) \nMarsh,2021-08-01,4\n",
     "d 1+/data/Elsewhere_2021.csv": b"State,District,Date,Avg_rainfall\nMarsh,a,2021-08-01,5\n",
     "d 1+/data/Marsh_Riverlevel.csv": (
-        b"Discharge,State,District,Data Acquisition Time,River Water Level (m),Station\n90,Marsh,a,1-8-2021 6:00,7, Weir \n"
+        b"Discharge,State,District,Data Acquisition Time,River Water Level (m),Station\n"
+        b"90,Marsh,a,1-8-2021 6:00,7, Weir \n"
+    ),
+    "d2/data/Any_Riverlevel.csv": (
+        b"State,District,Data Acquisition Time,Daily DISCHARGE\nMarsh,a,01-08-2021 06:00,80\n"
     ),
-    "d2/data/Any_Riverlevel.csv": b"State,District,Data Acquisition Time,Daily DISCHARGE\nMarsh,a,01-08-2021 06:00,80\n",
     "d2/data/Warm_Riverlevel.csv": b"State,District,Data Acquisition Time,Temperature\nMarsh,a,01-08-2021 06:00,20\n",
 }
 
 
-def write_tree(root, contents: dict[str, bytes]) -> str:
-    for path, data in contents.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(data)
-        os.utime(root / path, (0, (MOMENT - datetime(1970, 1, 1)).total_seconds()))
-    return str(root)
-
-
 @pytest.fixture(params=["table", "folder"])
 def run(request, spark, tmp_path):
     """Run an ingest job on the same files, held in a table or in a folder; gives its result and reports."""
 
     def run_job(job, contents=EXPORTS):
         in_table = request.param == "table"
-        data_dir = data_folder(spark, tmp_path, states=STATES, drive_files=delivered(spark, contents if in_table else {}))
+        files = delivered(spark, contents if in_table else {})
+        data_dir = data_folder(spark, tmp_path, states=STATES, drive_files=files)
+        folder = None if in_table else write_tree(tmp_path / "a tree", contents)
         outputs = Outputs(spark, str(tmp_path / "out"))
-        return job(spark, data_dir, outputs.folder, None if in_table else write_tree(tmp_path / "a tree", contents)), outputs
+        return job(spark, data_dir, outputs.folder, folder), outputs
 
     return run_job
 
@@ -73,7 +69,10 @@ def test_rainfall_ingest_fails_without_a_usable_file(run):
 
 def test_river_files_are_typed_by_header(run):
     result, outputs = run(tabular.river_csv_ingest)
-    assert tuples(result, "river_value", "river_measure_type", "station") == [(7, LEVEL, " Weir "), (80, DISCHARGE, None)]
+    assert tuples(result, "river_value", "river_measure_type", "station") == [
+        (7, LEVEL, " Weir "),
+        (80, DISCHARGE, None),
+    ]
     assert names(outputs.read("skipped_river_files")) == ["Warm_Riverlevel.csv"]
 
 
@@ -109,7 +108,8 @@ def test_a_folder_is_read_whole_with_its_empty_and_hidden_files(spark, tmp_path)
     contents = {"top.npy": b"x" * 5_000, "a/b/_repair.npy": b"y" * 4_999, "a/b/c/empty.npy": b"", "a/notes.txt": b"z"}
     root = write_tree(tmp_path, contents)
     assert tuples(read_folder(spark, root)) == tuples(delivered(spark, contents))
-    assert tuples(listings.file_inventory(spark, "unused", folder=root, pattern="*.npy"), "folder", "file_name", "size_mb") == [
+    inventory = listings.file_inventory(spark, "unused", folder=root, pattern="*.npy")
+    assert tuples(inventory, "folder", "file_name", "size_mb") == [
         ("", "top.npy", 0.01),
         ("a/b", "_repair.npy", 0.0),
         ("a/b/c", "empty.npy", 0.0),

@@ -25,7 +25,8 @@ def applied(spark, function, values, kind="string") -> dict:
 
 def test_only_finite_decimal_numbers_parse(spark):
     good = {"1.25e1": 12.5, ".5": 0.5, "8.": 8.0, "+7": 7.0, f"{NO_BREAK}-3\t": -3.0}
-    bad = [None, "", ".", "NA", "NaN", "inf", "Infinity", "1e999", "12,5", "1d", "0x1p3", "1 2", "\N{ARABIC-INDIC DIGIT ONE}"]
+    other_digit = "\N{ARABIC-INDIC DIGIT ONE}"
+    bad = [None, "", ".", "NA", "NaN", "inf", "Infinity", "1e999", "12,5", "1d", "0x1p3", "1 2", other_digit]
     assert applied(spark, parsing.parse_number, [*good, *bad]) == good | dict.fromkeys(bad)
 
 
@@ -42,17 +43,22 @@ def test_gauge_times_are_day_first_and_ignore_the_time_zone(spark, configure):
         "\t2-3-2021 4:5 ": datetime(2021, 3, 2, 4, 5),
         "14-03-2021 02:30": datetime(2021, 3, 14, 2, 30),
     }
-    bad = [None, "31-08-2021 24:00", "31-08-2021 23:60", "31-02-2021 01:00", "31-08-2021", "31-08-21 14:00", "1-1-2021 1:00:00"]
+    impossible = ["31-08-2021 24:00", "31-08-2021 23:60", "31-02-2021 01:00"]
+    bad = [*impossible, None, "31-08-2021", "31-08-21 14:00", "1-1-2021 1:00:00"]
     assert applied(spark, parsing.parse_gauge_time, [*good, *bad]) == good | dict.fromkeys(bad)
 
 
 def test_level_takes_precedence_over_discharge(spark):
-    expected = {"RIVER WATER LEVEL at Discharge Site": parsing.LEVEL, "Daily discharge": parsing.DISCHARGE, "Water Level": None}
+    expected = {
+        "RIVER WATER LEVEL at Discharge Site": parsing.LEVEL,
+        "Daily discharge": parsing.DISCHARGE,
+        "Water Level": None,
+    }
     assert applied(spark, parsing.measure_type, list(expected)) == expected
 
 
 def test_districts_keep_accents_and_blank_ones_are_null(spark):
-    expected = {f"{NO_BREAK} caf\N{LATIN SMALL LETTER E WITH ACUTE} x\t": "CAF\N{LATIN CAPITAL LETTER E WITH ACUTE} X", " \t": None}
+    expected = {f"{NO_BREAK} café x\t": "CAFÉ X", " \t": None}
     assert applied(spark, canonical_district, list(expected)) == expected
 
 
@@ -111,4 +117,5 @@ def test_water_needs_both_a_drop_and_a_low_level():
 
 def test_spectral_indices():
     bands = np.array([[0.1, 0], [0.3, 0], [0.2, 0], [0.6, 0], [0.1, 0], [0.0, 0]])
-    np.testing.assert_allclose(channels.with_spectral_indices(bands)[6:].T, [[0.5, -1 / 3, 0.5, -5 / 7], [0] * 4], atol=1e-5)
+    indices = channels.with_spectral_indices(bands)[6:]
+    np.testing.assert_allclose(indices.T, [[0.5, -1 / 3, 0.5, -5 / 7], [0] * 4], atol=1e-5)

@@ -20,7 +20,8 @@ def patches() -> list[tuple]:
     random = np.random.default_rng(5)
     corner = 8 * propagation.BLOCK_CELLS
     places = [tuple(map(int, place)) for place in random.integers(corner - 70, corner + 70, (500, 2))]
-    places += [(corner, corner - 8)] * 200 + [(None, corner), (corner, None), (None, None), (0, 0), (0, 8), (2**31 - 1, 0)]
+    places += [(corner, corner - 8)] * 200
+    places += [(None, corner), (corner, None), (None, None), (0, 0), (0, 8), (2**31 - 1, 0)]
     return [
         (number, "AB"[number % 7 == 0], 2020 + (number % 5 == 0), *place, random.normal(size=3))
         for number, place in enumerate(places)
@@ -78,7 +79,8 @@ def test_ranked_edges_and_neighbour_means(spark, many_partitions, patches):
     result = propagation.with_neighbour_mean(nodes)
     totals = linked @ np.stack([patch[5] for patch in patches])
     np.testing.assert_array_equal(column(result, "neighbor_count"), linked.sum(1))
-    np.testing.assert_allclose(column(result, "neighbor_mean"), totals / np.maximum(linked.sum(1), 1)[:, None], atol=1e-12)
+    means = totals / np.maximum(linked.sum(1), 1)[:, None]
+    np.testing.assert_allclose(column(result, "neighbor_mean"), means, atol=1e-12)
 
 
 @pytest.mark.parametrize(("hops", "radius"), [(1, 1), (3, 1), (2, 2)])
@@ -117,12 +119,14 @@ def test_validation_counts_each_kind_of_fault(spark):
 def test_the_stored_scaler_reproduces_the_scaled_values(spark, data_dir, tmp_path):
     values = node_features.graph_node_features(spark, data_dir, str(tmp_path))
     states = spark.read.parquet(f"{data_dir}/patches.parquet").select("patch_id", "state")
-    rows = values.join(states, "patch_id").join(Outputs(spark, str(tmp_path)).read("feature_scaler"), ["state", "feature_index"])
+    scaler = Outputs(spark, str(tmp_path)).read("feature_scaler")
+    rows = values.join(states, "patch_id").join(scaler, ["state", "feature_index"])
     assert rows.where("abs(scaled_value * scale + mean - raw_value) < 1e-12").count() == values.count()
 
 
 def test_stored_edges_are_the_ranked_edges_under_global_ids(spark, data_dir, tmp_path):
-    patch_of = dict(tuples(structure.combined_state_graph(spark, data_dir, str(tmp_path)), "global_node_id", "patch_id"))
+    nodes = structure.combined_state_graph(spark, data_dir, str(tmp_path))
+    patch_of = dict(tuples(nodes, "global_node_id", "patch_id"))
     stored = tuples(Outputs(spark, str(tmp_path)).read("edges"), "src_global_node_id", "dst_global_node_id")
     expected = tuples(structure.ranked_grid_edges(spark, data_dir), "src_patch_id", "dst_patch_id")
     assert sorted((patch_of[src], patch_of[dst]) for src, dst in stored) == expected

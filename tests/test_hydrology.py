@@ -1,11 +1,16 @@
 import json
 from datetime import date, datetime
 
+import pytest
+
 from overbank.functions.parsing import DISCHARGE, LEVEL
 from overbank.operators import daily, events, readings, sequences, soil
+from overbank.plans.hydrology.district_days import daily_reports
 from overbank.plans.hydrology.moisture import soil_cache_upsert
+from overbank.plans.statements import statement
 from overbank.sources.store import Outputs
-from tests.support import MOMENT, STATES, data_folder, frame_of, table, tuples
+from overbank.sources.tables import event_calendar
+from tests.support import MOMENT, STATES, assert_same_rows, data_folder, frame_of, run_sql, table, tuples
 
 SHALLOW, DEEP = soil.DEPTH_KEYS.values()
 
@@ -15,25 +20,39 @@ def august(day: int) -> date:
 
 
 def rain(spark, *rows):
-    return frame_of(spark, "state string, district string, date date, rainfall_mm double", [("Marsh", *row) for row in rows])
+    fields = "state string, district string, date date, rainfall_mm double"
+    return frame_of(spark, fields, [("Marsh", *row) for row in rows])
 
 
 def river(spark, *rows):
-    fields = "state string, station string, district string, observed_at timestamp_ntz, river_measure_type string, river_value double"
+    fields = """
+        state string, station string, district string,
+        observed_at timestamp_ntz, river_measure_type string, river_value double"""
     return frame_of(spark, fields, [("Marsh", "Weir", *row) for row in rows])
 
 
 def calendar(spark, *periods):
-    rows = [
-        {"event_id": number, "state": "Marsh", "event_year": start.year, "start_date": start, "end_date": end}
-        for number, (start, end) in enumerate(periods)
-    ]
-    return table(spark, "flood_events", rows)
+    return event_calendar(spark, [("Marsh", start.year, str(start), str(end)) for start, end in periods])
+
+
+def test_an_event_cannot_end_before_it_starts(spark):
+    with pytest.raises(ValueError, match="ends before"):
+        calendar(spark, (august(2), august(1)))
+
+
+def test_daily_reports_store_what_the_single_jobs_return(spark, data_dir, tmp_path):
+    daily_reports(spark, data_dir, str(tmp_path))
+    names = [path.name for path in tmp_path.iterdir()]
+    assert len(names) == 8
+    for name in names:
+        assert_same_rows(Outputs(spark, str(tmp_path)).read(name).toArrow(), run_sql(statement(name), data_dir))
 
 
 def test_state_names_match_without_case_spaces_or_underscores(spark):
-    names = [" upper_vale\t", "UPPERVALE", "Upper Vale", "Upper Vale", "marsh", "Upper  Vale", "Mar sh", "Elsewhere", None]
-    lines = table(spark, "rain_readings", [{"state_name": name, "obs_date": "2021-08-01", "avg_rainfall": "1"} for name in names])
+    known = [" upper_vale\t", "UPPERVALE", "Upper Vale", "Upper Vale", "marsh"]
+    unknown = ["Upper  Vale", "Mar sh", "Elsewhere", None]
+    rows = [{"state_name": name, "obs_date": "2021-08-01", "avg_rainfall": "1"} for name in known + unknown]
+    lines = table(spark, "rain_readings", rows)
     cleaned = readings.clean_rain(lines, table(spark, "states", STATES))
     assert tuples(cleaned, "state", "district") == [("Marsh", None)] + [("Upper Vale", None)] * 4
 
@@ -54,7 +73,8 @@ def test_a_day_with_both_measures_becomes_two_rows_even_without_a_district(spark
 
 
 def test_rolling_frames_count_rows_and_so_cross_gaps(spark):
-    reports = rain(spark, *(("A", august(day), amount) for amount, day in enumerate([1, 2, 10, 11], 1)), ("B", august(3), 50))
+    with_gap = [("A", august(day), amount) for amount, day in enumerate([1, 2, 10, 11], 1)]
+    reports = rain(spark, *with_gap, ("B", august(3), 50))
     days = daily.build_daily_dataset(reports, river(spark), calendar(spark)).where("district = 'A'")
     assert tuples(days, "rainfall_roll3_sum", "rainfall_lag3") == [(1, None), (3, None), (6, None), (9, 1)]
 
@@ -86,7 +106,8 @@ def test_gauge_readings_on_the_last_event_day_are_in_two_phases(spark):
 
 
 def test_sequences_are_gap_free_even_for_a_year_without_august_readings(spark):
-    state_days = readings.hydrology_by_state_day(rain(spark, ("A", august(31), 4), ("A", date(2020, 1, 5), 9)), river(spark))
+    reports = rain(spark, ("A", august(31), 4), ("A", date(2020, 1, 5), 9))
+    state_days = readings.hydrology_by_state_day(reports, river(spark))
     steps = tuples(sequences.sequences_to_monsoon_end(state_days), "year", "step", "date", "rain_sum", "river_max")
     assert steps[:30] == [(2020, step, date(2020, 8, 2 + step), 0, 0) for step in range(30)]
     assert steps[59:] == [(2021, 29, august(31), 4, 0)]
@@ -117,7 +138,8 @@ def test_broken_responses_are_rejected_with_a_reason(spark):
         ({"time": []}, None),
         ({"time": day * 2, SHALLOW: [None, 1], DEEP: None}, None),
     ]
-    parsed = soil.parse_responses(table(spark, "soil_responses", [response(n, case[0]) for n, case in enumerate(cases)]))
+    responses = [response(number, payload) for number, (payload, _) in enumerate(cases)]
+    parsed = soil.parse_responses(table(spark, "soil_responses", responses))
     assert [problem for _, problem in tuples(parsed, "response_id", "problem")] == [problem for _, problem in cases]
     entries = tuples(soil.response_entries(parsed), "entry_no", "date", *soil.DEPTH_KEYS)
     assert entries == [(0, august(1), None, None), (1, august(1), 1.0, None)]
@@ -129,7 +151,10 @@ def test_the_soil_cache_carries_over_between_runs(spark, tmp_path):
         return tuples(cache, "date", "soil_moisture_0_7cm")
 
     lines = [(2, 1, 0.2), (1, 1, 0.1), (3, 2, 0.3)]
-    cached = [{"line_id": n, "state": "Marsh", "obs_date": august(day), "soil_moisture_0_7cm": v} for n, day, v in lines]
+    cached = [
+        {"line_id": line_id, "state": "Marsh", "obs_date": august(day), "soil_moisture_0_7cm": moisture}
+        for line_id, day, moisture in lines
+    ]
     answers = [
         response(1, {"time": ["2021-08-02"] * 2, SHALLOW: [0.9, None]}, fetched_at=datetime(2024, 2, 1)),
         response(2, {"time": ["2021-08-02"], SHALLOW: [0.8]}),
@@ -139,7 +164,8 @@ def test_the_soil_cache_carries_over_between_runs(spark, tmp_path):
     assert run("first", soil_cache=cached, soil_responses=answers) == merged
     assert tuples(Outputs(spark, str(tmp_path / "out")).read("rejected_responses"), "response_id") == [(3,)]
     assert run("again", soil_responses=answers) == merged
-    assert run("later", soil_responses=[response(4, {"time": ["2021-08-03"], SHALLOW: [0.5]})]) == [*merged, (august(3), 0.5)]
+    later = response(4, {"time": ["2021-08-03"], SHALLOW: [0.5]})
+    assert run("later", soil_responses=[later]) == [*merged, (august(3), 0.5)]
 
 
 def test_the_soil_cache_can_start_from_nothing(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Tile-wise raster operators give what the same arithmetic on whole images gives."""
 
-from datetime import date
+import math
 from itertools import product
 
 import numpy as np
@@ -13,9 +13,10 @@ from overbank.operators import catalog, coverage, layers, sampling
 from overbank.operators.resampling import resample_to_grid
 from overbank.plans.imagery import alignment, cutting, selection
 from overbank.sources.store import Outputs
+from overbank.sources.tables import event_calendar
 from tests.support import data_folder, frame_of, table, tuples
 
-EVENT = {"event_id": 1, "state": "Marsh", "event_year": 2021, "start_date": date(2021, 7, 10), "end_date": date(2021, 8, 20)}
+EVENTS = [("Marsh", 2021, "2021-07-10", "2021-08-20")]
 WINDOW_FIELDS = "area_id bigint, event_year int, window_index bigint, flood_fraction double"
 
 
@@ -27,7 +28,8 @@ class Archive:
 
     def add(self, sensor: str, name: str, image: np.ndarray, readable: bool = True, **columns) -> int:
         scene_id = len(self.scenes) + 1
-        place = {"area_id": 1, "state": "Marsh", "event_year": 2021, "crs": "A", "origin_x": 0.0, "origin_y": 0.0, "pixel_size": 10.0}
+        place = {"area_id": 1, "state": "Marsh", "event_year": 2021}
+        place |= {"crs": "A", "origin_x": 0.0, "origin_y": 0.0, "pixel_size": 10.0}
         size = dict(zip(("band_count", "height", "width"), image.shape))
         self.scenes.append({"scene_id": scene_id, "sensor": sensor, "file_name": name, **place, **size, **columns})
         if readable:
@@ -38,7 +40,8 @@ class Archive:
         return table(spark, "scenes", self.scenes), table(spark, "scene_tiles", self.tiles)
 
     def folder(self, spark, path) -> str:
-        return data_folder(spark, path, scenes=self.scenes, scene_tiles=self.tiles, flood_events=[EVENT])
+        calendar = event_calendar(spark, EVENTS)
+        return data_folder(spark, path, scenes=self.scenes, scene_tiles=self.tiles, flood_events=calendar)
 
 
 def mosaic(tiles) -> np.ndarray:
@@ -63,8 +66,9 @@ def test_tags_win_over_dates_and_ranges_touching_the_event_are_outside_it(spark)
         archive.add("s1", name, np.ones((2, 1, 1)))
     archive.add("s1", "no_year.tif", np.ones((2, 1, 1)), event_year=None)
     archive.add("s1", "no_event_May_1_to_May_9.tif", np.ones((2, 1, 1)), event_year=1999)
-    classified = catalog.classify_scenes(archive.frames(spark)[0], table(spark, "flood_events", [EVENT]))
-    assert dict(tuples(classified, "file_name", "stage")) == expected | {"no_year.tif": "window", "no_event_May_1_to_May_9.tif": "window"}
+    classified = catalog.classify_scenes(archive.frames(spark)[0], event_calendar(spark, EVENTS))
+    expected |= dict.fromkeys(["no_year.tif", "no_event_May_1_to_May_9.tif"], "window")
+    assert dict(tuples(classified, "file_name", "stage")) == expected
 
 
 def test_each_mode_chooses_its_scenes_and_problems_are_named(spark, tmp_path):
@@ -82,7 +86,8 @@ def test_each_mode_chooses_its_scenes_and_problems_are_named(spark, tmp_path):
     }
     data_dir = archive.folder(spark, tmp_path)
     for mode, chosen in {"best_coverage": [far], "representative": [near], "all": [far, tied, near]}.items():
-        assert dict(tuples(selection.layer_sources(spark, data_dir, mode), "scene_id", "problem")) == dict.fromkeys(chosen) | problems
+        sources = selection.layer_sources(spark, data_dir, mode)
+        assert dict(tuples(sources, "scene_id", "problem")) == dict.fromkeys(chosen) | problems
 
 
 def test_coverage_ignores_gaps_later_bands_and_repeats(spark, many_partitions):
@@ -96,7 +101,8 @@ def test_coverage_ignores_gaps_later_bands_and_repeats(spark, many_partitions):
     archive.add("dem", "d", image)
     scenes, tiles = archive.frames(spark)
     assert tuples(coverage.valid_coverage(scenes, tiles)) == [(1, 187, 187 / 198), (2, None, None), (3, 1, 1 / 6)]
-    assert tuples(coverage.preview_coverage(scenes, tiles)) == [(1, 33, 6, 187 / 198), (2, 33, 6, None), (3, 1, 6, 1 / 6)]
+    previews = coverage.preview_coverage(scenes, tiles)
+    assert tuples(previews) == [(1, 33, 6, 187 / 198), (2, 33, 6, None), (3, 1, 6, 1 / 6)]
 
 
 def test_previews_of_large_scenes_are_close_even_on_stripes(spark):
@@ -108,16 +114,20 @@ def test_previews_of_large_scenes_are_close_even_on_stripes(spark):
     archive.tiles += archive.tiles[::7]
     sizes = [(512, 350)] * 3 + [(1, 512), (512, 2)]
     assert tuples(coverage.preview_coverage(*archive.frames(spark))) == [
-        (number, *size, pytest.approx(pattern.mean(), abs=0.005)) for number, (size, pattern) in enumerate(zip(sizes, patterns), 1)
+        (number, *size, pytest.approx(pattern.mean(), abs=0.005))
+        for number, (size, pattern) in enumerate(zip(sizes, patterns), 1)
     ]
 
 
 def test_previews_of_small_scenes_are_exact(spark, any_data_dir):
-    exact, preview = (job(spark, any_data_dir) for job in (selection.scene_valid_coverage, selection.approx_scene_coverage))
+    exact = selection.scene_valid_coverage(spark, any_data_dir)
+    preview = selection.approx_scene_coverage(spark, any_data_dir)
     assert tuples(preview, "scene_id", "coverage") == tuples(exact, "scene_id", "coverage")
 
 
-@pytest.mark.parametrize(("pixel_size", "shape"), [(30.0, (50, 40)), (10.0, (135, 70)), (3.0, (300, 70)), (0.25, (200, 200))])
+@pytest.mark.parametrize(
+    ("pixel_size", "shape"), [(30.0, (50, 40)), (10.0, (135, 70)), (3.0, (300, 70)), (0.25, (200, 200))]
+)
 def test_resampling_matches_pixel_by_pixel_interpolation(spark, many_partitions, pixel_size, shape):
     random = np.random.default_rng(2)
     image = random.choice([np.nan, np.inf, -1, *range(1, 20)], size=(1, *shape))
@@ -130,8 +140,10 @@ def test_resampling_matches_pixel_by_pixel_interpolation(spark, many_partitions,
     for row, col in np.ndindex(140, 131):
         y, x = (7 + (row + 0.5) * 10) / pixel_size - 0.5, (-12 + (col + 0.5) * 10) / pixel_size - 0.5
         if -0.5 <= y < shape[0] - 0.5 and -0.5 <= x < shape[1] - 0.5:
-            around = product(range(max(int(y // 1), 0), min(int(y // 1) + 2, shape[0])), range(max(int(x // 1), 0), min(int(x // 1) + 2, shape[1])))
-            known = [(image[0, r, c], (1 - abs(y - r)) * (1 - abs(x - c))) for r, c in around if 0 < image[0, r, c] < np.inf]
+            corners = product([math.floor(y), math.floor(y) + 1], [math.floor(x), math.floor(x) + 1])
+            around = [(r, c) for r, c in corners if 0 <= r < shape[0] and 0 <= c < shape[1]]
+            weighted = [(image[0, r, c], (1 - abs(y - r)) * (1 - abs(x - c))) for r, c in around]
+            known = [(value, weight) for value, weight in weighted if 0 < value < np.inf]
             if sum(weight for _, weight in known) > 1e-6:
                 values, weights = zip(*known)
                 expected[0, row, col] = np.average(values, weights=weights)
@@ -139,7 +151,8 @@ def test_resampling_matches_pixel_by_pixel_interpolation(spark, many_partitions,
     scenes, tiles = archive.frames(spark)
     grid = F.expr("struct(140 AS height, 131 AS width, 0D AS origin_x, 0D AS origin_y, 10D AS pixel_size)")
     assert expected.any()
-    np.testing.assert_allclose(mosaic(resample_to_grid(scenes.withColumn("grid", grid), tiles, ["scene_id"], 2)), expected, rtol=1e-6)
+    resampled = resample_to_grid(scenes.withColumn("grid", grid), tiles, ["scene_id"], 2)
+    np.testing.assert_allclose(mosaic(resampled), expected, rtol=1e-6)
 
 
 def test_reflectance_is_scaled_scene_wide_and_composites_skip_blank_values(spark, tmp_path):
@@ -150,7 +163,8 @@ def test_reflectance_is_scaled_scene_wide_and_composites_skip_blank_values(spark
     archive.add("s1", "PRE", np.ones((2, 1, 40)))
     for image in (first, second, np.zeros((4, 1, 40))):
         archive.add("s2", "PRE", image)
-    blue, green, *_ = mosaic(alignment.AlignedScenes(spark, archive.folder(spark, tmp_path), "composite").optical())[:, 0]
+    composite = alignment.AlignedScenes(spark, archive.folder(spark, tmp_path), "composite").optical()
+    blue, green, *_ = mosaic(composite)[:, 0]
     np.testing.assert_allclose([*blue[[0, 39]], *green[:3]], [0.00015, 0.5, 1, 0.3, 0], rtol=1e-6)
 
 
@@ -185,10 +199,12 @@ def test_stored_patches_are_exact_cuts_of_the_layers(spark, flooded_area, tmp_pa
     patches = Outputs(spark, str(tmp_path)).read("patches").orderBy("chunk_id", "local_patch").collect()
 
     origins = product(range(0, 101 - size, stride), range(0, 76 - size, stride))
-    shares = {(top, left): images["flood_mask"][0, top : top + size, left : left + size].mean() for top, left in origins}
-    kept = sorted([origin for origin in shares if shares[origin] >= 0.01] + [origin for origin in shares if not shares[origin]][4::5])
-    assert [(p.area_id, p.pixel_row, p.pixel_col, p.chunk_id, p.local_patch) for p in patches] == [
-        (1, *origin, *divmod(number, 7)) for number, origin in enumerate(kept)
+    [mask] = images["flood_mask"]
+    shares = {(top, left): mask[top : top + size, left : left + size].mean() for top, left in origins}
+    dry = [origin for origin, share in shares.items() if share == 0]
+    kept = sorted([origin for origin, share in shares.items() if share >= 0.01] + dry[4::5])
+    assert [(p.patch_id, p.area_id, p.pixel_row, p.pixel_col, p.chunk_id, p.local_patch) for p in patches] == [
+        (number, 1, *origin, *divmod(number, 7)) for number, origin in enumerate(kept)
     ]
     for patch, (name, image) in product(patches, images.items()):
         window = image[:, patch.pixel_row : patch.pixel_row + size, patch.pixel_col : patch.pixel_col + size]
@@ -202,9 +218,11 @@ def test_cutting_fails_when_no_window_fits(spark, flooded_area):
 
 def test_previews_take_every_twelfth_pixel(spark, flooded_area):
     data_dir, images = flooded_area
-    previews = alignment.layer_previews(spark, data_dir).where("area_id = 1").orderBy("pixel_row", "pixel_col").toPandas()
+    previews = alignment.layer_previews(spark, data_dir).where("area_id = 1").toPandas()
+    previews = previews.sort_values(["pixel_row", "pixel_col"])
     before, after = images["s1_pre"][1], images["s1_flood"][1]
-    expected = {"s1_pre_vh": before, "s1_flood_vh": after, "vh_change": after - before, "dem": images["dem"][0], "flood_mask": images["flood_mask"][0]}
+    expected = {"s1_pre_vh": before, "s1_flood_vh": after, "vh_change": after - before}
+    expected |= {name: images[name][0] for name in ("dem", "flood_mask")}
     assert set(previews["layer"]) == set(expected)
     for name, panel in previews.groupby("layer"):
         values = expected[name][::12, ::12].ravel()

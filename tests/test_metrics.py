@@ -40,12 +40,13 @@ def test_ranking_scores_match_counting_all_pairs(spark, many_partitions):
     summary = metrics.summary_scores(scored, ["model"]).where("model = 'm'")
     assert summary.select("roc_auc", "average_precision", "accuracy").first() == pytest.approx(expected)
 
-    points = [(score, labels[scores >= score].sum(), (1 - labels)[scores >= score].sum()) for score in np.unique(scores)]
+    points = [(score, sum(labels[scores >= score]), sum(1 - labels[scores >= score])) for score in np.unique(scores)]
     assert tuples(metrics.curves(scored, ["model"]).where("model = 'm'"), "threshold", "tp", "fp") == points
 
 
 def test_a_constant_prediction_has_no_correlation_and_an_even_auc(spark):
-    rows = frame_of(spark, "model string, target_fraction double, pred_fraction double", [("m", 0, 0.1), ("m", 0.4, 0.1)])
+    fields = "model string, target_fraction double, pred_fraction double"
+    rows = frame_of(spark, fields, [("m", 0, 0.1), ("m", 0.4, 0.1)])
     scores = metrics.fraction_scores(rows, ["model"]).first()
     assert scores[1:] == pytest.approx((2, 0.2, math.sqrt(0.05), None, 0.5, 0.5, 1, 2 / 3, 0.5))
 

@@ -18,7 +18,7 @@ FEW_TREES = replace(trees.PATCH_TREES, forest_trees=5, forest_depth=4, boosted_t
 
 def with_patches(spark, data_dir, folder, change) -> str:
     """A copy of the model inputs whose patches have been changed."""
-    tables = {name: load(spark, data_dir, name) for name in ("rain_readings", "river_readings", "states", "flood_events")}
+    tables = {name: load(spark, data_dir, name) for name in ("rain_readings", "river_readings", "states")}
     return data_folder(spark, folder, patches=change(load(spark, data_dir, "patches")), **tables)
 
 
@@ -30,15 +30,16 @@ def with_patches(spark, data_dir, folder, change) -> str:
         (patch_models.cross_state_patch_models, "cross_state", "state = max(state) OVER ()", 0.9),
     ],
 )
-def test_patch_experiments_generalise_and_store_their_reports(spark, data_dir, tmp_path, job, folder, held_out, least_auc):
+def test_patch_experiments_generalise_and_report(spark, data_dir, tmp_path, job, folder, held_out, least_auc):
     predictions = job(spark, data_dir, str(tmp_path))
     patches = load(spark, data_dir, "patches").select("patch_id", F.expr(held_out).alias("held_out")).where("held_out")
     names = ["boosted_trees", "random_forest"]
-    assert tuples(predictions, "model_name", "patch_id") == [(name, *row) for name in names for row in tuples(patches, "patch_id")]
+    expected_rows = [(name, *row) for name in names for row in tuples(patches, "patch_id")]
+    assert tuples(predictions, "model_name", "patch_id") == expected_rows
     assert predictions.where("probability NOT BETWEEN 0 AND 1 OR prediction != int(probability >= 0.5)").isEmpty()
 
     outputs = Outputs(spark, str(tmp_path / folder))
-    assert tuples(outputs.read("metrics").where(F.col("roc_auc") >= least_auc), "model_name") == [(name,) for name in names]
+    assert outputs.read("metrics").where(F.col("roc_auc") >= least_auc).count() == len(names)
     assert [outputs.read(report).count() for report in ("split_summary", "class_reports", "confusion")] == [2, 8, 2]
     importances = outputs.read("feature_importances")
     assert importances.agg(F.sum("importance_percent")).first()[0] == pytest.approx(200)
@@ -52,7 +53,8 @@ def test_validation_rows_never_reach_the_fit_and_models_are_reused(spark, data_d
         return set(tuples(patch_models.pooled_patch_models(spark, folder, str(tmp_path / output), settings=FEW_TREES)))
 
     first = run("first", "shared")
-    fewer_validation_rows = run("fewer", "apart", lambda patches: patches.where("event_year != 2023 OR local_patch > 2").repartition(3))
+    fewer = "event_year != 2023 OR local_patch > 2"
+    fewer_validation_rows = run("fewer", "apart", lambda patches: patches.where(fewer).repartition(3))
     assert fewer_validation_rows < first
 
     def refuse(*_):
@@ -70,7 +72,8 @@ def test_a_saved_model_lists_its_features_and_scores_raw_rows(spark, data_dir, t
     saved = Outputs(spark, str(index.parent)).read("index").first()
     assert saved.features == [name for name in patch_models.FEATURES if name != "pixel_row"]
     row = spark.range(1).selectExpr(*(f"double(NULL) AS {name}" for name in saved.features))
-    assert PipelineModel.load(f"{tmp_path}/without_pixel_row/{saved.folder}").transform(row).first().prediction in (0, 1)
+    model = PipelineModel.load(f"{tmp_path}/without_pixel_row/{saved.folder}")
+    assert model.transform(row).first().prediction in (0, 1)
 
 
 def test_an_unknown_feature_cannot_be_excluded(spark, data_dir):
@@ -92,7 +95,7 @@ def test_a_split_with_one_class_fails(spark, data_dir, tmp_path):
 
 
 def test_importances_are_ranked_and_subtotalled(spark):
-    rows = [("m", "num__month", 6), ("m", "num__Rainfall_mm", 3), ("m", "num__rainfall_lag1", 1), ("flat", "num__month", 0)]
+    rows = [("m", "num__month", 6), ("m", "num__Rainfall_mm", 3), ("m", "num__rainfall_lag1", 1), ("flat", "any", 0)]
     ranked = trees.rank_importances(frame_of(spark, "model_name string, feature string, importance double", rows))
     top = trees.top_importances(ranked, 2, "rainfall")
     assert tuples(top, "model_name", "rank", "importance_percent", "rainfall_percent") == [
@@ -111,6 +114,12 @@ def test_daily_models_recognise_the_flood_days_of_a_later_year(spark, data_dir,
     assert tuples(outputs.read("predictions").select(F.year("date").alias("year")).distinct()) == [(2023,)]
 
 
+def test_daily_models_can_run_on_samples_and_widen_an_empty_last_year(spark, data_dir, tmp_path):
+    daily_models.daily_flood_models(spark, data_dir, str(tmp_path), (2019, 2024), FEW_TREES, sample_rows=(600, 400))
+    summary = Outputs(spark, str(tmp_path / "daily")).read("split_summary")
+    assert tuples(summary, "rows", "strategy") == [(400, "years 2023, 2024"), (600, "years 2023, 2024")]
+
+
 def test_the_node_classifier_generalises(spark, any_data_dir, tmp_path):
     predictions = node_models.node_flood_classifier(spark, any_data_dir, str(tmp_path))
     assert tuples(predictions, "patch_id") == tuples(load(spark, any_data_dir, "patches"), "patch_id")

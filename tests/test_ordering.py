@@ -19,7 +19,8 @@ def rows() -> pd.DataFrame:
     """One hot key, a null key and a key with a single row; positions span many blocks and both signs."""
     random = np.random.default_rng(1)
     keys = ["hot"] * 700 + [None] * 200 + ["cold"] * 99 + ["single"]
-    return pd.DataFrame({"key": keys, "position": (random.permutation(1000) - 300) * 997, "amount": random.integers(0, 9, 1000)})
+    positions = (random.permutation(1000) - 300) * 997
+    return pd.DataFrame({"key": keys, "position": positions, "amount": random.integers(0, 9, 1000)})
 
 
 @pytest.mark.parametrize("by_index", [False, True])

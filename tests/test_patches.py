@@ -21,7 +21,7 @@ def test_the_aligned_dataset_joins_statistics_labels_and_hydrology(spark, any_da
 
     channels = run_sql(statement("patch_channel_stats"), any_data_dir).to_pandas()
     expected = channels.pivot(index="patch_id", columns=["layer", "channel"])
-    expected.columns = [f"{layer}_c{channel}_{name.removesuffix('_value')}" for name, layer, channel in expected.columns]
+    expected.columns = [f"{layer}_c{channel}_{name.removesuffix('_value')}" for name, layer, channel in expected]
     statistics = result.to_pandas().set_index("patch_id").drop(columns=context.column_names[1:])
     assert statistics.shape[1] == 228
     pd.testing.assert_frame_equal(statistics, expected, check_like=True, atol=1e-12)

@@ -51,7 +51,8 @@ def test_a_stratified_sample_keeps_the_class_shares(spark, many_partitions, data
     sizes = {row["is_flood_event"]: row["rows"] for row in run_sql(statement("class_balance"), data_dir).to_pylist()}
     total = sum(sizes.values())
     for limit in (1000, total):
-        sampled = dict(tuples(stratified_daily_sample(spark, data_dir, limit).distinct().groupBy("is_flood_event").count()))
+        sample = stratified_daily_sample(spark, data_dir, limit).distinct()
+        sampled = dict(tuples(sample.groupBy("is_flood_event").count()))
         assert sampled == {label: round(limit * size / total) for label, size in sizes.items()}
 
 
@@ -70,7 +71,8 @@ def test_pooling_keeps_shared_columns(spark):
         "Marsh": frame_of(spark, "year int, depth double, extra int", [(2021, 0.5, 1)]),
         "Elsewhere": frame_of(spark, "depth double, year int", [(0.25, 2022)]),
     }
-    assert tuples(features.pool_states(tables, states, ["year"])) == [("Elsewhere", 2022, 0.25, 0), ("Marsh", 2021, 0.5, 2)]
+    pooled = features.pool_states(tables, states, ["year"])
+    assert tuples(pooled) == [("Elsewhere", 2022, 0.25, 0), ("Marsh", 2021, 0.5, 2)]
     with pytest.raises(ValueError, match="extra"):
         features.pool_states(tables, states, ["extra"])
 
@@ -90,7 +92,8 @@ def test_gaps_and_infinities_become_zero(spark):
 def test_imputation_and_encoding_are_learned_from_training_rows_only(spark):
     fields = "id int, x double, place string, empty double"
     train = frame_of(spark, fields, [(0, 1, "A"), (1, 2, "B'\\"), (2, 3, "B'\\"), (3, 10, None), (4, None, None)])
-    prepared = Imputed(["x", "empty"], ["place"]).fit(train).transform(frame_of(spark, fields, [(0, None, None), (1, 99, "new", 5)]))
+    unseen = frame_of(spark, fields, [(0, None, None), (1, 99, "new", 5)])
+    prepared = Imputed(["x", "empty"], ["place"]).fit(train).transform(unseen)
     assert vector_names(prepared) == ["num__x", "cat__place_A", "cat__place_B'\\"]
     assert vectors(prepared) == [[2.5, 0, 1], [99, 0, 0]]
 

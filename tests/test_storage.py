@@ -88,7 +88,8 @@ class TestResumableTable:
 
     def test_only_new_changed_and_forced_units_are_built(self, table):
         self.build(table, {"same": 1, "changed": 1, "forced": 1}, value=1)
-        status = self.build(table, {"same": 1, "changed": 2, "forced": 1, "new": 1}, value=2, force=F.col("key") == "forced")
+        signatures = {"same": 1, "changed": 2, "forced": 1, "new": 1}
+        status = self.build(table, signatures, value=2, force=F.col("key") == "forced")
         assert status == {"same": "skipped_existing", "changed": "saved", "forced": "saved", "new": "saved"}
         assert tuples(table.read()) == sorted([("same", 1), ("changed", 2), ("forced", 2), ("new", 2)] * 2)
 
