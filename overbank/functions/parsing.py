@@ -1,9 +1,12 @@
 """Strict conversions from exported text. Whatever does not fit becomes null and never raises."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from overbank.functions.numeric import finite_or_null
+from overbank.functions.text import trimmed
 
 LEVEL = "river_level_m"
 DISCHARGE = "river_discharge_m3s"
@@ -25,9 +28,10 @@ def parse_number(text: Column | str) -> Column:
     return finite_or_null(_extract(text, _NUMBER).try_cast("double"))
 
 
-def parse_date(text: Column | str) -> Column:
-    """A real ``yyyy-MM-dd`` date, ignoring surrounding white space."""
-    return _extract(text, _DATE).try_cast("date")
+def parse_date(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
+    """A real date as ``yyyy-MM-dd``, or else in one of Spark's ``other_formats``, ignoring white space."""
+    others = (F.try_to_date(trimmed(text), pattern) for pattern in other_formats)
+    return F.coalesce(_extract(text, _DATE).try_cast("date"), *others)
 
 
 def exact_date(text: Column) -> Column:

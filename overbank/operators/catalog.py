@@ -7,7 +7,7 @@ from overbank.functions.layers import STAGES
 from overbank.functions.parsing import scene_window
 from overbank.functions.tiles import REQUIRED_BANDS, required_bands
 from overbank.operators.events import STATE_YEAR, yearly_events
-from overbank.operators.relational import first_per_key
+from overbank.operators.relational import first_per_key, join_hot_keys
 
 AREA_YEAR = ["area_id", "event_year"]
 SLOT = [*AREA_YEAR, "sensor", "stage"]
@@ -111,7 +111,7 @@ def assign_grids(sources: DataFrame) -> DataFrame:
         .when(F.col("crs") != F.col("grid.crs"), "other_crs")
         .when((F.col("sensor") == "s1") & ~same_size, "other_size")
     )
-    return sources.join(grids, AREA_YEAR, "left").withColumn("problem", F.coalesce("problem", problem))
+    return join_hot_keys(sources, grids, AREA_YEAR, "left").withColumn("problem", F.coalesce("problem", problem))
 
 
 def _remoteness() -> Column:

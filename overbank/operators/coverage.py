@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from overbank.functions.numeric import EPSILON, floor_div
 from overbank.functions.tiles import REQUIRED_BANDS, TILE, TILE_KEY, band_value, holds_data, required_bands, tile_area
+from overbank.operators.relational import join_hot_keys
 
 PREVIEW_SIDE = 512
 
+_SIDES = {"row": "height", "col": "width"}
+
 
 def valid_coverage(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
     """The number and share of valid pixels per radar or optical scene; null for one without tiles.
@@ -18,7 +21,9 @@ def valid_coverage(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
     A pixel is valid if any of its sensor's required bands holds data that is not practically zero.
     """
     scenes = _measured(scenes)
-    counts = _count_valid(scenes, tiles, F.sequence(F.lit(0), tile_area() - 1))
+    offsets = F.explode(F.sequence(F.lit(0), tile_area() - 1))
+    pixels = join_hot_keys(tiles, scenes, ["scene_id"]).withColumn("offset", offsets)
+    counts = _count_valid(pixels, once_per_copy=F.col("offset") == 0)
     coverage = F.col("valid_pixels") / (F.col("scene_height") * F.col("scene_width"))
     return scenes.join(counts, "scene_id", "left").select("scene_id", "valid_pixels", coverage.alias("coverage"))
 
@@ -30,15 +35,18 @@ def preview_coverage(scenes: DataFrame, tiles: DataFrame, side: int = PREVIEW_SI
     regular lattice, such a sample cannot fall into step with stripes.
     """
     longer_side = F.greatest("scene_height", "scene_width", F.lit(side))
-    scenes = _measured(scenes).withColumns(
-        {
-            f"preview_{axis}": F.greatest(floor_div(F.col(f"scene_{axis}") * side, longer_side), F.lit(1)).cast("int")
-            for axis in ("height", "width")
-        }
-    )
-    offsets = F.when(longer_side == side, F.sequence(F.lit(0), tile_area() - 1)).otherwise(_drawn_offsets())
+    scenes = _measured(scenes)
+    for name in _SIDES.values():
+        shrunk = floor_div(F.col(f"scene_{name}") * side, longer_side)
+        scenes = scenes.withColumn(f"preview_{name}", F.greatest(shrunk, F.lit(1)).cast("int"))
+
+    cells = join_hot_keys(tiles, scenes, ["scene_id"])
+    for axis in _SIDES:
+        cells = cells.select("*", F.posexplode(_overlapping_cells(axis)).alias(f"nth_{axis}", f"cell_{axis}"))
+    pixels = cells.withColumn("offset", _drawn_place("row") * F.col("width") + _drawn_place("col"))
+    counts = _count_valid(pixels, once_per_copy=(F.col("nth_row") == 0) & (F.col("nth_col") == 0))
     coverage = F.col("valid_pixels") / (F.col("preview_height") * F.col("preview_width"))
-    return scenes.join(_count_valid(scenes, tiles, offsets), "scene_id", "left").select(
+    return scenes.join(counts, "scene_id", "left").select(
         "scene_id", "preview_height", "preview_width", coverage.alias("coverage")
     )
 
@@ -53,42 +61,37 @@ def _measured(scenes: DataFrame) -> DataFrame:
     )
 
 
-def _count_valid(scenes: DataFrame, tiles: DataFrame, offsets: Column) -> DataFrame:
-    """Per scene, how many of the pixels at each tile's ``offsets`` are valid. Repeated tiles count once."""
+def _count_valid(pixels: DataFrame, once_per_copy: Column) -> DataFrame:
+    """Per scene, how many rows have a valid pixel at their ``offset``. Repeated tiles count once."""
 
     def has_signal(index: int) -> Column:
         value = band_value(index, F.col("offset"))
         return (F.col("bands") > index) & (F.abs(value) > EPSILON) & holds_data(value, F.col("nodata"))
 
     is_valid = reduce(operator.or_, map(has_signal, range(max(REQUIRED_BANDS.values()))))
-    copies = F.count_if(F.coalesce("position", F.lit(0)) == 0)
     return (
-        tiles.join(scenes, "scene_id")
-        .select("*", F.posexplode_outer(offsets).alias("position", "offset"))
-        .groupBy("scene_id", *TILE_KEY)
-        .agg(floor_div(F.count_if(is_valid), copies).alias("valid_pixels"))
+        pixels.groupBy("scene_id", *TILE_KEY)
+        .agg(floor_div(F.count_if(is_valid), F.count_if(once_per_copy)).alias("valid_pixels"))
         .groupBy("scene_id")
         .agg(F.sum("valid_pixels").alias("valid_pixels"))
     )
 
 
-def _drawn_offsets() -> Column:
-    """The offsets of the drawn pixels that lie in the row's tile."""
+def _along(axis: str) -> tuple[Column, Column, Column, Column]:
+    """The tile's first pixel, and the sides of the tile, the scene and the preview."""
+    side = _SIDES[axis]
+    return F.col(f"tile_{axis}").cast("long") * TILE, F.col(side), F.col(f"scene_{side}"), F.col(f"preview_{side}")
 
-    def cells(axis: str, tile: str) -> Column:
-        first = F.col(tile).cast("long") * TILE
-        scene, preview = F.col(f"scene_{axis}"), F.col(f"preview_{axis}")
-        return F.sequence(floor_div(first * preview, scene), floor_div((first + F.col(axis)) * preview - 1, scene))
 
-    def drawn(axis: str, tile: str, cell: Column, other_cell: Column) -> Column:
-        scene = F.col(f"scene_{axis}")
-        jitter = F.pmod(F.xxhash64(cell, other_cell, F.lit(axis)), scene)
-        local = floor_div(cell * scene + jitter, F.col(f"preview_{axis}")) - F.col(tile) * TILE
-        return F.when(local.between(0, F.col(axis) - 1), local).cast("int")
+def _overlapping_cells(axis: str) -> Column:
+    first, tile, scene, preview = _along(axis)
+    return F.sequence(floor_div(first * preview, scene), floor_div((first + tile) * preview - 1, scene))
 
-    def offset(row: Column, col: Column) -> Column:
-        return drawn("height", "tile_row", row, col) * F.col("width") + drawn("width", "tile_col", col, row)
 
-    columns = cells("width", "tile_col")
-    by_row = F.transform(cells("height", "tile_row"), lambda row: F.transform(columns, lambda col: offset(row, col)))
-    return F.array_compact(F.flatten(by_row))
+def _drawn_place(axis: str) -> Column:
+    """Where in the tile the cell's drawn pixel lies; null if it fell into another tile."""
+    first, tile, scene, preview = _along(axis)
+    cell = F.col(f"cell_{axis}")
+    jitter = F.pmod(F.xxhash64("cell_row", "cell_col", F.lit(axis)), scene)
+    place = F.when(scene == preview, cell).otherwise(floor_div(cell * scene + jitter, preview)) - first
+    return F.when(place.between(0, tile - 1), place).cast("int")

@@ -22,6 +22,7 @@ from overbank.functions.layers import OPTICAL_BANDS
 from overbank.functions.tiles import TILE_FIELDS, TILE_KEY, band, map_bands
 from overbank.operators.catalog import AREA_YEAR
 from overbank.operators.composites import average_scenes
+from overbank.operators.relational import join_hot_keys
 from overbank.operators.resampling import resample_to_grid
 from overbank.operators.tiling import complete_tiles, pixel_view
 from overbank.sources.workspace import stage
@@ -92,4 +93,4 @@ def _with_scene_maxima(layers: DataFrame, bands: int) -> DataFrame:
     """Add the ``maxima`` of the bands over each whole layer. The second pass reads only the tiles' own peaks."""
     layers = stage(layers.withColumn("peaks", F.array(*(F.array_max(band(index)) for index in range(bands)))))
     maxima = F.array(*(F.max(F.get("peaks", index)) for index in range(bands)))
-    return layers.join(stage(layers.groupBy(*LAYER).agg(maxima.alias("maxima"))), LAYER)
+    return join_hot_keys(layers, stage(layers.groupBy(*LAYER).agg(maxima.alias("maxima"))), LAYER)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from overbank.functions.numeric import floor_div
 from overbank.operators.events import STATE_YEAR
 from overbank.operators.ordering import index_block, number_rows
+from overbank.operators.relational import join_hot_keys
 from overbank.sources.workspace import stage
 
 CELL = [*STATE_YEAR, "cell_row", "cell_col"]
@@ -57,18 +58,12 @@ def edges_between(nodes: DataFrame, radius: int = 1, carry: Sequence[str] = ("pa
     return both_ways.select(*ends, *STATE_YEAR)
 
 
-def attach_cell_values(nodes: DataFrame, cells: DataFrame) -> DataFrame:
-    """Left-join per-cell columns. Nodes without a cell go around the join, where they would share one task."""
-    joined = nodes.where(F.col("cell_row").isNotNull()).join(cells, CELL, "left")
-    return joined.unionByName(nodes.where(F.col("cell_row").isNull()), allowMissingColumns=True)
-
-
 def weighted_adjacency(nodes: DataFrame, radius: int = 1) -> DataFrame:
     """Edges and self-loops, each weighted by one over the root of the product of its ends' degrees."""
     sizes = nodes.dropna(subset=list(_AXES)).groupBy(*CELL).count()
     neighbours = _shifted(sizes, offsets(radius)).groupBy(*CELL).agg(F.sum("count").alias("neighbours"))
     degree = F.coalesce("neighbours", F.lit(0)) + 1.0
-    nodes = stage(attach_cell_values(nodes.select("patch_id", *CELL), neighbours).withColumn("degree", degree))
+    nodes = stage(join_hot_keys(nodes.select("patch_id", *CELL), neighbours, CELL, "left").withColumn("degree", degree))
     edges = edges_between(nodes, radius, ["patch_id", "degree"]).selectExpr(
         "src_patch_id", "dst_patch_id", "1 / sqrt(src_degree * dst_degree) AS weight"
     )

@@ -15,6 +15,7 @@ from overbank.functions.numeric import floor_div, span
 from overbank.functions.tensors import expand_rows
 from overbank.functions.tiles import TILE, TILE_KEY
 from overbank.operators.catalog import AREA_YEAR
+from overbank.sources.workspace import stage
 
 _CHANNELS = LAYER_CHANNELS | {MASK: 1}
 
@@ -74,18 +75,15 @@ def cut_patches(layers: DataFrame, kept: DataFrame, grid: PatchGrid) -> DataFram
         .withColumn("anchor_col", anchors("tile_col", "width"))
         .select(*anchor, F.struct("layer", *TILE_KEY, "height", "width", "pixels").alias("piece"))
     )
-    windows = kept.select(
-        *AREA_YEAR,
-        floor_div(F.col("pixel_row"), TILE).alias("anchor_row"),
-        floor_div(F.col("pixel_col"), TILE).alias("anchor_col"),
-        F.struct(*kept.columns).alias("window"),
-    )
-    gathered = (
-        pieces.unionByName(windows, allowMissingColumns=True)
-        .groupBy(*anchor)
-        .agg(F.collect_list("piece").alias("pieces"), F.collect_list("window").alias("windows"))
-        .where(F.array_size("windows") > 0)
+    windows = stage(
+        kept.groupBy(
+            *AREA_YEAR,
+            floor_div(F.col("pixel_row"), TILE).alias("anchor_row"),
+            floor_div(F.col("pixel_col"), TILE).alias("anchor_col"),
+        ).agg(F.collect_list(F.struct(*kept.columns)).alias("windows"))
     )
+    needed = pieces.join(windows, anchor, "left_semi")
+    gathered = needed.groupBy(*anchor).agg(F.collect_list("piece").alias("pieces")).join(windows, anchor)
     schema = ", ".join([kept.schema.toDDL(), *(f"{name} array<float>" for name in _CHANNELS)])
     patches = expand_rows(gathered, lambda group: _cut_windows(group, grid.size), schema)
     return patches.withColumn(MASK, F.col(MASK).cast("array<tinyint>"))

@@ -16,7 +16,8 @@ from overbank.functions.numeric import floor_div
 from overbank.functions.tensors import as_lists, as_tensor
 from overbank.functions.vectors import elementwise_sum
 from overbank.operators.events import STATE_YEAR
-from overbank.operators.neighbours import CELL, attach_cell_values, offsets
+from overbank.operators.neighbours import CELL, offsets
+from overbank.operators.relational import join_hot_keys
 
 BLOCK_CELLS = 64
 
@@ -35,7 +36,7 @@ def with_neighbour_mean(nodes: DataFrame, radius: int = 1) -> DataFrame:
         return {"neighbor_count": pa.array(neighbours.ravel(), pa.int32()), "neighbor_mean": as_lists(mean)}
 
     cells = _apply_by_block(nodes, stencil, "neighbor_count int, neighbor_mean array<double>", radius, reach=radius)
-    return attach_cell_values(nodes, cells).withColumns(
+    return join_hot_keys(nodes, cells, CELL, "left").withColumns(
         {
             "neighbor_count": F.coalesce("neighbor_count", F.lit(0)),
             "neighbor_mean": F.coalesce("neighbor_mean", F.array_repeat(F.lit(0.0), F.array_size("features"))),
@@ -70,7 +71,7 @@ def with_propagated(nodes: DataFrame, hops: int = 2, radius: int = 1) -> DataFra
     fields = ", ".join(f"{name} array<double>, {name}_own_share double" for name in names)
     # One step more than the hops, because the farthest cells' degrees depend on their neighbours.
     cells = _apply_by_block(nodes, stencil, fields, radius, reach=(hops + 1) * radius)
-    return attach_cell_values(nodes, cells).select(*nodes.columns, *map(after, names))
+    return join_hot_keys(nodes, cells, CELL, "left").select(*nodes.columns, *map(after, names))
 
 
 def _apply_by_block(nodes: DataFrame, stencil: Stencil, fields: str, radius: int, reach: int) -> DataFrame:

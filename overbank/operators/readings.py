@@ -23,9 +23,11 @@ def state_aliases(states: DataFrame) -> DataFrame:
     return states.select("state", F.explode(spellings).alias("state_key"))
 
 
-def clean_rain(lines: DataFrame, states: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_rain(
+    lines: DataFrame, states: DataFrame, keep: Sequence[str] = (), other_date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The lines that have a configured state, a real date and a finite amount. Repeats stay."""
-    parsed = {"date": parse_date("obs_date"), "rainfall_mm": parse_number("avg_rainfall")}
+    parsed = {"date": parse_date("obs_date", other_date_formats), "rainfall_mm": parse_number("avg_rainfall")}
     return _valid_lines(lines, states, parsed).select(*keep, *DISTRICT, *parsed)
 
 

@@ -32,6 +32,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_hot_keys(large: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a large table, in which one key may hold much of the data, to a row per key.
+
+    When the lookup is too large to broadcast, adaptive execution splits the hot keys. It does so
+    only if both sides have a shuffle of their own and no later step relies on its partitioning,
+    which joining on a throwaway copy of the keys guarantees. Null keys match each other.
+    """
+    key = F.struct(*keys)
+    return large.withColumn("_key", key).join(lookup.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
+
+
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's lowest row by ``order``. As an aggregate it shrinks hot keys before the shuffle."""
     first = F.min_by(F.struct(*frame.columns), F.struct(*order))

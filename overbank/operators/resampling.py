@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from overbank.functions.numeric import EPSILON, floor_div, span
 from overbank.functions.tensors import expand_rows
 from overbank.functions.tiles import TILE, TILE_FIELDS, TILE_KEY, cut_tiles, last_tile
-from overbank.operators.relational import fill_grid
+from overbank.operators.relational import fill_grid, join_hot_keys
 from overbank.operators.tiling import distinct_tiles
 
 _BLOCK = 4 * TILE
@@ -35,8 +35,7 @@ def resample_to_grid(sources: DataFrame, tiles: DataFrame, keys: Sequence[str],
     last_row, last_col = (last_tile(f"job.{axis}.target_side", _BLOCK) for axis in ("rows", "cols"))
     blocks = fill_grid(jobs, {"block_row": last_row, "block_col": last_col})
     pieces = (
-        distinct_tiles(sources, tiles, bands)
-        .join(jobs, "scene_id")
+        join_hot_keys(distinct_tiles(sources, tiles, bands), jobs, ["scene_id"])
         .withColumn("block_row", F.explode(_affected_blocks(F.col("job.rows"), "tile_row", "height")))
         .withColumn("block_col", F.explode(_affected_blocks(F.col("job.cols"), "tile_col", "width")))
         .select("job", "block_row", "block_col", F.struct(*TILE_KEY, "height", "width", "pixels").alias("piece"))

@@ -58,6 +58,15 @@ class Split:
         )
 
 
+def filter_scope(
+    frame: DataFrame, states: Sequence[str] | None = None, years: Sequence[int] | None = None, column: str = "year"
+) -> DataFrame:
+    """Keep the rows of some states, and from a first to a last year. What is not given is not filtered."""
+    if states is not None:
+        frame = frame.where(F.col("state").isin(*states))
+    return frame if years is None else frame.where(F.col(column).between(*years))
+
+
 def hold_out(frame: DataFrame, is_validation: Column) -> DataFrame:
     return frame.withColumn("split_name", F.when(is_validation, VALIDATION).otherwise(TRAIN))
 
@@ -70,7 +79,7 @@ def year_split(frame: DataFrame, label: str, years: Sequence[int], column: str =
 def region_split(frame: DataFrame, label: str, validate: Sequence[str], train: Sequence[str] | None = None) -> Split:
     """Validate on whole states, and train on the named ones or else on all others."""
     if train is not None:
-        frame = frame.where(F.col("state").isin(*train, *validate))
+        frame = filter_scope(frame, [*train, *validate])
     return Split.of(hold_out(frame, F.col("state").isin(*validate)), f"states {', '.join(validate)}", label)
 
 

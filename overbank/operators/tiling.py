@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from overbank.functions.numeric import span
 from overbank.functions.tiles import TILE, TILE_KEY, band_value, last_tile, tile_area
-from overbank.operators.relational import fill_grid
+from overbank.operators.relational import fill_grid, join_hot_keys
 
 SCENE_TILE = ["scene_id", *TILE_KEY]
 
 
 def distinct_tiles(scenes: DataFrame, tiles: DataFrame, bands: int) -> DataFrame:
     """One copy of each tile of these scenes, cut down to its first ``bands`` bands."""
-    wanted = tiles.join(scenes.select("scene_id"), "scene_id", "left_semi")
+    wanted = join_hot_keys(tiles, scenes.select("scene_id"), ["scene_id"], "left_semi")
     return wanted.withColumn("pixels", F.slice("pixels", 1, tile_area() * bands)).dropDuplicates(SCENE_TILE)
 
 

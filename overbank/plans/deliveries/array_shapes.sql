@@ -1,6 +1,7 @@
 -- The dimensions of every array file in format 1.0; null if its header or its data is incomplete.
 WITH sized AS (
-    SELECT file_path, file_bytes, TRY_CAST('0x' || hex(file_bytes[10:10]) || hex(file_bytes[9:9]) AS INT) AS header_bytes
+    SELECT file_path, file_bytes,
+           TRY_CAST('0x' || hex(file_bytes[10:10]) || hex(file_bytes[9:9]) AS INT) AS header_bytes
     FROM drive_files
     WHERE file_path LIKE '%.npy'
 ), headers AS (
@@ -17,6 +18,7 @@ WITH sized AS (
 )
 SELECT file_path, folder, file_name,
        CASE WHEN element_bytes IS NULL THEN 'no complete array header'
-            WHEN data_bytes < element_bytes * coalesce(list_product(shape), 1) THEN 'the data is cut off' END AS read_error,
+            WHEN data_bytes < element_bytes * coalesce(list_product(shape), 1) THEN 'the data is cut off'
+       END AS read_error,
        if(read_error IS NULL, shape, NULL) AS dims
 FROM declared JOIN file_inventory USING (file_path)

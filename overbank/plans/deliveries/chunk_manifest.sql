@@ -3,7 +3,8 @@ WITH folders AS (
     FROM drive_files WHERE regexp_matches(file_path, '(^|/)patches/')
 ), needed AS (
     SELECT folder, regexp_extract(file_name, '\d+') AS digits, unnest(range(8)) AS position,
-           unnest(['X_s1_pre', 'X_s1_flood', 'X_s1_post', 'X_s2_pre', 'X_s2_flood', 'X_s2_post', 'X_dem', 'y_mask']) AS layer
+           unnest(['X_s1_pre', 'X_s1_flood', 'X_s1_post', 'X_s2_pre', 'X_s2_flood', 'X_s2_post', 'X_dem', 'y_mask'])
+               AS layer
     FROM folders JOIN file_inventory USING (folder)
     WHERE regexp_full_match(file_name, 'y_mask_\d+\.npy')
 ), chunks AS (
@@ -16,7 +17,8 @@ WITH folders AS (
 )
 SELECT folder, chunk_id,
        CASE WHEN chunk_id IS NULL THEN 'no_chunks' WHEN missing IS NOT NULL THEN 'missing_layer'
-            WHEN bad IS NOT NULL THEN 'bad_array' WHEN len(lengths) > 1 THEN 'count_mismatch' ELSE 'valid' END AS status,
+            WHEN bad IS NOT NULL THEN 'bad_array' WHEN len(lengths) > 1 THEN 'count_mismatch'
+            ELSE 'valid' END AS status,
        coalesce(missing, bad) AS bad_layers,
        if(status = 'valid', lengths[1]::BIGINT, NULL) AS patch_count
 FROM folders LEFT JOIN chunks USING (folder)

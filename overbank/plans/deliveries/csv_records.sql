@@ -1,7 +1,8 @@
 -- Every data line of every CSV file as a list of fields, beside its file's header.
 WITH texts AS (
     SELECT file_path,
-           [line FOR line IN regexp_split_to_array(ltrim(decode(file_bytes), chr(65279)), '[\r\n]') IF trim(line) <> ''] AS lines
+           [line FOR line IN regexp_split_to_array(ltrim(decode(file_bytes), chr(65279)), '[\r\n]')
+            IF trim(line) <> ''] AS lines
     FROM drive_files
     WHERE file_path LIKE '%.csv'
 ), records AS (

@@ -18,7 +18,8 @@ WITH measures AS (
     FROM raw
 )
 SELECT file_path, s.state, nullif(upper(district), '') AS district, station,
-       try_strptime(moment, '%d-%m-%Y %H:%M') AS observed_at, river_measure_type, TRY_CAST(amount AS DOUBLE) AS river_value
+       try_strptime(moment, '%d-%m-%Y %H:%M') AS observed_at,
+       river_measure_type, TRY_CAST(amount AS DOUBLE) AS river_value
 FROM lines
 JOIN states s ON replace(lower(state_name), '_', ' ') IN (lower(s.state), replace(lower(s.state), ' ', ''))
 WHERE regexp_full_match(moment, '\d\d?-\d\d?-\d{4} ([01]?\d|2[0-3]):[0-5]?\d') AND observed_at >= DATE '0001-01-01'

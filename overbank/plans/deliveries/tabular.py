@@ -1,5 +1,7 @@
 """Delivered CSV files. Jobs that take a ``folder`` read that tree instead of ``drive_files``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,11 @@ _EXPORT_PATH = r"^[^/]+/data/[^/]*\.csv\z"
 
 
 def rainfall_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    other_date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Clean readings from all rainfall exports, whatever their column order.
 
@@ -27,7 +33,7 @@ def rainfall_csv_ingest(
     Outputs.of(spark, output_dir, "exports").write("skipped_rain_files", problem_files(layouts))
     if without_problems(layouts).isEmpty():
         raise ValueError(f"No rainfall file has the headers {', '.join(hydro_csv.RAIN_HEADERS.values())}.")
-    return hydro_csv.read_rain(exports, layouts, states)
+    return hydro_csv.read_rain(exports, layouts, states, other_date_formats)
 
 
 def river_csv_ingest(

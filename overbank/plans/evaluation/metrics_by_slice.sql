@@ -4,7 +4,8 @@ WITH slices AS (
     SELECT * FROM classified_scores WHERE split_name = 'validation'
 ), ranked AS (
     SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank,
-           avg(positive::INT) OVER (PARTITION BY model_name, split_name, state ORDER BY probability DESC) AS precision_here
+           avg(positive::INT) OVER (PARTITION BY model_name, split_name, state ORDER BY probability DESC)
+               AS precision_here
     FROM slices
     WINDOW rising AS (PARTITION BY model_name, split_name, state ORDER BY probability)
 ), totals AS (

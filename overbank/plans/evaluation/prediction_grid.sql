@@ -11,8 +11,11 @@ WITH scores AS (
     FROM scores GROUP BY ALL
 ), cells AS (
     SELECT model_name, state, event_year, r::INT AS grid_row, c::INT AS grid_col
-    FROM (SELECT model_name, state, event_year, max(grid_row) AS last_row, max(grid_col) AS last_col FROM shown GROUP BY ALL),
+    FROM (SELECT model_name, state, event_year, max(grid_row) AS last_row, max(grid_col) AS last_col
+          FROM shown GROUP BY ALL),
          unnest(range(last_row + 1)) AS down(r), unnest(range(last_col + 1)) AS across(c)
 )
 SELECT *
-FROM cells LEFT JOIN shown USING (model_name, state, event_year, grid_row, grid_col) JOIN limits USING (model_name, state)
+FROM cells
+LEFT JOIN shown USING (model_name, state, event_year, grid_row, grid_col)
+JOIN limits USING (model_name, state)

@@ -4,7 +4,8 @@ WITH nodes AS (
            row_number() OVER (ORDER BY state, event_year, chunk_id, local_patch) - 1 AS global_node_id
     FROM patches
 ), years AS (
-    SELECT state, year, row_number() OVER (ORDER BY state, year) - 1 AS sequence_index FROM monsoon_sequences WHERE step = 0
+    SELECT state, year, row_number() OVER (ORDER BY state, year) - 1 AS sequence_index
+    FROM monsoon_sequences WHERE step = 0
 ), outgoing AS (
     SELECT src_patch_id AS patch_id, count(*) AS degree, min(global_node_id) AS first_neighbor_id
     FROM ranked_grid_edges JOIN nodes ON nodes.patch_id = dst_patch_id

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT patch_id, channel, unnest(range(4)) AS statistic, unnest([mean_value, std_value, min_value, max_value]) AS raw_value,
+    SELECT patch_id, channel, unnest(range(4)) AS statistic,
+           unnest([mean_value, std_value, min_value, max_value]) AS raw_value,
            list_position(['s1_pre', 's1_flood', 's1_change', 'dem', 's2_pre', 's2_flood', 's2_change'], layer) AS block
     FROM patch_channel_stats
 ), numbered AS (

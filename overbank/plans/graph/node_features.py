@@ -52,7 +52,8 @@ def scaled_nodes(patches: DataFrame, outputs: Outputs | None = None) -> DataFram
 
 
 def _by_feature(nodes: DataFrame, array: str, name: str, *others: Column | str) -> DataFrame:
-    rows = nodes.select("*", F.posexplode(array).alias("feature_index", name))
+    # A plain explode adds a check for empty arrays, which would compute each array twice more.
+    rows = nodes.select("*", F.posexplode_outer(array).alias("feature_index", name))
     return rows.select("patch_id", "feature_index", name, *others)
 
 

@@ -7,7 +7,8 @@ WITH lists AS (
 ), entries AS (
     SELECT *, unnest(range(len(days)))::INT AS entry_no
     FROM lists
-    WHERE len([d FOR d IN days IF regexp_full_match(d, '\d{4}-\d\d-\d\d') AND TRY_CAST(d AS DATE) IS NOT NULL]) = len(days)
+    WHERE len(days) = len([day FOR day IN days
+                           IF regexp_full_match(day, '\d{4}-\d\d-\d\d') AND TRY_CAST(day AS DATE) IS NOT NULL])
       AND coalesce(len(shallow) = len(days), true) AND coalesce(len(deep) = len(days), true)
 )
 SELECT response_id, entry_no, state, days[entry_no + 1]::DATE AS date,

@@ -49,7 +49,7 @@ def radar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """VV and VH backscatter scaled to [0, 1], with their difference and sum, for all sound radar scenes."""
     tiles = load(spark, data_dir, "scene_tiles")
     radar = load(spark, data_dir, "scenes").where(F.col("sensor") == "s1")
-    return layers.radar_pixels(without_problems(check_sources(radar, tiles)), tiles)
+    return layers.radar_pixels(stage(without_problems(check_sources(radar, tiles))), tiles)
 
 
 def optical_features(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -> DataFrame:

@@ -1,12 +1,14 @@
 -- The scenes behind each layer in two modes, with the radar scene that sets the grid and any problem.
 WITH chosen AS (
-    SELECT 'best_coverage' AS mode, area_id, event_year, sensor || '_' || stage AS layer, scene_id FROM best_coverage_scenes
+    SELECT 'best_coverage' AS mode, area_id, event_year, sensor || '_' || stage AS layer, scene_id
+    FROM best_coverage_scenes
     UNION ALL
     SELECT 'composite', area_id, event_year, sensor || '_' || stage, scene_id FROM scene_stages
     WHERE event_year IS NOT NULL AND stage IN ('pre', 'flood', 'post')
 ), elevation AS (
     SELECT DISTINCT mode, area_id, event_year, 'dem' AS layer, first_id
-    FROM chosen JOIN (SELECT area_id, min(scene_id) AS first_id FROM scenes WHERE sensor = 'dem' GROUP BY ALL) USING (area_id)
+    FROM chosen
+    JOIN (SELECT area_id, min(scene_id) AS first_id FROM scenes WHERE sensor = 'dem' GROUP BY ALL) USING (area_id)
 ), checked AS (
     SELECT c.*, s.state, s.sensor, s.height, s.width, s.crs,
            CASE WHEN scene_id NOT IN (SELECT scene_id FROM scene_tiles) THEN 'unreadable'

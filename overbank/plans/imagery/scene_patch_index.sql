@@ -1,4 +1,5 @@
 SELECT area_id, event_year, state, chunk_id, count(*) AS patch_count, avg(flood_fraction) AS flood_fraction
 FROM sampled_patches
-SEMI JOIN (FROM planned_layers WHERE mode = 'best_coverage' AND layer = 'dem' AND problem IS NULL) USING (area_id, event_year)
+SEMI JOIN (FROM planned_layers WHERE mode = 'best_coverage' AND layer = 'dem' AND problem IS NULL)
+    USING (area_id, event_year)
 GROUP BY ALL

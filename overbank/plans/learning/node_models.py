@@ -1,4 +1,7 @@
-"""Models that predict each patch from itself, its neighbours and its year's rain and river sequence."""
+"""Models that predict each patch from itself, its neighbours and its year's rain and river sequence.
+
+They pool all states, unless ``states`` names the ones to build a regional model for.
+"""
 
 from collections.abc import Sequence
 
@@ -25,13 +28,14 @@ def node_flood_classifier(
     data_dir: str,
     output_dir: str | None = None,
     validation_years: Sequence[int] = VALIDATION_YEARS,
+    states: Sequence[str] | None = None,
 ) -> DataFrame:
     """A flood probability for every patch. Stores the model, ``predictions`` and their reports.
 
     Validates on random state-years if the given years leave a side without both classes.
     """
     outputs = Outputs.lasting(spark, output_dir, "node_classifier")
-    nodes = graph.graph_nodes(load(spark, data_dir, "patches"))
+    nodes = graph.graph_nodes(_patches(spark, data_dir, states))
     nodes = stage(heads.with_sequence_summary(nodes, monsoon_sequences(spark, data_dir), MONSOON_DAYS))
     split = splits.year_split(nodes, "target_binary", validation_years)
     if not split.has_both_classes():
@@ -57,19 +61,20 @@ def node_fraction_regressor(
     data_dir: str,
     output_dir: str | None = None,
     validation_years: Sequence[int] = VALIDATION_YEARS,
+    states: Sequence[str] | None = None,
 ) -> DataFrame:
     """An estimate of every patch's flooded share. Stores the model, ``predictions`` and their ``metrics``.
 
     Validates on the last year if the given years have no patches.
     """
     outputs = Outputs.lasting(spark, output_dir, "node_regressor")
-    nodes = graph.event_nodes(load(spark, data_dir, "patches"), stage(event_hydrology(spark, data_dir)))
+    nodes = graph.event_nodes(_patches(spark, data_dir, states), stage(event_hydrology(spark, data_dir)))
     nodes = stage(heads.with_sequence_summary(nodes, event_sequences(spark, data_dir), EVENT_SEQUENCE_DAYS))
     split = splits.year_split(nodes, "target_binary", validation_years)
     if not split.classes(splits.VALIDATION):
         split = splits.year_split(nodes, "target_binary", list(nodes.agg(F.max("event_year")).first()))
     if not split.classes(splits.TRAIN):
-        raise ValueError(f"Holding out {split.strategy} leaves no patches to train on.")
+        raise ValueError("Training needs patches from a year that is not held out.")
 
     nodes = heads.scaled_on_training_rows(split, outputs)
     nodes = propagation.with_propagated(neighbours.with_grid_cells(nodes, PATCH_SIZE))
@@ -77,3 +82,7 @@ def node_fraction_regressor(
     predictions = outputs.write("predictions", scored.select(*_NODE, "pred_fraction"))
     outputs.write("metrics", metrics.fraction_scores(predictions, ["split_name"]))
     return predictions
+
+
+def _patches(spark: SparkSession, data_dir: str, states: Sequence[str] | None) -> DataFrame:
+    return splits.filter_scope(load(spark, data_dir, "patches"), states)

@@ -4,7 +4,8 @@ WITH pixels AS (
     FROM patches JOIN patch_mask_inference USING (patch_id)
 ), by_patch AS (
     SELECT state, event_year, count(*) AS patch_count, avg(dice) AS dice_mean
-    FROM (SELECT state, event_year, patch_id, (2 * sum(y * p) + 1) / (sum(y) + sum(p) + 1) AS dice FROM pixels GROUP BY ALL)
+    FROM (SELECT state, event_year, patch_id, (2 * sum(y * p) + 1) / (sum(y) + sum(p) + 1) AS dice
+          FROM pixels GROUP BY ALL)
     GROUP BY ALL
 )
 SELECT state, event_year, patch_count, dice_mean,

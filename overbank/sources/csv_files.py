@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.csv_fields import split_fields, unquoted
+from overbank.operators.relational import join_hot_keys
 from overbank.sources.workspace import matching_paths
 
 _NON_BLANK_LINE = r"[ \t]*[^ \t\r\n][^\r\n]*"
@@ -62,7 +63,8 @@ class CsvFiles:
 
     def fields(self, layouts: DataFrame) -> DataFrame:
         """The lines of the files in ``layouts``, split into ``fields``, beside their layout's columns."""
-        return self.lines.join(layouts, "file_path").withColumn("fields", split_fields(F.col("line"))).drop("line")
+        lines = join_hot_keys(self.lines, layouts, ["file_path"])
+        return lines.withColumn("fields", split_fields(F.col("line"))).drop("line")
 
 
 def _decoded(content: Column) -> Column:

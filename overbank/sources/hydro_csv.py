@@ -4,7 +4,7 @@ Each reader has two steps. Its ``*_layouts`` function gives one row per file, wi
 positions and a ``problem`` if the file must be skipped. Its second function reads the other files.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,10 +47,12 @@ def rain_layouts(files: CsvFiles, states: DataFrame) -> DataFrame:
     return headers.select("file_path", *_positions(RAIN_HEADERS), _missing_headers(RAIN_HEADERS).alias("problem"))
 
 
-def read_rain(files: CsvFiles, layouts: DataFrame, states: DataFrame) -> DataFrame:
+def read_rain(
+    files: CsvFiles, layouts: DataFrame, states: DataFrame, other_date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Clean rainfall readings with the file they came from."""
     lines = files.fields(without_problems(layouts)).select("file_path", *_texts(RAIN_HEADERS))
-    return clean_rain(lines, states, keep=["file_path"])
+    return clean_rain(lines, states, ["file_path"], other_date_formats)
 
 
 def river_layouts(files: CsvFiles) -> DataFrame:

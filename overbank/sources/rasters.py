@@ -14,7 +14,7 @@ from overbank.functions.numeric import floor_div
 from overbank.functions.parsing import parse_json
 from overbank.functions.tensors import expand_rows
 from overbank.functions.tiles import TILE, TILE_FIELDS, TILE_KEY, cut_tiles, holds_data, required_bands, tile_area
-from overbank.operators.relational import without_problems
+from overbank.operators.relational import join_hot_keys, without_problems
 from overbank.sources.files import open_file
 from overbank.sources.raster_formats import NPY, Raster, RasterFormat
 
@@ -75,7 +75,7 @@ def summarise_tiles(tiles: DataFrame, catalog: DataFrame) -> DataFrame:
     value = F.when(holds_data(F.col("value"), F.col("nodata")), F.col("value"))
     band = floor_div(F.col("offset"), tile_area()).cast("int")
     bands = (
-        tiles.join(catalog.select("scene_id", "nodata"), "scene_id")
+        join_hot_keys(tiles, catalog.select("scene_id", "nodata"), ["scene_id"])
         .select("*", F.posexplode("pixels").alias("offset", "value"))
         .groupBy("scene_id", *TILE_KEY, "height", "width", band.alias("band"))
         .agg(F.count(value).cast("int").alias("valid_pixels"), F.avg(value).alias("mean_value"))
@@ -84,7 +84,7 @@ def summarise_tiles(tiles: DataFrame, catalog: DataFrame) -> DataFrame:
     tile_x = F.col("origin_x") + TILE * F.col("tile_col") * F.col("pixel_size")
     tile_y = F.col("origin_y") - TILE * F.col("tile_row") * F.col("pixel_size")
     return (
-        bands.join(catalog.drop("height", "width"), "scene_id")
+        join_hot_keys(bands, catalog.drop("height", "width"), ["scene_id"])
         .withColumns({"tile_x": tile_x, "tile_y": tile_y})
         .select(*place, "tile_x", "tile_y", "valid_pixels", "mean_value")
     )

@@ -36,6 +36,11 @@ def test_only_real_iso_dates_parse(spark):
     assert applied(spark, parsing.parse_date, [*good, *bad]) == good | dict.fromkeys(bad)
 
 
+def test_other_date_formats_can_be_allowed(spark):
+    expected = {"2021-02-01": date(2021, 2, 1), " 1/2/2021": date(2021, 2, 1), "30/2/2021": None, "1/2/2021 x": None}
+    assert applied(spark, lambda text: parsing.parse_date(text, ["d/M/yyyy"]), list(expected)) == expected
+
+
 def test_gauge_times_are_day_first_and_ignore_the_time_zone(spark, configure):
     configure("spark.sql.session.timeZone", "America/New_York")
     good = {
@@ -74,7 +79,11 @@ def test_scene_windows(spark):
 
 
 def test_path_parts(spark):
-    expected = {"a b/c.d/E.Tar.GZ": ("a b/c.d", "E.Tar.GZ", "gz"), "README": ("", "README", None), "a.b/c.": ("a.b", "c.", "")}
+    expected = {
+        "a b/c.d/E.Tar.GZ": ("a b/c.d", "E.Tar.GZ", "gz"),
+        "README": ("", "README", None),
+        "a.b/c.": ("a.b", "c.", ""),
+    }
 
     def parts(path):
         return F.struct(paths.folder_of(path), paths.name_of(path), paths.extension_of(path))
