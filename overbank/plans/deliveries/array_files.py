@@ -1,4 +1,7 @@
-"""Delivered arrays: raw rasters, saved layers and patch chunks."""
+"""Delivered arrays: raw rasters, saved layers and patch chunks.
+
+Jobs that take a ``folder`` read that tree instead of ``drive_files``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,25 +18,28 @@ _LAYER_PATH = r"^[^/]+/ready/[^/]+/[^/]+/[^/]+\z"
 _RASTER_PATH = r"^[^/]+/raw/[^/]+\z"
 
 
-def array_file_probe(spark: SparkSession, data_dir: str) -> DataFrame:
+def array_file_probe(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Whether each array file is complete, not empty and of the rank its place calls for."""
-    probed = arrays.probe_arrays(load(spark, data_dir, "drive_files"))
+    probed = arrays.probe_arrays(_files_to_check(spark, data_dir, folder))
     shape = F.array_join(F.col("dims").cast("array<string>"), "x")
     return probed.select("file_path", "expected_rank", "status", shape.alias("shape"), "error_text")
 
 
-def layer_file_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_file_resolution(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The file to use for each saved layer when several versions exist and some are broken."""
-    return arrays.resolve_layer_files(load(spark, data_dir, "drive_files").where(F.col("file_path").rlike(_LAYER_PATH)))
+    files = _files_to_check(spark, data_dir, folder)
+    return arrays.resolve_layer_files(files.where(F.col("file_path").rlike(_LAYER_PATH)))
 
 
-def chunk_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def chunk_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Which patch chunks are fit for training, and what is wrong with the others.
 
     Stores ``valid_chunks`` and ``skipped_chunks``, then fails if no chunk is valid.
     """
     outputs = Outputs.of(spark, output_dir, "chunk_manifest")
-    manifest = stage(chunks.validate_chunks(load(spark, data_dir, "drive_files")))
+    manifest = stage(chunks.validate_chunks(_files_to_check(spark, data_dir, folder)))
     is_valid = F.col("status") == "valid"
     valid, _ = outputs.write_all(
         valid_chunks=manifest.where(is_valid).drop("status", "bad_layers"),
@@ -83,3 +89,7 @@ def raster_file_ingest(
     catalog, _ = outputs.write_all(catalog=rasters.raster_catalog(inspected), rejected_rasters=problem_files(inspected))
     tiles = outputs.write("tiles", rasters.tile_rasters(files, catalog, raster_format))
     return rasters.summarise_tiles(tiles, catalog)
+
+
+def _files_to_check(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    return arrays.read_array_headers(spark, folder) if folder else load(spark, data_dir, "drive_files")

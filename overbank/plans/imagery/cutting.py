@@ -52,6 +52,8 @@ def scene_patch_index(
     size: int = PATCH_SIZE,
     stride: int = PATCH_SIZE,
     chunk_size: int = sampling.CHUNK_SIZE,
+    min_fraction: float = sampling.MIN_FLOOD_FRACTION,
+    keep_every_empty: int = sampling.KEEP_EVERY_EMPTY,
 ) -> DataFrame:
     """Go from raw scenes to a stored ``patches`` table, and return its ``patch_index`` of chunks.
 
@@ -62,7 +64,8 @@ def scene_patch_index(
     built = AlignedScenes(spark, data_dir, mode).everything()
     with_elevation = built.where(F.col("layer") == "dem").select(*AREA_YEAR).distinct()
     masks = stage(change_mask(built.join(stage(with_elevation), AREA_YEAR, "left_semi")))
-    kept = stage(sampling.sample_windows(stage(patching.window_fractions(masks, grid))))
+    windows = stage(patching.window_fractions(masks, grid))
+    kept = stage(sampling.sample_windows(windows, min_fraction, keep_every_empty))
     if kept.isEmpty():
         raise ValueError("No patches were cut. Check the masks, or keep more of the dry windows.")
 

@@ -1,13 +1,15 @@
 """Checks of stored ``.npy`` arrays. They need only the header, which is short text, so they stay in SQL."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.paths import folder_of, name_of
+from overbank.sources.files import locate_files, with_file_bytes
 
 # The file signature in hexadecimal, then a format version. Version 1 has a two-byte header length.
 _SIGNATURE = "934E554D5059"
 _VERSIONS = ("0100", "0200", "0300")
+_PREAMBLE_BYTES = 12
 _MAX_HEADER_BYTES = 65_535
 
 # The three entries of the header's dictionary, once the white space around punctuation is gone.
@@ -19,6 +21,11 @@ _ENTRY = f"(?:{_TYPE}|{_ORDER}|{_SHAPE})"
 _HEADER = rf"^(?=.*'descr')(?=.*'fortran_order')(?=.*'shape')\{{{_ENTRY},{_ENTRY},{_ENTRY},?\}}\z"
 
 
+def read_array_headers(spark: SparkSession, root: str) -> DataFrame:
+    """The files of a tree with their size and only as many bytes as a check needs, however large they are."""
+    return with_file_bytes(locate_files(spark, root), _PREAMBLE_BYTES + _MAX_HEADER_BYTES)
+
+
 def probe_arrays(files: DataFrame, expected_rank: Column | None = None) -> DataFrame:
     """The ``status`` and ``dims`` of every ``.npy`` file; ``dims`` is null if it is unreadable.
 
@@ -40,7 +47,7 @@ def probe_arrays(files: DataFrame, expected_rank: Column | None = None) -> DataF
         .otherwise(F.col("read_error"))
     )
     return (
-        _read_headers(files.where(F.col("file_path").endswith(".npy")))
+        _declared_shapes(files.where(F.col("file_path").endswith(".npy")))
         .withColumn("expected_rank", expected_rank)
         .withColumn("status", status)
         .select("file_path", "expected_rank", "status", "dims", error.alias("error_text"))
@@ -74,7 +81,7 @@ def resolve_layer_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _read_headers(files: DataFrame) -> DataFrame:
+def _declared_shapes(files: DataFrame) -> DataFrame:
     """``dims`` of each file whose header is valid and whose data is complete, else a ``read_error``."""
 
     def little_endian(first: int, count: int) -> Column:
@@ -93,11 +100,13 @@ def _read_headers(files: DataFrame) -> DataFrame:
     data_bytes = F.col("size_bytes") - F.col("header_start") - F.col("header_bytes")
     has_header = F.coalesce(F.col("header").rlike(_HEADER) & (data_bytes >= 0), F.lit(False))
     error = F.when(~has_header, "no complete array header").when(data_bytes < declared_bytes, "the data is cut off")
+    if "size_bytes" not in files.columns:
+        files = files.withColumn("size_bytes", F.length("file_bytes"))
     return (
-        files.withColumns({"preamble": F.hex(F.substring("file_bytes", 1, 12)), "size_bytes": F.length("file_bytes")})
+        files.withColumn("preamble", F.hex(F.substring("file_bytes", 1, _PREAMBLE_BYTES)))
         .withColumns(
             {
-                "header_start": F.when(is_first_version, 10).otherwise(12),
+                "header_start": _PREAMBLE_BYTES - F.when(is_first_version, 2).otherwise(0),
                 "header_bytes": F.when(is_signed & (header_bytes <= _MAX_HEADER_BYTES), header_bytes).cast("int"),
             }
         )

@@ -1,6 +1,7 @@
 """Patch chunks on disk: one ``<layer>_<chunk>.npy`` per layer, lined up by position."""
 
 import io
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -111,7 +112,7 @@ def read_patch_chunks(files: DataFrame, layer_files: DataFrame) -> DataFrame:
     other and ``has_position`` is false.
     """
 
-    def patches_of(file: dict):
+    def patches_of(file: dict) -> Iterator[dict]:
         for index, patch in enumerate(np.load(io.BytesIO(file.pop("file_bytes")))):
             yield {**file, "local_patch": index, "pixels": patch.astype(np.float32).ravel()}
 

@@ -59,12 +59,17 @@ def locate_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFram
 
 def read_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """The matching files of a tree with their bytes, shaped like the ``drive_files`` table."""
+    return with_file_bytes(locate_files(spark, root, pattern)).drop("size_bytes")
 
-    def with_bytes(file: dict) -> list[dict]:
+
+def with_file_bytes(located: DataFrame, header_bytes: int | None = None) -> DataFrame:
+    """Read located files into ``file_bytes``: whole, or just a header where nothing else is needed."""
+
+    def read(file: dict) -> list[dict]:
         with open_file(file) as stream:
-            return [file | {"file_bytes": memoryview(stream.read())}]
+            return [file | {"file_bytes": memoryview(stream.read(header_bytes))}]
 
-    return expand_rows(locate_files(spark, root, pattern), with_bytes, SCHEMAS["drive_files"])
+    return expand_rows(located, read, f"{SCHEMAS['drive_files']}, size_bytes bigint")
 
 
 def open_file(file: dict) -> BinaryIO:

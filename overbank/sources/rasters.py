@@ -57,17 +57,17 @@ def tile_rasters(rasters: DataFrame, catalog: DataFrame, raster_format: RasterFo
                 yield from ({"scene_id": strip["scene_id"], **tile} for tile in cut_tiles(image, top))
 
     files = rasters.join(catalog.select("file_path", "scene_id", "band_count", "height", "width"), "file_path")
-    if "file_bytes" in rasters.columns:
-        # A table row reaches one task whole anyway, and strips would each need a copy of it.
-        strips = files.withColumns({"top": F.lit(0), "strip_rows": F.col("height")})
-    else:
-        tile_rows = F.ceil(VALUES_PER_STRIP / TILE / F.col("band_count") / F.col("width"))
-        strips = (
-            files.withColumn("strip_rows", tile_rows * TILE)
-            .withColumn("top", F.explode(F.sequence(F.lit(0), F.col("height") - 1, "strip_rows")))
-            .repartition(rasters.sparkSession.sparkContext.defaultParallelism)
-        )
-    return expand_rows(strips, tiles, f"scene_id bigint, {TILE_FIELDS}")
+    schema = f"scene_id bigint, {TILE_FIELDS}"
+    strip_rows = TILE * F.ceil(VALUES_PER_STRIP / TILE / F.col("band_count") / F.col("width"))
+    if "file_bytes" not in rasters.columns:
+        tops = F.explode(F.sequence(F.lit(0), F.col("height") - 1, strip_rows))
+        strips = files.withColumn("strip_rows", strip_rows).withColumn("top", tops)
+        return expand_rows(strips.repartition(rasters.sparkSession.sparkContext.defaultParallelism), tiles, schema)
+
+    # A table row is read by one task, which only slices it. Large rasters are then dealt out for all further work.
+    sliced = expand_rows(files.withColumns({"top": F.lit(0), "strip_rows": F.col("height")}), tiles, schema)
+    has_large_rasters = not catalog.where(F.col("height") > strip_rows).isEmpty()
+    return sliced.repartition("scene_id", "tile_row") if has_large_rasters else sliced
 
 
 def summarise_tiles(tiles: DataFrame, catalog: DataFrame) -> DataFrame:

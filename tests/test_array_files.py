@@ -51,6 +51,13 @@ def test_the_probe_reads_exactly_what_numpy_can(spark):
     assert [dims for _, dims in tuples(probed, "file_path", "dims")] == expected
 
 
+def test_large_files_in_a_folder_are_judged_by_header_and_size(spark, tmp_path):
+    large = npy(np.ones((2, 300, 300), np.float32))
+    folder = write_tree(tmp_path, {"whole.npy": large, "cut.npy": large[:-1], "_empty.npy": b""})
+    probed = array_files.array_file_probe(spark, "unused", folder)
+    assert tuples(probed, "file_path", "shape") == [("_empty.npy", None), ("cut.npy", None), ("whole.npy", "2x300x300")]
+
+
 def test_the_expected_rank_follows_from_the_place(spark):
     empty = npy(np.ones((0, 3, 4), np.float32))
     files = dict.fromkeys(["a/DEM.npy", "a/x.NPY", "patches/old/x.npy"], LAYER)

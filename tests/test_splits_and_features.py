@@ -2,7 +2,6 @@ import math
 
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from overbank.models.preparation import Imputed, ZeroFilled, vector_names
 from overbank.operators import features, splits
@@ -98,7 +97,14 @@ def test_imputation_and_encoding_are_learned_from_training_rows_only(spark):
     assert vectors(prepared) == [[2.5, 0, 1], [99, 0, 0]]
 
 
-def test_too_many_categories_are_hashed(spark):
-    train = spark.range(500).select("id", F.col("id").cast("string").alias("place"))
-    encoded = vectors(Imputed(["id"], ["place"], max_categories=8).fit(train).transform(train))
-    assert {(len(vector), sum(vector[1:])) for vector in encoded} == {(9, 1)}
+@pytest.mark.parametrize(("max_categories", "distinct_rates"), [(40, 2), (1, 1)])
+def test_many_categories_become_their_flood_rate(spark, max_categories, distinct_rates):
+    rows = [(number, f"place {number // 50}", int(number < 500)) for number in range(2000)]
+    train = frame_of(spark, "id int, place string, label int", rows)
+    prepare = Imputed(["id"], ["place"], max_categories=max_categories).fit(train)
+    prepared = prepare.transform(train.drop("label"))
+    assert list(prepared.schema["features"].metadata["ml_attr"]["attrs"]) == ["numeric"]
+    rates = [rate for _, rate in vectors(prepared)]
+    assert len(set(rates)) == distinct_rates
+    assert (rates[0], rates[-1]) == ((0.625, 0.125) if distinct_rates == 2 else (0.25, 0.25))
+    assert vectors(prepare.transform(frame_of(spark, "id int, place string", [(7, "unseen")]))) == [[7, 0.25]]
