@@ -71,9 +71,19 @@ def hold_out(frame: DataFrame, is_validation: Column) -> DataFrame:
     return frame.withColumn("split_name", F.when(is_validation, VALIDATION).otherwise(TRAIN))
 
 
-def year_split(frame: DataFrame, label: str, years: Sequence[int], column: str = "event_year") -> Split:
+def year_split(frame: DataFrame, label: str, years: Sequence[int]) -> Split:
     """Validate on whole years, so that no flood is seen from both sides."""
-    return Split.of(hold_out(frame, F.col(column).isin(*years)), f"years {', '.join(map(str, years))}", label)
+    return Split.of(hold_out(frame, F.col("event_year").isin(*years)), f"years {', '.join(map(str, years))}", label)
+
+
+def temporal_split(frame: DataFrame, label: str, first_year: int) -> Split:
+    """Validate from a year on, or from the year before if that would leave validation with one class."""
+
+    def split_at(year: int) -> Split:
+        return Split.of(hold_out(frame, F.col("year") >= year), f"years from {year}", label)
+
+    split = split_at(first_year)
+    return split if split.classes(VALIDATION) == 2 else split_at(first_year - 1)
 
 
 def region_split(frame: DataFrame, label: str, validate: Sequence[str], train: Sequence[str] | None = None) -> Split:

@@ -1,11 +1,10 @@
 WITH days AS (
     SELECT state, year, is_flood_event,
-           count(DISTINCT is_flood_event) FILTER (year = 2023) OVER () = 2 AS last_year_suffices
+           if(count(DISTINCT is_flood_event) FILTER (year >= 2023) OVER () = 2, 2023, 2022) AS first_held_out
     FROM daily_dataset
-    WHERE year BETWEEN 2019 AND 2023
 )
-SELECT if(year >= if(last_year_suffices, 2023, 2022), 'validation', 'train') AS split_name, state,
+SELECT if(year >= first_held_out, 'validation', 'train') AS split_name, state,
        count(*) AS "rows", sum(is_flood_event)::BIGINT AS flood_rows, avg(is_flood_event) AS flood_rate,
-       if(last_year_suffices, 'years 2023', 'years 2022, 2023') AS strategy
+       'years from ' || first_held_out AS strategy
 FROM days
 GROUP BY ALL

@@ -1,5 +1,7 @@
 """Every job that has a SQL definition returns what that definition states, through a sound plan."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from overbank.plans.registry import all_jobs
@@ -9,13 +11,26 @@ from tests.support import assert_same_rows, run_sql
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, any_data_dir):
+    """On small data a job leaves most cores idle, so the selected ones run a few at a time."""
+
+    def run(name):
+        frame = JOBS[name](spark, any_data_dir)
+        return frame, frame.toArrow()
+
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in statement_names()])
-def test_job_matches_its_definition(spark, any_data_dir, name, capsys):
-    result = JOBS[name](spark, any_data_dir)
+def test_job_matches_its_definition(outcomes, any_data_dir, name, capsys):
+    frame, rows = outcomes[name].result()
     expected = run_sql(statement(name), any_data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(result.toArrow(), expected)
+    assert_same_rows(rows, expected)
 
-    result.explain()
+    frame.explain()
     plan = capsys.readouterr().out
     assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]

@@ -115,9 +115,9 @@ def test_daily_models_recognise_the_flood_days_of_a_later_year(spark, data_dir,
 
 
 def test_daily_models_can_run_on_samples_and_widen_an_empty_last_year(spark, data_dir, tmp_path):
-    daily_models.daily_flood_models(spark, data_dir, str(tmp_path), (2019, 2024), FEW_TREES, sample_rows=(600, 400))
+    daily_models.daily_flood_models(spark, data_dir, str(tmp_path), 2024, (2019, 2024), FEW_TREES, (600, 400))
     summary = Outputs(spark, str(tmp_path / "daily")).read("split_summary")
-    assert tuples(summary, "rows", "strategy") == [(400, "years 2023, 2024"), (600, "years 2023, 2024")]
+    assert tuples(summary, "rows", "strategy") == [(400, "years from 2023"), (600, "years from 2023")]
 
 
 def test_the_node_classifier_generalises(spark, any_data_dir, tmp_path):
