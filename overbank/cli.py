@@ -28,8 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
 
     if arguments.job is None:
-        for name, job in sorted(jobs.items()):
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs.items())))
         return
     if arguments.data is None:
         parser.error("--data is required to run a job")

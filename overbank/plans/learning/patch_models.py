@@ -1,12 +1,13 @@
 """Tree models on the aligned patch table.
 
 Each experiment keeps its models and reports in a folder of its own under ``output_dir``, and
-reuses the saved models while its features, training rows and settings are unchanged.
+reuses the saved models while its features, training rows and settings are unchanged. Labels come
+from ``pixel_model``, or else from the built-in radar model.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.patch_statistics import ALL_BLOCKS, statistic_names
@@ -35,9 +36,10 @@ def pooled_patch_models(
     output_dir: str | None = None,
     validation_years: Sequence[int] = VALIDATION_YEARS,
     settings: TreeSettings = PATCH_TREES,
+    pixel_model: Column | None = None,
 ) -> DataFrame:
     """Validation predictions of a forest and of boosted trees, fitted on all states' other years."""
-    split = _year_split(_rows(spark, data_dir), validation_years)
+    split = _year_split(_rows(spark, data_dir, pixel_model), validation_years)
     return run_experiment(split, _IDS, ZeroFilled(FEATURES), settings, Outputs.lasting(spark, output_dir, "pooled"))
 
 
@@ -48,12 +50,13 @@ def ablation_patch_models(
     excluded: str = "pred_flood_fraction",
     validation_years: Sequence[int] = VALIDATION_YEARS,
     settings: TreeSettings = PATCH_TREES,
+    pixel_model: Column | None = None,
 ) -> DataFrame:
     """The pooled experiment without one feature: by default the one that the label is derived from."""
     if excluded not in FEATURES:
         raise ValueError(f"Cannot exclude {excluded!r}, which is not a feature.")
     features = ZeroFilled(tuple(name for name in FEATURES if name != excluded))
-    split = _year_split(_rows(spark, data_dir), validation_years)
+    split = _year_split(_rows(spark, data_dir, pixel_model), validation_years)
     return run_experiment(split, _IDS, features, settings, Outputs.lasting(spark, output_dir, f"without_{excluded}"))
 
 
@@ -63,17 +66,18 @@ def cross_state_patch_models(
     output_dir: str | None = None,
     held_out_state: str | None = None,
     settings: TreeSettings = PATCH_TREES,
+    pixel_model: Column | None = None,
 ) -> DataFrame:
     """Predictions for a state that the models never saw: by default the one whose name sorts last."""
-    rows = _rows(spark, data_dir)
+    rows = _rows(spark, data_dir, pixel_model)
     state = held_out_state or rows.agg(F.max("state")).first()[0] or ""
     split = splits.region_split(rows, LABEL, [state])
     outputs = Outputs.lasting(spark, output_dir, "cross_state")
     return run_experiment(split, _IDS, ZeroFilled(FEATURES), settings, outputs)
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(with_state_id(aligned_patch_dataset(spark, data_dir), load(spark, data_dir, "states")))
+def _rows(spark: SparkSession, data_dir: str, pixel_model: Column | None) -> DataFrame:
+    return stage(with_state_id(aligned_patch_dataset(spark, data_dir, pixel_model), load(spark, data_dir, "states")))
 
 
 def _year_split(rows: DataFrame, years: Sequence[int]) -> splits.Split:
