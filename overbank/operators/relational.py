@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _GRID_BLOCK = 128
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 def with_required(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -43,6 +44,15 @@ def join_hot_keys(large: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return large.withColumn("_key", key).join(lookup.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
 
 
+def prefiltered(large: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Spare a later join the rows whose integer ``key`` is not in ``wanted``, where that needs no shuffle.
+
+    Up to a million distinct keys are broadcast. With more, all rows pass on to the join.
+    """
+    keys = wanted.select(key).distinct()
+    return large.join(F.broadcast(keys), key, "left_semi") if keys.count() <= _MAX_BROADCAST_KEYS else large
+
+
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's lowest row by ``order``. As an aggregate it shrinks hot keys before the shuffle."""
     first = F.min_by(F.struct(*frame.columns), F.struct(*order))

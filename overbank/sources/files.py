@@ -1,7 +1,6 @@
 """Delivered files: listing a folder tree, and noticing what changed since the last run."""
 
 import io
-import os
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from functools import reduce
@@ -16,7 +15,7 @@ from overbank.functions.numeric import floor_div
 from overbank.functions.paths import extension_of, folder_of, name_of
 from overbank.functions.tensors import expand_rows
 from overbank.sources.tables import SCHEMAS
-from overbank.sources.workspace import stage
+from overbank.sources.workspace import qualified, stage
 
 
 def listing(files: DataFrame) -> DataFrame:
@@ -30,10 +29,10 @@ def list_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame
     Executors list the tree one level at a time. Spark's file sources would leave out empty files
     and names that start with an underscore, which are just the traces that a crash leaves.
     """
-    root = _absolute(root)
+    root = qualified(spark, root)
 
     def entries(folder: dict) -> Iterator[dict]:
-        file_system, base = _resolve(root)
+        file_system, base = resolve(root)
         for entry in file_system.get_file_info(fs.FileSelector(f"{base}/{folder['file_path']}")):
             is_folder = entry.type == fs.FileType.Directory
             if is_folder or fnmatchcase(entry.base_name, pattern):
@@ -52,7 +51,7 @@ def list_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame
 
 def locate_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """A folder's listing with each file's full ``location``, dealt out for tasks to open."""
-    location = F.concat(F.lit(f"{_absolute(root)}/"), "file_path")
+    location = F.concat(F.lit(f"{qualified(spark, root)}/"), "file_path")
     listed = list_folder(spark, root, pattern).withColumn("location", location)
     return listed.repartition(spark.sparkContext.defaultParallelism)
 
@@ -76,7 +75,7 @@ def open_file(file: dict) -> BinaryIO:
     """Inside a task: a seekable stream over a row's ``file_bytes``, or over the file at its ``location``."""
     if "file_bytes" in file:
         return io.BytesIO(file["file_bytes"])
-    file_system, path = _resolve(file["location"])
+    file_system, path = resolve(file["location"])
     return file_system.open_input_file(path)
 
 
@@ -116,11 +115,6 @@ def problem_files(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("problem").isNotNull()).select("file_path", "problem")
 
 
-def _absolute(root: str) -> str:
-    return root.rstrip("/") if ":/" in root else os.path.abspath(root)
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    if location.startswith("/"):
-        return fs.LocalFileSystem(), location
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """Inside a task: the file system of a qualified location, and the path on it."""
     return fs.FileSystem.from_uri(quote(location, safe=":/@").replace("s3a://", "s3://", 1))

@@ -9,6 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. Only a local session may fall back on a temporary one."""
@@ -53,6 +55,37 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+class Scratch:
+    """Working tables for a ``with`` block, in a new shared folder that goes when the block ends.
+
+    Meanwhile each job's shuffle files are released as soon as it has written its table, so the
+    disk that a many-step operator needs is that of its largest step. Pass whatever must outlive
+    the block through the plain ``stage``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        self._released_before = self.spark.conf.get(_RELEASE_SHUFFLES)
+        self.spark.conf.set(_RELEASE_SHUFFLES, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.spark.conf.set(_RELEASE_SHUFFLES, self._released_before)
+        file_system, path = _locate(self.spark, self._folder)
+        file_system.delete(path, True)
+
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        folder = self.new_path()
+        frame.write.parquet(folder)
+        return self.spark.read.schema(frame.schema).parquet(folder)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions together, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
@@ -66,6 +99,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path with its scheme, resolved as Spark's readers resolve it, so that every executor finds the same files."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
