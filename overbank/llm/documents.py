@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 LAST_ID = 2**63 - 1
 
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# In lower-cased text: runs of digits, a-z and any character beyond ASCII.
-BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_OTHER_WHITE_SPACE = "\t\n\v\f\r"
 
 
 def document_key(docs: DataFrame) -> Column:
@@ -39,9 +37,16 @@ def lower_ascii(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def words_of(text: Column | str, pattern: str = SPACED_WORD) -> Column:
-    """The words of a text. Null has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
+def words_of(text: Column | str) -> Column:
+    """The words between ASCII white space. Null has none."""
+    for character in _OTHER_WHITE_SPACE:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return split_at_spaces(text)
+
+
+def split_at_spaces(text: Column) -> Column:
+    """Splitting at one character needs no regular expression, which would cost more than all else here."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from overbank.llm.documents import BARE_WORD, keyed, lower_ascii, words_of
+from overbank.llm.documents import keyed, lower_ascii
 from overbank.operators.relational import prefiltered
 from overbank.sources.workspace import Scratch, stage
 
@@ -17,7 +17,7 @@ _CANDIDATE = ["phrase_id", "length", "id", "version", "origin"]
 
 def terms_of(text: Column | str) -> Column:
     """The terms under which a text is indexed: its words without ASCII punctuation and capitals."""
-    return words_of(lower_ascii(text), BARE_WORD)
+    return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
 
 
 @dataclass(frozen=True)

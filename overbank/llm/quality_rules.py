@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from overbank.llm.documents import SPACED_WORD, keyed, let, words_of
+from overbank.llm.documents import keyed, let, words_of
 from overbank.operators.relational import join_hot_keys
 from overbank.sources.workspace import Scratch, stage
 
+_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _SYMBOL = "[#*$%&|<>]"
 
 
@@ -71,7 +72,7 @@ def normalised_line(line: Column) -> Column:
 def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
     """For each host and content that has any, the lines to remove and the words in them."""
     split = rows.select("host", "content", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = split.where(F.col("line").rlike(SPACED_WORD)).select(
+    hashed = split.where(F.col("line").rlike(_WORD_CHARACTER)).select(
         "host",
         "content",
         "line_no",
@@ -96,7 +97,7 @@ def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
 
 
 def _measures(text: Column, repeat_window: int) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER))
 
     def of_words(words: Column) -> Column:
         measures = {
@@ -124,13 +125,26 @@ def _repeat_words(words: Column, width: int) -> Column:
         new_words = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(width)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, index: F.struct(window.alias("window"), index.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
+    def entry_at(start: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, start, width), " ").alias("window"), start.alias("start"))
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    return let(F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " ")), count)
+    count = F.size(words) - width + 1
+    entries = F.transform(F.sequence(F.lit(1), count), entry_at)
+    # Most texts repeat no window, and hashes show that without building the windows themselves.
+    may_repeat = F.size(F.array_distinct(F.slice(_window_hashes(words, width), 1, count))) < count
+    return F.when(may_repeat, let(let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the window that starts at each word, made of the hashes of its two halves."""
+    if width == 1:
+        return words
+
+    def joined(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda first, second: F.xxhash64(first, second))
+
+    return let(_window_hashes(words, width - width // 2), joined)
 
 
 def _without_lines(text: Column, removed: Column) -> Column:
