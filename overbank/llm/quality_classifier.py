@@ -39,7 +39,7 @@ class QualityModel:
 
         The model is fitted on a sample, chosen by a hash of the id, of at most ``max_documents`` whole
         documents and ``max_lines`` lines. Each line takes its document's label. A few documents in
-        a row form one chain, so that the model also sees labels change.
+        a row form one chain, so that the model also sees good lines beside bad ones.
 
         Null ids, null labels and ids with both labels teach nothing, and of texts that share an id
         one is used. With nothing to learn from, the model calls every line good.
@@ -59,9 +59,10 @@ class QualityModel:
             return cls(LinearChainCrf(np.zeros(3 * FEATURE_COUNT), 10.0, np.zeros((2, 2))))
 
         row = pc.list_parent_indices(sample["features"].combine_chunks()).to_numpy()[::FEATURE_COUNT]
-        inputs = with_neighbours(values_of(sample, "features").reshape(-1, FEATURE_COUNT), row)
+        chain = row // _DOCUMENTS_PER_CHAIN
+        inputs = with_neighbours(values_of(sample, "features").reshape(-1, FEATURE_COUNT), chain)
         line_labels = sample["label"].to_numpy().astype(np.int64)[row]
-        return cls(LinearChainCrf.fit(inputs, line_labels, places(row // _DOCUMENTS_PER_CHAIN), l2, steps))
+        return cls(LinearChainCrf.fit(inputs, line_labels, places(chain), l2, steps))
 
     def judge(self, text: Column | str) -> Column:
         """A struct of the text's ``score``, and the ``line_numbers`` and ``line_scores`` of its lines with a word.
