@@ -14,7 +14,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     parser = argparse.ArgumentParser(prog="overbank", description="Run one job. Without a name, list them all.")
     parser.add_argument("job", nargs="?", choices=sorted(jobs), metavar="job")
-    parser.add_argument("--data", help="the folder that holds the input tables")
+    parser.add_argument("--data", nargs="+", help="the folders of the input tables; the first with a table is used")
     parser.add_argument("--result", help="a new folder for the result; without it the first rows are printed")
     parser.add_argument("--format", choices=FORMATS, default="parquet", help="the format of --result")
     parser.add_argument(

@@ -1,5 +1,6 @@
 """Small relational building blocks."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +66,12 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return frame.groupBy(*keys).agg(last.alias("_row")).select("_row.*")
 
 
+def spread(work: DataFrame, rows_per_task: int) -> DataFrame:
+    """Deal out a list of costly items, such as files to read, over more tasks the longer it is."""
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    return work.repartition(max(cores, math.ceil(work.count() / rows_per_task)))
+
+
 def fill_grid(frame: DataFrame, last_index: Mapping[str, Column]) -> DataFrame:
     """Repeat each row for every cell of its grid, from 0 to the last index of each named axis.
 

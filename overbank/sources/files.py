@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from overbank.functions.numeric import floor_div
 from overbank.functions.paths import extension_of, folder_of, name_of
 from overbank.functions.tensors import expand_rows
+from overbank.operators.relational import spread
 from overbank.sources.tables import SCHEMAS
 from overbank.sources.workspace import qualified, stage
 
+_FILES_PER_TASK = 256
+
 
 def listing(files: DataFrame) -> DataFrame:
     """Path, size and modification time of files that are held in a table."""
@@ -42,8 +45,8 @@ def list_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame
     levels = []
     folders = spark.range(1).select(F.lit("").alias("file_path"))
     while not folders.isEmpty():
-        spread = folders.repartition(spark.sparkContext.defaultParallelism)
-        level = stage(expand_rows(spread, entries, f"{SCHEMAS['source_manifest']}, is_folder boolean"))
+        dealt = spread(folders, _FILES_PER_TASK)
+        level = stage(expand_rows(dealt, entries, f"{SCHEMAS['source_manifest']}, is_folder boolean"))
         levels.append(level.where(~F.col("is_folder")).drop("is_folder"))
         folders = level.where("is_folder").select("file_path")
     return reduce(DataFrame.unionByName, levels)
@@ -53,7 +56,7 @@ def locate_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFram
     """A folder's listing with each file's full ``location``, dealt out for tasks to open."""
     location = F.concat(F.lit(f"{qualified(spark, root)}/"), "file_path")
     listed = list_folder(spark, root, pattern).withColumn("location", location)
-    return listed.repartition(spark.sparkContext.defaultParallelism)
+    return spread(listed, _FILES_PER_TASK)
 
 
 def read_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:

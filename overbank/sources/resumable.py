@@ -1,14 +1,15 @@
 """Costly outputs that are built unit by unit, so that a rerun does only what is missing or broken."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from overbank.sources.store import Outputs, StoredTable
-from overbank.sources.workspace import stage
+from overbank.sources.workspace import in_parallel, stage
 
 
 @dataclass(frozen=True)
@@ -40,9 +41,12 @@ class ResumableTable:
         saved = missing.select(*keys, F.lit("saved").alias("status"))
         return wanted.join(saved, keys, "left").fillna("skipped_existing", ["status"])
 
-    def read(self) -> DataFrame:
-        """The current rows of every unit. Fails if any were lost, which the next ``build`` repairs."""
+    def read(self, units: DataFrame | None = None) -> DataFrame:
+        """The current rows of some units, or of all. Fails if any were lost, which the next ``build`` repairs."""
+        if not self._index.exists():
+            return self.outputs.spark.createDataFrame([], self.schema)
         entries = self._index.read()
+        entries = stage(entries if units is None else entries.join(units, list(self.keys), "left_semi"))
         self._require_complete(entries)
         return self._readable_rows().join(entries, [*self.keys, "build_id"], "left_semi").drop("build_id")
 
@@ -72,3 +76,43 @@ class ResumableTable:
     def _require_complete(self, entries: DataFrame) -> None:
         if unit := self._incomplete(entries).select(*self.keys).first():
             raise RuntimeError(f"The rows of {self.name} for {unit.asDict()} are incomplete.")
+
+
+@dataclass(frozen=True)
+class ResumableTables:
+    """Several tables whose rows belong to units by ``keys``, and are built together for each unit."""
+
+    outputs: Outputs
+    name: str
+    keys: Sequence[str]
+
+    def build(self, wanted: DataFrame, make_tables: Callable[[DataFrame], Mapping[str, DataFrame]]) -> None:
+        """Make ``wanted`` the stored units, building those whose ``signature`` is new. Unchanged, nothing is written.
+
+        The index of which build holds which unit is written last, so a crash leaves the earlier ones in use.
+        """
+        wanted, unit = stage(wanted), [*self.keys, "signature"]
+        is_first = not self._index.exists()
+        known = wanted.limit(0).withColumn("build_id", F.lit("")) if is_first else self._index.read()
+        missing, build_id = stage(wanted.join(known, unit, "left_anti")), f"b{uuid.uuid4().hex}"
+        if is_first or not missing.isEmpty():
+            tables = make_tables(missing).items()
+            writes = (
+                partial(rows.write.parquet, f"{self._folder}/{name}/build_id={build_id}") for name, rows in tables
+            )
+            in_parallel(self.outputs.spark, *writes)
+        elif known.count() == wanted.count():
+            return
+        self._index.write(wanted.join(known, unit, "left").fillna(build_id, "build_id"))
+
+    def read(self, table: str) -> DataFrame:
+        rows = self.outputs.spark.read.parquet(f"{self._folder}/{table}")
+        return rows.join(self._index.read(), [*self.keys, "build_id"], "left_semi").drop("build_id")
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.outputs.folder}/{self.name}"
+
+    @property
+    def _index(self) -> StoredTable:
+        return self.outputs.table(f"{self.name}/index")

@@ -8,23 +8,29 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.sources.workspace import in_parallel, matching_paths, named_folder, new_folder
 
-# After this many upserts the next one rewrites the table, which keeps reads short.
+# After this many upserts the next one compacts the table, which keeps reads short.
 MAX_PENDING_UPSERTS = 16
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table: its latest full version, plus the rows upserted by ``keys`` since."""
+    """A Parquet table: its latest full version, plus the rows upserted by ``keys`` since.
+
+    A table that is only ever upserted may have a ``partition``: SQL that makes a few integers of the
+    keys, such as months. Compaction then rewrites just the partitions that have changed.
+    """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
+    partition: str | None = None
 
     def exists(self) -> bool:
         return bool(self._current_versions())
@@ -33,18 +39,8 @@ class StoredTable:
         versions = self._current_versions()
         if not versions:
             raise FileNotFoundError(f"Nothing is stored at {self.path}.")
-        full, *changes = (f"{self.path}/{version}" for version in versions)
-        table = self.spark.read.parquet(full)
-        if not changes:
-            return table
-        version = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-        latest = (
-            self.spark.read.schema(table.schema)
-            .parquet(*changes)
-            .groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*table.columns), version).alias("row"))
-        )
-        return self._replace_rows(table, latest.select("row.*"))
+        settled = self.spark.read.parquet(f"{self.path}/{versions[0]}", *self._parts(versions).values())
+        return self._with_changes(settled, self._pending(versions))
 
     def write(self, frame: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
         """Make ``frame`` the whole table, and return it as stored."""
@@ -55,15 +51,44 @@ class StoredTable:
         """Insert rows, one per key, replacing stored ones. Usually only these rows are written."""
         if not self.keys:
             raise ValueError("A table needs keys to take upserts.")
+        if not self.exists():
+            # A partitioned table's full version only holds the schema.
+            self._add_version(rows.limit(0) if self.partition else rows, "full")
+            if not self.partition:
+                return
+        self._add_version(rows, "changes")
         versions = self._current_versions()
-        self._add_version(rows, "changes" if versions else "full")
-        if len(versions) > MAX_PENDING_UPSERTS:
-            self._add_version(self.read(), "full")
+        if len(self._pending(versions)) > MAX_PENDING_UPSERTS:
+            self._compact(versions)
 
-    def _replace_rows(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+    def _compact(self, versions: list[str]) -> None:
+        if not self.partition:
+            self._add_version(self.read(), "full")
+            return
+        pending, parts = self._pending(versions), self._parts(versions)
+        touched = self.spark.read.parquet(*pending).selectExpr(self.partition).distinct().collect()
+        folders = [parts[name] for (value,) in touched if (name := f"part={value}") in parts]
+        rows = self._with_changes(self.spark.read.parquet(f"{self.path}/{versions[0]}", *folders), pending)
+        self._add_version(rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part"), "parts", ["part"])
+
+    def _with_changes(self, table: DataFrame, changes: list[str]) -> DataFrame:
+        if not changes:
+            return table
+        version = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+        by_key = self.spark.read.schema(table.schema).parquet(*changes).groupBy(*self.keys)
+        rows = by_key.agg(F.max_by(F.struct(*table.columns), version).alias("row")).select("row.*")
         same_key = [table[key].eqNullSafe(rows[key]) for key in self.keys]
         return table.join(rows, same_key, "left_anti").unionByName(rows)
 
+    def _pending(self, versions: list[str]) -> list[str]:
+        """The folders of the upserts since the last compaction."""
+        return [f"{self.path}/{name}" for name in takewhile(lambda name: "-changes-" in name, reversed(versions))]
+
+    def _parts(self, versions: list[str]) -> dict[str, str]:
+        """The latest folder of each partition."""
+        found = matching_paths(self.spark, f"{self.path}/v*-parts-*/part=*") if len(versions) > 1 else []
+        return {path.split("/")[-1]: path for path in found if path.split("/")[-2] in versions}
+
     def _current_versions(self) -> list[str]:
         """Names of the complete folders from the latest full version on."""
         names = [path.split("/")[-2] for path in matching_paths(self.spark, f"{self.path}/v*/_SUCCESS")]
@@ -96,8 +121,8 @@ class Outputs:
         """An experiment's own folder, which is the same in every run so that saved models are found again."""
         return cls(spark, f"{output_dir or named_folder(spark, 'experiments')}/{experiment}")
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", keys)
+    def table(self, name: str, keys: Sequence[str] = (), partition: str | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", keys, partition)
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
         return self.table(name).write(frame, partition_by, **options)

@@ -1,10 +1,12 @@
 """The input tables and their declared schemas."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from overbank.sources.store import StoredTable
 from overbank.sources.workspace import matching_paths
 
 SCHEMAS = {
@@ -25,11 +27,12 @@ SCHEMAS = {
         band_count int, height int, width int, crs string, origin_x double, origin_y double,
         pixel_size double, nodata double""",
     "scene_tiles": "scene_id bigint, tile_row int, tile_col int, height int, width int, pixels array<float>",
+    # raster_id may be absent. It tells apart the rasters on which one state-year's positions lie.
     "patches": """
         patch_id bigint, state string, event_year int, chunk_id bigint, local_patch int,
         pixel_row int, pixel_col int, s1_pre array<float>, s1_flood array<float>, s1_post array<float>,
         s2_pre array<float>, s2_flood array<float>, s2_post array<float>, dem array<float>,
-        flood_mask array<tinyint>""",
+        flood_mask array<tinyint>, raster_id bigint""",
     "patch_scores": """
         model_name string, state string, event_year int, grid_row int, grid_col int, split_name string,
         target_fraction double, probability double, pred_fraction double""",
@@ -38,16 +41,26 @@ SCHEMAS = {
 }
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def load(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, or else the table that a job stored there.
 
+    Of several folders, the first that has the table is used. So naming one job's ``output_dir`` ahead
+    of the inputs lets any other job work on what it stored.
+    """
+    table = _find(spark, data_dir, name)
+    if table is None:
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
+    return table
 
-def load_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def load_or_empty(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> DataFrame:
     """Read a table that only exists once an earlier run has left it."""
-    if matching_paths(spark, f"{data_dir}/{name}.parquet"):
-        return load(spark, data_dir, name)
-    return spark.createDataFrame([], SCHEMAS[name])
+    table = _find(spark, data_dir, name)
+    return spark.createDataFrame([], SCHEMAS[name]) if table is None else table
+
+
+def as_folders(data_dir: str | Sequence[str]) -> list[str]:
+    return list(data_dir) if isinstance(data_dir, (list, tuple)) else [data_dir]
 
 
 def event_calendar(spark: SparkSession, events: Iterable[tuple[str, int, str, str]]) -> DataFrame:
@@ -64,3 +77,12 @@ def event_calendar(spark: SparkSession, events: Iterable[tuple[str, int, str, st
 def load_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Follow the Parquet files of table ``name`` as they arrive in a folder."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def _find(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> DataFrame | None:
+    for folder in as_folders(data_dir):
+        if matching_paths(spark, f"{folder}/{name}.parquet"):
+            return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+        if (stored := StoredTable(spark, f"{folder}/{name}")).exists():
+            return stored.read().to(StructType.fromDDL(SCHEMAS[name]))
+    return None

@@ -25,4 +25,4 @@ def read_daily_river(outputs: Outputs) -> DataFrame:
 
 
 def _table(outputs: Outputs) -> StoredTable:
-    return outputs.table("daily_river", RIVER_DAY)
+    return outputs.table("daily_river", RIVER_DAY, partition="year(date) * 100 + month(date)")

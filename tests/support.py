@@ -46,6 +46,23 @@ def npy(array: np.ndarray) -> bytes:
     return buffer.getvalue()
 
 
+def loaded(content: bytes) -> np.ndarray | None:
+    try:
+        return np.load(io.BytesIO(content))
+    except Exception:
+        return None
+
+
+def kept_by_the_earlier_rule(mask: np.ndarray) -> list[tuple[tuple[int, int], np.ndarray]]:
+    """The origins and contents of the 8 by 8 windows that are kept when visiting them one by one."""
+    kept = []
+    for row, col in np.ndindex(mask.shape[0] // 8, mask.shape[1] // 8):
+        window = mask[8 * row : 8 * row + 8, 8 * col : 8 * col + 8]
+        if window.any() or len(kept) % 5 == 0:
+            kept.append(((8 * row, 8 * col), window))
+    return kept
+
+
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The sorted values of some columns, or of all."""
     columns = columns or frame.columns

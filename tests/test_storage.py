@@ -11,7 +11,7 @@ from overbank.sources import store
 from overbank.sources.exports import FORMATS, read_table, write_table
 from overbank.sources.resumable import ResumableTable
 from overbank.sources.store import Outputs, StoredTable
-from overbank.sources.workspace import shared_folder, stage
+from overbank.sources.workspace import Scratch, matching_paths, shared_folder, stage
 from tests.support import frame_of, tuples
 
 
@@ -63,6 +63,27 @@ def test_upserts_replace_by_key_across_a_compaction(spark, tmp_path, monkeypatch
     assert len(list(tmp_path.glob("*-full-*"))) == 2
 
 
+def test_compaction_leaves_untouched_partitions_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 1)
+    table, expected = StoredTable(spark, str(tmp_path), ["key"], partition="length(key)"), {}
+    for rows in [[], [("a", 1), ("bb", 1), ("cc", 1)], [("bb", 2)], [("ddd", 2), ("bb", 3)], [("a", 4)]]:
+        table.upsert(pairs(spark, *rows))
+        expected.update(rows)
+        assert tuples(table.read()) == sorted(expected.items())
+    compactions = [
+        sorted(part.name for part in version.glob("part=*")) for version in sorted(tmp_path.glob("*-parts-*"))
+    ]
+    assert compactions == [["part=1", "part=2"], ["part=2", "part=3"]]
+
+
+def test_scratch_tables_go_with_their_block_and_staged_ones_stay(spark):
+    with Scratch(spark) as scratch:
+        working = scratch.stage(pairs(spark, ("a", 1)))
+        kept = stage(working)
+    assert tuples(kept) == [("a", 1)]
+    assert not any(matching_paths(spark, path) for path in working.inputFiles())
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_exports_keep_values_and_types(spark, tmp_path, file_format):
     rows = [(' a, "b" ', date(2021, 8, 31), datetime(2021, 8, 31, 14), 0.1 + 0.2), (None, None, None, 1.0)]

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from overbank.plans.statements import statement, with_definitions
+from overbank.plans.statements import statement
 from overbank.sources.store import Outputs, StoredTable
 from overbank.sources.tables import load, load_stream
 from overbank.streaming import rainfall, river
@@ -16,7 +16,7 @@ STREAMS = {
     "rain_readings": (
         rainfall.start_rolling_rainfall,
         rainfall.read_rolling_rainfall,
-        with_definitions(rainfall.LATEST_RAINFALL_TOTALS_SQL),
+        statement("latest_rainfall_totals"),
     ),
 }
 
