@@ -17,6 +17,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def whole_or_null(value: Column) -> Column:
+    """A number as an integer; null if it has a fraction or does not fit."""
+    return F.when(value % 1 == 0, value.try_cast("int"))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """Division that gives 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -21,11 +21,17 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _GAUGE_TIME = r"([0-9]{1,2})-([0-9]{1,2})-((?!0000)[0-9]{4}) ([0-9]{1,2}:[0-9]{1,2})"
 _PADDED_GAUGE_TIME = r"[0-9]{2}-[0-9]{2}-[1-9][0-9]{3} [0-9]{2}:[0-9]{2}"
 _DATE_RANGE = r"([A-Za-z]+)_([0-9]{1,2})_to_([A-Za-z]+)_([0-9]{1,2})"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_number(text: Column | str) -> Column:
     """A finite decimal number, ignoring surrounding white space."""
-    return finite_or_null(_extract(text, _NUMBER).try_cast("double"))
+    return finite_or_null(parse_decimal(text))
+
+
+def parse_decimal(text: Column | str) -> Column:
+    """The same, but infinite where the number is too large."""
+    return _extract(text, _NUMBER).try_cast("double")
 
 
 def parse_date(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
@@ -49,10 +55,20 @@ def parse_gauge_time(text: Column) -> Column:
     return F.when(text.rlike(rf"^{_PADDED_GAUGE_TIME}\z"), by_position).otherwise(by_pattern).try_cast("timestamp_ntz")
 
 
-def parse_json(text: Column | str) -> Column:
-    """One whole JSON document as a variant. It is parsed inside an object, so that trailing text is an error."""
-    wrapped = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit("}")))
-    return F.try_variant_get(wrapped, "$.document", "variant")
+def is_json(text: Column | str) -> Column:
+    """Whether a text is exactly one JSON document.
+
+    Spark's parser ignores whatever follows a document. So the text goes into an array ahead of its
+    own digest, which it cannot contain, and the parser must arrive there with the second element.
+    """
+    digest = F.md5(text)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return F.coalesce(F.get(elements, 1) == digest, F.lit(False))
+
+
+def parse_json(text: Column | str, fields: str) -> Column:
+    """Just these fields of a JSON object; null unless the text is one document. Other keys play no part."""
+    return F.when(is_json(text), F.from_json(text, fields))
 
 
 def measure_type(header: Column) -> Column:

@@ -4,19 +4,35 @@ The calendar is small and its intervals are short, so each is expanded to its da
 range joins into equi-joins on state and date.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from overbank.operators.readings import with_reading_date
 from overbank.operators.relational import last_per_key
+from overbank.sources.workspace import stage
 
 STATE_YEAR = ["state", "event_year"]
 PHASE_DAYS = 30
+_EVENT = ["event_id", *STATE_YEAR]
+# How each total is taken, and how its parts are merged.
+_TOTALS = {"sum": (F.sum, F.sum), "count": (F.count, F.sum), "max": (F.max, F.max)}
 
 
 def yearly_events(events: DataFrame) -> DataFrame:
     """One event per state and year: the last listed."""
-    return last_per_key(events, STATE_YEAR, ["event_id"]).drop("event_id")
+    return last_per_key(events, STATE_YEAR, ["event_id"])
+
+
+def unused_events(events: DataFrame) -> DataFrame:
+    """The events that jobs with one event per state and year leave out."""
+    return events.join(yearly_events(events).select("event_id"), "event_id", "left_anti")
+
+
+def one_per_year(per_event: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows of each state-year's last listed event, for patches, which know only their year."""
+    return per_event.join(yearly_events(events).select("event_id"), "event_id", "left_semi").drop("event_id")
 
 
 def label_events(days: DataFrame, events: DataFrame) -> DataFrame:
@@ -58,15 +74,19 @@ def event_phases(
     """Pair readings with the events they are near, flagged ``in_pre``, ``in_event`` and ``in_post``.
 
     All bounds are midnights. The event phase runs ``grace_days`` past the end date, so that
-    sub-daily readings of the last day belong to it; those are in the post phase as well.
+    sub-daily readings of the last day belong to it; those are in the post phase as well. Readings
+    near no event stay, with nulls, and ``is_first_pair`` marks one row of each reading.
     """
     at = F.col(moment).cast("timestamp_ntz")
 
     def midnight(date: str, shift: int = 0) -> Column:
         return F.date_add(date, shift).cast("timestamp_ntz")
 
-    return readings.join(_event_days(events, max(days, grace_days)), ["state", "date"]).withColumns(
+    nth = F.row_number().over(Window.partitionBy("state", "date").orderBy("event_id"))
+    calendar = _event_days(events, max(days, grace_days)).withColumn("is_first_pair", nth == 1)
+    return readings.join(calendar, ["state", "date"], "left").withColumns(
         {
+            "is_first_pair": F.coalesce("is_first_pair", F.lit(True)),
             "in_pre": (at >= midnight("start_date", -days)) & (at < midnight("start_date")),
             "in_event": at.between(midnight("start_date"), midnight("end_date", grace_days)),
             "in_post": (at > midnight("end_date")) & (at <= midnight("end_date", days)),
@@ -75,11 +95,10 @@ def event_phases(
 
 
 def rain_around_events(rain: DataFrame, events: DataFrame, days: int = PHASE_DAYS) -> DataFrame:
-    """Ten rainfall features for each state-year's event; gaps are 0."""
-    events = yearly_events(events)
-    districts = _phase_totals(event_phases(rain, events, "date", days), "district", "rainfall_mm")
+    """Ten rainfall features for each event; gaps are 0."""
+    districts, readings = _phase_totals(event_phases(rain, events, "date", days), "district", "rainfall_mm")
     district_total = F.when(F.col("district").isNotNull(), F.col("event_sum"))
-    features = districts.groupBy(*STATE_YEAR).agg(
+    features = districts.groupBy("event_id").agg(
         _phase_mean("pre").alias(f"rain_pre{days}_mean"),
         F.sum("pre_sum").alias(f"rain_pre{days}_sum"),
         _phase_mean("event").alias("rain_event_mean"),
@@ -90,32 +109,28 @@ def rain_around_events(rain: DataFrame, events: DataFrame, days: int = PHASE_DAY
         F.avg(district_total).alias("rain_district_event_sum_mean"),
         F.max(district_total).alias("rain_district_event_sum_max"),
     )
-    counts = rain.groupBy("state", F.year("date").alias("event_year")).agg(F.count("*").alias("rain_rows"))
-    return events.select(*STATE_YEAR).join(features, STATE_YEAR, "left").join(counts, STATE_YEAR, "left").fillna(0)
+    counts = readings.groupBy("state", F.col("year").alias("event_year")).agg(F.sum("readings").alias("rain_rows"))
+    return events.select(*_EVENT).join(features, "event_id", "left").join(counts, STATE_YEAR, "left").fillna(0)
 
 
 def river_around_events(river: DataFrame, events: DataFrame, days: int = PHASE_DAYS) -> DataFrame:
-    """Ten river features for each state-year's event; gaps are 0. ``river_rows`` spans all years."""
-    events = yearly_events(events)
+    """Ten river features for each event; gaps are 0. ``river_rows`` spans all years."""
     phases = event_phases(with_reading_date(river), events, "observed_at", days, grace_days=1)
     station_peak = F.when(F.col("station").isNotNull(), F.col("event_max"))
-    features = (
-        _phase_totals(phases, "station", "river_value")
-        .groupBy(*STATE_YEAR)
-        .agg(
-            _phase_mean("pre").alias(f"river_pre{days}_mean"),
-            F.max("pre_max").alias(f"river_pre{days}_max"),
-            _phase_mean("event").alias("river_event_mean"),
-            F.max("event_max").alias("river_event_max"),
-            _phase_mean("post").alias(f"river_post{days}_mean"),
-            F.max("post_max").alias(f"river_post{days}_max"),
-            F.avg(station_peak).alias("river_station_event_max_mean"),
-            F.max(station_peak).alias("river_station_event_max_max"),
-            F.count(station_peak).alias("river_event_station_count"),
-        )
+    stations, readings = _phase_totals(phases, "station", "river_value")
+    features = stations.groupBy("event_id").agg(
+        _phase_mean("pre").alias(f"river_pre{days}_mean"),
+        F.max("pre_max").alias(f"river_pre{days}_max"),
+        _phase_mean("event").alias("river_event_mean"),
+        F.max("event_max").alias("river_event_max"),
+        _phase_mean("post").alias(f"river_post{days}_mean"),
+        F.max("post_max").alias(f"river_post{days}_max"),
+        F.avg(station_peak).alias("river_station_event_max_mean"),
+        F.max(station_peak).alias("river_station_event_max_max"),
+        F.count(station_peak).alias("river_event_station_count"),
     )
-    counts = river.groupBy("state").agg(F.count("*").alias("river_rows"))
-    return events.select(*STATE_YEAR).join(features, STATE_YEAR, "left").join(counts, "state", "left").fillna(0)
+    counts = readings.groupBy("state").agg(F.sum("readings").alias("river_rows"))
+    return events.select(*_EVENT).join(features, "event_id", "left").join(counts, "state", "left").fillna(0)
 
 
 def _event_days(events: DataFrame, margin: int) -> DataFrame:
@@ -123,13 +138,15 @@ def _event_days(events: DataFrame, margin: int) -> DataFrame:
     return events.withColumn("date", F.explode(days))
 
 
-def _phase_totals(phases: DataFrame, place: str, value: str) -> DataFrame:
-    totals = [
-        aggregate(F.when(F.col(f"in_{phase}"), F.col(value))).alias(f"{phase}_{name}")
-        for phase in ("pre", "event", "post")
-        for name, aggregate in {"sum": F.sum, "count": F.count, "max": F.max}.items()
-    ]
-    return phases.groupBy(*STATE_YEAR, place).agg(*totals)
+def _phase_totals(phases: DataFrame, place: str, value: str) -> tuple[DataFrame, DataFrame]:
+    """From one scan: the totals per event and place, and the number of ``readings`` per state and calendar year."""
+    partial, merged = [], []
+    for phase, (name, (aggregate, merge)) in product(("pre", "event", "post"), _TOTALS.items()):
+        partial.append(aggregate(F.when(F.col(f"in_{phase}"), F.col(value))).alias(f"{phase}_{name}"))
+        merged.append(merge(f"{phase}_{name}").alias(f"{phase}_{name}"))
+    by_year = phases.groupBy("state", F.year("date").alias("year"), "event_id", place)
+    totals = stage(by_year.agg(*partial, F.count_if("is_first_pair").alias("readings")))
+    return totals.groupBy("event_id", place).agg(*merged), totals.select("state", "year", "readings")
 
 
 def _phase_mean(phase: str) -> Column:

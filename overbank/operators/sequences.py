@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from overbank.operators.events import PHASE_DAYS, STATE_YEAR, yearly_events
+from overbank.operators.events import PHASE_DAYS, STATE_YEAR
 
 SEQUENCE_VALUES = ["rain_mean", "rain_sum", "river_mean", "river_max"]
 MONSOON_DAYS = 30
@@ -27,9 +27,9 @@ def sequences_to_monsoon_end(state_days: DataFrame, length: int = MONSOON_DAYS)
 def sequences_around_events(
     state_days: DataFrame, events: DataFrame, length: int = EVENT_SEQUENCE_DAYS, lead_days: int = PHASE_DAYS
 ) -> DataFrame:
-    """The ``length`` days from ``lead_days`` before each state-year's event."""
-    anchors = yearly_events(events).select(
-        "state", F.col("event_year").alias("year"), F.date_sub("start_date", lead_days).alias("first_day")
+    """The ``length`` days from ``lead_days`` before each event."""
+    anchors = events.select(
+        "event_id", "state", F.col("event_year").alias("year"), F.date_sub("start_date", lead_days).alias("first_day")
     )
     return hydro_sequences(state_days, anchors, length)
 
@@ -38,7 +38,13 @@ def hydro_sequences(state_days: DataFrame, anchors: DataFrame, length: int) -> D
     """One row per anchor and step from its ``first_day``. Missing days and values are 0."""
     steps = anchors.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(length - 1))))
     days = steps.withColumn("date", F.date_add("first_day", "step")).join(state_days, ["state", "date"], "left")
-    return days.select("state", "year", "step", "date", *SEQUENCE_VALUES).fillna(0.0, SEQUENCE_VALUES)
+    keys = anchors.drop("first_day").columns
+    return days.select(*keys, "step", "date", *SEQUENCE_VALUES).fillna(0.0, SEQUENCE_VALUES)
+
+
+def comparable(steps: DataFrame) -> DataFrame:
+    """Sequences for a signature: in single precision, since the last bits of a sum depend on its order."""
+    return steps.withColumns({name: F.col(name).cast("float") for name in SEQUENCE_VALUES})
 
 
 def attach_sequence_index(nodes: DataFrame, years: DataFrame) -> DataFrame:

@@ -28,13 +28,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each payload by its lists of dates and depths, and by the ``problem`` with it, if any."""
 
     def entries(key: str) -> Column:
-        return F.try_variant_get("json", f"$.daily.{key}", "array<variant>")
+        return F.col(f"json.daily.{key}").try_cast("array<variant>")
 
     def has_other_length(key: str) -> Column:
-        value = F.try_variant_get("json", f"$.daily.{key}", "variant")
+        value = F.col(f"json.daily.{key}")
         is_present = value.isNotNull() & ~F.is_variant_null(value)
         return is_present & ~F.array_size(entries(key)).eqNullSafe(F.array_size("date"))
 
+    lists = ", ".join(f"`{key}`: variant" for key in ("time", *DEPTH_KEYS.values()))
     dates = F.transform(entries("time"), lambda entry: exact_date(entry.try_cast("string")))
     depths = {name: entries(key).try_cast("array<double>") for name, key in DEPTH_KEYS.items()}
     problem = (
@@ -44,7 +45,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(F.array_contains(F.array(*map(has_other_length, DEPTH_KEYS.values())), True), "unequal_lists")
     )
     return (
-        responses.withColumn("json", parse_json("payload"))
+        responses.withColumn("json", parse_json("payload", f"daily struct<{lists}>"))
         .withColumns({"date": dates, **depths})
         .withColumn("problem", problem)
         .drop("payload", "json")

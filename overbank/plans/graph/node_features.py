@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.layers import PATCH_SIZE
-from overbank.operators import features, graph, neighbours, propagation
+from overbank.operators import events, features, graph, neighbours, propagation
 from overbank.plans.hydrology.series import event_hydrology
 from overbank.sources.store import Outputs
 from overbank.sources.tables import load
@@ -39,7 +39,8 @@ def feature_propagation(
 
 def event_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """72 features that need no optical data: radar and elevation statistics, then the event's hydrology."""
-    nodes = graph.event_nodes(load(spark, data_dir, "patches"), stage(event_hydrology(spark, data_dir)))
+    context = events.one_per_year(event_hydrology(spark, data_dir), load(spark, data_dir, "flood_events"))
+    nodes = graph.event_nodes(load(spark, data_dir, "patches"), stage(context))
     return _by_feature(nodes, "raw_features", "raw_value")
 
 

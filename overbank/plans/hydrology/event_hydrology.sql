@@ -1 +1 @@
-SELECT * FROM rain_event_features JOIN river_event_features USING (state, event_year)
+SELECT * FROM rain_event_features JOIN river_event_features USING (event_id, state, event_year)

@@ -43,21 +43,22 @@ def monsoon_sequences(spark: SparkSession, data_dir: str, length: int = sequence
 
 
 def event_sequences(spark: SparkSession, data_dir: str, length: int = sequences.EVENT_SEQUENCE_DAYS) -> DataFrame:
-    """Zero-filled daily sequences that start 30 days before each state-year's flood."""
+    """Zero-filled daily sequences that start 30 days before each flood."""
     calendar = load(spark, data_dir, "flood_events")
     return sequences.sequences_around_events(state_daily_hydrology(spark, data_dir), calendar, length)
 
 
 def rain_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rainfall before, during and after each state-year's flood, and its spread over districts."""
+    """Rainfall before, during and after each flood, and its spread over districts."""
     return events.rain_around_events(rain_clean_readings(spark, data_dir), load(spark, data_dir, "flood_events"))
 
 
 def river_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """River values before, during and after each state-year's flood, and the stations' peaks."""
+    """River values before, during and after each flood, and the stations' peaks."""
     return events.river_around_events(river_clean_readings(spark, data_dir), load(spark, data_dir, "flood_events"))
 
 
 def event_hydrology(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All twenty rain and river features of each state-year's flood, as graph nodes carry them."""
-    return rain_event_features(spark, data_dir).join(river_event_features(spark, data_dir), events.STATE_YEAR)
+    """All twenty rain and river features of each flood, as graph nodes carry them."""
+    river = river_event_features(spark, data_dir).drop(*events.STATE_YEAR)
+    return rain_event_features(spark, data_dir).join(river, "event_id")

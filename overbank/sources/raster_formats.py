@@ -54,16 +54,23 @@ class _RowMajorRaster:
         return strip.reshape(bands, -1, width)
 
 
-def _open_npy(stream: BinaryIO) -> Raster:
+def read_npy_header(stream: BinaryIO) -> tuple[tuple[int, ...], bool, np.dtype]:
+    """An array's shape, whether it is column-major, and its type. The stream is left at its first value."""
     read_header = npy.read_array_header_1_0 if npy.read_magic(stream) == (1, 0) else npy.read_array_header_2_0
     shape, is_column_major, dtype = read_header(stream)
     data_start = stream.tell()
     if stream.seek(0, io.SEEK_END) - data_start < math.prod(shape) * dtype.itemsize:
         raise ValueError("the data is cut off")
+    stream.seek(data_start)
+    return shape, is_column_major, dtype
+
+
+def _open_npy(stream: BinaryIO) -> Raster:
+    shape, is_column_major, dtype = read_npy_header(stream)
     if is_column_major:
         stream.seek(0)
         return DecodedRaster(npy.read_array(stream))
-    return _RowMajorRaster(stream, data_start, shape, dtype)
+    return _RowMajorRaster(stream, stream.tell(), shape, dtype)
 
 
 NPY = RasterFormat(".npy", _open_npy)

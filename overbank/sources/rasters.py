@@ -7,14 +7,14 @@ location may have any size, because each task reads just its own strip of it.
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from overbank.functions.numeric import floor_div
 from overbank.functions.parsing import parse_json
 from overbank.functions.tensors import expand_rows
 from overbank.functions.tiles import TILE, TILE_FIELDS, TILE_KEY, cut_tiles, holds_data, required_bands, tile_area
-from overbank.operators.relational import join_hot_keys, without_problems
+from overbank.operators.relational import join_hot_keys, spread, without_problems
 from overbank.sources.files import open_file
 from overbank.sources.raster_formats import NPY, Raster, RasterFormat
 
@@ -26,13 +26,7 @@ def inspect_rasters(rasters: DataFrame, descriptions: DataFrame, raster_format:
     """Each raster's size and grid, and the ``problem`` for which it must be rejected, if any."""
 
     def measure(file: dict) -> list[dict]:
-        with open_file(file) as stream:
-            # Formats are supplied by callers and may raise anything; one bad file must not stop the job.
-            try:
-                found = _measure(raster_format.open(stream))
-            except Exception as error:
-                found = {"problem": f"unreadable: {error}"}
-        return [{"file_path": file["file_path"], **found}]
+        return [{"file_path": file["file_path"], **_inspect(file, raster_format)}]
 
     sizes = expand_rows(rasters, measure, "file_path string, band_count int, height int, width int, problem string")
     problem = F.coalesce(
@@ -45,29 +39,31 @@ def inspect_rasters(rasters: DataFrame, descriptions: DataFrame, raster_format:
 
 def raster_catalog(inspected: DataFrame) -> DataFrame:
     """The accepted rasters. A ``scene_id`` is a hash of the path, so it is the same in every run."""
-    return without_problems(inspected).select(F.xxhash64("file_path").alias("scene_id"), "*")
+    return without_problems(inspected).select(_scene_id(), "*")
 
 
 def tile_rasters(rasters: DataFrame, catalog: DataFrame, raster_format: RasterFormat = NPY) -> DataFrame:
     """All pixels of the catalogued rasters, shaped like the ``scene_tiles`` table."""
 
-    def tiles(strip: dict) -> Iterator[dict]:
+    def of_strip(strip: dict) -> Iterator[dict]:
         with open_file(strip) as stream:
             for top, image in _tile_rows(raster_format.open(stream), strip["top"], strip["strip_rows"]):
                 yield from ({"scene_id": strip["scene_id"], **tile} for tile in cut_tiles(image, top))
 
-    files = rasters.join(catalog.select("file_path", "scene_id", "band_count", "height", "width"), "file_path")
+    def of_whole_file(file: dict) -> Iterator[dict]:
+        if not (found := _inspect(file, raster_format))["problem"]:
+            yield from of_strip(file | {"top": 0, "strip_rows": found["height"]})
+
     schema = f"scene_id bigint, {TILE_FIELDS}"
-    strip_rows = TILE * F.ceil(VALUES_PER_STRIP / TILE / F.col("band_count") / F.col("width"))
-    if "file_bytes" not in rasters.columns:
-        tops = F.explode(F.sequence(F.lit(0), F.col("height") - 1, strip_rows))
-        strips = files.withColumn("strip_rows", strip_rows).withColumn("top", tops)
-        return expand_rows(strips.repartition(rasters.sparkSession.sparkContext.defaultParallelism), tiles, schema)
+    if "file_bytes" in rasters.columns:
+        # A table row is sliced where it is read. Only tiles meet the catalog, so no file is shuffled.
+        sliced = expand_rows(rasters.select(_scene_id(), "file_bytes"), of_whole_file, schema)
+        return join_hot_keys(sliced, catalog.select("scene_id"), ["scene_id"], "left_semi")
 
-    # A table row is read by one task, which only slices it. Large rasters are then dealt out for all further work.
-    sliced = expand_rows(files.withColumns({"top": F.lit(0), "strip_rows": F.col("height")}), tiles, schema)
-    has_large_rasters = not catalog.where(F.col("height") > strip_rows).isEmpty()
-    return sliced.repartition("scene_id", "tile_row") if has_large_rasters else sliced
+    strip_rows = TILE * F.ceil(VALUES_PER_STRIP / TILE / F.col("band_count") / F.col("width"))
+    files = rasters.join(catalog.select("file_path", "scene_id", "height", strip_rows.alias("strip_rows")), "file_path")
+    strips = files.withColumn("top", F.explode(F.sequence(F.lit(0), F.col("height") - 1, "strip_rows")))
+    return expand_rows(spread(strips, rows_per_task=4), of_strip, schema)
 
 
 def summarise_tiles(tiles: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -90,6 +86,19 @@ def summarise_tiles(tiles: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _scene_id() -> Column:
+    return F.xxhash64("file_path").alias("scene_id")
+
+
+def _inspect(file: dict, raster_format: RasterFormat) -> dict:
+    with open_file(file) as stream:
+        # Formats are supplied by callers and may raise anything; one bad file must not stop the job.
+        try:
+            return _measure(raster_format.open(stream))
+        except Exception as error:
+            return {"problem": f"unreadable: {error}"}
+
+
 def _measure(raster: Raster) -> dict:
     if len(raster.shape) != 3 or 0 in raster.shape:
         return {"problem": f"shape {raster.shape} is not bands, rows and columns"}
@@ -106,10 +115,10 @@ def _tile_rows(raster: Raster, first: int, count: int) -> Iterator[tuple[int, np
 
 def _grids(descriptions: DataFrame, suffix: str) -> DataFrame:
     """The complete grid descriptions, under the path of the raster each belongs to."""
+    kinds = _GRID_FIELDS | {"nodata": "double"}
     documents = descriptions.select(
         F.concat(F.regexp_replace("file_path", r"\.json\z", ""), F.lit(suffix)).alias("file_path"),
-        parse_json(F.col("file_bytes").cast("string")).alias("json"),
+        parse_json(F.col("file_bytes").cast("string"), ", ".join(f"{name} variant" for name in kinds)).alias("json"),
     )
-    kinds = _GRID_FIELDS | {"nodata": "double"}
-    fields = (F.try_variant_get("json", f"$.{name}", kind).alias(name) for name, kind in kinds.items())
-    return documents.select("file_path", *fields).dropna(subset=list(_GRID_FIELDS))
+    fields = (F.col("json")[name].try_cast(kind).alias(name) for name, kind in kinds.items())
+    return documents.select("file_path", F.inline(F.array(F.struct(*fields)))).dropna(subset=list(_GRID_FIELDS))

@@ -4,12 +4,13 @@ from datetime import date, datetime
 import pytest
 
 from overbank.functions.parsing import DISCHARGE, LEVEL
-from overbank.operators import daily, events, readings, sequences, soil
+from overbank.operators import daily, events, readings, sequences, soil, summaries
 from overbank.plans.hydrology.district_days import daily_reports
 from overbank.plans.hydrology.moisture import soil_cache_upsert
 from overbank.plans.statements import statement
 from overbank.sources.store import Outputs
 from overbank.sources.tables import event_calendar
+from overbank.sources.workspace import stage
 from tests.support import MOMENT, STATES, assert_same_rows, data_folder, frame_of, run_sql, table, tuples
 
 SHALLOW, DEEP = soil.DEPTH_KEYS.values()
@@ -105,6 +106,45 @@ def test_gauge_readings_on_the_last_event_day_are_in_two_phases(spark):
     assert {row[0]: row[1:] for row in tuples(phases, "observed_at", "in_pre", "in_event", "in_post")} == expected
 
 
+def test_each_event_of_a_year_gets_its_own_rain_features(spark):
+    reports = [("A", date(2021, 7, 2), 1), ("A", august(1), 2), ("A", august(2), 4), ("B", august(2), 10)]
+    reports += [(None, august(2), 20), ("A", august(20), 7), ("A", date(2021, 1, 1), 50), ("A", date(2020, 1, 1), 50)]
+    floods = calendar(spark, (august(1), august(2)), (august(20), august(20)))
+    assert tuples(events.rain_around_events(rain(spark, *reports), floods).drop("state", "event_year")) == [
+        (1, 1, 1, 9, 36, 20, 7, 7, 8, 10, 7),
+        (2, 9, 36, 7, 7, 7, 0, 0, 7, 7, 7),
+    ]
+    assert tuples(events.unused_events(floods), "event_id") == [(1,)]
+
+
+def test_river_features_worked_out_by_hand(spark):
+    levels = {(2021, 7, 31, 23): 1, (2021, 8, 1, 0): 3, (2021, 8, 2, 12): 9, (2021, 8, 9, 0): 5, (2019, 1, 1, 0): 70}
+    weir = river(spark, *(("A", datetime(*moment), LEVEL, level) for moment, level in levels.items()))
+    bridge = river(spark, ("A", datetime(2021, 8, 1, 6), LEVEL, 6)).replace("Weir", "Bridge")
+    features = events.river_around_events(weir.union(bridge), calendar(spark, (august(1), august(2))))
+    assert tuples(features.drop("event_id", "state", "event_year")) == [(1, 1, 6, 9, 7, 9, 7.5, 9, 2, 6)]
+
+
+def test_daily_summaries_worked_out_by_hand(spark):
+    reports = rain(spark, ("A", august(1), 2), ("B", august(1), 4), ("A", august(2), 9), (None, august(3), 1))
+    gauges = river(spark, *(("A", datetime(2021, 8, 2, hour), LEVEL, hour) for hour in (3, 5)))
+    moisture = frame_of(spark, "state string, date date, soil_moisture_0_7cm double", [("Marsh", august(1), 0.3)])
+    days = stage(daily.build_daily_dataset(reports, gauges, calendar(spark, (august(2), august(2))), moisture))
+    assert tuples(days, "day_of_year", "month", "soil_moisture_0_7cm") == [(213, 8, 0.3)] * 2 + [
+        (214, 8, None), (215, 8, None)
+    ]
+    assert tuples(summaries.by_state_year(days)) == [("Marsh", 2021, 4, 1, 2, 4, 9, 4)]
+    assert tuples(summaries.pivot_event_label(days)) == [("Marsh", 7 / 3, 9)]
+    assert [row[2:] for row in tuples(summaries.by_state_day(days))] == [(3, 0), (9, 1), (1, 0)]
+    assert tuples(summaries.class_shares(days, "is_flood_event")) == [(0, 3, 0.75), (1, 1, 0.25)]
+    missing = dict(tuples(summaries.missing_fractions(days)))
+    assert [missing[name] for name in ("date", "district", "river_daily_max")] == [0, 0.25, 0.75]
+    [year] = tuples(readings.hydrology_by_state_year(reports, gauges))
+    assert year[2:] == pytest.approx((4, 9, 1, (38 / 3) ** 0.5, 4, 5, 3, 2**0.5))
+    extent = soil.request_extent(reports, table(spark, "states", STATES))
+    assert tuples(extent) == [("Marsh", 20, 80, "2021-08-01", "2021-08-03")]
+
+
 def test_sequences_are_gap_free_even_for_a_year_without_august_readings(spark):
     reports = rain(spark, ("A", august(31), 4), ("A", date(2020, 1, 5), 9))
     state_days = readings.hydrology_by_state_day(reports, river(spark))
@@ -128,6 +168,11 @@ def test_broken_responses_are_rejected_with_a_reason(spark):
         (sound + " trailing", "not_json"),
         (f"{sound},{sound}", "not_json"),
         (sound.replace('"', "'"), "not_json"),
+        (sound + ',"x":1', "not_json"),
+        (sound + "]", "not_json"),
+        ("", "not_json"),
+        (json.dumps(sound), "no_dates"),
+        ('{"x": 1, "x": 2, "daily": {"y": 1, "y": 2, "time": []}}', None),
         (f"[{sound}]", "no_dates"),
         ({"Time": day}, "no_dates"),
         ({"time": day[0]}, "no_dates"),
