@@ -1,6 +1,7 @@
 """The layers of a patch and the channels of each."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,20 +39,19 @@ _PIXELS_AT_ONCE = 8192
 def map_layers(compute: Callable[..., np.ndarray], layers: Sequence[str], element_type: str = "double") -> Column:
     """An array per patch, from a NumPy function of the layers' ``[patch, channel, pixel]`` tensors.
 
-    A null layer is zeros; the first must be a required one. Patches are passed in runs that fit
-    the processor's cache, which is about twice as fast as whole Arrow batches.
+    A null layer is zeros; the first must be a required one. Patches are passed in runs of one size
+    that fit the processor's cache, which is about twice as fast as whole Arrow batches.
     """
 
     @F.arrow_udf(f"array<{element_type}>")
     def computed(*columns: pa.Array) -> pa.Array:
         channels = [LAYER_CHANNELS[layer] for layer in layers]
-        pixels = len(columns[0][0]) // channels[0]
-        run = max(1, _PIXELS_AT_ONCE // pixels)
-        results = [
-            compute(*(as_tensor(column.slice(start, run), count, pixels) for column, count in zip(columns, channels)))
-            for start in range(0, len(columns[0]), run)
-        ]
-        return as_lists(np.concatenate(results))
+        pixels = columns[0].value_lengths().to_numpy() // channels[0]
+        results = []
+        for start, end in _runs(pixels):
+            tensors = (as_tensor(column[start:end], count, pixels[start]) for column, count in zip(columns, channels))
+            results.append(as_lists(compute(*tensors)))
+        return pa.concat_arrays(results)
 
     return computed(*layers)
 
@@ -62,3 +62,8 @@ def flooded_pixels(mask: Column | str) -> Column:
 
 def flood_fraction(mask: Column | str) -> Column:
     return flooded_pixels(mask) / F.array_size(mask)
+
+
+def _runs(pixels: np.ndarray) -> Iterator[tuple[int, int]]:
+    for first, last in pairwise([*np.flatnonzero(np.diff(pixels, prepend=-1)), len(pixels)]):
+        yield from pairwise([*range(first, last, max(1, _PIXELS_AT_ONCE // pixels[first])), last])

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from overbank.functions.layers import MASK, flood_fraction
+from overbank.functions.layers import LAYER_CHANNELS, MASK, flood_fraction
 from overbank.functions.numeric import threshold_label
 from overbank.functions.patch_statistics import GRAPH_BLOCKS, RADAR_BLOCKS, patch_statistics
 from overbank.operators.events import STATE_YEAR
 from overbank.operators.ordering import number_rows
-from overbank.operators.patch_table import PATCH_IDS, POSITION, attach_hydrology
+from overbank.operators.patch_table import attach_hydrology
 
 # A node counts as flooded from this share of its pixels.
 NODE_FLOOD_FRACTION = 0.01
@@ -18,12 +18,8 @@ NODE_FLOOD_FRACTION = 0.01
 
 def graph_nodes(patches: DataFrame, blocks: Sequence[str] = GRAPH_BLOCKS) -> DataFrame:
     """One node per patch, with ``raw_features`` and the flooded share as a fraction and as a class."""
-    nodes = patches.select(
-        *PATCH_IDS,
-        *POSITION,
-        patch_statistics(blocks).alias("raw_features"),
-        flood_fraction(MASK).alias("target_fraction"),
-    )
+    nodes = patches.withColumns({"raw_features": patch_statistics(blocks), "target_fraction": flood_fraction(MASK)})
+    nodes = nodes.drop(*LAYER_CHANNELS, MASK)
     return nodes.withColumn("target_binary", threshold_label(F.col("target_fraction"), NODE_FLOOD_FRACTION))
 
 

@@ -1,7 +1,8 @@
 """The patch graph's edges.
 
 Patches are placed in grid cells. Neighbours are found by an equi-join on shifted cells, so the
-work follows the number of edges and not the square of a state-year's patches.
+work follows the number of edges and not the square of a state-year's patches. Patches with
+different values of ``raster_id`` are never neighbours; those without one share a raster.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,9 @@ from overbank.operators.ordering import index_block, number_rows
 from overbank.operators.relational import join_hot_keys
 from overbank.sources.workspace import stage
 
-CELL = [*STATE_YEAR, "cell_row", "cell_col"]
+RASTER = [*STATE_YEAR, "raster_id"]
+CELL = [*RASTER, "cell_row", "cell_col"]
+NODES_PER_PART = 256
 _AXES = {"cell_row": "pixel_row", "cell_col": "pixel_col"}
 
 
@@ -30,29 +33,38 @@ def offsets(radius: int) -> list[tuple[int, int]]:
 def with_grid_cells(patches: DataFrame, patch_size: int) -> DataFrame:
     """Cells by pixel position. They are null for a patch that lacks either coordinate."""
     cells = {cell: F.when(_is_placed(), floor_div(F.col(pixel), patch_size)) for cell, pixel in _AXES.items()}
-    return patches.withColumns(cells)
+    return _with_raster(patches).withColumns(cells)
 
 
 def with_ranked_cells(patches: DataFrame) -> DataFrame:
-    """Cells by the rank of the rows and columns that occur in a state-year, whatever their spacing."""
-    lines = patches.where(_is_placed()).unpivot(STATE_YEAR, list(_AXES.values()), "axis", "pixel").distinct()
-    ranks = stage(number_rows(lines, [*STATE_YEAR, "axis"], ["pixel"], "rank", index_block("pixel")))
+    """Cells by the rank of the rows and columns that occur on a raster, whatever their spacing."""
+    patches = _with_raster(patches)
+    placed = patches.where(_is_placed())
+    lines = placed.unpivot(RASTER, list(_AXES.values()), "axis", "pixel").distinct()
+    ranks = stage(number_rows(lines, [*RASTER, "axis"], ["pixel"], "rank", index_block("pixel")))
     for cell, pixel in _AXES.items():
         on_axis = ranks.where(F.col("axis") == pixel).drop("axis").withColumnsRenamed({"pixel": pixel, "rank": cell})
-        patches = patches.join(on_axis, [*STATE_YEAR, pixel], "left")
-    return patches.withColumns({cell: F.when(_is_placed(), F.col(cell)) for cell in _AXES})
+        placed = placed.join(on_axis, [*RASTER, pixel])
+    # Unplaced patches go round the joins, where they would all share one key.
+    return placed.unionByName(patches.where(~_is_placed()), allowMissingColumns=True)
 
 
 def edges_between(nodes: DataFrame, radius: int = 1, carry: Sequence[str] = ("patch_id",)) -> DataFrame:
     """Edges both ways between nodes in neighbouring cells, with ``src_`` and ``dst_`` copies of ``carry``.
 
-    Only half of the steps are joined; each match then yields its reverse as well.
+    Only half of the steps are joined; each match then yields its reverse as well. A crowded cell is
+    cut into parts, so that the many edges between two such cells are made by many tasks.
     """
-    placed = nodes.dropna(subset=list(_AXES))
-    forward = [step for step in offsets(radius) if step > (0, 0)]
-    pairs = _shifted(placed.select(*CELL, F.struct(*carry).alias("a")), forward).join(
-        placed.select(*CELL, F.struct(*carry).alias("b")), CELL
+    placed = nodes.dropna(subset=list(_AXES)).select(*CELL, F.struct(*carry).alias("node"))
+    sizes = placed.groupBy(*CELL).agg(F.ceil(F.count("*") / NODES_PER_PART).alias("parts"))
+    crowded, parts = stage(sizes.where(F.col("parts") > 1)), F.coalesce("parts", F.lit(1))
+    arriving = _shifted(placed, [step for step in offsets(radius) if step > (0, 0)]).join(crowded, CELL, "left")
+    arriving = arriving.select(
+        *CELL, F.col("node").alias("a"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
     )
+    own_part = F.pmod(F.xxhash64("node"), parts).alias("part")
+    resident = placed.join(crowded, CELL, "left").select(*CELL, F.col("node").alias("b"), own_part)
+    pairs = arriving.join(resident, [*CELL, "part"])
     both_ways = pairs.selectExpr(*STATE_YEAR, "inline(array(struct(a AS src, b AS dst), struct(b AS src, a AS dst)))")
     ends = (F.col(f"{end}.{name}").alias(f"{end}_{name}") for name in carry for end in ("src", "dst"))
     return both_ways.select(*ends, *STATE_YEAR)
@@ -70,6 +82,11 @@ def weighted_adjacency(nodes: DataFrame, radius: int = 1) -> DataFrame:
     return edges.union(nodes.selectExpr("patch_id", "patch_id", "1 / degree"))
 
 
+def _with_raster(patches: DataFrame) -> DataFrame:
+    known = [F.col("raster_id")] if "raster_id" in patches.columns else []
+    return patches.withColumn("raster_id", F.coalesce(*known, F.lit(0).cast("long")))
+
+
 def _is_placed() -> Column:
     return F.col("pixel_row").isNotNull() & F.col("pixel_col").isNotNull()
 

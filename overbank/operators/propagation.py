@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from overbank.functions.numeric import floor_div
 from overbank.functions.tensors import as_lists, as_tensor
 from overbank.functions.vectors import elementwise_sum
-from overbank.operators.events import STATE_YEAR
-from overbank.operators.neighbours import CELL, offsets
+from overbank.operators.neighbours import CELL, RASTER, offsets
 from overbank.operators.relational import join_hot_keys
 
 BLOCK_CELLS = 64
@@ -104,4 +103,4 @@ def _apply_by_block(nodes: DataFrame, stencil: Stencil, fields: str, radius: int
         first, last = (floor_div(F.col(f"cell_{axis}") + shift, BLOCK_CELLS) for shift in (-reach, reach))
         cells = cells.withColumn(f"block_{axis}", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)))
     schema = f"{nodes.select(*CELL).schema.toNullable().toDDL()}, {fields}"
-    return cells.groupBy(*STATE_YEAR, "block_row", "block_col").applyInArrow(compute, schema)
+    return cells.groupBy(*RASTER, "block_row", "block_col").applyInArrow(compute, schema)

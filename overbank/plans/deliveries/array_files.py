@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.layers import LAYER_CHANNELS, MASK, flood_fraction
+from overbank.operators.events import STATE_YEAR
+from overbank.operators.ordering import number_rows, running_totals
+from overbank.operators.relational import without_problems
 from overbank.sources import arrays, chunks, rasters
+from overbank.sources.chunk_patches import ChunkFiles, ignored_layers, skipped_chunks
 from overbank.sources.files import locate_files, problem_files, read_folder
 from overbank.sources.raster_formats import NPY, RasterFormat
 from overbank.sources.store import Outputs
@@ -50,18 +54,33 @@ def chunk_manifest(
     return manifest
 
 
-def complete_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_chunks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The chunks, under current or earlier names, that have enough layers to become graph nodes."""
-    layer_files = chunks.usable_layer_files(load(spark, data_dir, "drive_files"))
-    layers = F.array_join(F.sort_array(F.collect_list("layer")), ",")
-    return layer_files.groupBy(*chunks.CHUNK, "patch_count").agg(layers.alias("layers"))
+    layers = F.array_join(F.sort_array(F.map_keys("files")), ",").alias("layers")
+    inspected = ChunkFiles.of(spark, data_dir, folder).inspect()
+    return without_problems(inspected).select(*chunks.CHUNK, "patch_count", layers)
 
 
-def patch_chunk_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn chunk files into a stored ``patches`` table, and list its patches with their flooded share."""
-    files = load(spark, data_dir, "drive_files")
-    decoded = chunks.read_patch_chunks(files, stage(chunks.usable_layer_files(files)))
-    stored = Outputs.of(spark, output_dir, "patch_chunk_ingest").write("patches", decoded)
+def patch_chunk_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Turn chunk files into a stored ``patches`` table, and list its patches with their flooded share.
+
+    Chunks are numbered anew within each state and year, and keep their file's number as
+    ``source_chunk``. Also stores ``skipped_chunks`` and the ``ignored_layers`` of the others.
+    """
+    files = ChunkFiles.of(spark, data_dir, folder)
+    inspected = stage(files.inspect())
+    sizes = without_problems(inspected).select(*chunks.CHUNK, *STATE_YEAR, "patch_count")
+    numbered = running_totals(number_rows(sizes, STATE_YEAR, chunks.CHUNK, "number"), [], chunks.CHUNK, ["patch_count"])
+    first_id = (F.col("patch_count_running") - F.col("patch_count")).alias("first_id")
+    patches = files.read(inspected).join(stage(numbered.select(*chunks.CHUNK, "number", first_id)), chunks.CHUNK)
+    patches = patches.withColumn("patch_id", F.col("first_id") + F.col("local_patch")).drop("first_id", "drive")
+    stored, *_ = Outputs.of(spark, output_dir, "patch_chunk_ingest").write_all(
+        patches=patches.withColumnRenamed("chunk_id", "source_chunk").withColumnRenamed("number", "chunk_id"),
+        skipped_chunks=skipped_chunks(inspected),
+        ignored_layers=ignored_layers(inspected),
+    )
     return stored.withColumn("flood_fraction", flood_fraction(MASK)).drop(*LAYER_CHANNELS, MASK)
 
 

@@ -10,8 +10,10 @@ from overbank.operators.patch_table import PATCH_IDS, POSITION
 from overbank.plans.graph.node_features import scaled_nodes
 from overbank.plans.graph.structure import store_structure
 from overbank.plans.hydrology.series import monsoon_sequences
+from overbank.sources.signatures import signature_of
 from overbank.sources.store import Outputs
-from overbank.sources.tables import load
+from overbank.sources.tables import as_folders, load
+from overbank.sources.workspace import stage
 
 
 def graph_dataset(
@@ -26,28 +28,43 @@ def graph_dataset(
 
     Stores ``nodes``, ``edges``, ``sequences``, ``feature_scaler``, ``state_ranges``,
     ``chunk_summary`` and a ``validation`` of what was stored. The ``manifest`` comes last; a rerun
-    that finds one with the same settings stops there, unless it is told to ``rebuild``.
+    that finds one with the same patches, sequences and settings stops there, unless told to ``rebuild``.
     """
-    outputs = Outputs.of(spark, output_dir, "graph")
-    settings = {
-        "node_feature_dim": len(statistic_names(GRAPH_BLOCKS)),
-        "flood_threshold": graph.NODE_FLOOD_FRACTION,
-        "sequence_length": sequence_length,
-        "neighbor_radius": radius,
-    }
+    outputs, settings = Outputs.of(spark, output_dir, "graph"), graph_settings(radius, sequence_length)
+    patches, steps = load(spark, data_dir, "patches"), stage(monsoon_sequences(spark, data_dir, sequence_length))
+    signature = signature_of([patches, sequences.comparable(steps)], settings)
     manifest = outputs.table("manifest")
-    if not rebuild and manifest.exists() and manifest.read().select(*settings).first() == tuple(settings.values()):
-        return manifest.read()
+    if manifest.exists():
+        stored = manifest.read()
+        if not rebuild and "signature" in stored.columns and stored.select("signature").first() == (signature,):
+            return stored.drop("signature")
+        # A crash from here on must not leave new tables under the old manifest.
+        manifest.write(stored.limit(0))
 
-    patches = load(spark, data_dir, "patches")
-    steps = outputs.write("sequences", monsoon_sequences(spark, data_dir, sequence_length))
+    outputs.write("sequences", steps)
     years = steps.select("state", "year").distinct()
-    numbered, edges = store_structure(patches.select(*PATCH_IDS, *POSITION), outputs, radius)
+    numbered, edges = store_structure(patches.select(*PATCH_IDS, *POSITION, "raster_id"), outputs, radius)
     content = scaled_nodes(patches, outputs).select("patch_id", "features", "target_fraction", "target_binary")
     nodes = outputs.write("nodes", sequences.attach_sequence_index(numbered, years).join(content, "patch_id"))
 
     outputs.write("chunk_summary", nodes.groupBy(*STATE_YEAR, "chunk_id").agg(F.count("*").alias("nodes")))
+    outputs.write("validation", graph_validation(spark, outputs.folder))
+    constants = {name: F.lit(value) for name, value in (settings | {"signature": signature}).items()}
+    return manifest.write(outputs.read("state_ranges").withColumns(constants)).drop("signature")
+
+
+def graph_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would break training on the graph that ``graph_dataset`` stored in ``data_dir``, per state and year."""
+    nodes, edges, steps = map(Outputs(spark, as_folders(data_dir)[0]).read, ("nodes", "edges", "sequences"))
     widths = nodes.withColumn("feature_count", F.array_size("features"))
-    outputs.write("validation", graph.validate_graph(widths, edges, steps, "global_node_id"))
-    constants = {name: F.lit(value) for name, value in settings.items()}
-    return manifest.write(outputs.read("state_ranges").withColumns(constants))
+    return graph.validate_graph(widths, edges, steps, "global_node_id")
+
+
+def graph_settings(radius: int, sequence_length: int) -> dict[str, int | float]:
+    """What a trainer must know about how a graph was built."""
+    return {
+        "node_feature_dim": len(statistic_names(GRAPH_BLOCKS)),
+        "flood_threshold": graph.NODE_FLOOD_FRACTION,
+        "sequence_length": sequence_length,
+        "neighbor_radius": radius,
+    }

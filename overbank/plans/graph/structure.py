@@ -54,4 +54,4 @@ def store_structure(places: DataFrame, outputs: Outputs, radius: int) -> tuple[D
 
 
 def _places(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "patches").select(*PATCH_IDS, *POSITION)
+    return load(spark, data_dir, "patches").select(*PATCH_IDS, *POSITION, "raster_id")

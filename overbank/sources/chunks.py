@@ -1,25 +1,15 @@
 """Patch chunks on disk: one ``<layer>_<chunk>.npy`` per layer, lined up by position."""
 
-import io
-from collections.abc import Iterator
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from overbank.functions.csv_fields import field_at, position_named
-from overbank.functions.layers import LAYER_CHANNELS, MASK, REQUIRED_LAYERS
+from overbank.functions.layers import MASK
 from overbank.functions.paths import folder_of, name_of
-from overbank.functions.tensors import expand_rows
-from overbank.operators.ordering import running_totals
-from overbank.operators.relational import first_per_key, with_required
-from overbank.sources.arrays import has_values, probe_arrays
-from overbank.sources.csv_files import CsvFiles
-from overbank.sources.workspace import stage
+from overbank.sources.arrays import probe_arrays
 
 CHUNK = ["folder", "chunk_id"]
 
-# The file prefix of each layer, and the prefixes that earlier deliveries used.
+# The file prefix of each layer.
 PREFIXES = {
     "X_s1_pre": "s1_pre",
     "X_s1_flood": "s1_flood",
@@ -30,7 +20,6 @@ PREFIXES = {
     "X_dem": "dem",
     "y_mask": MASK,
 }
-EARLIER_PREFIXES = {"X_pre": "s1_pre", "X_flood": "s1_flood", "Y_mask": MASK}
 
 
 def validate_chunks(files: DataFrame) -> DataFrame:
@@ -73,97 +62,6 @@ def validate_chunks(files: DataFrame) -> DataFrame:
     return checked.unionByName(without_masks.withColumn("status", F.lit("no_chunks")), allowMissingColumns=True)
 
 
-def usable_layer_files(files: DataFrame) -> DataFrame:
-    """The layer files of every chunk that has sound radar, elevation and mask layers.
-
-    Earlier names are accepted, after current ones, and a one-channel layer may lack its channel
-    axis. An optional layer whose size does not fit the mask is left out. The chunk number is the
-    last number in the name.
-    """
-    layers = PREFIXES | EARLIER_PREFIXES
-    file_name = rf"(?s)^({'|'.join(layers)})_(?:.*[^0-9])?([0-9]{{1,18}})[^0-9]*\.npy\z"
-    prefix, number = (F.regexp_extract(name_of("file_path"), file_name, group) for group in (1, 2))
-    values = F.aggregate("dims", F.lit(1.0), lambda size, dim: size * dim)
-    channels = _lookup(LAYER_CHANNELS | {MASK: 1})[F.col("layer")]
-    size = F.struct(F.get("dims", 0).alias("patch_count"), (values / channels).alias("pixels"))
-    described = (
-        probe_arrays(_in_patches_folder(files, file_name))
-        .withColumns({"folder": folder_of("file_path"), "chunk_id": number.cast("long")})
-        .withColumn("layer", _lookup(layers)[prefix])
-        .select(*CHUNK, "layer", "file_path", F.when(has_values() & (F.array_size("dims") >= 3), size).alias("size"))
-    )
-    order = [F.col("size").isNull(), prefix.isin(list(EARLIER_PREFIXES)), "file_path"]
-    chunk = Window.partitionBy(*CHUNK)
-    mask_size = F.max(F.when(F.col("layer") == MASK, F.col("size"))).over(chunk)
-    required_layers = F.count_if(F.col("fits") & F.col("layer").isin(*REQUIRED_LAYERS)).over(chunk)
-    return (
-        first_per_key(described, [*CHUNK, "layer"], order)
-        .withColumn("fits", F.col("size") == mask_size)
-        .withColumn("is_complete", required_layers == len(REQUIRED_LAYERS))
-        .where("fits AND is_complete")
-        .select(*CHUNK, "layer", "file_path", "size.patch_count")
-    )
-
-
-def read_patch_chunks(files: DataFrame, layer_files: DataFrame) -> DataFrame:
-    """One row per patch with an array per layer; state and year come from the folder's path.
-
-    Positions come from the chunk's metadata file. Without it, patches are placed one below the
-    other and ``has_position`` is false.
-    """
-
-    def patches_of(file: dict) -> Iterator[dict]:
-        for index, patch in enumerate(np.load(io.BytesIO(file.pop("file_bytes")))):
-            yield {**file, "local_patch": index, "pixels": patch.astype(np.float32).ravel()}
-
-    contents = files.join(layer_files, "file_path").select(*CHUNK, "layer", "file_bytes")
-    schema = "folder string, chunk_id bigint, layer string, local_patch int, pixels array<float>"
-    layers = [
-        F.any_value(F.when(F.col("layer") == name, F.col("pixels")), ignoreNulls=True).alias(name)
-        for name in PREFIXES.values()
-    ]
-    patches = expand_rows(contents, patches_of, schema).groupBy(*CHUNK, "local_patch").agg(*layers)
-    places = _patch_ids(layer_files).join(_positions(files), [*CHUNK, "local_patch"], "left")
-    return patches.join(stage(places), [*CHUNK, "local_patch"]).select(
-        "patch_id",
-        "folder",
-        F.split_part("folder", F.lit("/"), F.lit(-3)).alias("state"),
-        F.split_part("folder", F.lit("/"), F.lit(-2)).try_cast("int").alias("event_year"),
-        "chunk_id",
-        "local_patch",
-        F.coalesce("pixel_row", "local_patch").alias("pixel_row"),
-        F.coalesce("pixel_col", F.lit(0)).alias("pixel_col"),
-        F.col("pixel_row").isNotNull().alias("has_position"),
-        *LAYER_CHANNELS,
-        F.col(MASK).try_cast("array<tinyint>").alias(MASK),
-    )
-
-
-def _patch_ids(layer_files: DataFrame) -> DataFrame:
-    """Number all patches from 0 by folder, chunk and place, from the chunks' sizes alone."""
-    sizes = layer_files.where(F.col("layer") == MASK).select(*CHUNK, "patch_count")
-    ids = F.sequence(F.col("patch_count_running") - F.col("patch_count"), F.col("patch_count_running") - 1)
-    totals = running_totals(sizes, [], CHUNK, ["patch_count"])
-    return totals.select(*CHUNK, F.posexplode(ids).alias("local_patch", "patch_id"))
-
-
-def _positions(files: DataFrame) -> DataFrame:
-    file_name = r"^patch_metadata_(0|[1-9][0-9]{0,17})\.csv\z"
-    metadata = CsvFiles.from_table(_in_patches_folder(files, file_name))
-    layouts = metadata.headers.select(
-        "file_path",
-        position_named(F.col("header"), ["row", "grid_row"]).alias("row_at"),
-        position_named(F.col("header"), ["col", "grid_col"]).alias("col_at"),
-    )
-    origin = {"pixel_row": field_at("row_at").try_cast("int"), "pixel_col": field_at("col_at").try_cast("int")}
-    return with_required(metadata.fields(layouts), origin).select(
-        folder_of("file_path").alias("folder"),
-        F.regexp_extract(name_of("file_path"), file_name, 1).try_cast("long").alias("chunk_id"),
-        F.col("line_no").alias("local_patch"),
-        *origin,
-    )
-
-
 def _in_patches_folder(files: DataFrame, file_name: str) -> DataFrame:
     return files.where((name_of(folder_of("file_path")) == "patches") & name_of("file_path").rlike(file_name))
 
@@ -173,7 +71,3 @@ def _patches_folders(files: DataFrame) -> DataFrame:
     parts = files.select(F.split(folder_of("file_path"), "/").alias("parts"))
     named = parts.select("parts", F.posexplode("parts").alias("depth", "name")).where(F.col("name") == "patches")
     return named.select(F.array_join(F.slice("parts", 1, F.col("depth") + 1), "/").alias("folder")).distinct()
-
-
-def _lookup(values: dict) -> Column:
-    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))

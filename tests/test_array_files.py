@@ -1,11 +1,9 @@
 """Readers of delivered arrays. Hand-written files, sound or corrupted, are made up for the tests."""
 
-import csv
 import io
 import json
 import re
 import zlib
-from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -14,19 +12,12 @@ from overbank.plans.deliveries import array_files
 from overbank.sources import arrays, chunks, rasters
 from overbank.sources.raster_formats import NPY, DecodedRaster, RasterFormat
 from overbank.sources.store import Outputs
-from tests.support import data_folder, delivered, input_rows, npy, tuples, write_tree
+from tests.support import data_folder, delivered, input_rows, loaded, npy, tuples, write_tree
 
 LAYER = npy(np.ones((2, 3, 4), np.float32))
 GRID = {"sensor": "s1", "crs": "EPSG:32742", "origin_x": 100.0, "origin_y": 900.0, "pixel_size": 10.0, "nodata": -9999}
 
 
-def loaded(content: bytes) -> np.ndarray | None:
-    try:
-        return np.load(io.BytesIO(content))
-    except Exception:
-        return None
-
-
 def test_the_probe_reads_exactly_what_numpy_can(spark):
     later_version = io.BytesIO()
     np.lib.format.write_array(later_version, np.ones((2, 2), np.float32), version=(2, 0))
@@ -116,37 +107,6 @@ def test_the_manifest_fails_without_a_valid_chunk_but_reports_first(spark, tmp_p
     assert tuples(outputs.read("skipped_chunks"), "status") == [("missing_layer",)]
 
 
-def test_chunk_ingest_agrees_with_loading_every_file(spark, any_data_dir, tmp_path):
-    files = {row["file_path"]: row["file_bytes"] for row in input_rows(any_data_dir, "drive_files")}
-    found = defaultdict(dict)
-    for path, content in sorted(files.items()):
-        if match := re.fullmatch(r"(.*/patches)/(\w+)_(\d+)\.npy", path):
-            layer, array = (chunks.PREFIXES | chunks.EARLIER_PREFIXES)[match[2]], loaded(content)
-            if np.ndim(array) == 4 or (np.ndim(array) == 3 and layer in ("dem", "flood_mask")):
-                found[match[1], int(match[3])][layer] = array
-    complete = {}
-    for key, layers in found.items():
-        fitting = {name: array for name, array in layers.items() if 0 < len(array) == len(layers.get("flood_mask", []))}
-        if {"s1_pre", "s1_flood", "dem"} <= fitting.keys():
-            complete[key] = fitting
-
-    listed = tuples(array_files.complete_chunks(spark, any_data_dir))
-    assert listed == [(*key, len(layers["dem"]), ",".join(sorted(layers))) for key, layers in sorted(complete.items())]
-
-    result = array_files.patch_chunk_ingest(spark, any_data_dir, str(tmp_path))
-    total = sum(len(layers["dem"]) for layers in complete.values())
-    assert total > 0
-    assert tuples(result, "patch_id") == [(number,) for number in range(total)]
-    for patch in Outputs(spark, str(tmp_path)).read("patches").collect():
-        layers = complete[patch.folder, patch.chunk_id]
-        for name in chunks.PREFIXES.values():
-            assert patch[name] == (layers[name][patch.local_patch].ravel().tolist() if name in layers else None)
-        metadata = files.get(f"{patch.folder}/patch_metadata_{patch.chunk_id}.csv", b"").decode("utf-8-sig")
-        places = [(int(line["row"]), int(line["col"])) for line in csv.DictReader(metadata.splitlines())]
-        assert (patch.pixel_row, patch.pixel_col) == (places[patch.local_patch] if places else (patch.local_patch, 0))
-        assert patch.folder.endswith(f"/{patch.state}/{patch.event_year}/patches")
-
-
 def test_raster_ingest_agrees_with_loading_every_file(spark, any_data_dir):
     files = {row["file_path"]: row["file_bytes"] for row in input_rows(any_data_dir, "drive_files")}
     expected = []

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from overbank.operators import features, graph, neighbours, propagation
 from overbank.plans.graph import node_features, stored_graph, structure
 from overbank.sources.store import Outputs
-from tests.support import frame_of, tuples
+from overbank.sources.tables import load
+from tests.support import data_folder, frame_of, table, tuples
 
 NODE_FIELDS = "patch_id bigint, state string, event_year int, pixel_row int, pixel_col int, features array<double>"
 
@@ -64,7 +65,8 @@ def test_a_full_three_by_three_grid_has_forty_edges(spark):
 
 
 @pytest.mark.parametrize("radius", [1, 2])
-def test_weighted_adjacency(spark, many_partitions, patches, radius):
+def test_weighted_adjacency(spark, many_partitions, monkeypatch, patches, radius):
+    monkeypatch.setattr(neighbours, "NODES_PER_PART", 2)
     nodes = neighbours.with_grid_cells(frame_of(spark, NODE_FIELDS, patches), 8)
     expected = normalised(grid_links(patches, radius))
     entries = np.column_stack([*expected.nonzero(), expected[expected > 0]])
@@ -132,10 +134,35 @@ def test_stored_edges_are_the_ranked_edges_under_global_ids(spark, data_dir, tmp
     assert sorted((patch_of[src], patch_of[dst]) for src, dst in stored) == expected
 
 
-def test_the_graph_dataset_is_consistent_and_not_built_twice(spark, data_dir, tmp_path):
+def test_the_graph_dataset_is_consistent_and_rebuilt_only_for_other_patches(spark, data_dir, tmp_path):
     manifest = tuples(stored_graph.graph_dataset(spark, data_dir, str(tmp_path)))
     faults = Outputs(spark, str(tmp_path)).read("validation").agg(F.sum("dangling_edges"), F.sum("narrow_nodes"))
     assert faults.first() == (0, 0)
     files = set(tmp_path.rglob("*"))
     assert tuples(stored_graph.graph_dataset(spark, data_dir, str(tmp_path))) == manifest
     assert set(tmp_path.rglob("*")) == files
+
+    fewer = data_folder(
+        spark, tmp_path / "fewer", patches=load(spark, data_dir, "patches").orderBy("patch_id").limit(5)
+    )
+    assert stored_graph.graph_dataset(spark, [fewer, data_dir], str(tmp_path)).agg(F.sum("nodes")).first() == (5,)
+
+
+def test_edges_between_crowded_cells_are_made_by_many_tasks(spark, many_partitions):
+    nodes = frame_of(spark, NODE_FIELDS, [(number, "A", 2020, 0, 8 * (number % 2)) for number in range(4000)])
+    edges = neighbours.edges_between(neighbours.with_grid_cells(nodes, 8))
+    per_task = [count for _, count in edges.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2 * 2000**2 and max(per_task) < sum(per_task) / 2
+
+
+def test_node_features_worked_out_by_hand(spark):
+    before = [0, 0, 1, 1, *[0.5] * 12]
+    patch = {
+        "s1_pre": before, "s1_flood": [1, 0, 0, 1, *[0.25] * 12], "dem": [0, 0, 0, 0.5], "flood_mask": [1, 0, 0, 0]
+    }
+    node = graph.graph_nodes(table(spark, "patches", [patch])).first()
+    assert (len(node.raw_features), node.target_fraction, node.target_binary) == (172, 0.25, 1)
+    assert node.raw_features[0:16:4] == [0.5, 0.5, 0, 1]
+    assert node.raw_features[32:48:4] == pytest.approx([0, 0.5**0.5, -1, 1])
+    assert node.raw_features[33:48:4] == [-0.25, 0, -0.25, -0.25]
+    assert node.raw_features[48:] == pytest.approx([0.125, 3**0.5 / 8, 0, 0.5, *[0] * 120])

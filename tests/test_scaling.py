@@ -10,12 +10,15 @@ from pyspark import cloudpickle
 
 from overbank.functions.channels import scaled_backscatter
 from overbank.functions.tiles import cut_tiles
-from overbank.operators import coverage, layers, neighbours, propagation
+from overbank.operators import coverage, events, layers, neighbours, propagation
 from overbank.plans.graph.structure import grid_edges
-from overbank.plans.hydrology.series import daily_river
+from overbank.plans.hydrology.series import daily_river, event_hydrology
 from overbank.plans.patches.inference import segmentation_metrics
-from overbank.sources import hydro_csv
+from overbank.sources import hydro_csv, rasters
+from overbank.sources.chunk_patches import ChunkFiles
 from overbank.sources.csv_files import CsvFiles
+from overbank.sources.tables import load
+from overbank.sources.workspace import stage
 from tests.support import delivered, frame_of, table
 
 
@@ -61,7 +64,7 @@ def test_a_crowded_cell_is_split_when_its_result_is_joined_back(spark, tiny_skew
     ("job", "columns"),
     [
         (daily_river, {"state_name", "district", "acquisition_time", "measure_name", "measure_value", "state"}),
-        (grid_edges, {"patch_id", "state", "event_year", "pixel_row", "pixel_col"}),
+        (grid_edges, {"patch_id", "state", "event_year", "pixel_row", "pixel_col", "raster_id"}),
         (segmentation_metrics, {"patch_id", "state", "event_year", "s1_pre", "s1_flood", "flood_mask"}),
     ],
 )
@@ -74,6 +77,22 @@ def test_each_field_is_parsed_once(spark, data_dir, executed_plan):
     assert executed_plan(daily_river(spark, data_dir)).count("regexp_replace(acquisition_time") == 1
 
 
+def test_event_features_scan_each_table_of_readings_once(spark, data_dir, executed_plan, monkeypatch):
+    plans = []
+    monkeypatch.setattr(events, "stage", lambda frame: plans.append(executed_plan(frame)) or stage(frame))
+    plans.append(executed_plan(event_hydrology(spark, data_dir)))
+    assert len(re.findall(r"FileScan parquet \[state_name", "".join(plans))) == 2
+
+
+def test_delivered_files_are_decoded_before_any_shuffle(spark, data_dir, many_partitions, executed_plan):
+    files = load(spark, data_dir, "drive_files")
+    chunks, raw = ChunkFiles.from_table(files), files.where("file_path LIKE '%/raw/%.npy'")
+    catalog = stage(rasters.raster_catalog(rasters.inspect_rasters(raw, files.where("file_path LIKE '%.json'"))))
+    for decoded in (chunks.read(stage(chunks.inspect())), rasters.tile_rasters(raw, catalog)):
+        up_to_the_scan = re.search(r"(?s)MapInArrow.*?FileScan[^\n]*", executed_plan(decoded))[0]
+        assert "file_bytes" in up_to_the_scan.splitlines()[-1] and "Exchange" not in up_to_the_scan
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     program = "import pickle, sys, numpy; print(pickle.load(sys.stdin.buffer)(numpy.zeros((2, 1))).max())"
     run = subprocess.run(
