@@ -1,4 +1,4 @@
--- The trimmed lines of all exports whose recognised date column holds a valid date.
+-- The trimmed lines of all exports whose recognised date column holds a valid date, or that have none.
 WITH trimmed AS (
     SELECT file_path, if(contains(file_name, 'Riverlevel'), 'river', 'rain') AS kind,
            [regexp_replace(name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') FOR name IN header] AS names,
@@ -19,4 +19,4 @@ SELECT file_path, kind, names, date_column,
             WHEN kind = 'river' AND regexp_full_match(moment, '\d\d?-\d\d?-\d{4} ([01]?\d|2[0-3]):[0-5]?\d')
             THEN try_strptime(moment, '%d-%m-%Y %H:%M')::DATE END AS date
 FROM (SELECT *, texts[list_position(names, date_column)] AS moment FROM recognised)
-WHERE date IS NOT NULL
+WHERE date IS NOT NULL OR date_column IS NULL

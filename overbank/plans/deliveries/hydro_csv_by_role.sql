@@ -10,5 +10,5 @@ WITH recognised AS (
 SELECT file_path, date, kind, date_column, value_column,
        count(*) AS reading_count, avg(value) AS value_mean, sum(value) AS value_sum, max(value) AS value_max
 FROM (SELECT *, numbers[list_position(names, value_column)] AS value FROM recognised WHERE value_column IS NOT NULL)
-WHERE isfinite(value)
+WHERE isfinite(value) AND date IS NOT NULL
 GROUP BY ALL

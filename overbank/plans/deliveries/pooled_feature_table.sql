@@ -5,17 +5,18 @@ WITH headers AS (
 ), usable AS (
     SELECT * FROM headers WHERE list_has_all(names, ['year', 'is_flood'])
 ), cells AS (
-    SELECT drive, state, state_id, line_no,
-           TRY_CAST(fields[list_position(header, 'year')] AS INT) AS year,
-           TRY_CAST(fields[list_position(header, 'is_flood')] AS INT) AS is_flood,
+    SELECT drive, state, state_id, editor_line_no AS line_no,
+           TRY_CAST(fields[list_position(header, 'year')] AS DOUBLE) AS year,
+           TRY_CAST(replace(replace(lower(fields[list_position(header, 'is_flood')]), 'true', '1'), 'false', '0')
+                    AS DOUBLE) AS is_flood,
            unnest(header) AS feature, lower(trim(unnest(fields[:len(header)]))) AS text
     FROM usable JOIN csv_records USING (file_path)
 ), numbers AS (
-    SELECT * EXCLUDE text,
+    SELECT * EXCLUDE text REPLACE (year::INT AS year, is_flood::INT AS is_flood),
            CASE WHEN text IS NULL OR text IN ('', 'na', 'n/a', 'nan', 'null', 'inf', '-inf', '+inf', 'false') THEN 0
                 WHEN text = 'true' THEN 1 ELSE TRY_CAST(text AS DOUBLE) END AS value
     FROM cells c
-    WHERE year IS NOT NULL AND is_flood IN (0, 1)
+    WHERE c.year % 1 = 0 AND c.is_flood IN (0, 1)
       AND feature NOT IN ('state', 'year', 'chunk_id', 'local_patch', 'is_flood',
                           'label_flood_fraction', 'flood_fraction', 'is_empty_kept')
       AND NOT EXISTS (SELECT 1 FROM usable u WHERE u.drive = c.drive AND NOT list_contains(u.names, c.feature))

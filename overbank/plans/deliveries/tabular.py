@@ -1,14 +1,15 @@
 """Delivered CSV files. Jobs that take a ``folder`` read that tree instead of ``drive_files``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.operators.relational import without_problems
 from overbank.sources import feature_tables, hydro_csv
 from overbank.sources.csv_files import CsvFiles
-from overbank.sources.files import listing, listing_changes, problem_files
+from overbank.sources.files import problem_files
+from overbank.sources.signatures import signature_of
 from overbank.sources.store import Outputs
 from overbank.sources.tables import load
 from overbank.sources.workspace import stage
@@ -59,10 +60,17 @@ def hydro_csv_by_role(
     return hydro_csv.summarise_days(exports, layouts)
 
 
-def hydro_csv_yearly_stats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Yearly statistics of every numeric column in every dated export, as candidate model context."""
+def hydro_csv_yearly_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Yearly statistics of every numeric column in every export, as candidate model context.
+
+    Stores the files with neither a date nor a year column as ``undated_files``.
+    """
     exports = _exports(spark, data_dir, folder)
-    return hydro_csv.summarise_years(exports, stage(hydro_csv.role_layouts(exports)))
+    layouts = stage(hydro_csv.year_layouts(exports))
+    Outputs.of(spark, output_dir, "exports").write("undated_files", problem_files(layouts))
+    return hydro_csv.summarise_years(exports, layouts)
 
 
 def newest_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,21 +81,43 @@ def newest_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each delivery's state tables pooled over their shared numeric features, a row per line and feature.
 
-    Stores ``pooled_features``, ``skipped_tables`` and, last, ``pooled_sources``. A later run with
-    the same ``output_dir`` returns the stored pool while those sources are unchanged.
+    Gaps and infinities are 0. See ``stored_pool`` for what is stored and reused.
     """
     outputs = Outputs.of(spark, output_dir, "pooled_feature_table")
-    tables = stage(newest_feature_tables(spark, data_dir))
-    files = load(spark, data_dir, "drive_files").join(tables, "file_path", "left_semi")
+    return stored_pool(outputs, data_dir, F.col("drive"), feature_tables.pool_by_drive)
+
+
+def stored_pool(
+    outputs: Outputs, data_dir: str, pool: Column, stack: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``stack`` makes of the current tables' checked lines, and of the columns checked per ``pool``.
+
+    Stores it as ``pooled_features``, with all that was left out in ``skipped_tables``,
+    ``rejected_lines`` and ``dropped_columns``, and last the ``pooled_sources``. A later run returns
+    the stored pool while those sources are unchanged.
+    """
+    spark = outputs.spark
+    files = load(spark, data_dir, "drive_files").where(F.col("file_path").endswith(feature_tables.FILE_SUFFIX))
+    described = files.select("file_path", F.length("file_bytes").alias("size_bytes"), F.md5("file_bytes").alias("md5"))
+    tables = stage(newest_feature_tables(spark, data_dir).join(described, "file_path"))
     sources = outputs.table("pooled_sources")
-    if sources.exists() and listing_changes(listing(files), sources.read()).isEmpty():
-        return outputs.read("pooled_features")
+    if sources.exists():
+        if signature_of([sources.read()]) == signature_of([tables]):
+            return outputs.read("pooled_features")
+        # A crash from here on must not leave the new pool under the old sources.
+        sources.write(tables.select("file_path").limit(0))
 
-    contents = CsvFiles.from_table(files)
+    contents = CsvFiles.from_table(files, count_blank=True)
     layouts = stage(feature_tables.table_layouts(contents, tables))
-    outputs.write("skipped_tables", problem_files(layouts))
-    pooled = outputs.write("pooled_features", feature_tables.pool_tables(contents, layouts))
-    sources.write(listing(files))
+    lines = stage(feature_tables.checked_lines(contents, layouts))
+    columns = stage(feature_tables.checked_columns(lines, layouts, pool))
+    pooled, *_ = outputs.write_all(
+        pooled_features=stack(lines, columns),
+        skipped_tables=problem_files(layouts),
+        rejected_lines=feature_tables.rejected_lines(lines),
+        dropped_columns=columns.where(F.col("problem").isNotNull()),
+    )
+    sources.write(tables)
     return pooled
 
 

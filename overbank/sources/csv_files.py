@@ -15,7 +15,10 @@ from overbank.sources.workspace import matching_paths
 
 _NON_BLANK_LINE = r"[ \t]*[^ \t\r\n][^\r\n]*"
 _LINES_PER_SLAB = 4096
-_SLAB = rf"(?:(?:[ \t]*+[\r\n])*+[^\r\n]++){{1,{_LINES_PER_SLAB}}}+"
+_BLANK_LINES = r"(?:[ \t]*+[\r\n])*+"
+_LINE_END = r"\r\n?|\n"
+_SLAB = rf"(?:{_BLANK_LINES}[^\r\n]++){{1,{_LINES_PER_SLAB}}}+"
+_SLAB_WITH_BLANKS = rf"(?:[^\r\n]*+(?:{_LINE_END}|\z)){{1,{_LINES_PER_SLAB}}}+"
 
 
 @dataclass(frozen=True)
@@ -26,19 +29,28 @@ class CsvFiles:
     lines: DataFrame
 
     @classmethod
-    def from_table(cls, files: DataFrame) -> "CsvFiles":
-        """From whole files in a table. Lines also get a ``line_no``, from 0 after the header."""
+    def from_table(cls, files: DataFrame, count_blank: bool = False) -> "CsvFiles":
+        """From whole files in a table. Lines also get a ``line_no``, from 0 after the header.
+
+        With ``count_blank`` it is instead the line's number in an editor, where the header is 1.
+        """
         text = _decoded(F.col("file_bytes"))
         headers = files.select("file_path", _header(F.regexp_extract(text, _NON_BLANK_LINE, 0)))
+        if count_blank:
+            slabs = _all_matches(F.regexp_replace(text, rf"\A{_BLANK_LINES}", ""), _SLAB_WITH_BLANKS)
+            in_slab, header_no = F.split("slab", _LINE_END), 1
+        else:
+            slabs = _all_matches(text, _SLAB)
+            in_slab, header_no = _all_matches(F.col("slab"), _NON_BLANK_LINE), -1
+        line_no = F.col("slab_no") * _LINES_PER_SLAB + F.col("position") + header_no
         # Files are dealt out in slabs of lines, so that a large one is not parsed by a single task.
-        slabs = files.select("file_path", F.posexplode(_all_matches(text, _SLAB)).alias("slab_no", "slab"))
-        line_no = F.col("slab_no") * _LINES_PER_SLAB + F.col("position") - 1
         lines = (
-            slabs.repartition("file_path", "slab_no")
-            .select("*", F.posexplode(_all_matches(F.col("slab"), _NON_BLANK_LINE)).alias("position", "line"))
+            files.select("file_path", F.posexplode(slabs).alias("slab_no", "slab"))
+            .repartition("file_path", "slab_no")
+            .select("*", F.posexplode(in_slab).alias("position", "line"))
             .select("file_path", line_no.alias("line_no"), "line")
         )
-        return cls(headers, lines.where("line_no >= 0"))
+        return cls(headers, lines.where((F.col("line_no") > header_no) & F.col("line").rlike(r"[^ \t]")))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "CsvFiles":

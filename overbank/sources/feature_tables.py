@@ -1,17 +1,21 @@
 """The per-state feature tables that senders include in a delivery, whose columns differ."""
 
-from pyspark.sql import DataFrame, Window
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from overbank.functions.csv_fields import field_at, position_named
-from overbank.functions.parsing import parse_number
+from overbank.functions.numeric import finite_or_null, whole_or_null
+from overbank.functions.parsing import parse_decimal
 from overbank.functions.paths import drive_of, name_of
 from overbank.functions.text import trimmed
-from overbank.operators.relational import last_per_key, with_required, without_problems
+from overbank.operators.relational import first_per_key, join_hot_keys, without_problems
 from overbank.sources.csv_files import CsvFiles
-from overbank.sources.workspace import stage
 
 FILE_SUFFIX = "_aligned_tabular_dataset.csv"
+LINE_COLUMNS = ["state", "state_id", "line_no", "year", "is_flood"]
 
 # Identifiers and label-derived columns, which must not reach a model.
 NON_FEATURES = (
@@ -25,16 +29,17 @@ NON_FEATURES = (
     "is_empty_kept",
 )
 # Spellings of a missing or infinite number. They count as 0 and do not make a column text.
-_GAPS = ("", "na", "n/a", "nan", "null", "inf", "-inf", "+inf")
+_GAP = r"(?i)^(?:|na|n/a|null|[+-]?(?:nan|inf|infinity))\z"
 
 
 def newest_tables(files: DataFrame, states: DataFrame) -> DataFrame:
-    """The most recently modified table of each configured state in each delivery, wherever it lies."""
+    """The most recently modified table of each configured state in each delivery; the first path on ties."""
     names = states.select("state", "state_id", F.concat(F.lower("state"), F.lit(FILE_SUFFIX)).alias("file_name"))
     copies = files.join(names, name_of("file_path") == F.col("file_name")).select(
         drive_of("file_path").alias("drive"), "state", "state_id", "file_path", "modified_at"
     )
-    return last_per_key(copies, ["drive", "state"], ["modified_at", "file_path"])
+    age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - modified_at")
+    return first_per_key(copies, ["drive", "state"], [age, "file_path"])
 
 
 def table_layouts(files: CsvFiles, tables: DataFrame) -> DataFrame:
@@ -45,31 +50,66 @@ def table_layouts(files: CsvFiles, tables: DataFrame) -> DataFrame:
     return headers.withColumns(positions).withColumn("problem", problem)
 
 
-def pool_tables(files: CsvFiles, layouts: DataFrame) -> DataFrame:
-    """Each delivery's tables stacked over the numeric features that all of them have.
+def checked_lines(files: CsvFiles, layouts: DataFrame) -> DataFrame:
+    """The lines of the usable tables, with a ``problem`` unless the year is whole and the label is 0 or 1."""
+    year, label = (whole_or_null(_number(field_at(f"{name}_at"))) for name in ("year", "is_flood"))
+    problem = F.when(F.col("year").isNull(), "the year is not a whole number").when(
+        ~F.col("is_flood").isin(0, 1).eqNullSafe(True), "is_flood is not 0 or 1"
+    )
+    lines = files.fields(without_problems(layouts)).withColumns({"year": year, "is_flood": label})
+    lines = lines.withColumn("line_no", F.col("line_no").cast("long"))
+    return lines.select("drive", "file_path", *LINE_COLUMNS, "header", "fields", problem.alias("problem"))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("problem").isNotNull()).select("file_path", "line_no", "problem")
 
-    Deliveries share different features, so the result has one row per line and feature. Gaps are
-    0. Lines without a whole-numbered year and a label of 0 or 1 cannot be trained on and are left out.
-    """
-    layouts = without_problems(layouts)
-    year, label = (field_at(f"{name}_at").try_cast("int") for name in ("year", "is_flood"))
-    lines = with_required(files.fields(layouts), {"year": year, "is_flood": F.when(label.isin(0, 1), label)})
-    line_columns = ["drive", "state", "state_id", "line_no", "year", "is_flood"]
 
-    text = F.coalesce(F.lower(trimmed(field_at(F.col("index") + 1))), F.lit(""))
-    value = F.when(text.isin(*_GAPS, "false"), 0.0).when(text == "true", 1.0).otherwise(parse_number(text))
-    cells = stage(
-        lines.select(*line_columns, "fields", F.posexplode("header").alias("index", "feature"))
-        .where(~F.col("feature").isin(*NON_FEATURES))
-        .select(*line_columns, "feature", value.alias("value"))
+def checked_columns(lines: DataFrame, layouts: DataFrame, pool: Column) -> DataFrame:
+    """Each ``pool``'s columns, with a ``problem`` unless all its tables have the ``feature`` as numbers."""
+    tables = without_problems(layouts).select(pool.alias("pool"), "header")
+    names = tables.select("pool", F.explode(F.array_distinct(F.array_compact("header"))).alias("feature"))
+    sizes = tables.groupBy("pool").agg(F.count("*").alias("tables"))
+    counted = join_hot_keys(names.groupBy("pool", "feature").count(), sizes, ["pool"])
+    with_text = _cells(lines).groupBy(pool.alias("pool"), "feature").agg(F.bool_or(F.isnull("value")).alias("has_text"))
+    problem = (
+        F.when(F.col("feature").isin(*NON_FEATURES), "an identifier or a label")
+        .when(F.col("count") < F.col("tables"), "not in every table")
+        .when(F.col("has_text"), "holds text")
     )
-    text_features = cells.where(F.col("value").isNull()).select("drive", "feature").distinct()
-    features = _shared_columns(layouts).join(text_features, ["drive", "feature"], "left_anti")
-    return cells.join(stage(features), ["drive", "feature"], "left_semi").select(*cells.columns)
+    return counted.join(with_text, ["pool", "feature"], "left").select("pool", "feature", problem.alias("problem"))
+
+
+def pool_by_drive(lines: DataFrame, columns: DataFrame) -> DataFrame:
+    """A row per sound line and feature of its delivery, since deliveries share different features."""
+    features = without_problems(columns).withColumnRenamed("pool", "drive")
+    cells = _cells(lines)
+    return cells.join(features, ["drive", "feature"], "left_semi").select(cells.columns)
+
+
+def pool_all(lines: DataFrame, features: Sequence[str]) -> DataFrame:
+    """A row per sound line with a column per feature. Headers may hold anything, so those are named ``f0_<header>``."""
+    values = F.transform(
+        F.lit(list(features)).cast("array<string>"),
+        lambda name: _value(field_at(F.array_position("header", name).cast("int"))),
+    )
+    names = (f"f{index}_{re.sub(r'[^A-Za-z0-9]', '_', name)}" for index, name in enumerate(features))
+    columns = (f"values[{index}] AS {name}" for index, name in enumerate(names))
+    return without_problems(lines).withColumn("values", values).selectExpr("file_path", *LINE_COLUMNS, *columns)
+
+
+def _cells(lines: DataFrame) -> DataFrame:
+    """The ``value`` of each column of each sound line; null for text. Of equally named columns the first counts."""
+    cells = without_problems(lines).select("*", F.posexplode("header").alias("index", "feature"))
+    first = cells.where(F.array_position("header", F.col("feature")) == F.col("index") + 1)
+    return first.select("drive", *LINE_COLUMNS, "feature", _value(field_at(F.col("index") + 1)).alias("value"))
+
+
+def _number(field: Column) -> Column:
+    word = F.lower(trimmed(field))
+    return F.coalesce(parse_decimal(field), F.when(word == "true", 1.0).when(word == "false", 0.0))
 
 
-def _shared_columns(layouts: DataFrame) -> DataFrame:
-    """A delivery has at most one chosen table per configured state, which bounds the window."""
-    counted = layouts.withColumn("tables", F.count("*").over(Window.partitionBy("drive")))
-    names = counted.select("drive", "tables", F.explode(F.array_distinct("header")).alias("feature"))
-    return names.groupBy("drive", "feature", "tables").count().where("count = tables").select("drive", "feature")
+def _value(field: Column) -> Column:
+    is_gap = field.isNull() | _number(field).isNotNull() | trimmed(field).rlike(_GAP)
+    return F.coalesce(finite_or_null(_number(field)), F.when(is_gap, 0.0))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from overbank.functions.csv_fields import field_at, position_containing, position_named
+from overbank.functions.numeric import whole_or_null
 from overbank.functions.parsing import MEASURE_FRAGMENTS, parse_date, parse_gauge_time, parse_number
 from overbank.functions.paths import name_of
 from overbank.functions.text import trimmed, without_spaces
@@ -26,6 +27,7 @@ RIVER_HEADERS = {"state_name": "State", "district": "District", "acquisition_tim
 # How columns are recognised in other layouts: by exact name in this order, then by fragment.
 DATE_NAMES = ("Date", "date", "Data Acquisition Time", "data acquisition time", "datetime", "Time")
 DATE_FRAGMENTS = ("date", "time")
+YEAR_NAMES = ("year", "Year")
 RAIN_NAMES = ("Avg_rainfall", "rainfall_mm", "Rainfall", "rainfall", "avg_rainfall")
 RAIN_FRAGMENTS = ("rain",)
 LEVEL_FRAGMENTS = ("water level", "river_level")
@@ -115,10 +117,19 @@ def summarise_days(files: CsvFiles, layouts: DataFrame) -> DataFrame:
     )
 
 
+def year_layouts(files: CsvFiles) -> DataFrame:
+    """Layouts for yearly figures, for which a year column will do where there is no date column."""
+    layouts = role_layouts(files).withColumn("year_at", position_named(F.col("header"), YEAR_NAMES))
+    problem = F.when(F.coalesce("date_at", "year_at").isNull(), "no date or year column")
+    return layouts.select("file_path", "kind", "header", "date_at", "year_at", problem.alias("problem"))
+
+
 def summarise_years(files: CsvFiles, layouts: DataFrame) -> DataFrame:
-    """Mean, extremes and sample deviation of the numbers in every column, per dated file and year."""
-    dated = layouts.where(F.col("date_at").isNotNull()).select("file_path", "kind", "header", "date_at")
-    lines = _with_dates(files.fields(dated)).withColumn("year", F.year("date"))
+    """Mean, extremes and sample deviation of the numbers in every column, per file and year."""
+    stated = whole_or_null(parse_number(field_at("year_at")))
+    year = F.when(F.col("date_at").isNull(), stated).otherwise(F.year(_date()))
+    lines = files.fields(without_problems(layouts)).withColumn("date_text", field_at("date_at"))
+    lines = with_required(lines, {"year": year})
     cells = lines.select("file_path", "kind", "year", "fields", F.posexplode("header").alias("index", "column_name"))
     numbers = with_required(cells, {"value": parse_number(field_at(F.col("index") + 1))})
     return numbers.groupBy("file_path", "kind", "year", "column_name").agg(
@@ -142,8 +153,12 @@ def _missing_headers(headers: Mapping[str, str]) -> Column:
     return F.when(F.array_size(missing) > 0, F.concat(F.lit("missing "), F.array_join(missing, ", ")))
 
 
-def _with_dates(lines: DataFrame) -> DataFrame:
-    """The lines that have a valid ``date``, in the format of their file's kind."""
+def _date() -> Column:
+    """The line's ``date_text``, read in the format of its file's kind."""
     text = F.col("date_text")
-    date = F.when(F.col("kind") == "river", parse_gauge_time(text).cast("date")).otherwise(parse_date(text))
-    return with_required(lines.withColumn("date_text", field_at("date_at")), {"date": date})
+    return F.when(F.col("kind") == "river", parse_gauge_time(text).cast("date")).otherwise(parse_date(text))
+
+
+def _with_dates(lines: DataFrame) -> DataFrame:
+    """The lines that have a valid ``date``."""
+    return with_required(lines.withColumn("date_text", field_at("date_at")), {"date": _date()})

@@ -95,6 +95,14 @@ def test_columns_are_recognised_by_role(run):
     assert names(outputs.read("unknown_schema_files")) == ["Warm_Riverlevel.csv"]
 
 
+def test_a_year_column_will_do_for_yearly_statistics(run):
+    files = {"d/data/yearly.csv": b"year,mm\n2021,1\n2021.0,5\nnone,9\n", "d/data/undated.csv": b"mm\n1\n"}
+    result, outputs = run(tabular.hydro_csv_yearly_stats, files)
+    [row] = tuples(result.where("column_name = 'mm'"), "year", "value_mean", "value_max", "value_min", "value_std")
+    assert row == pytest.approx((2021, 3, 5, 1, 8**0.5))
+    assert names(outputs.read("undated_files")) == ["undated.csv"]
+
+
 def test_a_large_file_is_spread_over_tasks_and_keeps_its_line_numbers(spark, many_partitions):
     lines = [f" line {number}" for number in range(20_000)]
     content = "\n \nheader\r\n" + "".join(line + "\r\n" + " \n" * (len(line) % 2) for line in lines) + "\t"
