@@ -3,24 +3,30 @@
 Features are spread over the graph once, without learned weights, and a linear head is fitted on
 the result (Wu et al., "Simplifying Graph Convolutional Networks", 2019). Unlike a graph network,
 this trains in parallel and never needs the graph on one machine.
+
+Nodes have cells and ``raw_features``. A model is saved as two pipelines, its ``scaler`` and its
+``head``, which hold everything that was fitted or set. Training nodes must be whole state-years.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from overbank.functions.numeric import clip
 from overbank.models.experiment import with_decision
-from overbank.models.saved import load_or_fit, training_signature
+from overbank.models.preparation import add_columns
+from overbank.models.saved import Models, load_or_fit
 from overbank.operators.events import STATE_YEAR
-from overbank.operators.features import class_weight, fit_scaler, standardize
+from overbank.operators.features import class_weight, fit_scaler
+from overbank.operators.neighbours import CELL
+from overbank.operators.propagation import with_neighbour_mean, with_propagated
 from overbank.operators.sequences import SEQUENCE_VALUES
 from overbank.operators.splits import TRAIN, Split
+from overbank.sources.signatures import signature_of
 from overbank.sources.store import Outputs
 from overbank.sources.workspace import stage
 
@@ -35,12 +41,6 @@ MAX_Z_SCORE = 5.0
 HALF_LIVES = (0.1, 0.3, 1.0)
 
 
-def scaled_on_training_rows(split: Split, outputs: Outputs) -> DataFrame:
-    """All nodes with ``features``: their ``raw_features`` under the stored scaler of the training nodes."""
-    scaler = outputs.write("feature_scaler", fit_scaler(split.side(TRAIN), [], "raw_features"))
-    return standardize(split.rows, scaler, [], "raw_features", "features")
-
-
 def with_sequence_summary(nodes: DataFrame, steps: DataFrame, length: int) -> DataFrame:
     """Append the state-year's sequence to ``raw_features``, as averages that fade at three rates.
 
@@ -54,30 +54,70 @@ def with_sequence_summary(nodes: DataFrame, steps: DataFrame, length: int) -> Da
     return joined.withColumn("raw_features", F.concat("raw_features", summary)).drop("summary")
 
 
-def classify_nodes(nodes: DataFrame, inputs: Sequence[str], split: Split, outputs: Outputs) -> DataFrame:
-    """A flood ``probability`` and ``prediction`` for every node, from a class-weighted logistic head."""
+def fit_classifier(split: Split, outputs: Outputs, max_z_score: float = MAX_Z_SCORE) -> Models:
+    """A class-weighted logistic head on each node's own features and the mean of its neighbours'."""
     weight = class_weight(split.label, split.counts[TRAIN, 0], split.counts[TRAIN, 1], "positive")
+    train = split.side(TRAIN).select(*CELL, "raw_features", F.col(split.label).alias("label"), weight.alias("weight"))
     head = LogisticRegression(
         weightCol="weight", regParam=LOGISTIC_RIDGE, maxIter=MAX_ITERATIONS, standardization=False
     )
-    return with_decision(_fit_and_score(nodes.withColumn("weight", weight), inputs, split.label, head, outputs))
+    return _load_or_fit(train, _beside_neighbours, head, {}, max_z_score, outputs)
+
 
+def classify_nodes(nodes: DataFrame, model: Models) -> DataFrame:
+    """A flood ``probability`` and ``prediction`` for every node."""
+    return with_decision(model["head"].transform(_beside_neighbours(model["scaler"].transform(nodes))))
 
-def regress_nodes(nodes: DataFrame, inputs: Sequence[str], outputs: Outputs) -> DataFrame:
-    """A ``pred_fraction`` in [0, 1] for every node. The Huber loss keeps poor masks from dominating."""
+
+def fit_regressor(split: Split, outputs: Outputs, max_z_score: float = MAX_Z_SCORE) -> Models:
+    """A head on each node's features over two hops. The Huber loss keeps poor masks from dominating."""
+    if not split.classes(TRAIN):
+        raise ValueError("Training needs patches from a year that is not held out.")
+    train = split.side(TRAIN).select(*CELL, "raw_features", F.col("target_fraction").alias("label"))
     head = LinearRegression(loss="huber", regParam=HUBER_RIDGE, maxIter=MAX_ITERATIONS, standardization=False)
-    scored = _fit_and_score(nodes, inputs, "target_fraction", head, outputs)
-    return scored.withColumn("pred_fraction", clip(F.col("prediction"), 0.0, 1.0))
+    as_share = {"pred_fraction": "least(greatest(prediction, 0D), 1D)"}
+    return _load_or_fit(train, _over_two_hops, head, as_share, max_z_score, outputs)
+
+
+def regress_nodes(nodes: DataFrame, model: Models) -> DataFrame:
+    """A ``pred_fraction`` in [0, 1] for every node."""
+    return model["head"].transform(_over_two_hops(model["scaler"].transform(nodes)))
+
+
+def _beside_neighbours(scaled: DataFrame) -> DataFrame:
+    return _as_vector(with_neighbour_mean(scaled), "neighbor_mean")
+
+
+def _over_two_hops(scaled: DataFrame) -> DataFrame:
+    return _as_vector(with_propagated(scaled), "hop1", "hop2")
+
+
+def _as_vector(nodes: DataFrame, *context: str) -> DataFrame:
+    rows = stage(nodes.withColumn("features", F.concat("features", *context)).drop("raw_features", *context))
+    return rows.withColumn("features", array_to_vector("features"))
+
+
+def _fit_scaler(train: DataFrame, limit: float) -> PipelineModel:
+    """Adds ``features``: z-scores under the training nodes' means and deviations, kept within ``limit``."""
+    fitted = fit_scaler(train, [], "raw_features").orderBy("feature_index").collect()
+    means, scales = (", ".join(f"{row[name]!r}D" for row in fitted) for name in ("mean", "scale"))
+    z_score, bound = f"(value - array({means})[index]) / array({scales})[index]", f"double('{limit}')"
+    features = f"transform(raw_features, (value, index) -> least(greatest({z_score}, -{bound}), {bound}))"
+    return PipelineModel([add_columns({"features": features})])
 
 
-def _fit_and_score(nodes: DataFrame, inputs: Sequence[str], label: str, head: Estimator, outputs: Outputs) -> DataFrame:
-    others = [name for name in nodes.columns if name not in (*inputs, "raw_features")]
-    values = F.transform(F.concat(*inputs), lambda value: clip(value, -MAX_Z_SCORE, MAX_Z_SCORE).cast("float"))
-    rows = stage(nodes.select(*others, F.col(label).alias("label"), values.alias("values")))
-    rows = rows.withColumn("features", array_to_vector("values"))
-    train = rows.where(F.col("split_name") == TRAIN)
+def _load_or_fit(
+    train: DataFrame,
+    spread: Callable[[DataFrame], DataFrame],
+    head: Estimator,
+    results: dict[str, str],
+    max_z_score: float,
+    outputs: Outputs,
+) -> Models:
+    def fit() -> Models:
+        scaler = _fit_scaler(train, max_z_score)
+        steps = [head, add_columns(results)]
+        return {"scaler": scaler, "head": Pipeline(stages=steps).fit(spread(scaler.transform(train)))}
 
     settings = sorted((param.name, value) for param, value in head.extractParamMap().items())
-    signature = training_signature(train.select("label", "values"), settings)
-    models = load_or_fit(outputs, signature, inputs, lambda: {"head": Pipeline(stages=[head]).fit(train)})
-    return models["head"].transform(rows)
+    return load_or_fit(outputs, signature_of([train], settings, max_z_score), ["raw_features"], fit)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from overbank.operators.ordering import exact_quantiles
@@ -24,13 +24,12 @@ def colour_limits(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return high.groupBy(*by).agg(*limits)
 
 
-def dense_maps(scores: DataFrame, by: Sequence[str], shown: Column) -> DataFrame:
-    """A full grid per group and year of the ``shown`` rows, null in unscored cells.
+def dense_maps(cells: DataFrame, scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A full grid per group and year of the ``cells``, null where there is none.
 
-    Colour limits come from all of a group's rows, so that its maps can be compared.
+    Colour limits come from all of a group's ``scores``, so that its maps can be compared.
     """
     sheet = [*by, "event_year"]
-    cells = scores.where(shown).select(*sheet, *GRID_CELL, *_LIMITS)
     sheets = (
         cells.groupBy(*sheet)
         .agg(*(F.max(axis).alias(f"last_{axis}") for axis in GRID_CELL))

@@ -42,10 +42,22 @@ def class_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.select(*by, F.inline(rows), ratio(tp + tn, total).alias("accuracy"))
 
 
+def score_levels(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Class counts per distinct probability, accumulated from the top. Ties collapse before any sort."""
+    counts = scored.groupBy(*by, "probability").agg(
+        F.count_if(F.col("y_true") == 1).alias("positives"), F.count_if(F.col("y_true") == 0).alias("negatives")
+    )
+    return running_totals(counts, by, [F.desc("probability")], ["positives", "negatives"])
+
+
 def curves(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ROC and precision-recall point at every distinct probability."""
+    return curves_of_levels(score_levels(scored, by), by)
+
+
+def curves_of_levels(levels: DataFrame, by: Sequence[str]) -> DataFrame:
     tp, fp = F.col("positives_running"), F.col("negatives_running")
-    return _levels(scored, by).select(
+    return levels.select(
         *by,
         F.col("probability").alias("threshold"),
         tp.alias("tp"),
@@ -58,6 +70,10 @@ def curves(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def summary_scores(scored: DataFrame, by: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Scores at the threshold, with ROC AUC and average precision; those two need both classes."""
+    return scores_of_levels(score_levels(scored, by), by, threshold)
+
+
+def scores_of_levels(levels: DataFrame, by: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
     positives, negatives = F.col("positives"), F.col("negatives")
     found, false_alarms = F.col("positives_running"), F.col("negatives_running")
     all_positives, all_negatives = F.sum(positives), F.sum(negatives)
@@ -68,17 +84,13 @@ def summary_scores(scored: DataFrame, by: Sequence[str], threshold: float = DECI
     # Each negative is outranked by the positives above its level, and by half of those on it.
     auc = F.sum(negatives * (found - positives / 2)) / all_positives / all_negatives
     average_precision = F.sum(positives * (found / (found + false_alarms))) / all_positives
-    return (
-        _levels(scored, by)
-        .groupBy(*by)
-        .agg(
-            rows.alias("row_count"),
-            (all_positives / rows).alias("flood_rate"),
-            ((tp + all_negatives - fp) / rows).alias("accuracy"),
-            *(score.alias(name) for name, score in _class_scores(tp, fp, all_positives - tp).items()),
-            F.when(both_classes, auc).alias("roc_auc"),
-            F.when(both_classes, average_precision).alias("average_precision"),
-        )
+    return levels.groupBy(*by).agg(
+        rows.alias("row_count"),
+        (all_positives / rows).alias("flood_rate"),
+        ((tp + all_negatives - fp) / rows).alias("accuracy"),
+        *(score.alias(name) for name, score in _class_scores(tp, fp, all_positives - tp).items()),
+        F.when(both_classes, auc).alias("roc_auc"),
+        F.when(both_classes, average_precision).alias("average_precision"),
     )
 
 
@@ -134,11 +146,3 @@ def segmentation_scores(patches: DataFrame, probabilities: Column, by: Sequence[
 
 def _class_scores(tp: Column, fp: Column, fn: Column) -> dict[str, Column]:
     return {"precision": ratio(tp, tp + fp), "recall": ratio(tp, tp + fn), "f1": ratio(2 * tp, 2 * tp + fp + fn)}
-
-
-def _levels(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Class counts per distinct probability, accumulated from the top. Ties collapse before any sort."""
-    counts = scored.groupBy(*by, "probability").agg(
-        F.count_if(F.col("y_true") == 1).alias("positives"), F.count_if(F.col("y_true") == 0).alias("negatives")
-    )
-    return running_totals(counts, by, [F.desc("probability")], ["positives", "negatives"])

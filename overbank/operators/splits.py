@@ -42,11 +42,15 @@ class Split:
     def side(self, name: str) -> DataFrame:
         return self.rows.where(F.col("split_name") == name)
 
-    def sampled(self, train_rows: int, validation_rows: int, keys: Sequence[str]) -> "Split":
-        """The same split over a stratified sample of each side."""
+    @property
+    def training_rate(self) -> float:
+        negatives, positives = (self.counts.get((TRAIN, value), 0) for value in (0, 1))
+        return positives / max(negatives + positives, 1)
+
+    def sampled(self, train_rows: int, keys: Sequence[str]) -> "Split":
+        """The same split with a stratified sample of the training rows. All validation rows stay."""
         train = stratified_limit(self.side(TRAIN), self.label, train_rows, keys)
-        validation = stratified_limit(self.side(VALIDATION), self.label, validation_rows, keys)
-        return Split.of(stage(train.unionByName(validation)), self.strategy, self.label)
+        return Split.of(stage(train.unionByName(self.side(VALIDATION))), self.strategy, self.label)
 
     def summary(self, by: Sequence[str] = ()) -> DataFrame:
         """Rows, flood rows and flood rate per split."""
@@ -76,6 +80,13 @@ def year_split(frame: DataFrame, label: str, years: Sequence[int]) -> Split:
     return Split.of(hold_out(frame, F.col("event_year").isin(*years)), f"years {', '.join(map(str, years))}", label)
 
 
+def latest_year_split(frame: DataFrame, label: str) -> Split:
+    """Validate on each state's own latest year."""
+    latest = stage(frame.groupBy("state").agg(F.max("event_year").alias("latest_year")))
+    rows = hold_out(frame.join(latest, "state"), F.col("event_year") == F.col("latest_year"))
+    return Split.of(rows.drop("latest_year"), "each state's latest year", label)
+
+
 def temporal_split(frame: DataFrame, label: str, first_year: int) -> Split:
     """Validate from a year on, or from the year before if that would leave validation with one class."""
 

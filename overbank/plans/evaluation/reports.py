@@ -8,6 +8,7 @@ from overbank.operators import maps, metrics
 from overbank.operators.graph import NODE_FLOOD_FRACTION
 from overbank.operators.splits import VALIDATION
 from overbank.sources.tables import load
+from overbank.sources.workspace import stage
 
 _MODEL = ["model_name"]
 _MODEL_STATE = ["model_name", "state"]
@@ -36,12 +37,13 @@ def metrics_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far predicted flooded shares are off per model and state, and how well they detect a 10% flood."""
     rows = _scores(spark, data_dir, "pred_fraction").where(_is_validation()).dropna()
-    return metrics.fraction_scores(rows, _MODEL_STATE)
+    return metrics.fraction_scores(stage(rows), _MODEL_STATE)
 
 
 def prediction_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """True and predicted flooded shares of each validation year as dense maps with colour limits."""
-    return maps.dense_maps(_scores(spark, data_dir, "pred_fraction"), _MODEL_STATE, _is_validation())
+    scores = stage(_scores(spark, data_dir, "pred_fraction"))
+    return maps.dense_maps(scores.where(_is_validation()).drop("split_name"), scores, _MODEL_STATE)
 
 
 def _is_validation() -> Column:

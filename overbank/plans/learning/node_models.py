@@ -1,18 +1,21 @@
 """Models that predict each patch from itself, its neighbours and its year's rain and river sequence.
 
-They pool all states, unless ``states`` names the ones to build a regional model for.
+They pool all states, unless ``states`` names the ones to build a regional model for. Inputs are
+kept within ``max_z_score`` deviations of their training mean; that limit is saved with the model.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.layers import PATCH_SIZE
+from overbank.functions.patch_statistics import RADAR_BLOCKS
 from overbank.models import nodes as heads
-from overbank.operators import graph, metrics, neighbours, propagation, splits
+from overbank.operators import events, graph, maps, metrics, neighbours, splits
 from overbank.operators.events import STATE_YEAR
 from overbank.operators.patch_table import POSITION
+from overbank.operators.relational import last_per_key
 from overbank.operators.sequences import EVENT_SEQUENCE_DAYS, MONSOON_DAYS
 from overbank.plans.hydrology.series import event_hydrology, event_sequences, monsoon_sequences
 from overbank.plans.learning.patch_models import VALIDATION_YEARS
@@ -20,8 +23,6 @@ from overbank.sources.store import Outputs
 from overbank.sources.tables import load
 from overbank.sources.workspace import stage
 
-_NODE = ("patch_id", *STATE_YEAR, *POSITION, "split_name", "target_fraction")
-
 
 def node_flood_classifier(
     spark: SparkSession,
@@ -29,6 +30,7 @@ def node_flood_classifier(
     output_dir: str | None = None,
     validation_years: Sequence[int] = VALIDATION_YEARS,
     states: Sequence[str] | None = None,
+    max_z_score: float = heads.MAX_Z_SCORE,
 ) -> DataFrame:
     """A flood probability for every patch. Stores the model, ``predictions`` and their reports.
 
@@ -37,16 +39,16 @@ def node_flood_classifier(
     outputs = Outputs.lasting(spark, output_dir, "node_classifier")
     nodes = graph.graph_nodes(_patches(spark, data_dir, states))
     nodes = stage(heads.with_sequence_summary(nodes, monsoon_sequences(spark, data_dir), MONSOON_DAYS))
+    nodes = stage(neighbours.with_ranked_cells(nodes))
     split = splits.year_split(nodes, "target_binary", validation_years)
     if not split.has_both_classes():
         split = splits.group_split(nodes, "target_binary", STATE_YEAR)
     split.require_both_classes()
 
-    nodes = heads.scaled_on_training_rows(split, outputs)
-    nodes = propagation.with_neighbour_mean(neighbours.with_ranked_cells(nodes))
-    scored = heads.classify_nodes(nodes, ["features", "neighbor_mean"], split, outputs)
+    scored = heads.classify_nodes(split.rows, heads.fit_classifier(split, outputs, max_z_score))
+    truth = F.col("target_binary").alias("y_true")
     predictions = outputs.write(
-        "predictions", scored.select(*_NODE, F.col("target_binary").alias("y_true"), "probability", "prediction")
+        "predictions", _described(scored, "node_classifier", truth, "probability", "prediction")
     )
     outputs.write_all(
         split_summary=split.summary(STATE_YEAR),
@@ -62,27 +64,65 @@ def node_fraction_regressor(
     output_dir: str | None = None,
     validation_years: Sequence[int] = VALIDATION_YEARS,
     states: Sequence[str] | None = None,
+    max_z_score: float = heads.MAX_Z_SCORE,
 ) -> DataFrame:
-    """An estimate of every patch's flooded share. Stores the model, ``predictions`` and their ``metrics``.
+    """An estimate of every patch's flooded share, from its surroundings and the hydrology of its year's flood.
 
-    Validates on the last year if the given years have no patches.
+    Validates on the last year if the given years have no patches. Stores the model, ``predictions``,
+    their ``metrics``, and the ``unused_events`` of years that list several.
     """
     outputs = Outputs.lasting(spark, output_dir, "node_regressor")
-    nodes = graph.event_nodes(_patches(spark, data_dir, states), stage(event_hydrology(spark, data_dir)))
-    nodes = stage(heads.with_sequence_summary(nodes, event_sequences(spark, data_dir), EVENT_SEQUENCE_DAYS))
+    calendar = load(spark, data_dir, "flood_events")
+    outputs.write("unused_events", events.unused_events(calendar))
+    context, steps = (events.one_per_year(job(spark, data_dir), calendar) for job in (event_hydrology, event_sequences))
+    nodes = graph.event_nodes(_patches(spark, data_dir, states), stage(context))
+    nodes = heads.with_sequence_summary(nodes, steps, EVENT_SEQUENCE_DAYS)
+    nodes = stage(neighbours.with_grid_cells(nodes, PATCH_SIZE))
     split = splits.year_split(nodes, "target_binary", validation_years)
     if not split.classes(splits.VALIDATION):
         split = splits.year_split(nodes, "target_binary", list(nodes.agg(F.max("event_year")).first()))
-    if not split.classes(splits.TRAIN):
-        raise ValueError("Training needs patches from a year that is not held out.")
+    return _estimate_shares(split, "node_regressor", max_z_score, outputs)
+
+
+def node_prediction_map(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    states: Sequence[str] | None = None,
+    max_z_score: float = heads.MAX_Z_SCORE,
+    patch_size: int = PATCH_SIZE,
+    per_raster: bool = False,
+) -> DataFrame:
+    """Maps of the true and the estimated flooded share in each state's latest year, which the model never saw.
+
+    Shares are estimated from radar and elevation within two hops, and from the monsoon sequence. A
+    cell shows its patch with the highest id, or nothing. With ``per_raster``, each raster of a state
+    gets a map of its own. Stores the model, all patches' ``predictions`` and their ``metrics``.
+    """
+    nodes = graph.graph_nodes(_patches(spark, data_dir, states), RADAR_BLOCKS)
+    nodes = heads.with_sequence_summary(nodes, monsoon_sequences(spark, data_dir), MONSOON_DAYS)
+    split = splits.latest_year_split(stage(neighbours.with_grid_cells(nodes, patch_size)), "target_binary")
+    predictions = _estimate_shares(split, "map_regressor", max_z_score, Outputs.lasting(spark, output_dir, "node_map"))
+
+    by = ["state", "raster_id"] if per_raster else ["state"]
+    held_out = predictions.where(F.col("split_name") == splits.VALIDATION).dropna(subset=maps.GRID_CELL)
+    cell = [*by, "event_year", *maps.GRID_CELL]
+    cells = last_per_key(held_out.select(*cell, "patch_id", "target_fraction", "pred_fraction"), cell, ["patch_id"])
+    return maps.dense_maps(cells, predictions, by)
 
-    nodes = heads.scaled_on_training_rows(split, outputs)
-    nodes = propagation.with_propagated(neighbours.with_grid_cells(nodes, PATCH_SIZE))
-    scored = heads.regress_nodes(nodes, ["features", "hop1", "hop2"], outputs)
-    predictions = outputs.write("predictions", scored.select(*_NODE, "pred_fraction"))
+
+def _estimate_shares(split: splits.Split, model_name: str, max_z_score: float, outputs: Outputs) -> DataFrame:
+    scored = heads.regress_nodes(split.rows, heads.fit_regressor(split, outputs, max_z_score))
+    predictions = outputs.write("predictions", _described(scored, model_name, "pred_fraction"))
     outputs.write("metrics", metrics.fraction_scores(predictions, ["split_name"]))
     return predictions
 
 
+def _described(scored: DataFrame, model_name: str, *results: Column | str) -> DataFrame:
+    cell = F.col("cell_row").cast("int").alias("grid_row"), F.col("cell_col").cast("int").alias("grid_col")
+    place = "patch_id", *STATE_YEAR, "raster_id", *POSITION, *cell
+    return scored.select(F.lit(model_name).alias("model_name"), *place, "split_name", "target_fraction", *results)
+
+
 def _patches(spark: SparkSession, data_dir: str, states: Sequence[str] | None) -> DataFrame:
     return splits.filter_scope(load(spark, data_dir, "patches"), states)

@@ -2,7 +2,8 @@
 
 Each experiment keeps its models and reports in a folder of its own under ``output_dir``, and
 reuses the saved models while its features, training rows and settings are unchanged. Labels come
-from ``pixel_model``, or else from the built-in radar model.
+from ``pixel_model``, or else from the built-in radar model. That makes them a function of the
+inputs, so ``mask_metrics`` also scores the predictions against the masks.
 """
 
 from collections.abc import Sequence
@@ -10,14 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from overbank.functions.numeric import threshold_label
 from overbank.functions.patch_statistics import ALL_BLOCKS, statistic_names
 from overbank.models.experiment import run_experiment
 from overbank.models.preparation import ZeroFilled
 from overbank.models.trees import PATCH_TREES, TreeSettings
-from overbank.operators import splits
+from overbank.operators import metrics, splits
 from overbank.operators.events import STATE_YEAR
 from overbank.operators.features import with_state_id
-from overbank.operators.patch_table import POSITION
+from overbank.operators.patch_table import PATCH_FLOOD_FRACTION, POSITION
 from overbank.operators.readings import YEARLY_COLUMNS
 from overbank.plans.patches.dataset import aligned_patch_dataset
 from overbank.sources.store import Outputs
@@ -39,8 +41,8 @@ def pooled_patch_models(
     pixel_model: Column | None = None,
 ) -> DataFrame:
     """Validation predictions of a forest and of boosted trees, fitted on all states' other years."""
-    split = _year_split(_rows(spark, data_dir, pixel_model), validation_years)
-    return run_experiment(split, _IDS, ZeroFilled(FEATURES), settings, Outputs.lasting(spark, output_dir, "pooled"))
+    split = split_by_year(_rows(spark, data_dir, pixel_model), validation_years)
+    return _run(split, FEATURES, settings, Outputs.lasting(spark, output_dir, "pooled"))
 
 
 def ablation_patch_models(
@@ -55,9 +57,9 @@ def ablation_patch_models(
     """The pooled experiment without one feature: by default the one that the label is derived from."""
     if excluded not in FEATURES:
         raise ValueError(f"Cannot exclude {excluded!r}, which is not a feature.")
-    features = ZeroFilled(tuple(name for name in FEATURES if name != excluded))
-    split = _year_split(_rows(spark, data_dir, pixel_model), validation_years)
-    return run_experiment(split, _IDS, features, settings, Outputs.lasting(spark, output_dir, f"without_{excluded}"))
+    features = tuple(name for name in FEATURES if name != excluded)
+    split = split_by_year(_rows(spark, data_dir, pixel_model), validation_years)
+    return _run(split, features, settings, Outputs.lasting(spark, output_dir, f"without_{excluded}"))
 
 
 def cross_state_patch_models(
@@ -73,16 +75,24 @@ def cross_state_patch_models(
     state = held_out_state or rows.agg(F.max("state")).first()[0] or ""
     split = splits.region_split(rows, LABEL, [state])
     outputs = Outputs.lasting(spark, output_dir, "cross_state")
-    return run_experiment(split, _IDS, ZeroFilled(FEATURES), settings, outputs)
+    return _run(split, FEATURES, settings, outputs)
 
 
-def _rows(spark: SparkSession, data_dir: str, pixel_model: Column | None) -> DataFrame:
-    return stage(with_state_id(aligned_patch_dataset(spark, data_dir, pixel_model), load(spark, data_dir, "states")))
-
-
-def _year_split(rows: DataFrame, years: Sequence[int]) -> splits.Split:
+def split_by_year(rows: DataFrame, years: Sequence[int]) -> splits.Split:
     """Hold out these years, or random state-years if that leaves a side empty."""
     split = splits.year_split(rows, LABEL, years)
     if split.classes(splits.TRAIN) and split.classes(splits.VALIDATION):
         return split
     return splits.group_split(rows, LABEL, STATE_YEAR)
+
+
+def _rows(spark: SparkSession, data_dir: str, pixel_model: Column | None) -> DataFrame:
+    return stage(with_state_id(aligned_patch_dataset(spark, data_dir, pixel_model), load(spark, data_dir, "states")))
+
+
+def _run(split: splits.Split, features: Sequence[str], settings: TreeSettings, outputs: Outputs) -> DataFrame:
+    predictions = run_experiment(split, _IDS, ZeroFilled(features), settings, outputs)
+    by_mask = threshold_label(F.col("label_flood_fraction"), PATCH_FLOOD_FRACTION).alias("y_true")
+    rescored = predictions.drop("y_true").join(split.side(splits.VALIDATION).select("patch_id", by_mask), "patch_id")
+    outputs.write("mask_metrics", metrics.summary_scores(rescored, ["model_name"]))
+    return predictions

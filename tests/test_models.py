@@ -1,17 +1,22 @@
 """Models are judged on held-out rows. Tests of the steps around them use a few shallow trees."""
 
 from dataclasses import replace
+from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from overbank.models import experiment, trees
+from overbank.models import experiment, nodes, saved, trees
 from overbank.operators import metrics
+from overbank.plans.hydrology.district_days import daily_dataset
 from overbank.plans.learning import daily_models, node_models, patch_models
 from overbank.sources.store import Outputs
 from overbank.sources.tables import load
-from tests.support import data_folder, frame_of, tuples
+from overbank.sources.workspace import in_parallel
+from tests.support import data_folder, frame_of, input_rows, tuples
 
 FEW_TREES = replace(trees.PATCH_TREES, forest_trees=5, forest_depth=4, boosted_trees=2, boosted_depth=3)
 
@@ -22,6 +27,14 @@ def with_patches(spark, data_dir, folder, change) -> str:
     return data_folder(spark, folder, patches=change(load(spark, data_dir, "patches")), **tables)
 
 
+@pytest.fixture(scope="module")
+def experiments(spark, data_dir, tmp_path_factory):
+    """Boosting runs many small jobs in turn, so the three experiments are trained side by side."""
+    output = tmp_path_factory.mktemp("experiments")
+    jobs = patch_models.pooled_patch_models, patch_models.ablation_patch_models, patch_models.cross_state_patch_models
+    return output, dict(zip(jobs, in_parallel(spark, *(partial(job, spark, data_dir, str(output)) for job in jobs))))
+
+
 @pytest.mark.parametrize(
     ("job", "folder", "held_out", "least_auc"),
     [
@@ -30,17 +43,19 @@ def with_patches(spark, data_dir, folder, change) -> str:
         (patch_models.cross_state_patch_models, "cross_state", "state = max(state) OVER ()", 0.9),
     ],
 )
-def test_patch_experiments_generalise_and_report(spark, data_dir, tmp_path, job, folder, held_out, least_auc):
-    predictions = job(spark, data_dir, str(tmp_path))
+def test_patch_experiments_generalise_and_report(spark, data_dir, experiments, job, folder, held_out, least_auc):
+    output, predictions = experiments[0], experiments[1][job]
     patches = load(spark, data_dir, "patches").select("patch_id", F.expr(held_out).alias("held_out")).where("held_out")
     names = ["boosted_trees", "random_forest"]
     expected_rows = [(name, *row) for name in names for row in tuples(patches, "patch_id")]
     assert tuples(predictions, "model_name", "patch_id") == expected_rows
     assert predictions.where("probability NOT BETWEEN 0 AND 1 OR prediction != int(probability >= 0.5)").isEmpty()
 
-    outputs = Outputs(spark, str(tmp_path / folder))
+    outputs = Outputs(spark, str(output / folder))
     assert outputs.read("metrics").where(F.col("roc_auc") >= least_auc).count() == len(names)
     assert [outputs.read(report).count() for report in ("split_summary", "class_reports", "confusion")] == [2, 8, 2]
+    assert outputs.read("mask_metrics").where("roc_auc > 0.8").count() == len(names)
+    assert outputs.read("model_sizes").where("trees BETWEEN 2 AND 500").count() == len(names)
     importances = outputs.read("feature_importances")
     assert importances.agg(F.sum("importance_percent")).first()[0] == pytest.approx(200)
     assert importances.where("feature LIKE '%flood_fraction'").isEmpty() == folder.startswith("without")
@@ -114,10 +129,11 @@ def test_daily_models_recognise_the_flood_days_of_a_later_year(spark, data_dir,
     assert tuples(outputs.read("predictions").select(F.year("date").alias("year")).distinct()) == [(2023,)]
 
 
-def test_daily_models_can_run_on_samples_and_widen_an_empty_last_year(spark, data_dir, tmp_path):
-    daily_models.daily_flood_models(spark, data_dir, str(tmp_path), 2024, (2019, 2024), FEW_TREES, (600, 400))
+def test_daily_models_can_train_on_a_sample_and_widen_an_empty_last_year(spark, data_dir, tmp_path):
+    daily_models.daily_flood_models(spark, data_dir, str(tmp_path), 2024, (2019, 2024), FEW_TREES, 600, "one_hot")
     summary = Outputs(spark, str(tmp_path / "daily")).read("split_summary")
-    assert tuples(summary, "rows", "strategy") == [(400, "years from 2023"), (600, "years from 2023")]
+    last_year = daily_dataset(spark, data_dir).where("year >= 2023").count()
+    assert tuples(summary, "rows", "strategy") == [(600, "years from 2023"), (last_year, "years from 2023")]
 
 
 def test_the_node_classifier_generalises(spark, any_data_dir, tmp_path):
@@ -132,3 +148,44 @@ def test_the_node_regressor_beats_the_mean_on_the_last_year(spark, any_data_dir,
     target, predicted = held_out["target_fraction"], held_out["pred_fraction"]
     assert set(held_out["event_year"]) == {2023} and predicted.between(0, 1).all()
     assert (predicted - target).abs().mean() < 0.5 * (target - target.mean()).abs().mean()
+
+
+def test_boosting_learns_from_every_training_row_at_full_resolution(spark):
+    rows = frame_of(spark, "row_hash bigint, label int", [(number, number // 3 % 2) for number in range(48)])
+    train = VectorAssembler(inputCols=["row_hash"], outputCol="features").transform(rows)
+    models = trees.fit_trees(
+        train, 24, 24, replace(trees.PATCH_TREES, forest_trees=2, boosted_trees=2, boosted_depth=16, sample_share=1.0)
+    )
+    assert (models["random_forest"].getMaxDepth(), models["boosted_trees"].getMaxBins()) == (30, 256)
+    assert models["boosted_trees"].transform(train).where("prediction != label").isEmpty()
+
+
+def test_node_estimates_are_mapped_and_a_reloaded_model_repeats_them(spark, any_data_dir, tmp_path, monkeypatch):
+    scored_nodes, regress = [], nodes.regress_nodes
+    monkeypatch.setattr(nodes, "regress_nodes", lambda rows, model: scored_nodes.append(rows) or regress(rows, model))
+    cells = node_models.node_prediction_map(spark, any_data_dir, str(tmp_path)).collect()
+    outputs = Outputs(spark, str(tmp_path / "node_map"))
+    estimate = dict(tuples(outputs.read("predictions"), "patch_id", "pred_fraction"))
+    [folder] = tmp_path.glob("node_map/models/*")
+    reloaded = regress(scored_nodes[0], saved.load_models(outputs, folder.name))
+    assert dict(tuples(reloaded, "patch_id", "pred_fraction")) == pytest.approx(estimate)
+
+    patches = sorted(input_rows(any_data_dir, "patches"), key=lambda patch: patch["patch_id"])
+    truth = {patch["patch_id"]: np.mean(patch["flood_mask"]) for patch in patches}
+    expected, trained_on = [], []
+    for state in sorted({patch["state"] for patch in patches}):
+        own = [patch for patch in patches if patch["state"] == state]
+        year = max(patch["event_year"] for patch in own)
+        trained_on += [truth[patch["patch_id"]] for patch in own if patch["event_year"] < year]
+        placed = [p for p in own if p["event_year"] == year and None not in (p["pixel_row"], p["pixel_col"])]
+        shown = {(patch["pixel_row"] // 8, patch["pixel_col"] // 8): patch["patch_id"] for patch in placed}
+        limits = [
+            max(0.1, np.quantile([shares[patch["patch_id"]] for patch in own], 0.98)) for shares in (truth, estimate)
+        ]
+        for cell in np.ndindex(*np.max([(-1, -1), *shown], axis=0) + 1):
+            patch_id = shown.get(cell)
+            shares = truth.get(patch_id), estimate.get(patch_id)
+            expected.append((state, year, *cell, patch_id, *shares, *map(pytest.approx, limits)))
+    assert sorted(map(tuple, cells), key=lambda cell: cell[:4]) == expected
+    true, estimated = np.array([cell[5:7] for cell in cells if cell.patch_id is not None]).T
+    assert np.abs(estimated - true).mean() < 0.5 * np.abs(np.mean(trained_on) - true).mean()

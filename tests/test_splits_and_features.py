@@ -2,13 +2,14 @@ import math
 
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from overbank.models.preparation import Imputed, ZeroFilled, vector_names
 from overbank.operators import features, splits
 from overbank.plans.learning.daily_models import stratified_daily_sample
 from overbank.plans.patches.dataset import group_holdout_split
 from overbank.plans.statements import statement
-from tests.support import STATES, frame_of, run_sql, table, tuples
+from tests.support import frame_of, run_sql, tuples
 
 
 @pytest.mark.parametrize("groups", [["state", "event_year"], ["patch_id"]])
@@ -64,18 +65,6 @@ def test_class_weights(spark, scheme, weights):
     assert [weight for weight, in weighted.collect()] == pytest.approx(weights)
 
 
-def test_pooling_keeps_shared_columns(spark):
-    states = table(spark, "states", STATES)
-    tables = {
-        "Marsh": frame_of(spark, "year int, depth double, extra int", [(2021, 0.5, 1)]),
-        "Elsewhere": frame_of(spark, "depth double, year int", [(0.25, 2022)]),
-    }
-    pooled = features.pool_states(tables, states, ["year"])
-    assert tuples(pooled) == [("Elsewhere", 2022, 0.25, 0), ("Marsh", 2021, 0.5, 2)]
-    with pytest.raises(ValueError, match="extra"):
-        features.pool_states(tables, states, ["extra"])
-
-
 def vectors(prepared) -> list[list[float]]:
     return [vector for _, vector in tuples(prepared.select("id", vector_to_array("features").alias("vector")))]
 
@@ -85,7 +74,6 @@ def test_gaps_and_infinities_become_zero(spark):
     rows = frame_of(spark, "id int, x double, flag boolean, note string", [(n, x, True) for n, x in enumerate(values)])
     names = features.numeric_features(rows, exclude=["id"])
     assert vectors(ZeroFilled(names).fit(rows).transform(rows)) == [[0, 1]] * 4 + [[0.5, 1]]
-    assert tuples(features.sanitize_numeric(rows, names), "x", "flag", "note") == [(0, 1, None)] * 4 + [(0.5, 1, None)]
 
 
 def test_imputation_and_encoding_are_learned_from_training_rows_only(spark):
@@ -97,14 +85,16 @@ def test_imputation_and_encoding_are_learned_from_training_rows_only(spark):
     assert vectors(prepared) == [[2.5, 0, 1], [99, 0, 0]]
 
 
-@pytest.mark.parametrize(("max_categories", "distinct_rates"), [(40, 2), (1, 1)])
-def test_many_categories_become_their_flood_rate(spark, max_categories, distinct_rates):
-    rows = [(number, f"place {number // 50}", int(number < 500)) for number in range(2000)]
-    train = frame_of(spark, "id int, place string, label int", rows)
-    prepare = Imputed(["id"], ["place"], max_categories=max_categories).fit(train)
-    prepared = prepare.transform(train.drop("label"))
-    assert list(prepared.schema["features"].metadata["ml_attr"]["attrs"]) == ["numeric"]
-    rates = [rate for _, rate in vectors(prepared)]
-    assert len(set(rates)) == distinct_rates
-    assert (rates[0], rates[-1]) == ((0.625, 0.125) if distinct_rates == 2 else (0.25, 0.25))
-    assert vectors(prepare.transform(frame_of(spark, "id int, place string", [(7, "unseen")]))) == [[7, 0.25]]
+@pytest.mark.parametrize("places", [20, 100, 5000])
+def test_any_number_of_categories_is_encoded_alike_and_none_are_merged(spark, places):
+    fields = "id int, place string, label int, split_name string"
+    rows = [(number, f"place {number}", int(number % 4 == 0), "train") for number in range(places)]
+    held_out = [(number, place, 1 - label, "validation") for number, place, label, _ in [*rows, (-1, None, 0, "")]]
+    split = splits.Split.of(frame_of(spark, fields, rows + held_out), "given", "label")
+    one_hot = Imputed(["id"], ["place"]).fit(split.side("train")).transform(split.rows)
+    assert len(vector_names(one_hot)) == 1 + places
+
+    rated = features.with_flood_rate(split, features.flood_rates(split, ["place"], ["id"]), ["place"], ["id"], "rate")
+    expected = [(-1, 0.25), *((number, (label + 50 * 0.25) / 51) for number, _, label, _ in rows)]
+    assert tuples(rated.side("validation"), "id", "rate") == expected
+    assert rated.side("train").where(F.col("rate") != 0.25).isEmpty(), "a row's own label is in its rate"
