@@ -46,10 +46,13 @@ def statistics_by_channel(patches: DataFrame, blocks: Sequence[str] = ALL_BLOCKS
     return channels.selectExpr("patch_id", "layer", "channel", *values)
 
 
+def mean_probability() -> Column:
+    return array_total("probabilities") / F.array_size("probabilities")
+
+
 def with_predictions(patches: DataFrame, probabilities: Column) -> DataFrame:
     """Add each patch's mean pixel probability as ``pred_flood_fraction``, and its labels."""
-    mean = array_total("probabilities") / F.array_size("probabilities")
-    predicted = patches.withColumn("probabilities", probabilities).withColumn("pred_flood_fraction", mean)
+    predicted = patches.withColumn("probabilities", probabilities).withColumn("pred_flood_fraction", mean_probability())
     return _with_labels(predicted.drop("probabilities"))
 
 

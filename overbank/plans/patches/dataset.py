@@ -11,6 +11,8 @@ from overbank.operators import patch_table, splits
 from overbank.operators.events import STATE_YEAR
 from overbank.operators.summaries import describe_by
 from overbank.plans.hydrology.series import yearly_hydrology_stats
+from overbank.plans.patches.inference import stored_predictions
+from overbank.sources.store import Outputs
 from overbank.sources.tables import load
 from overbank.sources.workspace import stage
 
@@ -20,16 +22,24 @@ def patch_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return patch_table.statistics_by_channel(load(spark, data_dir, "patches"))
 
 
-def aligned_patch_dataset(spark: SparkSession, data_dir: str, pixel_model: Column | None = None) -> DataFrame:
+def aligned_patch_dataset(
+    spark: SparkSession, data_dir: str, pixel_model: Column | None = None, predictions_dir: str | None = None
+) -> DataFrame:
     """A row per patch: its position, 228 statistics, predicted and labelled flood, and its year's hydrology.
 
     ``is_flood`` is a threshold on ``pred_flood_fraction``, so a model that is given that column
-    only relearns the threshold. The ablation experiment measures by how much.
+    only relearns the threshold. The ablation experiment measures by how much. With a
+    ``predictions_dir``, no model is run: what ``stored_patch_predictions`` left there is joined, and a
+    patch without a prediction is labelled by its mask.
     """
     yearly = stage(yearly_hydrology_stats(spark, data_dir).withColumnRenamed("year", "event_year"))
-    patches = patch_table.attach_hydrology(load(spark, data_dir, "patches"), yearly)
-    predicted = patch_table.with_predictions(patches, model_or_default(pixel_model))
-    return patch_table.with_statistics(predicted).drop(*LAYER_CHANNELS, MASK)
+    described = patch_table.with_statistics(patch_table.attach_hydrology(load(spark, data_dir, "patches"), yearly))
+    if predictions_dir:
+        stored = stored_predictions(Outputs(spark, predictions_dir))
+        predicted = patch_table.attach_predictions(described, stored.read())
+    else:
+        predicted = patch_table.with_predictions(described, model_or_default(pixel_model))
+    return predicted.drop(*LAYER_CHANNELS, MASK, "raster_id")
 
 
 def group_holdout_split(

@@ -7,11 +7,21 @@ Without one it uses the built-in radar model.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from overbank.functions.layers import LAYER_CHANNELS
 from overbank.functions.numeric import threshold_label
 from overbank.functions.pixel_models import BRANCHES, INPUT_CHANNELS, model_input, model_or_default
 from overbank.operators import metrics, patch_table
 from overbank.operators.events import STATE_YEAR
+from overbank.sources.resumable import ResumableTable
+from overbank.sources.signatures import rows_digest
+from overbank.sources.store import Outputs
 from overbank.sources.tables import load
+from overbank.sources.workspace import stage
+
+_CHUNK = [*STATE_YEAR, "chunk_id"]
+_PREDICTIONS = """
+    patch_id bigint, state string, event_year int, chunk_id bigint,
+    probabilities array<double>, pred_flood_fraction double"""
 
 
 def model_input_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +46,37 @@ def patch_mask_inference(spark: SparkSession, data_dir: str, pixel_model: Column
     return pixels.withColumn("predicted_mask", threshold_label(F.col("probability"), metrics.DECISION_THRESHOLD))
 
 
+def stored_patch_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pixel_model: Column | None = None,
+    model_version: str | None = None,
+) -> DataFrame:
+    """Store every patch's pixel probabilities, and say of each chunk whether it was ``saved`` or skipped.
+
+    A later run scores only chunks that are new, changed or damaged. A ``pixel_model`` needs a
+    ``model_version``, and another version scores everything again.
+    """
+    if pixel_model is not None and not model_version:
+        raise ValueError("Give the pixel_model a model_version, so that its results are not mixed with another's.")
+    patches, store = load(spark, data_dir, "patches"), stored_predictions(Outputs.of(spark, output_dir, "predictions"))
+    signature = rows_digest(F.lit(model_version or ""), "patch_id", *LAYER_CHANNELS).alias("signature")
+    wanted = stage(patches.groupBy(*_CHUNK).agg(F.count("*").alias("expected_rows"), signature))
+
+    def score(chunks: DataFrame) -> DataFrame:
+        probabilities = model_or_default(pixel_model).cast("array<double>").alias("probabilities")
+        scored = patches.join(chunks, _CHUNK, "left_semi").select("patch_id", *_CHUNK, probabilities)
+        return scored.withColumn("pred_flood_fraction", patch_table.mean_probability())
+
+    return store.build(wanted, score).select(*_CHUNK, F.col("expected_rows").alias("patch_count"), "status")
+
+
+def stored_predictions(outputs: Outputs) -> ResumableTable:
+    """The rows that ``stored_patch_predictions`` stores."""
+    return ResumableTable(outputs, "pixel_predictions", _CHUNK, _PREDICTIONS)
+
+
 def patch_prediction_summary(spark: SparkSession, data_dir: str, pixel_model: Column | None = None) -> DataFrame:
     """Labelled against predicted flooded share per state and year, to reveal a biased model."""
     predicted = patch_table.with_predictions(load(spark, data_dir, "patches"), model_or_default(pixel_model))

@@ -10,7 +10,8 @@ from overbank.operators import patch_table
 from overbank.operators.readings import YEARLY_COLUMNS
 from overbank.plans.patches import dataset, inference
 from overbank.plans.statements import statement
-from tests.support import assert_same_rows, input_rows, run_sql, table, tuples
+from overbank.sources.tables import load
+from tests.support import assert_same_rows, data_folder, input_rows, run_sql, table, tuples
 
 
 def test_the_aligned_dataset_joins_statistics_labels_and_hydrology(spark, any_data_dir):
@@ -59,3 +60,32 @@ def test_evenly_spaced_patches(spark, per_chunk):
     expected = [(size, 3 * int(place)) for size in sizes for place in np.linspace(0, size - 1, min(size, per_chunk))]
     sample = patch_table.evenly_spaced(table(spark, "patches", rows), per_chunk)
     assert tuples(sample, "chunk_id", "local_patch") == expected
+
+
+def test_stored_predictions_resume_by_chunk_and_join_the_model_table(spark, data_dir, tmp_path):
+    output = str(tmp_path / "out")
+    early = data_folder(spark, tmp_path, patches=load(spark, data_dir, "patches").where("event_year < 2023"))
+    inference.stored_patch_predictions(spark, early, output)
+    joined = dataset.aligned_patch_dataset(spark, data_dir, predictions_dir=output)
+    for year, predicted, labelled, is_flood in tuples(
+        joined, "event_year", "pred_flood_fraction", "label_flood_fraction", "is_flood"
+    ):
+        assert (predicted is None) == (year == 2023)
+        assert is_flood == ((labelled if predicted is None else predicted) >= 0.02)
+
+    resumed = inference.stored_patch_predictions(spark, data_dir, output).selectExpr(
+        "event_year = 2023 AS new", "status"
+    )
+    assert tuples(resumed.distinct()) == [(False, "skipped_existing"), (True, "saved")]
+    other = inference.stored_patch_predictions(spark, data_dir, output, F.array_repeat(F.lit(0.5), 64), "constant")
+    assert tuples(other.select("status").distinct()) == [("saved",)]
+
+
+def test_prediction_summaries_worked_out_by_hand(spark, tmp_path):
+    place = {"state": "Marsh", "chunk_id": 0}
+    masks = [(2020, 0, [1, 1, 0, 0]), (2020, 1, [0, 0, 0, 0]), (2021, 0, [1, 1, 1, 1])]
+    rows = [place | {"event_year": year, "local_patch": patch, "flood_mask": mask} for year, patch, mask in masks]
+    data_dir = data_folder(spark, tmp_path, patches=rows)
+    summary = inference.patch_prediction_summary(spark, data_dir, F.transform("flood_mask", lambda wet: wet / 2))
+    assert tuples(summary.drop("state")) == [(2020, 2, 0.25, 0.125, 0.5), (2021, 1, 1, 0.5, 1)]
+    assert tuples(dataset.sampled_flood_share(spark, data_dir)) == [("Marsh", 3, 0.625)]
