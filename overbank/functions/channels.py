@@ -41,7 +41,7 @@ def with_polarisation_mixes(scaled: np.ndarray) -> np.ndarray:
 def scaled_reflectance(bands: np.ndarray, scene_maxima: np.ndarray) -> np.ndarray:
     """Reflectance on a scale of 0 to 1, whichever scale each band was stored on."""
     scale = np.where(scene_maxima > UNIT_SCALE_LIMIT, REFLECTANCE_SCALE, 1.0)
-    return _scaled(bands / scale[:, None], 0.0, 1.0)
+    return _scaled(bands / scale, 0.0, 1.0)
 
 
 def with_spectral_indices(bands: np.ndarray) -> np.ndarray:
@@ -61,7 +61,7 @@ def scaled_elevation(metres: np.ndarray, highest: float = MAX_ELEVATION_M) -> np
 
 def turned_to_water(after: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Whether VV or VH dropped to the level of open water, compared in the layers' own precision."""
-    after, before = after[:2], before.reshape(after.shape)[:2]
+    after, before = after[:2], before[:2]
     levels = np.array(list(WATER_LEVELS.values()), after.dtype)[:, None]
     return np.any((before - after > MIN_DROP) & (after < levels), axis=0)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from overbank.functions.numeric import floor_div, is_finite
+from overbank.functions.tensors import as_lists
 
 TILE = 32
 TILE_KEY = ["tile_row", "tile_col"]
@@ -16,6 +17,8 @@ TILE_FIELDS = "tile_row int, tile_col int, height int, width int, pixels array<f
 # The bands a sensor's scene needs: VV and VH for radar; blue, green, red and near infrared for optical.
 REQUIRED_BANDS = {"s1": 2, "s2": 4}
 
+_TILES_AT_ONCE = 256
+
 
 def required_bands(sensor: Column) -> Column:
     return F.coalesce(*(F.when(sensor == name, bands) for name, bands in REQUIRED_BANDS.items()), F.lit(1))
@@ -41,16 +44,27 @@ def holds_data(value: Column, nodata: Column) -> Column:
 
 
 def map_bands(compute: Callable[..., np.ndarray], *arrays: Column | str) -> Column:
-    """New ``pixels`` for each tile, from a NumPy function of its ``[band, pixel]`` matrix and of other arrays.
+    """New ``pixels`` for each tile, from a pixel-wise NumPy function of ``[band, pixel]`` matrices.
 
-    Spark interprets array lambdas element by element, which for these formulas is far slower.
+    The matrices are those of ``pixels`` and of other ``arrays``, which hold as many values or one per
+    band. All equally shaped tiles of a batch are laid side by side and computed in one call. Spark
+    interprets array lambdas element by element, which for these formulas is far slower.
     """
 
+    def side_by_side(column: pa.ListArray, bands: int, area: int) -> np.ndarray:
+        tiles = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), bands, -1)
+        return np.broadcast_to(tiles, (len(column), bands, area)).swapaxes(0, 1).reshape(bands, -1)
+
     @F.arrow_udf("array<float>")
     def computed(areas: pa.Array, *columns: pa.Array) -> pa.Array:
-        tiles = zip(areas.to_pylist(), *(column.to_numpy(zero_copy_only=False) for column in columns))
-        results = [compute(pixels.reshape(-1, area), *others) for area, pixels, *others in tiles]
-        return pa.array([result.astype(np.float32).ravel() for result in results], pa.list_(pa.float32()))
+        sizes = np.column_stack([areas, columns[0].value_lengths(), np.arange(len(areas)) // _TILES_AT_ONCE])
+        shapes, shape_of = np.unique(sizes, axis=0, return_inverse=True)
+        results = []
+        for index, (area, values, _) in enumerate(shapes):
+            alike = shape_of == index
+            result = compute(*(side_by_side(column.filter(alike), values // area, area) for column in columns))
+            results.append(as_lists(result.reshape(-1, alike.sum(), area).swapaxes(0, 1).astype(np.float32)))
+        return pa.concat_arrays(results).take(np.argsort(np.argsort(shape_of, kind="stable")))
 
     return computed(tile_area(), "pixels", *arrays)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from overbank.functions.layers import STAGES
+from overbank.functions.layers import REQUIRED_LAYERS, STAGES
 from overbank.functions.parsing import scene_window
 from overbank.functions.tiles import REQUIRED_BANDS, required_bands
 from overbank.operators.events import STATE_YEAR, yearly_events
@@ -11,6 +11,7 @@ from overbank.operators.relational import first_per_key, join_hot_keys
 
 AREA_YEAR = ["area_id", "event_year"]
 SLOT = [*AREA_YEAR, "sensor", "stage"]
+NAMED_LAYER = [*AREA_YEAR, "layer"]
 GRID_COLUMNS = ("height", "width", "crs", "origin_x", "origin_y", "pixel_size")
 
 # The distance from the event given to scenes without dates, so that they are chosen last.
@@ -87,22 +88,43 @@ def check_sources(sources: DataFrame, tiles: DataFrame) -> DataFrame:
     return sources.join(with_tiles, "scene_id", "left").withColumn("problem", problem).drop("has_tiles")
 
 
-def with_elevation_sources(chosen: DataFrame, scenes: DataFrame) -> DataFrame:
-    """Name each chosen scene's ``layer``, and add the area's first elevation file for each year."""
-    first_files = first_per_key(scenes.where(F.col("sensor") == "dem"), ["area_id"], ["scene_id"]).drop("event_year")
-    elevation = chosen.select(*AREA_YEAR).distinct().join(first_files, "area_id").withColumn("layer", F.lit("dem"))
-    return chosen.select(*scenes.columns, F.concat_ws("_", "sensor", "stage").alias("layer")).unionByName(elevation)
+def layer_candidates(classified: DataFrame, scenes: DataFrame) -> DataFrame:
+    """The scenes that could make each ``layer``, with their ``remoteness`` from the event.
+
+    An area's elevation files are candidates in each of its years.
+    """
+    layer = F.concat_ws("_", "sensor", "stage").alias("layer")
+    dated = candidates(classified).select(*scenes.columns, layer, _remoteness().alias("remoteness"))
+    files = scenes.where(F.col("sensor") == "dem").drop("event_year")
+    elevation = dated.select(*AREA_YEAR).distinct().join(files, "area_id")
+    return dated.unionByName(elevation.withColumns({"layer": F.lit("dem"), "remoteness": F.lit(0)}))
+
+
+def contested(checked: DataFrame) -> DataFrame:
+    """The sound candidates that have a sound rival for their layer. Only their pixels can decide anything."""
+    sound = checked.where(F.col("problem").isNull())
+    return sound.join(sound.groupBy(*NAMED_LAYER).count().where(F.col("count") > 1), NAMED_LAYER, "left_semi")
+
+
+def choose_sources(placed: DataFrame, one_per_stage: bool) -> DataFrame:
+    """Each layer's candidate with the lowest ``preference``, or else all but spare elevation files.
+
+    A candidate with a problem is returned only if no other is left, so that the loss is reported.
+    """
+    competes = F.lit(one_per_stage) | (F.col("sensor") == "dem")
+    best = first_per_key(placed.where(competes), NAMED_LAYER, [F.isnotnull("problem"), "preference", "scene_id"])
+    return best.unionByName(placed.where(~competes)).drop("preference", "remoteness", "coverage")
 
 
 def assign_grids(sources: DataFrame) -> DataFrame:
-    """Give checked sources their area-year's ``grid``: that of its earliest sound radar scene.
+    """Add each area-year's ``grid``: that of the preferred sound radar scene of the earliest stage.
 
     Radar scenes are lined up by position and so must have the grid's size. Other scenes are
     resampled, which needs the grid's coordinate system.
     """
     stage_order = F.array_position(F.lit([f"s1_{stage}" for stage in STAGES]), F.col("layer"))
     radar = sources.where((F.col("sensor") == "s1") & F.col("problem").isNull())
-    grids = first_per_key(radar, AREA_YEAR, [stage_order, "scene_id"]).select(
+    grids = first_per_key(radar, AREA_YEAR, [stage_order, "preference", "scene_id"]).select(
         *AREA_YEAR, F.struct(*GRID_COLUMNS).alias("grid")
     )
     same_size = (F.col("height") == F.col("grid.height")) & (F.col("width") == F.col("grid.width"))
@@ -114,6 +136,14 @@ def assign_grids(sources: DataFrame) -> DataFrame:
     return join_hot_keys(sources, grids, AREA_YEAR, "left").withColumn("problem", F.coalesce("problem", problem))
 
 
+def lacking_layers(scenes: DataFrame, sources: DataFrame) -> DataFrame:
+    """The area-years from which no patches can be cut, with the required layers that they are ``lacking``."""
+    usable = sources.where(F.col("problem").isNull()).select(*AREA_YEAR, "layer")
+    listed = scenes.select(*AREA_YEAR).dropna().unionByName(usable, allowMissingColumns=True)
+    lacking = F.array_except(F.lit(list(REQUIRED_LAYERS)), F.collect_set("layer")).alias("lacking")
+    return listed.groupBy(*AREA_YEAR).agg(lacking).where(F.array_size("lacking") > 0)
+
+
 def _remoteness() -> Column:
     stage = F.col("stage")
     return (

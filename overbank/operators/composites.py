@@ -1,14 +1,14 @@
 """Averaging the scenes of a layer, tile by tile."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from overbank.functions.numeric import EPSILON
-from overbank.functions.tensors import map_rows
+from overbank.functions.tiles import map_bands
+from overbank.functions.vectors import elementwise_sum
 
 
 def average_scenes(
@@ -22,35 +22,21 @@ def average_scenes(
     """One tile per ``place``, under its first ``scene_id``: ``finish`` of the mean of the ``scale``-d tiles.
 
     Blank values are left out of the mean, which is 0 if all are blank. With ``any_band`` a pixel is
-    blank only if all its bands are. Tiles are summed before the shuffle as well as after it, and
-    one at a time, so a place may have any number of scenes.
+    blank only if all its bands are. Tiles are summed before the shuffle as well as after it, so a
+    place may have any number of scenes.
     """
 
-    def terms(tile: dict) -> dict:
-        values = scale(tile["pixels"].reshape(-1, tile["height"] * tile["width"]), *(tile[name] for name in arguments))
+    def terms(*raw: np.ndarray) -> np.ndarray:
+        values = scale(*raw)
         is_valid = values > EPSILON
         if any_band:
             is_valid |= is_valid.any(axis=0)
-        totals = (values * is_valid).astype(np.float64)
-        return tile | {"totals": totals.ravel(), "counts": is_valid.astype(np.int32).ravel()}
-
-    def summed(rows: Iterable[dict]) -> Iterator[dict]:
-        for _, same_place in groupby(rows, itemgetter(*place)):
-            first = next(same_place)
-            for row in same_place:
-                first |= {name: first[name] + row[name] for name in ("totals", "counts")}
-            yield first
-
-    def mean(row: dict) -> dict:
-        bands = (row.pop("totals") / np.maximum(row.pop("counts"), 1)).reshape(-1, row["height"] * row["width"])
-        return row | {"pixels": finish(bands.astype(np.float32)).astype(np.float32).ravel()}
-
-    order = [*place, "scene_id"]
-    fields = tiles.select(*order).schema.toDDL()
-    partial_sums = map_rows(
-        tiles.select(*order, "pixels", *arguments).sortWithinPartitions(*order),
-        lambda rows: summed(map(terms, rows)),
-        f"{fields}, totals array<double>, counts array<int>",
-    )
-    gathered = partial_sums.repartition(*place).sortWithinPartitions(*order)
-    return map_rows(gathered, lambda rows: map(mean, summed(rows)), f"{fields}, pixels array<float>")
+        return np.vstack([values * is_valid, is_valid])
+
+    def mean(sums: np.ndarray) -> np.ndarray:
+        totals, counts = np.split(sums, 2)
+        return finish((totals / np.maximum(counts, 1)).astype(np.float32))
+
+    addends = tiles.select(*place, "scene_id", map_bands(terms, *arguments).alias("pixels"))
+    summed = addends.groupBy(*place).agg(F.min("scene_id").alias("scene_id"), elementwise_sum("pixels").alias("pixels"))
+    return summed.withColumn("pixels", map_bands(mean))

@@ -7,12 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from overbank.functions.numeric import EPSILON, floor_div
-from overbank.functions.tiles import REQUIRED_BANDS, TILE, TILE_KEY, band_value, holds_data, required_bands, tile_area
+from overbank.functions.tiles import (
+    REQUIRED_BANDS,
+    TILE_KEY,
+    band_value,
+    holds_data,
+    last_tile,
+    required_bands,
+    tile_area,
+)
 from overbank.operators.relational import join_hot_keys
 
 PREVIEW_SIDE = 512
-
-_SIDES = {"row": "height", "col": "width"}
+# Even if whole tiles are missing at random, a share of this many has a standard error below 0.006.
+PREVIEW_TILES = 16_384
 
 
 def valid_coverage(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -23,34 +31,47 @@ def valid_coverage(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
     scenes = _measured(scenes)
     offsets = F.explode(F.sequence(F.lit(0), tile_area() - 1))
     pixels = join_hot_keys(tiles, scenes, ["scene_id"]).withColumn("offset", offsets)
-    counts = _count_valid(pixels, once_per_copy=F.col("offset") == 0)
-    coverage = F.col("valid_pixels") / (F.col("scene_height") * F.col("scene_width"))
+    counts = _count_valid(pixels, once_per_copy=F.col("offset") == 0, weight=F.lit(1))
+    coverage = F.col("valid_pixels") / _scene_area()
     return scenes.join(counts, "scene_id", "left").select("scene_id", "valid_pixels", coverage.alias("coverage"))
 
 
-def preview_coverage(scenes: DataFrame, tiles: DataFrame, side: int = PREVIEW_SIDE) -> DataFrame:
-    """Coverage estimated on at most ``side`` by ``side`` pixels; exact for scenes that are no larger.
+def preview_coverage(
+    scenes: DataFrame, tiles: DataFrame, side: int = PREVIEW_SIDE, max_tiles: int = PREVIEW_TILES
+) -> DataFrame:
+    """Coverage estimated on about ``side`` by ``side`` pixels; exact for scenes that are no larger.
 
-    The scene is divided into equal cells and one pixel is drawn from each by a hash. Unlike a
-    regular lattice, such a sample cannot fall into step with stripes.
+    Of a scene with more than ``max_tiles`` tiles, one of every so many is drawn by its key, and only
+    those are looked into. Each is divided into equal runs of pixels, and one pixel is drawn from each
+    run. Draws are hashes: unlike a regular lattice, they cannot fall into step with stripes.
     """
     longer_side = F.greatest("scene_height", "scene_width", F.lit(side))
-    scenes = _measured(scenes)
-    for name in _SIDES.values():
+    tiles_down, tiles_across = last_tile("scene_height") + 1, last_tile("scene_width") + 1
+    scenes = _measured(scenes).withColumn("every", F.ceil(tiles_down * tiles_across / max_tiles))
+    for name in ("height", "width"):
         shrunk = floor_div(F.col(f"scene_{name}") * side, longer_side)
         scenes = scenes.withColumn(f"preview_{name}", F.greatest(shrunk, F.lit(1)).cast("int"))
 
-    cells = join_hot_keys(tiles, scenes, ["scene_id"])
-    for axis in _SIDES:
-        cells = cells.select("*", F.posexplode(_overlapping_cells(axis)).alias(f"nth_{axis}", f"cell_{axis}"))
-    pixels = cells.withColumn("offset", _drawn_place("row") * F.col("width") + _drawn_place("col"))
-    counts = _count_valid(pixels, once_per_copy=(F.col("nth_row") == 0) & (F.col("nth_col") == 0))
-    coverage = F.col("valid_pixels") / (F.col("preview_height") * F.col("preview_width"))
+    number, every = F.col("tile_row") * tiles_across + F.col("tile_col"), F.col("every")
+    is_drawn = number % every == F.pmod(F.xxhash64("scene_id", floor_div(number, every)), every)
+    density = every * F.col("preview_height") * F.col("preview_width") / _scene_area()
+    drawn = join_hot_keys(tiles, scenes, ["scene_id"]).where(is_drawn)
+    drawn = drawn.withColumn("runs", F.ceil(tile_area() * F.least(density, F.lit(1.0))))
+    runs = drawn.withColumn("run", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)))
+    jitter = F.when(F.col("runs") < tile_area(), F.pmod(F.xxhash64(*TILE_KEY, "run"), tile_area())).otherwise(0)
+    pixels = runs.withColumn("offset", floor_div(F.col("run") * tile_area() + jitter, F.col("runs")).cast("int"))
+    counts = _count_valid(pixels, once_per_copy=F.col("run") == 0, weight=every * tile_area() / F.col("runs"))
+    counts = tiles.select("scene_id").distinct().join(counts, "scene_id", "left").fillna(0, "valid_pixels")
+    share = F.col("valid_pixels") / _scene_area()
     return scenes.join(counts, "scene_id", "left").select(
-        "scene_id", "preview_height", "preview_width", coverage.alias("coverage")
+        "scene_id", "preview_height", "preview_width", F.when(share > 1, 1.0).otherwise(share).alias("coverage")
     )
 
 
+def _scene_area() -> Column:
+    return F.col("scene_height") * F.col("scene_width")
+
+
 def _measured(scenes: DataFrame) -> DataFrame:
     return scenes.where(F.col("sensor").isin(*REQUIRED_BANDS)).select(
         "scene_id",
@@ -61,8 +82,8 @@ def _measured(scenes: DataFrame) -> DataFrame:
     )
 
 
-def _count_valid(pixels: DataFrame, once_per_copy: Column) -> DataFrame:
-    """Per scene, how many rows have a valid pixel at their ``offset``. Repeated tiles count once."""
+def _count_valid(pixels: DataFrame, once_per_copy: Column, weight: Column) -> DataFrame:
+    """Per scene, the ``weight`` of the rows with a valid pixel at their ``offset``. Repeated tiles count once."""
 
     def has_signal(index: int) -> Column:
         value = band_value(index, F.col("offset"))
@@ -70,28 +91,8 @@ def _count_valid(pixels: DataFrame, once_per_copy: Column) -> DataFrame:
 
     is_valid = reduce(operator.or_, map(has_signal, range(max(REQUIRED_BANDS.values()))))
     return (
-        pixels.groupBy("scene_id", *TILE_KEY)
+        pixels.groupBy("scene_id", *TILE_KEY, weight.alias("weight"))
         .agg(floor_div(F.count_if(is_valid), F.count_if(once_per_copy)).alias("valid_pixels"))
         .groupBy("scene_id")
-        .agg(F.sum("valid_pixels").alias("valid_pixels"))
+        .agg(F.sum(F.col("valid_pixels") * F.col("weight")).alias("valid_pixels"))
     )
-
-
-def _along(axis: str) -> tuple[Column, Column, Column, Column]:
-    """The tile's first pixel, and the sides of the tile, the scene and the preview."""
-    side = _SIDES[axis]
-    return F.col(f"tile_{axis}").cast("long") * TILE, F.col(side), F.col(f"scene_{side}"), F.col(f"preview_{side}")
-
-
-def _overlapping_cells(axis: str) -> Column:
-    first, tile, scene, preview = _along(axis)
-    return F.sequence(floor_div(first * preview, scene), floor_div((first + tile) * preview - 1, scene))
-
-
-def _drawn_place(axis: str) -> Column:
-    """Where in the tile the cell's drawn pixel lies; null if it fell into another tile."""
-    first, tile, scene, preview = _along(axis)
-    cell = F.col(f"cell_{axis}")
-    jitter = F.pmod(F.xxhash64("cell_row", "cell_col", F.lit(axis)), scene)
-    place = F.when(scene == preview, cell).otherwise(floor_div(cell * scene + jitter, preview)) - first
-    return F.when(place.between(0, tile - 1), place).cast("int")

@@ -50,9 +50,12 @@ def radar_pixels(scenes: DataFrame, tiles: DataFrame) -> DataFrame:
 
 
 def build_layers(sources: DataFrame, tiles: DataFrame, composite: bool = False) -> DataFrame:
-    """The layers of all three sensors."""
-    radar, optical = radar_layers(sources, tiles, composite), optical_layers(sources, tiles, composite)
-    return radar.unionByName(optical).unionByName(elevation_layers(sources, tiles))
+    """The layers of all sensors among the sources."""
+    present = {sensor for (sensor,) in sources.select("sensor").distinct().collect()}
+    built = radar_layers(sources, tiles, composite)
+    if "s2" in present:
+        built = built.unionByName(optical_layers(sources, tiles, composite))
+    return built.unionByName(elevation_layers(sources, tiles)) if "dem" in present else built
 
 
 def radar_layers(sources: DataFrame, tiles: DataFrame, composite: bool = False) -> DataFrame:

@@ -23,6 +23,7 @@ _PANELS = {
     "s2_flood_ndwi": ("s2_flood", OPTICAL_CHANNELS.index("ndwi")),
     "dem": ("dem", 0),
 }
+PREVIEW_LAYERS = [layer for layer, _ in _PANELS.values()]
 _STRETCH_EPSILON = 1e-8
 
 

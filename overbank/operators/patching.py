@@ -3,7 +3,7 @@
 Windows are judged and sampled on the mask alone. Only those that are kept get their pixels.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,8 +38,8 @@ class PatchGrid:
         return span(first * self.stride, last * self.stride, self.stride).cast("array<int>")
 
 
-def window_fractions(masks: DataFrame, grid: PatchGrid) -> DataFrame:
-    """Each window's origin, flooded share and row-major ``window_index`` in its area-year."""
+def window_fractions(masks: DataFrame, grid: PatchGrid, keys: Sequence[str] = (*AREA_YEAR, "state")) -> DataFrame:
+    """Each window's origin, flooded share and row-major ``window_index`` in the mask that ``keys`` name."""
 
     def overlap(origin: str, tile: str, side: str) -> tuple[Column, Column]:
         start = F.col(origin) - F.col(tile) * TILE
@@ -53,7 +53,7 @@ def window_fractions(masks: DataFrame, grid: PatchGrid) -> DataFrame:
         masks.withColumn("pixel_row", F.explode(grid.overlapping("tile_row", "height")))
         .withColumn("pixel_col", F.explode(grid.overlapping("tile_col", "width")))
         .withColumn("line", F.explode(F.sequence(top, bottom - 1)))
-        .groupBy(*AREA_YEAR, "state", "pixel_row", "pixel_col", index.alias("window_index"))
+        .groupBy(*keys, "pixel_row", "pixel_col", index.alias("window_index"))
         .agg((F.sum(flooded_pixels(line)) / grid.size**2).alias("flood_fraction"))
     )
 

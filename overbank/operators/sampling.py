@@ -1,5 +1,6 @@
 """Choosing which windows become patches, and numbering them. Most land is dry, so most is left out."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -16,8 +17,6 @@ KEEP_EVERY_EMPTY = 5
 CHUNK_SIZE = 1500
 EARLIER_CHUNK_SIZE = 2000
 
-_BLOCK = [*AREA_YEAR, "block"]
-
 
 def sample_windows(
     windows: DataFrame, min_fraction: float = MIN_FLOOD_FRACTION, every: int = KEEP_EVERY_EMPTY
@@ -32,7 +31,10 @@ def sample_windows(
 
 
 def sample_windows_by_kept(
-    windows: DataFrame, min_fraction: float = MIN_FLOOD_FRACTION, every: int = KEEP_EVERY_EMPTY
+    windows: DataFrame,
+    min_fraction: float = MIN_FLOOD_FRACTION,
+    every: int = KEEP_EVERY_EMPTY,
+    keys: Sequence[str] = AREA_YEAR,
 ) -> DataFrame:
     """The earlier rule: keep an empty window when the number kept so far is a multiple of ``every``.
 
@@ -40,6 +42,7 @@ def sample_windows_by_kept(
     is first summarised as a map from the remainder it starts with to the one it ends with.
     Chaining those maps gives each block its true start, and then blocks are replayed in parallel.
     """
+    block = [*keys, "block"]
 
     def remainders(in_order: pd.DataFrame, start: int) -> list[int]:
         flooded = in_order["flood_fraction"] >= min_fraction
@@ -47,12 +50,12 @@ def sample_windows_by_kept(
 
     def summarise(rows: pd.DataFrame) -> pd.DataFrame:
         in_order = rows.sort_values("window_index")
-        return rows[_BLOCK].drop_duplicates().assign(ends=[[remainders(in_order, start)[-1] for start in range(every)]])
+        return rows[block].drop_duplicates().assign(ends=[[remainders(in_order, start)[-1] for start in range(every)]])
 
     def chain(blocks: pd.DataFrame) -> pd.DataFrame:
         in_order = blocks.sort_values("block")
         *starts, _ = accumulate(in_order["ends"], lambda start, ends: ends[start], initial=0)
-        return in_order[_BLOCK].assign(start=starts)
+        return in_order[block].assign(start=starts)
 
     def replay(rows: pd.DataFrame) -> pd.DataFrame:
         in_order = rows.sort_values("window_index")
@@ -63,33 +66,21 @@ def sample_windows_by_kept(
     is_flooded = F.col("flood_fraction") >= min_fraction
     eligible = windows.where(is_flooded | (F.col("flood_fraction") == 0))
     blocked = eligible.withColumn("block", index_block("window_index"))
-    block_fields = blocked.select(*_BLOCK).schema.toDDL()
-    summaries = blocked.groupBy(*_BLOCK).applyInPandas(summarise, f"{block_fields}, ends array<int>")
-    starts = summaries.groupBy(*AREA_YEAR).applyInPandas(chain, f"{block_fields}, start int")
-    blocks = blocked.join(starts, _BLOCK).groupBy(*_BLOCK)
+    block_fields = blocked.select(*block).schema.toDDL()
+    summaries = blocked.groupBy(*block).applyInPandas(summarise, f"{block_fields}, ends array<int>")
+    starts = summaries.groupBy(*keys).applyInPandas(chain, f"{block_fields}, start int")
+    blocks = blocked.join(starts, block).groupBy(*block)
     marked = blocks.applyInPandas(replay, f"{windows.schema.toDDL()}, is_empty_kept boolean")
     return marked.where(is_flooded | F.col("is_empty_kept"))
 
 
-def number_patches(kept: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """Fill each area-year's chunks in row-major order: adds ``chunk_id`` and ``local_patch``."""
+def number_patches(
+    kept: DataFrame, chunk_size: int = CHUNK_SIZE, keys: Sequence[str] = AREA_YEAR, order: str = "window_index"
+) -> DataFrame:
+    """Fill the chunks of each group of ``keys`` in an integer ``order``: adds ``chunk_id`` and ``local_patch``."""
     number = F.col("number")
     return (
-        number_rows(kept, AREA_YEAR, ["window_index"], "number", index_block("window_index"))
+        number_rows(kept, keys, [order], "number", index_block(order))
         .withColumns({"chunk_id": floor_div(number, chunk_size), "local_patch": (number % chunk_size).cast("int")})
         .drop("number", "window_index")
     )
-
-
-def recover_positions(patches: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Give stored patches the origins of the numbered windows that a replay of their sampling kept.
-
-    Fails if any chunk's size differs, because then the mask or the rule is not the one that was used.
-    """
-    chunk = [*AREA_YEAR, "chunk_id"]
-    stored, expected = (frame.groupBy(*chunk).count() for frame in (patches, replayed))
-    mismatch = stored.exceptAll(expected).union(expected.exceptAll(stored)).select(*chunk).first()
-    if mismatch:
-        raise ValueError(f"The replayed sampling does not give the stored number of patches for {mismatch.asDict()}.")
-    origins = replayed.select(*chunk, "local_patch", "pixel_row", "pixel_col")
-    return patches.drop("pixel_row", "pixel_col").join(origins, [*chunk, "local_patch"])

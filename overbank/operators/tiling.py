@@ -12,14 +12,21 @@ from pyspark.sql import functions as F
 from overbank.functions.numeric import span
 from overbank.functions.tiles import TILE, TILE_KEY, band_value, last_tile, tile_area
 from overbank.operators.relational import fill_grid, join_hot_keys
+from overbank.sources.workspace import stage
 
 SCENE_TILE = ["scene_id", *TILE_KEY]
 
 
 def distinct_tiles(scenes: DataFrame, tiles: DataFrame, bands: int) -> DataFrame:
-    """One copy of each tile of these scenes, cut down to its first ``bands`` bands."""
+    """One copy of each tile of these scenes, cut down to its first ``bands`` bands.
+
+    Repeats are found from the key columns, so only the pixels of repeated tiles are ever sorted.
+    """
     wanted = join_hot_keys(tiles, scenes.select("scene_id"), ["scene_id"], "left_semi")
-    return wanted.withColumn("pixels", F.slice("pixels", 1, tile_area() * bands)).dropDuplicates(SCENE_TILE)
+    wanted = wanted.withColumn("pixels", F.slice("pixels", 1, tile_area() * bands))
+    repeated = stage(wanted.groupBy(*SCENE_TILE).count().where(F.col("count") > 1))
+    once = wanted.join(repeated, SCENE_TILE, "left_semi").dropDuplicates(SCENE_TILE)
+    return wanted.join(repeated, SCENE_TILE, "left_anti").unionByName(once)
 
 
 def complete_tiles(scenes: DataFrame, tiles: DataFrame, bands: int) -> DataFrame:

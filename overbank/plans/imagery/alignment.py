@@ -1,48 +1,57 @@
 """Normalised channels and flood masks, pixel by pixel, and the stored layers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.layers import OPTICAL_CHANNELS, RADAR_CHANNELS
-from overbank.functions.tiles import last_tile
+from overbank.functions.tiles import TILE_KEY, last_tile
 from overbank.operators import layers, masks
-from overbank.operators.catalog import AREA_YEAR, check_sources
+from overbank.operators.catalog import AREA_YEAR, NAMED_LAYER, check_sources
 from overbank.operators.relational import without_problems
-from overbank.operators.tiling import pixel_view
-from overbank.plans.imagery.selection import DEFAULT_MODE, layer_sources
+from overbank.operators.tiling import SCENE_TILE, pixel_view
+from overbank.plans.imagery.selection import DEFAULT_MODE, SENSORS, layer_sources
 from overbank.sources.resumable import ResumableTable
+from overbank.sources.signatures import rows_digest
 from overbank.sources.store import Outputs
 from overbank.sources.tables import load
 from overbank.sources.workspace import stage
 
-_NAMED_LAYER = [*AREA_YEAR, "layer"]
-
 
 class AlignedScenes:
-    """The layers of one data folder, in a mode that gives one layer per sensor and stage."""
+    """The layers of one data folder, in a mode that gives one layer per sensor and stage.
+
+    With a ``layers_dir``, masks and patches are made from the layers stored there by ``layer_index``.
+    Those that are missing or out of date are stored first.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, mode: str):
+    def __init__(self, spark: SparkSession, data_dir: str, mode: str, layers_dir: str | None = None):
         if mode == "all":
             raise ValueError("This job needs one layer per stage; choose a mode other than 'all'.")
-        self._sources = without_problems(layer_sources(spark, data_dir, mode))
+        self._spark, self._data_dir, self._mode, self._layers_dir = spark, data_dir, mode, layers_dir
         self._tiles = load(spark, data_dir, "scene_tiles")
         self._composite = mode == "composite"
 
+    def sources(self, *sensors: str) -> DataFrame:
+        return without_problems(layer_sources(self._spark, self._data_dir, self._mode, sensors or SENSORS))
+
     def radar(self) -> DataFrame:
-        return layers.radar_layers(self._sources, self._tiles, self._composite)
+        return layers.radar_layers(self.sources("s1"), self._tiles, self._composite)
 
     def optical(self) -> DataFrame:
-        return layers.optical_layers(self._sources, self._tiles, self._composite)
+        return layers.optical_layers(self.sources("s2"), self._tiles, self._composite)
 
     def elevation(self) -> DataFrame:
-        return layers.elevation_layers(self._sources, self._tiles)
+        return layers.elevation_layers(self.sources("dem"), self._tiles)
 
-    def everything(self) -> DataFrame:
-        return stage(layers.build_layers(self._sources, self._tiles, self._composite))
+    def built(self, sources: DataFrame) -> DataFrame:
+        """The layers of these sources, computed no more than once."""
+        if self._layers_dir is None:
+            return stage(layers.build_layers(sources, self._tiles, self._composite))
+        store = stored_layers(Outputs(self._spark, self._layers_dir), self._mode)
+        return store.read(_refresh(store, sources, self._tiles, self._composite))
 
     def mask(self) -> DataFrame:
-        compared = self._sources.where(F.col("layer").isin("s1_pre", "s1_flood"))
-        return masks.change_mask(stage(layers.radar_layers(compared, self._tiles, self._composite)))
+        return masks.change_mask(self.built(self.sources("s1").where(F.col("layer").isin("s1_pre", "s1_flood"))))
 
 
 def radar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +63,7 @@ def radar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def optical_features(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -> DataFrame:
     """Reflectance and spectral indices of each stage's optical layer, resampled onto the radar grid."""
-    return pixel_view(AlignedScenes(spark, data_dir, mode).optical(), _NAMED_LAYER, OPTICAL_CHANNELS)
+    return pixel_view(AlignedScenes(spark, data_dir, mode).optical(), NAMED_LAYER, OPTICAL_CHANNELS)
 
 
 def elevation_features(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -> DataFrame:
@@ -64,7 +73,7 @@ def elevation_features(spark: SparkSession, data_dir: str, mode: str = DEFAULT_M
 
 def radar_composites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of all radar scenes of a stage, which evens out speckle."""
-    return pixel_view(AlignedScenes(spark, data_dir, "composite").radar(), _NAMED_LAYER, RADAR_CHANNELS)
+    return pixel_view(AlignedScenes(spark, data_dir, "composite").radar(), NAMED_LAYER, RADAR_CHANNELS)
 
 
 def optical_composites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,22 +81,32 @@ def optical_composites(spark: SparkSession, data_dir: str) -> DataFrame:
     return optical_features(spark, data_dir, "composite")
 
 
-def flood_change_mask(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -> DataFrame:
+def flood_change_mask(
+    spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE, layers_dir: str | None = None
+) -> DataFrame:
     """Whether each pixel turned to open water, by radar. This is the label that patch models learn."""
-    pixels = pixel_view(AlignedScenes(spark, data_dir, mode).mask(), AREA_YEAR, ["is_flooded"])
+    pixels = pixel_view(AlignedScenes(spark, data_dir, mode, layers_dir).mask(), AREA_YEAR, ["is_flooded"])
     return pixels.withColumn("is_flooded", F.col("is_flooded").cast("int"))
 
 
-def flood_extent(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -> DataFrame:
+def flood_extent(
+    spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE, layers_dir: str | None = None
+) -> DataFrame:
     """How much of each area was flooded in each year."""
-    return masks.flooded_share(AlignedScenes(spark, data_dir, mode).mask())
+    return masks.flooded_share(AlignedScenes(spark, data_dir, mode, layers_dir).mask())
 
 
 def layer_previews(
-    spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE, stride: int = masks.PREVIEW_STRIDE
+    spark: SparkSession,
+    data_dir: str,
+    mode: str = DEFAULT_MODE,
+    stride: int = masks.PREVIEW_STRIDE,
+    layers_dir: str | None = None,
 ) -> DataFrame:
     """Thumbnails of the mask and of the channels that explain it, for checking masks by eye."""
-    return masks.downsample(masks.preview_panels(AlignedScenes(spark, data_dir, mode).everything()), stride)
+    scenes = AlignedScenes(spark, data_dir, mode, layers_dir)
+    shown = scenes.sources().where(F.col("layer").isin(*masks.PREVIEW_LAYERS))
+    return masks.downsample(masks.preview_panels(scenes.built(shown)), stride)
 
 
 def layer_index(
@@ -99,27 +118,36 @@ def layer_index(
 ) -> DataFrame:
     """Store all layers as tiles, and say for each source scene what became of it.
 
-    The status is ``saved``, ``skipped_existing`` if an earlier run left the layer complete, or the
-    problem with the scene. ``rebuild`` is a SQL condition on ``area_id``, ``event_year`` and
-    ``layer`` that selects layers to build again regardless.
+    The status is ``saved``, ``skipped_existing`` if an earlier run left the layer complete from the
+    same scenes and tiles, or the problem with the scene. ``rebuild`` is a SQL condition on
+    ``area_id``, ``event_year`` and ``layer`` that selects layers to build again regardless.
     """
-    planned = layer_sources(spark, data_dir, mode)
-    sources, tiles = without_problems(planned), load(spark, data_dir, "scene_tiles")
+    planned, tiles = layer_sources(spark, data_dir, mode), load(spark, data_dir, "scene_tiles")
     store = stored_layers(Outputs.of(spark, output_dir, "layers"), mode)
+    outcome = _refresh(store, without_problems(planned), tiles, mode == "composite", F.expr(rebuild))
+    status = F.coalesce("problem", "status").alias("status")
+    return planned.join(outcome, list(store.keys), "left").select(*layers.LAYER, status)
+
+
+def stored_layers(outputs: Outputs, mode: str = DEFAULT_MODE) -> ResumableTable:
+    """The tiles that ``layer_index`` stores. Each mode has a table of its own."""
+    unit = layers.LAYER if mode == "all" else NAMED_LAYER
+    return ResumableTable(outputs, f"layers_{mode}", unit, layers.LAYER_SCHEMA)
+
+
+def _refresh(
+    store: ResumableTable, sources: DataFrame, tiles: DataFrame, composite: bool, force: Column | None = None
+) -> DataFrame:
+    """Build the layers whose scenes have changed or gained tiles. A tile never changes, so its key stands for it."""
     unit = list(store.keys)
-    wanted = sources.groupBy(*unit).agg(
+    delivered = tiles.select(*SCENE_TILE).distinct().groupBy("scene_id").agg(rows_digest(*TILE_KEY).alias("tiles"))
+    inputs = sources.join(delivered, "scene_id")
+    wanted = inputs.groupBy(*unit).agg(
         F.max((last_tile("grid.height") + 1) * (last_tile("grid.width") + 1)).alias("expected_rows"),
-        F.bit_xor(F.xxhash64("scene_id", "grid")).alias("signature"),
+        rows_digest(*sorted(inputs.columns)).alias("signature"),
     )
 
     def build(missing: DataFrame) -> DataFrame:
-        return layers.build_layers(stage(sources.join(missing, unit, "left_semi")), tiles, mode == "composite")
+        return layers.build_layers(stage(sources.join(missing, unit, "left_semi")), tiles, composite)
 
-    outcome = store.build(wanted, build, F.expr(rebuild))
-    return planned.join(outcome, unit, "left").select(*layers.LAYER, F.coalesce("problem", "status").alias("status"))
-
-
-def stored_layers(outputs: Outputs, mode: str = DEFAULT_MODE) -> ResumableTable:
-    """The tiles that ``layer_index`` stores. Each mode has a table of its own."""
-    unit = layers.LAYER if mode == "all" else _NAMED_LAYER
-    return ResumableTable(outputs, f"layers_{mode}", unit, layers.LAYER_SCHEMA)
+    return store.build(stage(wanted), build, force)

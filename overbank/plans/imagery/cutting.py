@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.layers import MASK, PATCH_SIZE, flood_fraction
-from overbank.operators import patching, sampling
+from overbank.operators import catalog, patching, sampling
 from overbank.operators.catalog import AREA_YEAR
+from overbank.operators.events import STATE_YEAR, unused_events
 from overbank.operators.masks import change_mask
 from overbank.operators.ordering import number_rows
+from overbank.operators.relational import without_problems
 from overbank.plans.imagery.alignment import AlignedScenes
-from overbank.plans.imagery.selection import DEFAULT_MODE
+from overbank.plans.imagery.selection import DEFAULT_MODE, layer_sources
+from overbank.plans.patches.dataset import aligned_patch_dataset
+from overbank.plans.patches.inference import stored_patch_predictions
 from overbank.sources.store import Outputs
+from overbank.sources.tables import as_folders, load
 from overbank.sources.workspace import stage
 
 
@@ -57,23 +62,45 @@ def scene_patch_index(
 ) -> DataFrame:
     """Go from raw scenes to a stored ``patches`` table, and return its ``patch_index`` of chunks.
 
-    Area-years without elevation or without radar before and during the flood give no patches.
-    Fails if that leaves none.
+    Chunks are numbered within each state and year, and each area is a raster of its own. Layers are
+    kept in ``output_dir`` as by ``layer_index``, and reused. Area-years without elevation or without
+    radar before and during the flood give no patches and are stored as ``skipped_area_years``; the
+    job fails if none is left. Of several events in a year, the ``unused_events`` are stored.
     """
-    grid = patching.PatchGrid(size, stride)
-    built = AlignedScenes(spark, data_dir, mode).everything()
-    with_elevation = built.where(F.col("layer") == "dem").select(*AREA_YEAR).distinct()
-    masks = stage(change_mask(built.join(stage(with_elevation), AREA_YEAR, "left_semi")))
+    grid, outputs = patching.PatchGrid(size, stride), Outputs.of(spark, output_dir, "scene_patches")
+    scenes, planned = AlignedScenes(spark, data_dir, mode, outputs.folder), layer_sources(spark, data_dir, mode)
+    skipped, _ = outputs.write_all(
+        skipped_area_years=catalog.lacking_layers(load(spark, data_dir, "scenes"), planned),
+        unused_events=unused_events(load(spark, data_dir, "flood_events")),
+    )
+    built = scenes.built(without_problems(planned).join(skipped, AREA_YEAR, "left_anti"))
+    masks = stage(change_mask(built))
     windows = stage(patching.window_fractions(masks, grid))
     kept = stage(sampling.sample_windows(windows, min_fraction, keep_every_empty))
     if kept.isEmpty():
         raise ValueError("No patches were cut. Check the masks, or keep more of the dry windows.")
 
-    outputs = Outputs.of(spark, output_dir, "scene_patches")
     identified = stage(number_rows(kept, [], [*AREA_YEAR, "window_index"], "patch_id"))
-    patches = patching.cut_patches(built.unionByName(masks), sampling.number_patches(identified, chunk_size), grid)
-    stored = outputs.write("patches", patches)
+    numbered = sampling.number_patches(identified, chunk_size, STATE_YEAR, order="patch_id")
+    patches = patching.cut_patches(built.unionByName(masks), numbered, grid)
+    stored = outputs.write("patches", patches.withColumn("raster_id", F.col("area_id")))
     index = stored.groupBy(*AREA_YEAR, "state", "chunk_id").agg(
         F.count("*").alias("patch_count"), F.avg(flood_fraction(MASK)).alias("flood_fraction")
     )
     return outputs.write("patch_index", index)
+
+
+def scene_patch_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mode: str = DEFAULT_MODE,
+    size: int = PATCH_SIZE,
+    stride: int = PATCH_SIZE,
+) -> DataFrame:
+    """Go from raw scenes to the model table: store layers, patches and their predictions, and describe each patch."""
+    folder = Outputs.of(spark, output_dir, "scene_patches").folder
+    scene_patch_index(spark, data_dir, folder, mode, size, stride)
+    with_cut_patches = [folder, *as_folders(data_dir)]
+    stored_patch_predictions(spark, with_cut_patches, folder)
+    return aligned_patch_dataset(spark, with_cut_patches, predictions_dir=folder)

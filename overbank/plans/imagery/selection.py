@@ -1,6 +1,9 @@
 """Which scenes show which stage of a flood, and which of them to use."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from overbank.operators import catalog, coverage
 from overbank.sources.tables import load
@@ -9,6 +12,7 @@ from overbank.sources.workspace import stage
 # How a stage's scenes become a layer: all kept apart, all averaged, or one chosen.
 MODES = ("all", "composite", "best_coverage", "representative")
 DEFAULT_MODE = "best_coverage"
+SENSORS = ("s1", "s2", "dem")
 
 
 def scene_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,17 +47,25 @@ def best_coverage_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select(*catalog.SLOT, "scene_id", "file_name", "coverage")
 
 
-def layer_sources(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -> DataFrame:
-    """The scenes behind each layer, with the grid to put them on or the problem that rules them out."""
+def layer_sources(
+    spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE, sensors: Sequence[str] = SENSORS
+) -> DataFrame:
+    """The scenes behind each layer, with the grid to put them on or the problem that rules them out.
+
+    All candidates are checked first, so a layer is lost only if none of its scenes is usable.
+    """
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {', '.join(MODES)}, not {mode!r}.")
-    chosen = catalog.candidates(_classified(spark, data_dir))
-    if mode == "representative":
-        chosen = catalog.pick_representative(chosen)
-    elif mode == "best_coverage":
-        chosen = catalog.pick_best_coverage(chosen, scene_valid_coverage(spark, data_dir))
-    sources = catalog.with_elevation_sources(stage(chosen), load(spark, data_dir, "scenes"))
-    return stage(catalog.assign_grids(catalog.check_sources(sources, load(spark, data_dir, "scene_tiles"))))
+    tiles = load(spark, data_dir, "scene_tiles")
+    options = catalog.layer_candidates(_classified(spark, data_dir), load(spark, data_dir, "scenes"))
+    checked = stage(catalog.check_sources(options.where(F.col("sensor").isin("s1", *sensors)), tiles))
+    rank = F.col("remoteness") if mode == "representative" else F.lit(0)
+    if mode == "best_coverage":
+        scored = coverage.valid_coverage(catalog.contested(checked), tiles).select("scene_id", "coverage")
+        checked, rank = stage(checked.join(scored, "scene_id", "left")), F.coalesce(-F.col("coverage"), "remoteness")
+    ranked = checked.withColumn("preference", F.struct(F.isnotnull("problem"), rank))
+    chosen = catalog.choose_sources(catalog.assign_grids(ranked), mode in ("best_coverage", "representative"))
+    return stage(chosen.where(F.col("sensor").isin(*sensors)))
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from overbank.functions import channels
 from overbank.functions.tiles import cut_tiles
 from overbank.operators import catalog, coverage, layers, sampling
 from overbank.operators.resampling import resample_to_grid
+from overbank.plans.graph.structure import grid_edges
 from overbank.plans.imagery import alignment, cutting, selection
 from overbank.sources.store import Outputs
 from overbank.sources.tables import event_calendar
-from tests.support import data_folder, frame_of, table, tuples
+from tests.support import STATES, data_folder, frame_of, table, tuples
 
 EVENTS = [("Marsh", 2021, "2021-07-10", "2021-08-20")]
 WINDOW_FIELDS = "area_id bigint, event_year int, window_index bigint, flood_fraction double"
@@ -69,6 +70,8 @@ def test_tags_win_over_dates_and_ranges_touching_the_event_are_outside_it(spark)
     classified = catalog.classify_scenes(archive.frames(spark)[0], event_calendar(spark, EVENTS))
     expected |= dict.fromkeys(["no_year.tif", "no_event_May_1_to_May_9.tif"], "window")
     assert dict(tuples(classified, "file_name", "stage")) == expected
+    straddling = classified.where("file_name = 'July_1_to_July_11.tif'")
+    assert tuples(straddling, "overlap_days", "days_before", "days_after") == [(1, 1, 50)]
 
 
 def test_each_mode_chooses_its_scenes_and_problems_are_named(spark, tmp_path):
@@ -262,10 +265,63 @@ def test_the_earlier_rule_is_replayed_exactly_across_blocks(spark, many_partitio
     assert tuples(kept, "area_id", "window_index", "is_empty_kept") == expected[1] + expected[2]
 
 
-def test_positions_are_recovered_only_if_the_chunk_sizes_agree(spark):
-    fields = "area_id bigint, event_year int, chunk_id bigint, local_patch int, pixel_row int, pixel_col int"
-    replayed = frame_of(spark, fields, [(1, 2021, 0, 0, 8, 16), (1, 2021, 0, 1, 8, 24)])
-    stored = frame_of(spark, fields, [(1, 2021, 0, 1), (1, 2021, 0, 0)])
-    assert tuples(sampling.recover_positions(stored, replayed)) == tuples(replayed)
-    with pytest.raises(ValueError, match="stored number of patches"):
-        sampling.recover_positions(stored.where("local_patch = 0"), replayed)
+def test_a_usable_scene_beats_a_fuller_one_with_a_flaw(spark, tmp_path):
+    full, half = np.full((2, 2, 2), -9.0), np.full((2, 2, 2), -25.0) * [[1], [0]]
+    archive = Archive()
+    archive.add("s1", "FLOOD one band", full[:1])
+    archive.add("s1", "FLOOD other size", np.ones((2, 3, 3)))
+    archive.add("dem", "unreadable", full[:1], readable=False, event_year=None)
+    usable = [
+        archive.add("s1", "PRE", full),
+        archive.add("s1", "FLOOD", half),
+        archive.add("dem", "", full[:1], event_year=None),
+    ]
+    data_dir = archive.folder(spark, tmp_path)
+    assert tuples(selection.layer_sources(spark, data_dir), "scene_id", "problem") == [
+        (scene, None) for scene in usable
+    ]
+    assert tuples(alignment.flood_extent(spark, data_dir), "flooded_pixels", "flood_pixel_fraction") == [(2, 0.5)]
+    assert tuples(selection.catalog_summary(spark, data_dir), "stage", "scene_count") == [("flood", 3), ("pre", 1)]
+
+
+def test_a_late_tile_rebuilds_just_its_layer_and_masks_read_what_is_stored(spark, tmp_path):
+    archive, stored = Archive(), str(tmp_path / "layers")
+    for name in ("PRE", "FLOOD"):
+        archive.add("s1", name, np.full((2, 1, 40), -9.0))
+    complete = archive.folder(spark, tmp_path / "complete")
+    archive.tiles.pop()
+    early = alignment.flood_extent(spark, archive.folder(spark, tmp_path / "early"), layers_dir=stored)
+    assert tuples(early, "flooded_pixels") == [(8,)]
+    index = alignment.layer_index(spark, complete, stored)
+    assert tuples(index, "layer", "status") == [("s1_flood", "saved"), ("s1_pre", "skipped_existing")]
+    extent = alignment.flood_extent(spark, complete, layers_dir=stored)
+    assert tuples(extent, "flooded_pixels") == [(0,)]
+    assert any(stored in path for path in extent.inputFiles())
+    assert not any(complete in path for path in extent.inputFiles())
+
+
+def test_two_areas_become_one_valid_patch_table_for_models_and_graphs(spark, tmp_path):
+    archive, output = Archive(), str(tmp_path / "out")
+    for area_id in (1, 2):
+        archive.add("s1", "PRE", np.full((2, 8, 16), -9.0), area_id=area_id)
+        archive.add("s1", "FLOOD", np.full((2, 8, 16), -23.0), area_id=area_id)
+        archive.add("dem", "DEM", np.full((1, 8, 16), 270.0 * area_id), area_id=area_id, event_year=None)
+    archive.add("s1", "PRE", np.ones((2, 8, 16)), area_id=3)
+    rain = [{"state_name": "Marsh", "obs_date": "2021-08-01", "avg_rainfall": amount} for amount in "15"]
+    data_folder(spark, tmp_path, states=STATES, rain_readings=rain, river_readings=[])
+    rows = cutting.scene_patch_dataset(spark, archive.folder(spark, tmp_path), output)
+    columns = "local_patch", "dem_c0_mean", "s1_change_c0_max", "is_flood", "rain_mean", "rain_std", "river_max"
+    expected = [(patch, 0.1 * (1 + patch // 2), -0.4, 1, 3, math.sqrt(8), 0) for patch in range(4)]
+    np.testing.assert_allclose(tuples(rows, *columns), expected, atol=1e-6)
+    assert tuples(grid_edges(spark, output), "src_patch_id", "dst_patch_id") == [(0, 1), (1, 0), (2, 3), (3, 2)]
+    assert tuples(Outputs(spark, output).read("skipped_area_years")) == [(3, 2021, ["s1_flood", "dem"])]
+
+
+def test_a_preview_looks_into_few_tiles_of_a_huge_scene(spark):
+    scenes = table(spark, "scenes", [{"scene_id": 1, "sensor": "s1", "height": 32 * 400, "width": 32 * 400}])
+    value = "float(pmod(hash(id), 10) < 3 OR id % 400 < 100)"
+    place = "1L AS scene_id", "int(id / 400) AS tile_row", "int(id % 400) AS tile_col", "32 AS height", "32 AS width"
+    tiles = spark.range(400 * 400).selectExpr(*place, f"array_repeat({value}, 1024) AS pixels")
+    assert coverage.preview_coverage(scenes, tiles).first().coverage == pytest.approx(0.25 + 0.75 * 0.3, abs=0.02)
+    alone = [coverage.preview_coverage(scenes, tiles.where(f"id = {number}")).first().coverage for number in range(10)]
+    assert sorted(alone) == [0] * 9 + [pytest.approx(10 / 400**2)]
