@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from overbank.llm import warc_records, zip_directory
-from overbank.operators.relational import join_hot_keys
+from overbank.operators.relational import join_hot_keys, spread
 from overbank.sources.files import resolve
 from overbank.sources.workspace import stage
 
@@ -35,10 +35,9 @@ def list_members(packages: DataFrame) -> DataFrame:
 
     Null and repeated locations are ignored.
     """
-    locations = packages.select("location").dropna().distinct()
-    spread = locations.repartition(_task_count(locations, locations.count() / _PACKAGES_PER_TASK))
+    locations = spread(packages.select("location").dropna().distinct(), _PACKAGES_PER_TASK)
     fields = "name string, method int, offset bigint, length bigint"
-    return stage(_read_ranges(spread, lambda file, _: map(vars, zip_directory.members(file)), fields))
+    return stage(_read_ranges(locations, lambda file, _: map(vars, zip_directory.members(file)), fields))
 
 
 def read_index(packages: DataFrame, split_bytes: int = 16 << 20) -> DataFrame:
@@ -52,7 +51,7 @@ def read_index(packages: DataFrame, split_bytes: int = 16 << 20) -> DataFrame:
     is_plain = (F.col("method") == zip_directory.STORED) & ~F.col("name").endswith(".gz")
     indexes = indexes.withColumn("step", F.when(is_plain, split_bytes).otherwise(F.col("length") + 1))
     splits = indexes.withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), "length", "step")))
-    lines = _read_ranges(splits.repartition(_task_count(splits, splits.count())), _index_lines, "line string")
+    lines = _read_ranges(spread(splits, rows_per_task=1), _index_lines, "line string")
 
     entry = F.from_json(F.regexp_extract("line", r"(?s)^[^ ]+ [^ ]+ (.*)", 1), _INDEX_ENTRY)
     entries = lines.select("location", "problem", entry.alias("entry"))
@@ -65,7 +64,9 @@ def read_index(packages: DataFrame, split_bytes: int = 16 << 20) -> DataFrame:
         .when(F.col("method") != zip_directory.STORED, "the archive is compressed as a whole")
     )
     located = join_hot_keys(entries, members.drop("problem"), ["location", "name"], "left").select(
-        "location", "entry.url", (F.col("offset") + start).alias("offset"), length.alias("length"), problem.alias("problem")
+        "location", "entry.url", (
+            F.col("offset") + start
+        ).alias("offset"), length.alias("length"), problem.alias("problem")
     )
 
     lacks_index = F.when(~F.bool_or(F.col("name").rlike(_INDEX_NAME)), "the package has no index")
@@ -77,7 +78,8 @@ def read_records(index: DataFrame, task_bytes: int = 32 << 20) -> DataFrame:
     """The record behind each row of an index: its ``location``, ``warc_records.FIELDS`` and ``problem``."""
     sound = index.where(F.col("problem").isNull()).select("location", "offset", "length")
     total = sound.select(F.sum("length")).first()[0] or 0
-    in_runs = sound.repartitionByRange(_task_count(index, total / task_bytes), "location", "offset")
+    tasks = max(math.ceil(total / task_bytes), index.sparkSession.sparkContext.defaultParallelism)
+    in_runs = sound.repartitionByRange(tasks, "location", "offset")
 
     def record(file: pa.NativeFile, entry: dict) -> list[dict]:
         return [warc_records.decode_record(zip_directory.read_range(file, entry["offset"], entry["length"]))]
@@ -93,17 +95,14 @@ def resolve_revisits(records: DataFrame, *payload_columns: str) -> DataFrame:
     They stay null where that response is not among the records.
     """
     stored = F.struct(F.col("page_id"), *payload_columns).alias("stored")
-    responses = records.where(F.col("record_type") == "response").select(F.col("record_id").alias("refers_to_record"), stored)
+    responses = records.where(F.col("record_type") == "response")
+    responses = responses.select(F.col("record_id").alias("refers_to_record"), stored)
     responses = responses.dropna(subset="refers_to_record").dropDuplicates(["refers_to_record"])
     filled = {name: F.coalesce(name, F.col("stored")[name]) for name in payload_columns}
     joined = join_hot_keys(records, responses, ["refers_to_record"], "left")
     return joined.withColumns(filled | {"refers_to": F.col("stored.page_id")}).drop("stored")
 
 
-def _task_count(frame: DataFrame, needed: float) -> int:
-    return max(math.ceil(needed), frame.sparkSession.sparkContext.defaultParallelism)
-
-
 def _read_ranges(ranges: DataFrame, read: Callable[[pa.NativeFile, dict], Iterable[dict]], fields: str) -> DataFrame:
     """The rows that ``read`` gets for each row from the file at its ``location``, in batches of bounded size."""
     schema = StructType.fromDDL(f"location string, {fields}, problem string")
@@ -133,7 +132,7 @@ def _read_ranges(ranges: DataFrame, read: Callable[[pa.NativeFile, dict], Iterab
 
 
 def _index_lines(file: pa.NativeFile, split: dict) -> Iterator[dict]:
-    """The lines that begin after a split's first byte and no later than the next split's; the first split has the first."""
+    """The lines that follow a line break within the split. The first split also has the very first line."""
     end = split["offset"] + split["length"]
     positions = range(split["offset"] + split["start"], end, _READ_BYTES)
     chunks = (zip_directory.read_range(file, at, min(_READ_BYTES, end - at)) for at in positions)

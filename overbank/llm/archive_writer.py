@@ -18,6 +18,7 @@ from overbank.sources.files import resolve
 from overbank.sources.workspace import qualified, stage
 
 _ARCHIVE = "data.warc.gz"
+_PAGES_HEADER = {"format": "json-pages-1.0", "id": "pages"}
 _MANIFEST = "location string, records bigint"
 
 
@@ -57,7 +58,9 @@ def write_packages(
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its ``payload``, or else with the ``original`` page that stores it."""
-    rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    rows = pages.select(
+        F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    )
     rows = rows.withColumns({"content": F.unhex(F.sha2("payload", 256)), "payload_bytes": F.length("payload")})
     page = F.struct("page_id", "url")
     large = rows.where(F.col("payload_bytes") >= min_revisit_bytes).select("content", page.alias("page"))
@@ -82,7 +85,9 @@ def _write_package(location: str, pages: Iterable[dict], moment: datetime) -> in
         offset = 0
         for page in pages:
             record = encode_record(page, captured_at)
-            entries.append({"url": target_uri(page["url"]), "filename": _ARCHIVE, "offset": offset, "length": len(record)})
+            entries.append(
+                {"url": target_uri(page["url"]), "filename": _ARCHIVE, "offset": offset, "length": len(record)}
+            )
             offset += len(record)
             yield record
 
@@ -92,7 +97,7 @@ def _write_package(location: str, pages: Iterable[dict], moment: datetime) -> in
         resources = [_store(package, f"archive/{_ARCHIVE}", records())]
         index = sorted(f"{_sort_key(entry['url'])} {timestamp} {json.dumps(entry)}\n".encode() for entry in entries)
         resources.append(_store(package, "indexes/index.cdxj", index))
-        listed = [{"format": "json-pages-1.0", "id": "pages"}, *({"url": entry["url"], "ts": captured_at} for entry in entries)]
+        listed = [_PAGES_HEADER, *({"url": entry["url"], "ts": captured_at} for entry in entries)]
         resources.append(_store(package, "pages/pages.jsonl", (f"{json.dumps(line)}\n".encode() for line in listed)))
         description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         _store(package, "datapackage.json", [json.dumps(description).encode()])

@@ -25,7 +25,9 @@ class LinearChainCrf:
         return forward_backward(features @ self.weights + self.bias, self.transitions, place)[0]
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, place: np.ndarray, l2: float, steps: int) -> "LinearChainCrf":
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, place: np.ndarray, l2: float, steps: int
+    ) -> "LinearChainCrf":
         """Maximise the conditional likelihood of the labels, with an ``l2`` penalty on standardised weights."""
         mean, scale = features.mean(axis=0), features.std(axis=0)
         scale[scale < 1e-6] = 1
@@ -35,7 +37,9 @@ class LinearChainCrf:
         observed = np.concatenate([labels @ inputs, seen_pairs])
 
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            ones, pairs, log_partition = forward_backward(inputs @ parameters[:-4], parameters[-4:].reshape(2, 2), place)
+            ones, pairs, log_partition = forward_backward(
+                inputs @ parameters[:-4], parameters[-4:].reshape(2, 2), place
+            )
             expected = np.concatenate([ones @ inputs, pairs.ravel()])
             value = log_partition - observed @ parameters + l2 / 2 * parameters @ parameters
             return value / len(labels), (expected - observed + l2 * parameters) / len(labels)
@@ -45,7 +49,9 @@ class LinearChainCrf:
         return cls(weights, float(best[-5] - mean @ weights), best[-4:].reshape(2, 2))
 
 
-def forward_backward(evidence: np.ndarray, transitions: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def forward_backward(
+    evidence: np.ndarray, transitions: np.ndarray, place: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Each item's marginal of label 1, the expected count of each transition, and the log partition function."""
     scale = np.logaddexp(0, evidence)
     potential = np.exp(np.maximum(np.column_stack([-scale, evidence - scale]), -_MAX_LOG_ODDS * 4))

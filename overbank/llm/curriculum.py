@@ -68,7 +68,9 @@ def plan_curriculum(
         draws = scratch.stage(_draws(wrapped, sources, max_epochs))
         steps = number_rows(draws, [], ["position", "shuffle", "row_id", "epoch"], "step")
         return Curriculum(
-            wrapped.drop("seed"), sources.select("source", "source_size", "weight", "target"), stage(steps.drop("shuffle"))
+            wrapped.drop("seed"), sources.select("source", "source_size", "weight", "target"), stage(
+                steps.drop("shuffle")
+            )
         )
 
 
@@ -100,7 +102,8 @@ def _integrated(schedule: DataFrame) -> DataFrame:
         }
     )
     level_start, onward = [F.lit(0.0), "lead_in", "weight"], ["progress", "until", "end_weight"]
-    pieces = around.select("source", "weight", F.stack(F.lit(2), *level_start, *onward).alias("progress", "until", "end_weight"))
+    both = F.stack(F.lit(2), *level_start, *onward).alias("progress", "until", "end_weight")
+    pieces = around.select("source", "weight", both)
     width = F.col("until") - progress
     pieces = pieces.withColumn("area", width * (weight + F.col("end_weight")) / 2).where(F.col("area") > 0)
     before = F.coalesce(F.sum("area").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
@@ -131,15 +134,17 @@ def _draws(rows: DataFrame, sources: DataFrame, max_epochs: int) -> DataFrame:
     epochs = F.least(F.ceil(F.col("target") / F.col("source_size")), F.lit(max_epochs)).cast("int")
     # A source of n rows is added up in √n blocks of √n rows, so that no task holds a large one.
     layout = wanted.select("source", epochs.alias("epochs"), F.ceil(F.sqrt("source_rows")).alias("blocks"))
-    offered = join_hot_keys(sized, layout, ["source"]).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
+    offered = join_hot_keys(sized, layout, ["source"])
+    offered = offered.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
     offered = offered.withColumn("shuffle", F.xxhash64("seed", "epoch"))
     block = F.col("epoch") * F.col("blocks") + F.pmod("shuffle", "blocks")
     queued = running_totals(offered, ["source"], ["shuffle", "row_id"], ["size"], block)
 
     share = (F.col("size_running") - F.col("size") / 2) / F.col("target")
     drawn = join_hot_keys(queued, wanted, ["source"]).where(share < 1).withColumn("demand", share * F.col("weight"))
-    drawn = drawn.withColumn("segment", F.element_at(F.filter("segments", lambda part: part["before"] <= F.col("demand")), -1))
-    return drawn.select("row_id", "size", "epoch", "shuffle", _moment(F.col("segment"), F.col("demand")).alias("position"))
+    reached = F.filter("segments", lambda segment: segment["before"] <= F.col("demand"))
+    position = _moment(F.col("segment"), F.col("demand")).alias("position")
+    return drawn.withColumn("segment", F.element_at(reached, -1)).select("row_id", "size", "epoch", "shuffle", position)
 
 
 def _moment(segment: Column, demand: Column) -> Column:

@@ -33,7 +33,9 @@ def find_contamination(
     with Scratch(docs.sparkSession) as scratch:
         index = index or PositionalIndex.build(docs, scratch.new_path())
         windows = _windows(benchmark, window)
-        phrases = scratch.stage(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
+        phrases = scratch.stage(
+            windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id())
+        )
         matches = index.proximity_matches(phrases, slop) if slop else index.phrase_matches(phrases)
 
         owners = windows.join(phrases, "terms").select("phrase_id", "item_id")
@@ -64,7 +66,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFram
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:
     items = benchmark.select("item_id", terms_of("text").alias("words")).where(F.size("words") > 0)
-    starts = items.withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))))
+    starts = items.withColumn(
+        "start", F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1))))
+    )
     return starts.select("item_id", F.slice("words", "start", width).alias("terms")).distinct()
 
 

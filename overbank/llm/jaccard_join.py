@@ -94,18 +94,22 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
 def _candidates(
     docs: DataFrame, shingle_words: int, percent: int, cell_shingles: int, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``set_id`` and number of ``copies``, and the distinct sets dealt to the tiles where they have candidates."""
+    """Each row's ``set_id`` and number of ``copies``, and the distinct sets dealt to their tiles."""
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100.")
     sets = _ordered_sets(docs, shingle_words, percent).withColumn("row_id", F.monotonically_increasing_id())
     sets = scratch.stage(sets)
 
     content = ["size", "sum_high", "sum_low"]
-    equal = sets.where(F.col("size") > 0).groupBy(content).agg(F.min("row_id").alias("set_id"), F.count("*").alias("copies"))
+    equal = sets.where(F.col("size") > 0).groupBy(content).agg(
+        F.min("row_id").alias("set_id"), F.count("*").alias("copies")
+    )
     members = join_hot_keys(sets.drop("shingles", "frequencies"), equal.where(F.col("copies") > 1), content, "left")
     members = scratch.stage(members.withColumn("set_id", F.coalesce("set_id", "row_id")).fillna(1, "copies"))
 
-    chosen = members.where((F.col("row_id") == F.col("set_id")) & (F.col("prefix_length") > 0)).select("set_id", "copies")
+    chosen = members.where((F.col("row_id") == F.col("set_id")) & (F.col("prefix_length") > 0)).select(
+        "set_id", "copies"
+    )
     shingled = sets.select(F.col("row_id").alias("set_id"), "size", "prefix_length", "shingles", "frequencies")
     distinct = prefiltered(shingled, chosen, "set_id").join(chosen, "set_id")
     visits = scratch.stage(_visits(_postings(distinct, cell_shingles, scratch), percent))
@@ -169,7 +173,7 @@ def _add_counts(counts: pa.Table) -> pa.Table:
 
 
 def _postings(sets: DataFrame, cell_shingles: int, scratch: Scratch) -> DataFrame:
-    """The prefix shingles that two sets share, with each set's ``cell`` and its shingles ``remaining`` from there on."""
+    """The prefix shingles that two sets share, each with its set's ``cell`` and the shingles ``remaining``."""
     prefixes = sets.select(
         "set_id",
         "size",

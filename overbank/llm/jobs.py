@@ -121,7 +121,9 @@ def source_mix(spark: SparkSession, data_dir: str, budget_ratio: float = 1.5, ma
         F.sum("size").alias("taken"), F.min("position").alias("first_position"), F.min("step").alias("first_step")
     )
     report = join_hot_keys(plan.rows.join(taken, "row_id", "left").fillna(0, "taken"), plan.sources, ["source"])
-    return report.select("row.doc_id", "size", "source_size", "target", "taken", "source", "first_position", "first_step")
+    return report.select(
+        "row.doc_id", "size", "source_size", "target", "taken", "source", "first_position", "first_step"
+    )
 
 
 def shard_assignment(spark: SparkSession, data_dir: str, shard_count: int = 16) -> DataFrame:

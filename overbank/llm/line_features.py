@@ -18,11 +18,9 @@ _BYTE_CLASSES = {
     "shout": "!",
     "symbol": "#*$%&|<>=^~{}[]\\_",
 }
-_CLASS_OF_BYTE = np.array(
-    [next((index for index, members in enumerate(_BYTE_CLASSES.values(), 1) if chr(byte) in members), 0) for byte in range(256)],
-    np.uint8,
-)
 _CLASS = {name: index for index, name in enumerate(_BYTE_CLASSES, 1)}
+_CLASS_OF_CHARACTER = {character: _CLASS[name] for name, members in _BYTE_CLASSES.items() for character in members}
+_CLASS_OF_BYTE = np.array([_CLASS_OF_CHARACTER.get(chr(byte), 0) for byte in range(256)], np.uint8)
 _SHORT_WORD_BYTES = 3
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 

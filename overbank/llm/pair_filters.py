@@ -45,7 +45,8 @@ class Tile:
 
             alive = 100 * np.minimum(size, sizes) >= self.percent * np.maximum(size, sizes)
             alive &= common + np.minimum(self.end[probe] - mine, self.end[others] - theirs) >= needed
-            alive[alive] = self._suffix_bound(probe, others[alive], mine[alive], theirs[alive]) >= (needed - common)[alive]
+            at_most = common[alive] + self._suffix_bound(probe, others[alive], mine[alive], theirs[alive])
+            alive[alive] = at_most >= needed[alive]
             overlap = common[alive] + self._suffix_overlap(probe, others[alive], theirs[alive])
             is_link = overlap >= needed[alive]
             if is_link.any():

@@ -31,7 +31,9 @@ class QualityLimits:
     max_removed_percent: int = 70
 
 
-def apply_quality_rules(docs: DataFrame, host: Column | str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, host: Column | str = "source", limits: QualityLimits = QualityLimits()
+) -> DataFrame:
     """Measure, clean and judge every row of ``docs``. ``host`` says which site a document is from.
 
     Returns ``doc_id`` and:
@@ -91,7 +93,9 @@ def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
         removed = lines.join(frequent, ["host", "line_hash"], "left_semi").distinct()
         return stage(
             removed.groupBy("host", "content").agg(
-                F.sort_array(F.collect_list("line_no")).alias("removed_lines"), F.sum("n_words").alias("n_removed_words")
+                F.sort_array(F.collect_list("line_no")).alias("removed_lines"), F.sum("n_words").alias(
+                    "n_removed_words"
+                )
             )
         )
 

@@ -23,7 +23,9 @@ _SKETCHES = "cells array<int>, counts array<tinyint>"
 _ESTIMATES = "repeated array<boolean>"
 _SUSPECTS = "repeated array<boolean>, codes array<int>, lows array<bigint>, first_ids array<bigint>"
 _VERDICTS = "seen_before array<boolean>, repeated array<boolean>"
-_RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, end: int>>"
+_RESULT = """
+    doc_id bigint, text string, n_words bigint, n_removed bigint,
+    removed_spans array<struct<start: int, end: int>>"""
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES) -> DataFrame:

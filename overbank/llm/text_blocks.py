@@ -73,7 +73,10 @@ def block_words(block: pa.Table, lower: bool = False) -> pa.ListArray:
 def to_shards(block: pa.Table, **columns: tuple[np.ndarray, np.ndarray]) -> pa.Table:
     """A row for each shard that a block has values for. A column is the sorted shard of each value, and the values."""
     shards = np.unique(np.concatenate([owners[np.diff(owners, prepend=-1) > 0] for owners, _ in columns.values()]))
-    lists = {name: as_lists(np.searchsorted(shards, owners), values, len(shards)) for name, (owners, values) in columns.items()}
+    lists = {
+        name: as_lists(np.searchsorted(shards, owners), values, len(shards))
+        for name, (owners, values) in columns.items()
+    }
     return pa.table({"block": pa.repeat(block["block"][0], len(shards)), "shard": shards, **lists})
 
 

@@ -79,11 +79,10 @@ def decode_record(data: bytes) -> dict:
         digest = payload_digest(payload)
         if stated and stated[1] != digest:
             raise ValueError("the payload does not match its digest")
-    page_id = fields.get("warc-page-id", "")
     return {
         "record_id": fields.get("warc-record-id"),
         "record_type": fields.get("warc-type"),
-        "page_id": int(page_id) if re.fullmatch(r"-?[0-9]{1,19}", page_id) and -(2**63) <= int(page_id) < 2**63 else None,
+        "page_id": _as_long(fields.get("warc-page-id", "")),
         "url": fields.get("warc-target-uri"),
         "captured_at": fields.get("warc-date"),
         "refers_to_record": fields.get("warc-refers-to"),
@@ -92,6 +91,11 @@ def decode_record(data: bytes) -> dict:
     }
 
 
+def _as_long(text: str) -> int | None:
+    """Other writers' page ids need not be numbers."""
+    return int(text) if re.fullmatch(r"-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63 else None
+
+
 def _record_id(page: dict, sha1: bytes) -> str:
     """Derived from the page, so that a revisit can name a record that another task writes."""
     name = f"{page['page_id']} {target_uri(page['url'])} {sha1.hex()}"
