@@ -1,23 +1,25 @@
 """A positional inverted index over a corpus, with phrase and proximity search. All of it runs in the JVM."""
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from overbank.llm.documents import keyed, lower_ascii
-from overbank.operators.relational import prefiltered
+from overbank.llm.documents import keyed, split_at_spaces
+from overbank.operators.relational import join_hot_keys, prefiltered
 from overbank.sources.workspace import Scratch, stage
 
-_POSTINGS = "term_hash int, term string, id bigint, version bigint, position int"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_POSTINGS = "term_hash bigint, id bigint, version bigint, position int"
 # No word is empty, so the empty term can mark the position at which a document ends.
 _END = ""
 _CANDIDATE = ["phrase_id", "length", "id", "version", "origin"]
 
 
 def terms_of(text: Column | str) -> Column:
-    """The terms under which a text is indexed: its words without ASCII punctuation and capitals."""
-    return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
+    """The terms under which a text is indexed: runs of digits, letters and non-ASCII, with A-Z lower-cased."""
+    return split_at_spaces(F.translate(text, ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS)))
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,8 @@ class PositionalIndex:
     """A posting for every word of every document, stored as Parquet.
 
     Each input partition becomes one segment, sorted by term. So building needs no shuffle, a
-    frequent term is spread over all segments, and a lookup reads few pages of each.
+    frequent term is spread over all segments, and a lookup reads few pages of each. Terms are
+    stored as 64-bit hashes, which sort and compare much faster than text.
 
     Searches take ``phrases`` with a unique ``phrase_id`` and an array of ``terms``, and return
     ``phrase_id``, ``doc_key`` and the word range from ``start`` up to ``end``, counted from 0.
@@ -39,7 +42,7 @@ class PositionalIndex:
         """Index the whole ``text`` of every document into a new folder."""
         terms = F.array_append(terms_of("text"), _END)
         tokens = keyed(docs).select("doc_key.*", F.posexplode(terms).alias("position", "term"))
-        postings = tokens.select(F.hash("term").alias("term_hash"), "term", "id", "version", "position")
+        postings = tokens.select(F.xxhash64("term").alias("term_hash"), "id", "version", "position")
         postings.sortWithinPartitions("term_hash").write.parquet(folder, compression="zstd")
         return cls.open(docs.sparkSession, folder)
 
@@ -49,7 +52,7 @@ class PositionalIndex:
 
     def lookup(self, term: str) -> DataFrame:
         """``doc_key`` and ``position`` of every occurrence of one term."""
-        found = self.postings.where((F.col("term_hash") == F.hash(F.lit(term))) & (F.col("term") == term))
+        found = self.postings.where(F.col("term_hash") == F.xxhash64(F.lit(term)))
         return found.select(_doc_key(), "position").distinct()
 
     def document_lengths(self) -> DataFrame:
@@ -80,17 +83,17 @@ class PositionalIndex:
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """The terms of each phrase, ranked from its rarest. A phrase with an unknown term is left out."""
-        terms = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-        terms = terms.withColumn("term_hash", F.hash("term"))
+        hashes = F.posexplode(F.transform("terms", lambda term: F.xxhash64(term))).alias("offset", "term_hash")
+        terms = phrases.select("phrase_id", F.size("terms").alias("length"), hashes)
         counts = prefiltered(self.postings, terms, "term_hash").groupBy("term_hash").count()
         phrase = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-        ranked = terms.join(counts, "term_hash", "left").withColumns(
+        ranked = join_hot_keys(terms, counts, ["term_hash"], "left").withColumns(
             {"rarity": F.row_number().over(phrase), "fewest": F.first("count").over(phrase)}
         )
         return ranked.where(F.col("fewest").isNotNull()).drop("count", "fewest")
 
     def _origins(self, anchors: DataFrame) -> DataFrame:
-        found = prefiltered(self.postings, anchors, "term_hash").join(anchors, ["term_hash", "term"])
+        found = prefiltered(self.postings, anchors, "term_hash").join(anchors, "term_hash")
         return found.withColumn("origin", F.col("position") - F.col("offset")).select(_CANDIDATE).distinct()
 
     def _intersect(self, candidates: DataFrame, terms: DataFrame, slop: int) -> DataFrame:

@@ -1,47 +1,34 @@
-"""An exact similarity join of documents by the Jaccard index of their word shingles.
+"""An exact similarity join of documents by the Jaccard index of their word shingles."""
 
-1. Every shingle is counted over the corpus, and each document's set is ordered rarest first.
-   Documents with equal sets are represented by one of them from here on.
-2. Two similar sets must share a shingle of their prefixes. Each set joins a *cell* of bounded size,
-   with others whose longest posting list is the same.
-3. A join on prefix shingles finds the cells in which a set has candidates. It yields a row per set
-   and cell, never one per pair.
-4. Each *tile*, which is a pair of cells, applies the length, positional and suffix filters and
-   verifies the rest. A pair of sets lies in just one tile, so it is verified once.
-"""
-
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from overbank.llm.components import connected_components
 from overbank.llm.documents import document_key
-from overbank.llm.pair_filters import Tile
-from overbank.llm.text_blocks import TextBlocks, answer, block_words, to_blocks, to_shards, values_of
-from overbank.llm.word_windows import Windows, as_lists
-from overbank.operators.relational import join_hot_keys, prefiltered
+from overbank.llm.prefix_join import PrefixJoin
+from overbank.llm.shingle_sets import ordered_sets
+from overbank.operators.relational import join_hot_keys
 from overbank.sources.workspace import Scratch, stage
 
 CELL_SHINGLES = 1 << 17
-_SHINGLES_PER_SET = 64
-_SETS = """
-    doc_id bigint, id bigint, version bigint, size bigint, sum_high bigint, sum_low bigint,
-    prefix_length bigint, shingles array<bigint>, frequencies array<int>"""
 
 
 def near_duplicate_classes(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, cell_shingles: int = CELL_SHINGLES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    cell_shingles: int = CELL_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Group the documents that are connected by links of at least ``percent`` Jaccard similarity.
 
     A document's set holds its distinct runs of ``shingle_words`` words, which lie between ASCII white
     space and have A-Z lower-cased. Shingles are compared by 64-bit fingerprints. Returns, for every
     row, ``doc_id``, ``doc_key``, ``n_shingles``, ``component_id`` (the smallest id in its class),
-    ``n_links`` (the rows it links to directly) and ``is_first`` (it is the one that names the class).
+    ``is_first`` (it is the one that names the class) and ``n_links`` (the rows it links to directly).
+
+    Counting links verifies every pair of near copies. Without ``count_links`` that column is left out,
+    and the same classes cost time in proportion to the size of a tight group, not to its square.
 
     A text with fewer words is one shingle. Null, empty and blank texts link to nothing. Long texts
     are compared whole. Repeated rows link to each other. Rows are told apart by their text if an id
@@ -49,23 +36,19 @@ def near_duplicate_classes(
     No rows give no rows. Other columns are ignored.
     """
     with Scratch(docs.sparkSession) as scratch:
-        members, tiles = _candidates(docs, shingle_words, percent, cell_shingles, scratch)
-        found = scratch.stage(_each_tile(tiles, percent, _spanning_links, "set_id bigint, root bigint, links bigint"))
-        roots = connected_components(found.select("set_id", "root"), scratch).withColumnRenamed("node", "set_id")
-        per_set = found.groupBy("set_id").agg(F.sum("links").alias("links")).join(roots, "set_id", "left")
-        placed = join_hot_keys(members, per_set, ["set_id"], "left").withColumn("root", F.coalesce("root", "set_id"))
-        placed = scratch.stage(placed)
+        join = PrefixJoin(ordered_sets(docs, shingle_words, percent), percent, cell_shingles, scratch)
+        links = join.counted_links() if count_links else join.connecting_links()
+        per_set, counts = connected_components(links.select("set_id", "root"), scratch).toDF("set_id", "root"), []
+        if count_links:
+            per_set = links.groupBy("set_id").agg(F.sum("links").alias("links")).join(per_set, "set_id", "left")
+            counts = [(F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")]
+
+        placed = join_hot_keys(join.members, per_set, ["set_id"], "left")
+        placed = scratch.stage(placed.withColumn("root", F.coalesce("root", "set_id")))
         firsts = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min("doc_key").alias("first_key"))
-        return stage(
-            join_hot_keys(placed, firsts, ["root"]).select(
-                "doc_id",
-                "doc_key",
-                F.col("size").alias("n_shingles"),
-                "component_id",
-                (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                (F.col("doc_key") == F.col("first_key")).alias("is_first"),
-            )
-        )
+        is_first = (F.col("doc_key") == F.col("first_key")).alias("is_first")
+        named = join_hot_keys(placed, firsts, ["root"]).withColumnRenamed("size", "n_shingles")
+        return stage(named.select("doc_id", "doc_key", "n_shingles", "component_id", is_first, *counts))
 
 
 def similar_pairs(
@@ -77,155 +60,14 @@ def similar_pairs(
     sets. The second has the ``doc_id`` and ``set_id`` of every row.
     """
     with Scratch(docs.sparkSession) as scratch:
-        members, tiles = _candidates(docs, shingle_words, percent, cell_shingles, scratch)
-        pairs = _each_tile(tiles, percent, _all_links, "left_set bigint, right_set bigint, jaccard double")
-        return stage(pairs), stage(members.select("doc_id", "set_id"))
+        join = PrefixJoin(ordered_sets(docs, shingle_words, percent), percent, cell_shingles, scratch)
+        return stage(join.pairs()), stage(join.members.select("doc_id", "set_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """One row of each class of ``near_duplicate_classes``, that with the smallest id, with its columns unchanged."""
-    firsts = near_duplicate_classes(docs, **settings).where("is_first").select("doc_key")
+    firsts = near_duplicate_classes(docs, count_links=False, **settings).where("is_first").select("doc_key")
     rows = docs.select(F.struct("*").alias("row"), document_key(docs).alias("doc_key"))
     repeat = F.row_number().over(Window.partitionBy("doc_key").orderBy(F.xxhash64(F.to_json("row"))))
     once = rows.withColumn("repeat", repeat).where(F.col("repeat") == 1)
     return once.join(firsts, "doc_key", "left_semi").select("row.*")
-
-
-def _candidates(
-    docs: DataFrame, shingle_words: int, percent: int, cell_shingles: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``set_id`` and number of ``copies``, and the distinct sets dealt to their tiles."""
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be above 0 and at most 100.")
-    sets = _ordered_sets(docs, shingle_words, percent).withColumn("row_id", F.monotonically_increasing_id())
-    sets = scratch.stage(sets)
-
-    content = ["size", "sum_high", "sum_low"]
-    equal = sets.where(F.col("size") > 0).groupBy(content).agg(
-        F.min("row_id").alias("set_id"), F.count("*").alias("copies")
-    )
-    members = join_hot_keys(sets.drop("shingles", "frequencies"), equal.where(F.col("copies") > 1), content, "left")
-    members = scratch.stage(members.withColumn("set_id", F.coalesce("set_id", "row_id")).fillna(1, "copies"))
-
-    chosen = members.where((F.col("row_id") == F.col("set_id")) & (F.col("prefix_length") > 0)).select(
-        "set_id", "copies"
-    )
-    shingled = sets.select(F.col("row_id").alias("set_id"), "size", "prefix_length", "shingles", "frequencies")
-    distinct = prefiltered(shingled, chosen, "set_id").join(chosen, "set_id")
-    visits = scratch.stage(_visits(_postings(distinct, cell_shingles, scratch), percent))
-    return members, prefiltered(distinct, visits, "set_id").join(visits, "set_id")
-
-
-def _ordered_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Each row's set: its size, two sums that identify it, and its shingles by frequency and fingerprint.
-
-    Shingles that no other document has would come first and can match nothing, so they are left out,
-    also of ``prefix_length``. If they fill the prefix, the set links to nothing and needs no shingles.
-    """
-    blocks = TextBlocks.deal(docs)
-    shard_count = blocks.shard_count
-
-    def shingles_of(block: pa.Table) -> Windows:
-        return Windows.of(block_words(block, lower=True), shingle_words, whole_if_short=True)
-
-    def count_locally(block: pa.Table) -> pa.Table:
-        shingles = shingles_of(block)
-        shards = shingles.shards(shard_count)
-        return to_shards(block, codes=(shards, shingles.codes), counts=(shards, shingles.text_counts()))
-
-    def order(block: pa.Table, totals: pa.Table) -> pa.Table:
-        shingles = shingles_of(block)
-        distinct = shingles.first_in_text()
-        entry, row = shingles.entry[distinct], shingles.row[distinct]
-        frequency, fingerprint = values_of(totals, "counts")[entry], shingles.low.view(np.int64)[entry]
-        sums = np.zeros((2, len(block)), np.int64)
-        np.add.at(sums[0], row, shingles.high.view(np.int64)[entry])
-        np.add.at(sums[1], row, fingerprint)
-
-        size = np.bincount(row, minlength=len(block))
-        unique = np.bincount(row[frequency == 1], minlength=len(block))
-        prefix_length = np.clip(size * (100 - percent) // 100 + 1 - unique, 0, size)
-        kept = np.flatnonzero((frequency > 1) & (prefix_length[row] > 0))
-        kept = kept[np.lexsort((fingerprint[kept], frequency[kept], row[kept]))]
-        columns = {
-            "doc_id": block["doc_id"],
-            "id": pc.struct_field(block["doc_key"], "id"),
-            "version": pc.struct_field(block["doc_key"], "version"),
-            "size": size,
-            "sum_high": sums[0],
-            "sum_low": sums[1],
-            "prefix_length": prefix_length,
-            "shingles": as_lists(row[kept], fingerprint[kept], len(block)),
-            "frequencies": as_lists(row[kept], frequency[kept], len(block)),
-        }
-        return pa.table(columns)
-
-    counts = blocks.ask(count_locally, "codes array<int>, counts array<int>")
-    sets = blocks.resume(answer(counts, _add_counts, "counts array<int>"), order, _SETS)
-    return sets.withColumn("doc_key", F.struct("id", "version")).drop("id", "version")
-
-
-def _add_counts(counts: pa.Table) -> pa.Table:
-    """Shingles of a shard that share their 32-bit code share a count. That can change their order, but no link."""
-    _, code = np.unique(values_of(counts, "codes"), return_inverse=True)
-    totals = np.minimum(np.bincount(code, values_of(counts, "counts")), np.iinfo(np.int32).max)
-    return to_blocks(counts, "codes", counts=totals.astype(np.int32)[code])
-
-
-def _postings(sets: DataFrame, cell_shingles: int, scratch: Scratch) -> DataFrame:
-    """The prefix shingles that two sets share, each with its set's ``cell`` and the shingles ``remaining``."""
-    prefixes = sets.select(
-        "set_id",
-        "size",
-        F.size("shingles").alias("length"),
-        F.posexplode(F.slice("shingles", 1, F.col("prefix_length").cast("int"))).alias("place", "shingle"),
-    )
-    prefixes = scratch.stage(prefixes)
-    shared = prefixes.groupBy("shingle").count().where(F.col("count") > 1)
-    postings = scratch.stage(join_hot_keys(prefixes, shared, ["shingle"]))
-
-    homes = postings.groupBy("set_id", "length").agg(F.max(F.struct("count", "shingle"))["shingle"].alias("home"))
-    parts = homes.groupBy("home").agg(F.ceil(F.sum(F.col("length") + _SHINGLES_PER_SET) / cell_shingles).alias("parts"))
-    cell = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "parts"))
-    cells = join_hot_keys(homes, parts, ["home"]).select("set_id", cell.alias("cell"))
-    remaining = (F.col("length") - F.col("place")).cast("long").alias("remaining")
-    return scratch.stage(postings.join(cells, "set_id").select("shingle", "set_id", "cell", "size", remaining))
-
-
-def _visits(postings: DataFrame, percent: int) -> DataFrame:
-    """The tiles in which a set may have a link, judged by the extremes of each cell's part of a posting list."""
-    reach = postings.groupBy("shingle", F.col("cell").alias("other_cell")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("remaining").alias("most_remaining")
-    )
-    size = F.col("size")
-    fits_length = (100 * F.col("largest") >= percent * size) & (100 * size >= percent * F.col("smallest"))
-    fits_position = (100 + percent) * F.least("remaining", "most_remaining") >= percent * (size + F.col("smallest"))
-    met = postings.join(reach, "shingle").where(fits_length & fits_position)
-    low, high = F.least("cell", "other_cell"), F.greatest("cell", "other_cell")
-    return met.select("set_id", "cell", low.alias("low_cell"), high.alias("high_cell")).distinct()
-
-
-def _each_tile(tiles: DataFrame, percent: int, report: Callable[[pa.Table, Tile], pa.Table], schema: str) -> DataFrame:
-    def verify(sets: pa.Table) -> pa.Table:
-        return report(sets, Tile(sets, percent))
-
-    return tiles.groupBy("low_cell", "high_cell").applyInArrow(verify, schema)
-
-
-def _spanning_links(sets: pa.Table, tile: Tile) -> pa.Table:
-    """A row per linked set, not per link: the ``root`` of its class in this tile, and the rows that it ``links`` to."""
-    set_id, copies = sets["set_id"].to_numpy(), sets["copies"].to_numpy()
-    root, links = set_id.copy(), np.zeros(len(sets), np.int64)
-    for probe, others, _ in tile.links():
-        links[probe] += copies[others].sum()
-        links[others] += copies[probe]
-        joined = np.unique(np.append(root[others], root[probe]))
-        root[np.isin(root, joined)] = joined[0]
-    return pa.table({"set_id": set_id, "root": root, "links": links}).filter(links > 0)
-
-
-def _all_links(sets: pa.Table, tile: Tile) -> pa.Table:
-    found = [np.stack([np.full(len(others), probe), others, overlap]) for probe, others, overlap in tile.links()]
-    left, right, overlap = np.hstack([np.zeros((3, 0), np.int64), *found])
-    set_id, union = sets["set_id"].to_numpy(), tile.size[left] + tile.size[right] - overlap
-    return pa.table({"left_set": set_id[left], "right_set": set_id[right], "jaccard": overlap / union})

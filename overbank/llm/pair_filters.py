@@ -22,6 +22,7 @@ class Tile:
         self.percent = percent
         self.size, self.cell = sets["size"].to_numpy(), sets["cell"].to_numpy()
         self.is_one_cell = sets["low_cell"][0] == sets["high_cell"][0]
+        self.history = [sets[name].to_numpy() for name in ("known", "old_cell", "anchor") if name in sets.column_names]
         lengths = pc.list_value_length(sets["shingles"]).to_numpy()
         self.start, self.end = offsets_of(lengths)[:-1], offsets_of(lengths)[1:]
         self.owner = np.repeat(np.arange(len(sets)), lengths)
@@ -63,8 +64,17 @@ class Tile:
 
         others = np.flatnonzero(common)
         others = others[others < probe if self.is_one_cell else self.cell[others] != self.cell[probe]]
+        others = others[~self._is_settled(probe, others)]
         return others, common[others], self._seek(probe, self.rank[last[others]]) + 1, last[others] + 1
 
+    def _is_settled(self, probe: int, others: np.ndarray) -> np.ndarray:
+        """Whether an earlier pass found a pair to be in one class, or has compared it already."""
+        if not self.history:
+            return np.zeros(len(others), bool)
+        known, cell, anchor = self.history
+        was_compared = (cell[others] == cell[probe]) | (cell[others] == anchor[probe]) | (anchor[others] == cell[probe])
+        return was_compared | (known[others] == known[probe])
+
     def _suffix_bound(self, probe: int, others: np.ndarray, mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         """Cut both suffixes at the same shingles. Each part can overlap by its shorter side at most."""
         length = self.end[probe] - self.start[probe]

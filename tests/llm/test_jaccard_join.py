@@ -6,7 +6,8 @@ import pytest
 
 from overbank.llm import jobs
 from overbank.llm.components import connected_components
-from overbank.llm.jaccard_join import near_duplicate_classes, similar_pairs
+from overbank.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
+from overbank.llm.prefix_join import PrefixJoin
 from overbank.sources.workspace import Scratch
 from tests.llm.support import bag, documents, lower_ascii, odd_documents, prose, runs, spaced_words
 from tests.support import frame_of, input_rows, tuples
@@ -48,7 +49,8 @@ def edited(text, draw, edits, vocabulary=5000):
     return " ".join(words)
 
 
-def test_classes_agree_with_comparing_all_pairs_also_across_small_cells(spark, many_partitions):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_classes_agree_with_comparing_all_pairs_also_across_small_cells(spark, many_partitions, count_links):
     draw, long = random.Random(5), prose(7, 600).split()
     rows = [
         *odd_documents(),
@@ -65,8 +67,22 @@ def test_classes_agree_with_comparing_all_pairs_also_across_small_cells(spark, m
         (508, edited(prose(905, 30_000), draw, 200)),
         (509, "la\tLA la\nla la"),
     ]
-    result = near_duplicate_classes(documents(spark, rows), cell_shingles=3000)
-    assert bag(result, *REPORT) == Counter(classes(rows))
+    result = near_duplicate_classes(documents(spark, rows), cell_shingles=3000, count_links=count_links)
+    shown = slice(None if count_links else -1)
+    assert bag(result, *REPORT[shown]) == Counter(row[shown] for row in classes(rows))
+
+
+def test_a_tight_group_is_connected_without_comparing_all_with_all(spark, monkeypatch):
+    visited, verify = [], PrefixJoin._verify
+
+    def counting(join, visits, *others):
+        visited.append(visits.count())
+        return verify(join, visits, *others)
+
+    monkeypatch.setattr(PrefixJoin, "_verify", counting)
+    docs = documents(spark, [(doc_id, f"{prose(1, 60)} page{doc_id}") for doc_id in range(5000)])
+    assert tuples(drop_near_duplicates(docs, cell_shingles=6000), "doc_id") == [(0,)]
+    assert sum(visited) < 4 * 5000
 
 
 @pytest.mark.parametrize(("width", "percent"), [(1, 50), (2, 80)])
