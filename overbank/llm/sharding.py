@@ -12,6 +12,8 @@ from overbank.operators.relational import join_hot_keys
 from overbank.sources.workspace import Scratch, stage
 
 _PATIENCE = 2
+_PLACEMENT = ["node", "size", "shard"]
+_ROUTE = ["shard", "wanted"]
 
 
 def shard_rows(
@@ -64,13 +66,18 @@ def partition_graph(nodes: DataFrame, links: DataFrame, shard_count: int, max_st
         count, total = nodes.select(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
         capacity, blocks = total / shard_count, _block_count(count)
 
-        start = scratch.stage(_deal(nodes.where("linked"), [1.0] * shard_count, blocks))
-        placed = _propagate(start, edges, [capacity] * shard_count, blocks, max_steps, scratch)
+        linked, unlinked = nodes.where("linked"), nodes.where(F.isnull("linked"))
+        # Through a loop, the join that tells a node its neighbours' shards also tells it its own.
+        with_loops = edges.union(linked.select("node", F.col("node").alias("neighbour")))
+        start = _deal(linked, [1.0] * shard_count, blocks)
+        placed = _propagate(start, with_loops, capacity, blocks, max_steps, scratch)
+
+        def filling(so_far: DataFrame, tier: Column) -> DataFrame:
+            return _deal(unlinked.where(tier), _rooms(so_far, capacity, shard_count), blocks)
+
         is_large = F.col("size") > total / max(count, 1)
-        for tier in (is_large, ~is_large):
-            rooms = [max(0.0, room) for room in _rooms(placed, [capacity] * shard_count)]
-            placed = placed.union(scratch.stage(_deal(nodes.where(F.isnull("linked") & tier), rooms, blocks)))
-        return stage(placed)
+        placed = placed.union(scratch.stage(filling(placed, is_large)))
+        return stage(placed.union(filling(placed, ~is_large)))
 
 
 def _block_count(rows: int) -> int:
@@ -78,9 +85,9 @@ def _block_count(rows: int) -> int:
     return math.isqrt(rows) + 1
 
 
-def _rooms(placed: DataFrame, capacities: list[float]) -> list[float]:
+def _rooms(placed: DataFrame, capacity: float, shard_count: int) -> list[float]:
     loads = dict(placed.groupBy("shard").sum("size").collect())
-    return [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
+    return [max(0.0, capacity - loads.get(shard, 0)) for shard in range(shard_count)]
 
 
 def _deal(nodes: DataFrame, rooms: list[float], blocks: int) -> DataFrame:
@@ -97,51 +104,71 @@ def _deal(nodes: DataFrame, rooms: list[float], blocks: int) -> DataFrame:
 
 
 def _propagate(
-    placed: DataFrame, edges: DataFrame, capacities: list[float], blocks: int, max_steps: int, scratch: Scratch
+    placed: DataFrame, edges: DataFrame, capacity: float, blocks: int, max_steps: int, scratch: Scratch
 ) -> DataFrame:
     best, best_cut, best_step = placed, math.inf, 0
     for step in range(max_steps + 1):
         wishes = scratch.stage(_wishes(placed, edges, step))
-        cut = wishes.select(F.sum("cut")).first()[0] or 0
+        routes = scratch.stage(_routes(wishes, capacity))
+        cut = routes.select(F.sum("cut")).first()[0] or 0
         if cut < best_cut:
-            best, best_cut, best_step = placed, cut, step
+            best, best_cut, best_step = wishes.select(_PLACEMENT), cut, step
         if cut == 0 or step in (max_steps, best_step + _PATIENCE):
             break
-        moves = _granted(wishes.where(F.col("gain") > 0), _rooms(placed, capacities), blocks)
-        moved = placed.join(moves, "node", "left")
-        placed = scratch.stage(moved.select("node", "size", F.coalesce("wanted", "shard").alias("shard")))
+        placed = _moved(wishes, routes, blocks)
     return best
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, step: int) -> DataFrame:
-    """For each node with ``cut`` links, the shard ``wanted`` and the ``gain`` in uncut links of going there.
+    """Each node's place and ``cut`` links, the shard ``wanted``, and the ``gain`` in uncut links of going there.
 
-    Two neighbours that both moved to the other's shard would stay apart for ever. So a node may follow
-    only smaller nodes in one step, and only larger ones in the next.
+    A node that can gain nothing wants its own shard. Two neighbours that both moved to the other's
+    shard would stay apart for ever, so a node may follow only smaller nodes in one step, and only
+    larger ones in the next.
     """
-    leads = F.col("neighbour") > F.col("node") if step % 2 else F.col("neighbour") < F.col("node")
-    theirs = edges.join(placed.select(F.col("node").alias("neighbour"), F.col("shard").alias("wanted")), "neighbour")
-    votes = theirs.groupBy("node", "wanted").agg(F.count("*").alias("votes"), F.bool_or(leads).alias("allowed"))
-    is_away = F.col("wanted") != F.col("shard")
-    choice = F.struct("votes", F.xxhash64("node", "wanted").alias("tie"), "wanted")
-    tallies = votes.join(placed, "node").groupBy("node", "size", "shard").agg(
-        F.sum("votes").alias("degree"),
-        F.sum(F.when(is_away, F.col("votes"))).alias("cut"),
+    node, neighbour = F.col("node"), F.col("neighbour")
+    theirs = edges.join(placed.withColumnRenamed("node", "neighbour"), "neighbour")
+    votes = theirs.groupBy("node", "shard").agg(
+        F.count_if(neighbour != node).alias("votes"),
+        F.bool_or(neighbour > node if step % 2 else neighbour < node).alias("allowed"),
+        F.max(F.when(neighbour == node, F.col("size"))).alias("size"),
+    )
+    is_away = F.isnull("size")
+    choice = F.struct("votes", F.xxhash64("node", "shard").alias("tie"), "shard")
+    tallies = votes.groupBy("node").agg(
+        F.max(F.when(~is_away, F.struct("votes", "size", "shard"))).alias("home"),
         F.max(F.when(is_away & F.col("allowed"), choice)).alias("best"),
+        F.sum(F.when(is_away, F.col("votes"))).alias("cut"),
     )
-    gain = F.col("best.votes") - (F.col("degree") - F.col("cut"))
-    return tallies.where(F.col("cut") > 0).select("node", "size", "shard", "cut", "best.wanted", gain.alias("gain"))
+    gain = F.greatest(F.col("best.votes") - F.col("home.votes"), F.lit(0))
+    wanted = F.when(gain > 0, F.col("best.shard")).otherwise(F.col("home.shard"))
+    known = tallies.where(F.isnotnull("home"))
+    return known.select("node", "home.size", "home.shard", "cut", wanted.alias("wanted"), gain.alias("gain"))
+
+
+def _routes(wishes: DataFrame, capacity: float) -> DataFrame:
+    """The ``quota`` of each route: what comes back the other way, plus a share of the free room at its end.
+
+    There is at most a row per pair of shards, however many nodes there are, so one task settles them.
+    """
+    nothing = F.lit(0).cast("long")
+    onward, mirrored = ["shard", "wanted", "size", nothing, "cut"], ["wanted", "shard", nothing, "size", nothing]
+    both = F.stack(F.lit(2), *onward, *mirrored).alias(*_ROUTE, "flow", "back", "cut")
+    sums = (F.sum(name).alias(name) for name in ("flow", "back", "cut"))
+    flows = wishes.withColumn("size", F.col("size").cast("long")).select(both).groupBy(_ROUTE).agg(*sums).coalesce(1)
 
+    at_end = Window.partitionBy("wanted")
+    room = capacity - F.sum("back").over(at_end)
+    arriving = F.sum(F.when(F.col("shard") != F.col("wanted"), F.col("flow"))).over(at_end)
+    quota = F.least("flow", "back") + F.try_divide("flow", arriving) * room
+    return flows.select(*_ROUTE, "cut", quota.alias("quota"))
 
-def _granted(wishes: DataFrame, rooms: list[float], blocks: int) -> DataFrame:
-    """The moves that fit the quota of their route: what comes back the other way, plus a share of the free room."""
-    route = ["shard", "wanted"]
-    flows = wishes.groupBy(route).agg(F.sum("size").alias("flow"))
-    returns = flows.select(F.col("wanted").alias("shard"), F.col("shard").alias("wanted"), F.col("flow").alias("back"))
-    share = F.col("flow") / F.sum("flow").over(Window.partitionBy("wanted"))
-    quota = F.least("flow", F.coalesce("back", F.lit(0))) + share * F.get(F.lit(rooms), "wanted")
-    quotas = flows.join(returns, route, "left").select(*route, quota.alias("quota"))
 
+def _moved(wishes: DataFrame, routes: DataFrame, blocks: int) -> DataFrame:
+    """The next placement: on each route, the moves with the most gain per byte that fit its quota are made."""
     priority = F.floor(F.log2(F.col("size") / F.col("gain"))) * blocks + F.pmod(F.xxhash64("node"), blocks)
-    queued = running_totals(wishes, route, ["node"], ["size"], priority)
-    return join_hot_keys(queued, quotas, route).where(F.col("size_running") <= F.col("quota")).select("node", "wanted")
+    queued = running_totals(wishes.where(F.col("gain") > 0), _ROUTE, ["node"], ["size"], priority)
+    judged = join_hot_keys(queued, routes.drop("cut"), _ROUTE)
+    shard = F.when(F.col("size_running") <= F.col("quota"), F.col("wanted")).otherwise(F.col("shard"))
+    staying = wishes.where(F.col("gain") == 0).select(_PLACEMENT)
+    return staying.union(judged.withColumn("shard", shard).select(_PLACEMENT))
