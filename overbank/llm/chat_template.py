@@ -1,5 +1,6 @@
 """Format conversations as training text with a loss mask, and read such text back."""
 
+import codecs
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -81,10 +82,16 @@ class ChatTemplate:
         return F.transform(pieces, turn)
 
     def loss_texts(self, formatted: Column, loss_spans: Column) -> Column:
-        """The unescaped text under each span of a loss mask."""
-        return F.transform(
-            loss_spans, lambda span: self.unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"]))
-        )
+        """The unescaped text under each span of a loss mask.
+
+        With four bytes to each code point, a span is found without walking the text from its start.
+        """
+
+        def under(wide: Column, span: Column) -> Column:
+            cut = wide.substr(4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
+            return self.unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32"))
+
+        return let(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: under(wide, span)))
 
 
 def format_reply_trees(

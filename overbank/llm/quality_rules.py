@@ -91,13 +91,8 @@ def _boilerplate(rows: DataFrame, limits: QualityLimits) -> DataFrame:
         frequent = scratch.stage(repeated.where(F.col("documents") > allowed).select("host", "line_hash"))
 
         removed = lines.join(frequent, ["host", "line_hash"], "left_semi").distinct()
-        return stage(
-            removed.groupBy("host", "content").agg(
-                F.sort_array(F.collect_list("line_no")).alias("removed_lines"), F.sum("n_words").alias(
-                    "n_removed_words"
-                )
-            )
-        )
+        numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
+        return stage(removed.groupBy("host", "content").agg(numbers, F.sum("n_words").alias("n_removed_words")))
 
 
 def _measures(text: Column, repeat_window: int) -> Column:
@@ -130,10 +125,12 @@ def _repeat_words(words: Column, width: int) -> Column:
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
     def entry_at(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start, width), " ").alias("window"), start.alias("start"))
+        # Inside a lambda, slice() would copy all the words for every window.
+        window = F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     count = F.size(words) - width + 1
-    entries = F.transform(F.sequence(F.lit(1), count), entry_at)
+    entries = F.transform(F.sequence(F.lit(0), count - 1), entry_at)
     # Most texts repeat no window, and hashes show that without building the windows themselves.
     may_repeat = F.size(F.array_distinct(F.slice(_window_hashes(words, width), 1, count))) < count
     return F.when(may_repeat, let(let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)

@@ -72,6 +72,7 @@ def test_no_text_can_forge_a_marker_and_every_text_comes_back(spark):
     roles = ["user", "assistant", "assistant", "<|im_sep|>\\"]
     chats = [[(draw.choice(roles), "".join(draw.choices(pieces, k=size))) for size in range(6)] for _ in range(200)]
     chats.append([("assistant", "[INST]\\" * 50_000)])
+    chats.append([(roles[turn % 2], f"\N{ZERO WIDTH NO-BREAK SPACE}turn {turn} " * 20) for turn in range(10_000)])
     rows = frame_of(spark, "turns array<struct<role: string, text: string>>", [(chat,) for chat in chats])
     rendered = rows.select("turns", F.inline(F.array(template.render(F.col("turns")))))
     formatted = F.col("formatted")

@@ -34,6 +34,7 @@ def test_measures_agree_with_counting_by_hand(spark):
         (5, "x " * 9),
         (6, prose(6, 20)),
         (7, prose(7, 20_000, 3)),
+        (8, f"{refrain} {prose(8, 300_000)} {refrain}"),
     ]
     assert bag(apply_quality_rules(documents(spark, rows)), *MEASURES) == Counter(measured(*row) for row in rows)
 
