@@ -63,10 +63,9 @@ def read_index(packages: DataFrame, split_bytes: int = 16 << 20) -> DataFrame:
         .when(~is_inside.eqNullSafe(True), "an index line points to no part of an archive")
         .when(F.col("method") != zip_directory.STORED, "the archive is compressed as a whole")
     )
+    offset = F.try_add("offset", start)
     located = join_hot_keys(entries, members.drop("problem"), ["location", "name"], "left").select(
-        "location", "entry.url", (
-            F.col("offset") + start
-        ).alias("offset"), length.alias("length"), problem.alias("problem")
+        "location", "entry.url", offset.alias("offset"), length.alias("length"), problem.alias("problem")
     )
 
     lacks_index = F.when(~F.bool_or(F.col("name").rlike(_INDEX_NAME)), "the package has no index")

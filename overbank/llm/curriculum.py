@@ -67,11 +67,8 @@ def plan_curriculum(
         sources = stage(_with_targets(weighed, budget_ratio, max_epochs))
         draws = scratch.stage(_draws(wrapped, sources, max_epochs))
         steps = number_rows(draws, [], ["position", "shuffle", "row_id", "epoch"], "step")
-        return Curriculum(
-            wrapped.drop("seed"), sources.select("source", "source_size", "weight", "target"), stage(
-                steps.drop("shuffle")
-            )
-        )
+        shares = sources.select("source", "source_size", "weight", "target")
+        return Curriculum(wrapped.drop("seed"), shares, stage(steps.drop("shuffle")))
 
 
 def ramp_schedule(rows: DataFrame, mean_weights: Sequence[float]) -> DataFrame:

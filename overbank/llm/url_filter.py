@@ -78,8 +78,7 @@ def _cuts(urls: DataFrame, listed: DataFrame) -> DataFrame:
         return F.explode(F.filter(F.lit(sizes).cast("array<int>"), lambda size: size <= F.col(most)))
 
     sized = urls.withColumns({"labels": _label_count("host"), "length": F.length("path")})
-    shapes = sized.withColumn("labels", up_to(label_counts, "labels")).withColumn(
-        "length", up_to(path_lengths, "length")
-    )
+    shapes = sized.withColumn("labels", up_to(label_counts, "labels"))
+    shapes = shapes.withColumn("length", up_to(path_lengths, "length"))
     suffix, prefix = F.expr("substring_index(host, '.', -labels)"), F.left("path", "length")
     return shapes.select("host", "path", F.struct(suffix.alias("host"), prefix.alias("path")).alias("cut"))
