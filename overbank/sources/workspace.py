@@ -41,7 +41,7 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return named_folder(spark, f"{name}-{uuid.uuid4().hex}")
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once, as a Parquet table that lasts until the application ends.
 
     This cuts lineage in a way that survives lost executors. It also tells the optimizer the true
@@ -49,7 +49,7 @@ def stage(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "staged")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(folder)
