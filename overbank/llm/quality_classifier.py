@@ -13,11 +13,11 @@ from overbank.llm.crf import LinearChainCrf
 from overbank.llm.line_features import FEATURE_COUNT, Lines, places, with_neighbours
 from overbank.llm.text_blocks import values_of
 from overbank.llm.word_windows import as_lists, offsets_of
-from overbank.operators.relational import first_per_key
+from overbank.operators.relational import first_per_key, with_required
 
 _JUDGEMENT = "struct<score: double, line_numbers: array<int>, line_scores: array<double>>"
 _MODEL = "weights array<double>, bias double, transitions array<array<double>>"
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _DOCUMENTS_PER_CHAIN = 4
 
 
@@ -51,7 +51,7 @@ class QualityModel:
         chosen = texts.join(F.broadcast(usable.orderBy(*in_order).limit(max_documents)), "doc_id")
 
         features = _by_slices(_flat_features, "array<float>")("text")
-        described = first_per_key(chosen, ["doc_id"], ["text"]).select("doc_id", "label", features.alias("features"))
+        described = with_required(first_per_key(chosen, ["doc_id"], ["text"]), {"features": features}).drop("text")
         lines = F.size("features") / FEATURE_COUNT
         counted = described.where(lines <= max_lines).withColumn("lines", F.sum(lines).over(Window.orderBy(*in_order)))
         sample = counted.where(F.col("lines") <= max_lines).toArrow().sort_by("lines")

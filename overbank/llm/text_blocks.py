@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from overbank.llm.documents import keyed
 from overbank.llm.word_windows import as_lists, offsets_of, split_words
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _BYTES_PER_ROW = 64
-_BLOCKS_PER_SHARD = 2
+_BLOCKS_PER_SHARD = 4
 
 
 @dataclass(frozen=True)
