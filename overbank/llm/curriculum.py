@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from overbank.llm.documents import with_row_ids
 from overbank.operators.ordering import number_rows, running_totals
 from overbank.operators.relational import join_hot_keys
 from overbank.sources.workspace import Scratch, stage
@@ -60,7 +61,7 @@ def plan_curriculum(
     """
     tokens = F.greatest(size.cast("long"), F.lit(0)).alias("size")
     wrapped = rows.select(F.struct("*").alias("row"), "source", tokens, F.xxhash64(identity, F.lit(seed)).alias("seed"))
-    wrapped = stage(wrapped.withColumn("row_id", F.monotonically_increasing_id()))
+    wrapped = with_row_ids(wrapped)
     with Scratch(rows.sparkSession) as scratch:
         sizes = wrapped.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
         weighed = scratch.stage(join_hot_keys(sizes, _integrated(schedule), ["source"], "left").fillna(0, "weight"))

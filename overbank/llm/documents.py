@@ -1,4 +1,4 @@
-"""How documents are identified and split into words, as column expressions."""
+"""How documents are identified and split into words."""
 
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
@@ -6,6 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from overbank.sources.workspace import stage
+
 LAST_ID = 2**63 - 1
 
 _OTHER_WHITE_SPACE = "\t\n\v\f\r"
@@ -27,6 +29,11 @@ def keyed(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), document_key(docs).alias("doc_key"), text, *more)
 
 
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Give each row, repeated ones too, a ``row_id``. It is written out, so that a rerun task cannot change it."""
+    return stage(rows.withColumn("row_id", F.monotonically_increasing_id()), compression="zstd")
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose key is not among the ``doc_key`` values of ``rejected``."""
     return docs.join(rejected, document_key(docs) == rejected["doc_key"], "left_anti")

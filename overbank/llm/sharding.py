@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from overbank.llm.documents import with_row_ids
 from overbank.operators.ordering import number_rows, running_totals
 from overbank.operators.relational import join_hot_keys
 from overbank.sources.workspace import Scratch, stage
@@ -35,7 +36,7 @@ def shard_rows(
         group.alias("group"),
         F.struct(*(key.alias(f"key_{index}") for index, key in enumerate(order))).alias("order"),
     )
-    wrapped = stage(described.withColumn("row_id", F.monotonically_increasing_id()))
+    wrapped = with_row_ids(described)
     with Scratch(rows.sparkSession) as scratch:
         nodes = scratch.stage(number_rows(wrapped.drop("row"), [], ["order", "row_id"], "node").drop("order"))
         grouped = nodes.select("node", "group").dropna()
