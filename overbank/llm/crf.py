@@ -22,7 +22,9 @@ class LinearChainCrf:
 
     def marginals(self, features: np.ndarray, place: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each item, given its whole chain."""
-        return forward_backward(features @ self.weights + self.bias, self.transitions, place)[0]
+        # A matrix product rounds differently from row to row, so equal texts could get unequal scores.
+        evidence = np.multiply(features, self.weights, order="C").sum(axis=1) + self.bias
+        return forward_backward(evidence, self.transitions, place)[0]
 
     @classmethod
     def fit(
@@ -63,7 +65,7 @@ def forward_backward(
     forward = _messages(potential, step, place)
     backward = _messages(potential[::-1], step.T, from_end[::-1])[::-1]
     previous = np.roll(forward, 1, axis=0)
-    prior = previous @ step
+    prior = previous[:, :1] * step[0] + previous[:, 1:] * step[1]
     prior[starts], previous[starts] = 1, 0
     total = (prior * backward).sum(axis=1)
     pairs = step * (previous.T @ (backward / total[:, None]))
