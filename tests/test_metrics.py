@@ -63,6 +63,6 @@ def test_segmentation_scores_by_hand(spark):
 def test_maps_fill_holes_and_take_limits_from_hidden_rows_too(spark):
     fields = "model string, event_year int, grid_row int, grid_col int, target_fraction double, pred_fraction double"
     scores = frame_of(spark, fields, [("m", 2023, 1, 1, 0.0, None), ("m", 2022, 5, 5, 1.0, None)])
-    assert tuples(maps.dense_maps(scores, ["model"], F.col("event_year") == 2023)) == [
+    assert tuples(maps.dense_maps(scores.where(F.col("event_year") == 2023), scores, ["model"])) == [
         ("m", 2023, row, col, 0.0 if row == col == 1 else None, None, 0.98, 0.1) for row in (0, 1) for col in (0, 1)
     ]
