@@ -5,13 +5,13 @@ import inspect
 import json
 from collections.abc import Sequence
 
-from overbank.plans.registry import all_jobs
+from overbank.plans.registry import Jobs, all_jobs
 from overbank.session import build_session
 from overbank.sources.exports import FORMATS, write_table
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="overbank", description="Run one job. Without a name, list them all.")
     parser.add_argument("job", nargs="?", choices=sorted(jobs), metavar="job")
     parser.add_argument("--data", nargs="+", help="the folders of the input tables; the first with a table is used")

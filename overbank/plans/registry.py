@@ -4,18 +4,28 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from overbank import plans
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in this package whose first parameters are ``spark`` and ``data_dir``."""
+
+def all_jobs() -> Jobs:
+    """The jobs of every module in this package."""
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, member in vars(importlib.import_module(found.name)).items():
-            is_own = inspect.isfunction(member) and member.__module__ == found.name and not name.startswith("_")
-            if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = member
+        jobs |= jobs_of(importlib.import_module(found.name))
+    return jobs
+
+
+def jobs_of(module: ModuleType) -> Jobs:
+    """Every public function of a module whose first parameters are ``spark`` and ``data_dir``."""
+    jobs = {}
+    for name, member in vars(module).items():
+        is_own = inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
+            jobs[name] = member
     return jobs
