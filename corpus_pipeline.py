@@ -8,6 +8,7 @@ whole, and no rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from overbank.cli import main
 from overbank.llm.curriculum import plan_curriculum, ramp_schedule
 from overbank.llm.decontamination import decontaminate
 from overbank.llm.documents import document_key, words_of
@@ -71,3 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -45,6 +45,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, window: int = 13
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans of it that the loss covers."""
+    formatted = format_reply_trees(thread_turns(load(spark, data_dir, "conversations")))
+    return formatted.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
+
+
 def audit_chat_format(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format every conversation, and digest the turns and the loss mask as they are read back from the text."""
     formatted = F.col("formatted")

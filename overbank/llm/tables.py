@@ -1,7 +1,12 @@
 """The corpus tables and their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from overbank.sources.tables import as_folders
+from overbank.sources.workspace import matching_paths
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
@@ -11,6 +16,9 @@ SCHEMAS = {
 }
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def load(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder. Of several folders, the first that has it is used."""
+    for folder in as_folders(data_dir):
+        if matching_paths(spark, path := f"{folder}/{name}.parquet"):
+            return spark.read.schema(SCHEMAS[name]).parquet(path)
+    raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
