@@ -1,4 +1,4 @@
-"""Rainfall, river-gauge and satellite flood analytics on Spark."""
+"""Spark jobs that turn rain, river-gauge and satellite deliveries into training data and models."""
 
 import sys
 
