@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from overbank.llm.documents import let
 from overbank.llm.reply_trees import best_branches
 
-_NO_SPANS = "struct<length: int, spans: array<struct<start: int, end: int>>>"
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -56,16 +54,13 @@ class ChatTemplate:
             learned = turn["role"].isin(list(self.loss_roles))
             return F.struct(header.alias("header"), self.escape(turn["text"]).alias("body"), learned.alias("learned"))
 
-        def advance(so_far: Column, part: Column) -> Column:
-            start = so_far["length"] + F.length(part["header"])
-            end = start + F.length(part["body"])
-            span = F.struct(start.alias("start"), end.alias("end"))
-            spans = F.when(part["learned"], F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
-            return F.struct((end + len(self.turn_end)).alias("length"), spans.alias("spans"))
+        def loss_span(part: Column, length_so_far: Column) -> Column:
+            end = length_so_far - len(self.turn_end)
+            return F.when(part["learned"], F.struct((end - F.length(part["body"])).alias("start"), end.alias("end")))
 
         def joined(parts: Column) -> Column:
             pieces = F.transform(parts, lambda part: F.concat(part["header"], part["body"], F.lit(self.turn_end)))
-            spans = F.aggregate(parts, F.struct(F.lit(0), F.array()).cast(_NO_SPANS), advance)["spans"]
+            spans = F.array_compact(F.zip_with(parts, _running_sums(F.transform(pieces, F.length)), loss_span))
             return F.struct(F.array_join(pieces, "").alias("formatted"), spans.alias("loss_spans"))
 
         return let(F.transform(turns, escaped), joined)
@@ -104,3 +99,16 @@ def format_reply_trees(
     """
     branches = best_branches(messages, per_tree)
     return branches.select("*", F.inline(F.array(template.render(F.col("turns"))))).drop("turns")
+
+
+def _running_sums(values: Column) -> Column:
+    """Each pass doubles how many values a sum covers. Appending sums one by one would copy the array for each."""
+
+    def widened(sums: Column, reach: Column) -> Column:
+        return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - reach), F.lit(0)))
+
+    def scanned(bound: Column) -> Column:
+        reaches = F.filter(F.lit([2**bit for bit in range(31)]), lambda reach: reach < F.size(bound))
+        return F.aggregate(reaches, bound, widened)
+
+    return let(values, scanned)

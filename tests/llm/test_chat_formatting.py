@@ -83,6 +83,14 @@ def test_no_text_can_forge_a_marker_and_every_text_comes_back(spark):
         assert [text.count(control) for control in template.controls] == [len(turns)] * 3 + [0] * len(template.reserved)
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 2**18 + 1])
+def test_loss_spans_are_placed_in_conversations_of_any_length(spark, count):
+    turns = F.array_repeat(F.struct(F.lit("assistant").alias("role"), F.col("id").cast("string").alias("text")), count)
+    rendered = spark.range(1).select(ChatTemplate("<t>", "<:>", "<e>").render(turns)["loss_spans"].alias("spans"))
+    starts = range(len("<t>assistant<:>"), count * len("<t>assistant<:>0<e>"), len("<t>assistant<:>0<e>"))
+    assert rendered.toArrow()["spans"].to_pylist() == [[{"start": start, "end": start + 1} for start in starts]]
+
+
 @pytest.mark.parametrize("marker", ["#", "<a\\b>", "<<end>>"])
 def test_markers_that_cannot_be_escaped_are_refused(marker):
     with pytest.raises(ValueError, match="control string"):
