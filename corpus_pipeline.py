@@ -21,8 +21,13 @@ from overbank.sources.workspace import stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the line model scores below 0.7, as it does null and empty texts. Equal texts fare alike."""
-    return QualityModel.fit(docs, load(spark, sf_dir, "labels").where(~is_held_out())).keep_good(docs)
+    """Drop what the line model scores below 0.7, as it does null and empty texts. Equal texts fare alike.
+
+    The model learns from the table that the labels describe, so a row's fate depends neither on its
+    id nor on the other rows of ``docs``.
+    """
+    labels = load(spark, sf_dir, "labels").where(~is_held_out())
+    return QualityModel.fit(load(spark, sf_dir, "documents"), labels).keep_good(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,6 +53,15 @@ def test_each_stage_takes_odd_rows_and_keeps_clashing_columns(spark, corpus_dir,
         assert all(spaced_words(row[1]) and count <= 2 * given[row] for row, count in returned.items())
 
 
+def test_a_batch_of_unlabelled_documents_is_filtered_as_the_corpus_is(spark, corpus_dir):
+    corpus = load(spark, corpus_dir, "documents")
+    batch = corpus.withColumn("doc_id", -1 - corpus["doc_id"])
+    of_corpus, of_batch = (
+        bag(corpus_pipeline.keep_good_documents(spark, docs, corpus_dir), "text") for docs in (corpus, batch)
+    )
+    assert of_batch == of_corpus and 0 < of_batch.total() < corpus.count()
+
+
 def test_no_documents_give_no_shards(spark, corpus_dir):
     docs = documents(spark, [])
     for _, apply in corpus_pipeline.STAGES:
