@@ -5,10 +5,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.tensors import as_lists, as_tensor
+from overbank.session import use_small_batches
 
 RADAR_CHANNELS = ("vv", "vh", "vv_minus_vh", "vv_plus_vh")
 OPTICAL_BANDS = ("blue", "green", "red", "nir", "swir1", "swir2")
@@ -42,6 +43,7 @@ def map_layers(compute: Callable[..., np.ndarray], layers: Sequence[str], elemen
     A null layer is zeros; the first must be a required one. Patches are passed in runs of one size
     that fit the processor's cache, which is about twice as fast as whole Arrow batches.
     """
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(f"array<{element_type}>")
     def computed(*columns: pa.Array) -> pa.Array:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from overbank.session import use_small_batches
+
 _BATCH_BYTES = 8 << 20
 _ROW_OVERHEAD_BYTES = 1 << 10
 
@@ -40,8 +42,9 @@ def expand_rows(frame: DataFrame, expand: Callable[[dict], Iterable[dict]], sche
 def map_rows(frame: DataFrame, convert: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
     """Stream each partition's rows through ``convert``. Array columns are NumPy arrays both ways.
 
-    Output is handed back a few megabytes at a time, however much one row expands to.
+    Rows come and go a few megabytes at a time, however much one row expands to.
     """
+    use_small_batches(frame.sparkSession)
     spark_schema = StructType.fromDDL(schema).toNullable()
     arrow_schema = to_arrow_schema(spark_schema)
 

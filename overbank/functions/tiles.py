@@ -4,11 +4,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from overbank.functions.numeric import floor_div, is_finite
 from overbank.functions.tensors import as_lists
+from overbank.session import use_small_batches
 
 TILE = 32
 TILE_KEY = ["tile_row", "tile_col"]
@@ -50,6 +51,7 @@ def map_bands(compute: Callable[..., np.ndarray], *arrays: Column | str) -> Colu
     band. All equally shaped tiles of a batch are laid side by side and computed in one call. Spark
     interprets array lambdas element by element, which for these formulas is far slower.
     """
+    use_small_batches(SparkSession.active())
 
     def side_by_side(column: pa.ListArray, bands: int, area: int) -> np.ndarray:
         tiles = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), bands, -1)

@@ -10,6 +10,8 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Applied only where neither the cluster nor the caller has chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,7 +19,7 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A row of tiles or patches holds thousands of values, so move fewer rows at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    _BATCH_BYTES: "4m",
     # Split a hot join key even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM's own case mappings spare every executor a slow table build at start-up.
@@ -39,3 +41,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if key not in chosen:
             spark.conf.set(key, value)
     return spark
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python workers a few megabytes at a time in any session, unless it has chosen a size itself.
+
+    By Spark's own limits a batch holds thousands of tiles, and a worker needs several copies of it.
+    The setting is read when a plan runs, so it stays in force.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SQL_DEFAULTS[_BATCH_BYTES])
