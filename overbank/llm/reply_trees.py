@@ -59,7 +59,7 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
         if per_tree is not None:
             chosen = chosen.where(F.col("branch_rank") <= per_tree)
 
-        said = steps.join(chosen, _BRANCH).join(nodes.select(*_MESSAGE, "role", "text"), _MESSAGE)
+        said = _join(_join(steps, chosen, _BRANCH), nodes.select(*_MESSAGE, "role", "text"), _MESSAGE)
         turn = F.struct((-F.col("height")).alias("place"), F.struct("role", "text").alias("turn"))
         branches = said.groupBy(*_BRANCH, "branch_rank", "score").agg(
             F.sort_array(F.collect_list(turn))["turn"].alias("turns")
@@ -71,31 +71,38 @@ def _paths(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """A row for each leaf and each message from it up to its root, with the ``height`` above the leaf.
 
     Every self-join doubles the distance that ``jumps`` spans and the length of the paths, so a
-    thread of depth d takes log2(d) joins.
+    thread of depth d takes log2(d) joins. Each doubling stores its paths and jumps as one table.
     """
     parents = nodes.select("tree_id", F.col("message_id").alias("ancestor"))
     links = nodes.select(*_MESSAGE, F.col("parent_id").alias("ancestor"))
-    links = scratch.stage(links.join(parents, ["tree_id", "ancestor"], "left_semi"))
+    links = scratch.stage(_join(links, parents, ["tree_id", "ancestor"], "left_semi"))
     answered = links.select("tree_id", F.col("ancestor").alias("message_id"))
-    leaves = nodes.join(answered, _MESSAGE, "left_anti")
+    leaves = _join(nodes, answered, _MESSAGE, "left_anti")
     parts = [scratch.stage(leaves.select(*_MESSAGE, F.col("message_id").alias("leaf_id"), F.lit(0).alias("height")))]
 
     jumps, distance, before = links, 1, None
     # Only the jumps of a circle never run out, and then their number stops falling.
     while (remaining := jumps.count()) not in (0, before):
-        higher = reduce(DataFrame.unionByName, parts).join(jumps, _MESSAGE)
+        higher = _join(reduce(DataFrame.unionByName, parts), jumps, _MESSAGE)
         higher = higher.withColumns({"message_id": F.col("ancestor"), "height": F.col("height") + distance})
-        parts.append(scratch.stage(higher.drop("ancestor")))
         onward = jumps.select("tree_id", F.col("message_id").alias("via"), "ancestor")
-        jumps = scratch.stage(jumps.withColumnRenamed("ancestor", "via").join(onward, ["tree_id", "via"]).drop("via"))
+        longer = _join(jumps.withColumnRenamed("ancestor", "via"), onward, ["tree_id", "via"]).drop("via")
+        both = scratch.stage(higher.drop("ancestor").unionByName(longer, allowMissingColumns=True))
+        parts.append(both.where(F.col("height").isNotNull()).drop("ancestor"))
+        jumps = both.where(F.col("ancestor").isNotNull()).select(*links.columns)
         distance, before = 2 * distance, remaining
 
     steps = reduce(DataFrame.unionByName, parts)
-    return steps.join(jumps, _MESSAGE, "left_anti") if remaining else steps
+    return _join(steps, jumps, _MESSAGE, "left_anti") if remaining else steps
+
+
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Never by broadcast: ids compress so well that a table which looks small would fill the driver."""
+    return left.join(right.hint("merge"), keys, how)
 
 
 def _ranked(steps: DataFrame, nodes: DataFrame) -> DataFrame:
-    scored = steps.join(nodes.select(*_MESSAGE, "score"), _MESSAGE)
+    scored = _join(steps, nodes.select(*_MESSAGE, "score"), _MESSAGE)
     branches = scored.groupBy(_BRANCH).agg(F.avg("score").alias("score"), F.count("*").alias("length"))
     # Rounding keeps equal means tied, in whatever order their scores were added.
     order = [F.round("score", 9).desc_nulls_last(), F.desc("length"), "leaf_id"]

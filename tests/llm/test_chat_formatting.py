@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from overbank.llm import jobs
+from overbank.llm import jobs, reply_trees
 from overbank.llm.chat_template import ChatTemplate, format_reply_trees
 from overbank.llm.reply_trees import best_branches
 from overbank.llm.tables import load
+from overbank.sources.workspace import Scratch, stage
 from tests.llm.support import bag, sha256, with_clashing_columns
 from tests.support import frame_of, input_rows, tuples
 
@@ -109,3 +110,15 @@ def test_the_audit_reads_back_every_conversation(spark, corpus_dir):
         expected[conv_id, len(turns), sha256(transcript), len(learned), sha256(learned)] += 1
     audit = jobs.audit_chat_format(with_clashing_columns(load(spark, corpus_dir, "conversations")))
     assert bag(audit.drop("formatted_chars")) == expected
+
+
+def test_threads_are_walked_without_broadcasts_and_with_one_table_per_doubling(spark, monkeypatch, capsys):
+    stage_in = Scratch.stage
+    monkeypatch.setattr(Scratch, "stage", lambda scratch, frame: frame.explain() or stage_in(scratch, frame))
+    monkeypatch.setattr(reply_trees, "stage", lambda frame: frame.explain() or stage(frame))
+    thread = [(1, node, node - 1, "user", str(node), None) for node in range(8)]
+    [branch] = best_branches(messages(spark, thread)).collect()
+    assert [turn.text for turn in branch.turns] == list("01234567")
+    plans = capsys.readouterr().out
+    assert "Broadcast" not in plans
+    assert plans.count("== Physical Plan ==") == 4 + math.log2(len(thread))
