@@ -14,7 +14,8 @@ def is_finite(value: Column) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
+    """With the value twice in the condition, Spark computes it once and reuses it for the result."""
+    return F.when((value > -math.inf) & (value < math.inf), value)
 
 
 def whole_or_null(value: Column) -> Column:

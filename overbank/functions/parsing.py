@@ -19,7 +19,7 @@ MONTHS = "january february march april may june july august september october no
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _GAUGE_TIME = r"([0-9]{1,2})-([0-9]{1,2})-((?!0000)[0-9]{4}) ([0-9]{1,2}:[0-9]{1,2})"
-_PADDED_GAUGE_TIME = r"[0-9]{2}-[0-9]{2}-[1-9][0-9]{3} [0-9]{2}:[0-9]{2}"
+_PADDED_GAUGE_TIME = r"\d\d-\d\d-[1-9]\d\d\d \d\d:\d\d"
 _DATE_RANGE = r"([A-Za-z]+)_([0-9]{1,2})_to_([A-Za-z]+)_([0-9]{1,2})"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -50,7 +50,8 @@ def parse_gauge_time(text: Column) -> Column:
 
     Nearly all times are padded, and reordering those by position halves the cost of parsing.
     """
-    by_position = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2), text.substr(11, 6))
+    raw = text.cast("binary")
+    by_position = F.concat(raw.substr(7, 4), raw.substr(3, 4), raw.substr(1, 2), raw.substr(11, 6)).cast("string")
     by_pattern = F.when(text.rlike(_alone(_GAUGE_TIME)), F.regexp_replace(text, _alone(_GAUGE_TIME), "$3-$2-$1 $4"))
     return F.when(text.rlike(rf"^{_PADDED_GAUGE_TIME}\z"), by_position).otherwise(by_pattern).try_cast("timestamp_ntz")
 
@@ -100,5 +101,7 @@ def _alone(pattern: str) -> str:
 
 
 def _extract(text: Column | str, pattern: str) -> Column:
-    """Check and trim in one pass: the text without its white space if it fits the pattern, else null."""
-    return F.nullif(F.regexp_extract(text, _alone(f"({pattern})"), 1), F.lit(""))
+    """The text without its white space if it fits the pattern, else null. Most have none, and are only checked."""
+    text = F.col(text) if isinstance(text, str) else text
+    inner = F.nullif(F.regexp_extract(text, _alone(f"({pattern})"), 1), F.lit(""))
+    return F.when(text.rlike(rf"^{pattern}\z"), text).otherwise(inner)

@@ -11,8 +11,13 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 
 def trimmed(text: Column | str) -> Column:
-    """Strip all Unicode white space from both ends; the built-in ``trim`` strips only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Strip all Unicode white space from both ends; the built-in ``trim`` strips only spaces.
+
+    Looking for so many characters is slow, so a text with visible ASCII at both ends is passed on as it is.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    is_bare = text.between("!", "~") & text.cast("binary").substr(-1, 1).between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def name_key(name: Column | str) -> Column:
