@@ -1,14 +1,14 @@
 """Averaging the scenes of a layer, tile by tile."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from overbank.functions.numeric import EPSILON
-from overbank.functions.tiles import map_bands
-from overbank.functions.vectors import elementwise_sum
+from overbank.functions.tensors import map_rows
 
 
 def average_scenes(
@@ -22,21 +22,25 @@ def average_scenes(
     """One tile per ``place``, under its first ``scene_id``: ``finish`` of the mean of the ``scale``-d tiles.
 
     Blank values are left out of the mean, which is 0 if all are blank. With ``any_band`` a pixel is
-    blank only if all its bands are. Tiles are summed before the shuffle as well as after it, so a
-    place may have any number of scenes.
+    blank only if all its bands are. The tiles of a place stream past one running sum, so a place
+    may have any number of scenes.
     """
 
-    def terms(*raw: np.ndarray) -> np.ndarray:
-        values = scale(*raw)
+    def terms(tile: dict) -> np.ndarray:
+        raw = tile["pixels"].reshape(-1, tile["height"] * tile["width"])
+        values = scale(raw, *(tile[name].reshape(len(raw), -1) for name in arguments))
         is_valid = values > EPSILON
         if any_band:
             is_valid |= is_valid.any(axis=0)
-        return np.vstack([values * is_valid, is_valid])
-
-    def mean(sums: np.ndarray) -> np.ndarray:
-        totals, counts = np.split(sums, 2)
-        return finish((totals / np.maximum(counts, 1)).astype(np.float32))
-
-    addends = tiles.select(*place, "scene_id", map_bands(terms, *arguments).alias("pixels"))
-    summed = addends.groupBy(*place).agg(F.min("scene_id").alias("scene_id"), elementwise_sum("pixels").alias("pixels"))
-    return summed.withColumn("pixels", map_bands(mean))
+        return np.vstack([values * is_valid, is_valid], dtype=np.float64)
+
+    def means(in_order: Iterator[dict]) -> Iterator[dict]:
+        for _, own in groupby(in_order, itemgetter(*place)):
+            first = next(own)
+            totals, counts = np.split(sum(map(terms, own), terms(first)), 2)
+            mean = (totals / np.maximum(counts, 1)).astype(np.float32)
+            yield first | {"pixels": finish(mean).astype(np.float32).ravel()}
+
+    keys = [*place, "scene_id"]
+    by_place = tiles.select(*keys, "pixels", *arguments).repartition(*place).sortWithinPartitions(*keys)
+    return map_rows(by_place, means, f"{tiles.select(*keys).schema.toDDL()}, pixels array<float>")
