@@ -11,6 +11,7 @@ START_SETTINGS = {
 }
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_READER_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 
 # Applied only where neither the cluster nor the caller has chosen a value.
 SQL_DEFAULTS = {
@@ -18,7 +19,7 @@ SQL_DEFAULTS = {
     # Text exports compress so well that even a small file is worth several parsing tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # A row of tiles or patches holds thousands of values, so move fewer rows at a time.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    _READER_ROWS: "256",
     _BATCH_BYTES: "4m",
     # Split a hot join key even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -44,10 +45,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send Python workers a few megabytes at a time in any session, unless it has chosen a size itself.
+    """Read and send to Python a few megabytes at a time in any session, unless it has chosen sizes itself.
 
-    By Spark's own limits a batch holds thousands of tiles, and a worker needs several copies of it.
-    The setting is read when a plan runs, so it stays in force.
+    By Spark's own limits a batch holds thousands of tiles, and readers and workers need several
+    copies of it. The settings are read when a plan runs, so they stay in force.
     """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, SQL_DEFAULTS[_BATCH_BYTES])
+    for key in (_BATCH_BYTES, _READER_ROWS):
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, SQL_DEFAULTS[key])

@@ -10,6 +10,7 @@ from overbank.functions.tensors import map_rows
 from overbank.functions.tiles import map_bands
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+READER_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 
 
 @pytest.fixture
@@ -51,3 +52,12 @@ def test_rows_are_streamed_in_small_batches(tiles):
 def test_patches_are_computed_in_small_batches(tiles):
     patches = tiles.withColumnRenamed("pixels", "s1_pre")
     assert largest_batch(patches.withColumn("pixels", map_layers(np.negative, ["s1_pre"], "float"))) < 5 << 20
+
+
+def test_stored_tiles_are_read_in_small_batches(spark, tiles, configure):
+    configure(READER_ROWS, "1000")
+    map_bands(np.negative)
+    assert spark.conf.get(READER_ROWS) == "1000"
+    spark.conf.unset(READER_ROWS)
+    map_bands(np.negative)
+    assert spark.conf.get(READER_ROWS) == "256"
