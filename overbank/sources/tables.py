@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from overbank.session import use_small_batches
 from overbank.sources.store import StoredTable
 from overbank.sources.workspace import matching_paths
 
@@ -40,6 +41,8 @@ SCHEMAS = {
     "source_manifest": "file_path string, size_bytes bigint, modified_at timestamp_ntz",
 }
 
+_PIXEL_TABLES = ("scene_tiles", "patches")
+
 
 def load(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, or else the table that a job stored there.
@@ -80,6 +83,9 @@ def load_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
 
 
 def _find(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> DataFrame | None:
+    if name in _PIXEL_TABLES:
+        # Column functions can limit only the active session, and a job may be given another.
+        use_small_batches(spark)
     for folder in as_folders(data_dir):
         if matching_paths(spark, f"{folder}/{name}.parquet"):
             return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
