@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from overbank.functions.layers import map_layers
 from overbank.functions.tensors import map_rows
 from overbank.functions.tiles import map_bands
+from overbank.sources.tables import load
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 READER_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
@@ -61,3 +62,11 @@ def test_stored_tiles_are_read_in_small_batches(spark, tiles, configure):
     spark.conf.unset(READER_ROWS)
     map_bands(np.negative)
     assert spark.conf.get(READER_ROWS) == "256"
+
+
+@pytest.mark.parametrize(("name", "column"), [("scene_tiles", "pixels"), ("patches", "s1_pre")])
+def test_batches_are_small_in_a_session_other_than_the_active_one(spark, tiles, tmp_path, name, column):
+    tiles.withColumnRenamed("pixels", column).write.parquet(f"{tmp_path}/{name}.parquet")
+    stored = load(spark.newSession(), str(tmp_path), name)
+    pixels = map_bands(np.negative) if name == "scene_tiles" else map_layers(np.negative, [column], "float")
+    assert largest_batch(stored.withColumn("pixels", pixels)) < 5 << 20
